@@ -1 +1 @@
-"""Column expressions. Each depends on one row only and runs inside the JVM."""
+"""Expressions over one row, as columns or as Spark SQL text. All of them run inside the JVM."""

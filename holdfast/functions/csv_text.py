@@ -7,7 +7,7 @@ to set such lines aside needs the stricter expressions here.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import finite_or_null
+from holdfast.functions.sql_text import literal, literals
 
 # Field values that stand for "no value".
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null", "NULL")
@@ -32,14 +32,13 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def present_text(field: Column) -> Column:
-    return F.when(~field.isin(*MISSING_TOKENS), field)
+def present_text(field: str) -> str:
+    return f"if({field} IN ({literals(MISSING_TOKENS)}), NULL, {field})"
 
 
-def typed_value(text: Column, kind: str) -> Column:
-    """The text as a value of the type named by ``kind``; null if it isn't a plain, finite number of it."""
+def typed_value(text: str, kind: str) -> str:
+    """The text as a value of the type named by ``kind``; null if it isn't a plainly written number of it."""
     if kind == "string":
         return text
-    if kind == "double":
-        return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast(kind)))
-    return F.when(text.rlike(_INTEGER), text.try_cast(kind))
+    pattern = _DECIMAL if kind == "double" else _INTEGER
+    return f"if({text} RLIKE {literal(pattern)}, try_cast({text} AS {kind}), NULL)"

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import all_of, finite_or_null, flag, is_finite
+from holdfast.functions.sql_text import is_finite, literal, quoted
 from holdfast.schema import LABEL, NUMERIC_INPUTS
 
 Levels = Mapping[str, Sequence[str]]
@@ -49,47 +49,40 @@ FEATURE_INPUTS = {
 MODEL_FEATURES = tuple(FEATURE_INPUTS)
 
 
-def right_closed_bin(value: Column, edges: Sequence[float], labels: Sequence[str]) -> Column:
+def right_closed_bin(value: str, edges: Sequence[float], labels: Sequence[str]) -> str:
     """The label of the interval ``(low, high]`` that holds the value; null outside all of them."""
-    label = F.when(value <= edges[0], F.lit(None).cast("string"))
-    for high, name in zip(edges[1:], labels, strict=True):
-        label = label.when(value <= high, name)
-    return label
+    bins = [f"WHEN {value} <= {high} THEN {literal(label)}" for high, label in zip(edges[1:], labels, strict=True)]
+    return f"CASE WHEN {value} <= {edges[0]} THEN NULL {' '.join(bins)} END"
 
 
-def age_group(age: Column) -> Column:
-    return right_closed_bin(age, AGE_EDGES, AGE_GROUPS)
+def indicator(value: str, level: str | int) -> str:
+    """1 where the value equals the level, 0 where it differs or is null."""
+    return f"if({value} = {literal(level)}, 1, 0)"
 
 
-def has_zero_balance(balance: Column) -> Column:
-    return flag(balance == 0)
+AGE_GROUP = right_closed_bin("age", AGE_EDGES, AGE_GROUPS)
+HAS_ZERO_BALANCE = indicator("balance", 0)
+# Adding 1 keeps a salary of 0 usable; a salary of -1 gives null.
+BALANCE_SALARY_RATIO = "try_divide(balance, estimated_salary + 1)"
 
 
-def balance_salary_ratio(balance: Column, salary: Column) -> Column:
-    """Balance relative to income. Adding 1 keeps a salary of 0 usable; a salary of -1 gives null."""
-    return F.try_divide(balance, salary + 1)
-
-
-def yes_flag(answer: Column) -> Column:
-    return flag(answer == "Yes")
-
-
-def feature_columns(levels: Levels = STANDARD_LEVELS) -> dict[str, Column]:
-    """Every model feature as an expression over the input columns, in feature order."""
-    numbers = {name: finite_or_null(F.col(name)) for name in NUMERIC_INPUTS}
-    categories = {name: age_group(numbers["age"]) if name == "age_group" else F.col(name) for name in levels}
+def feature_expressions(levels: Levels = STANDARD_LEVELS) -> dict[str, str]:
+    """Every model feature, in feature order, over input columns whose numbers are finite or null."""
     return {
-        **numbers,
-        "has_zero_balance": has_zero_balance(numbers["balance"]),
-        "balance_salary_ratio": balance_salary_ratio(numbers["balance"], numbers["estimated_salary"]),
-        **{name: flag(categories[category] == level) for name, (category, level) in _indicators(levels).items()},
+        **{name: name for name in NUMERIC_INPUTS},
+        "has_zero_balance": HAS_ZERO_BALANCE,
+        "balance_salary_ratio": BALANCE_SALARY_RATIO,
+        **{
+            name: indicator(AGE_GROUP if category == "age_group" else quoted(category), level)
+            for name, (category, level) in _indicators(levels).items()
+        },
     }
 
 
 def is_complete(features: Sequence[str] = MODEL_FEATURES) -> Column:
     """Whether all features of a row are finite, so that a model can use it."""
-    return all_of(is_finite(F.col(name)) for name in features)
+    return F.expr(" AND ".join(is_finite(quoted(name)) for name in features))
 
 
 def is_labelled() -> Column:
-    return F.col(LABEL).isin(0, 1)
+    return F.expr(f"{LABEL} IN (0, 1)")

@@ -1,15 +1,15 @@
 """Strict reading of a JSON object whose values may have any type.
 
-``from_json`` does the parsing. Read as text, its values no longer tell ``42`` from ``"42"``, so every string
-is first given a leading quote that survives parsing. A value in that form is called a token here.
+``from_json`` does the parsing. Read as text, its values no longer tell ``42`` from ``"42"``, so every string, keys
+included, is first given a leading mark that survives parsing. A value in that form is called a token here.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import finite_or_null
+from holdfast.functions.sql_text import literal
 
-_QUOTE = '"'
+_MARK = "~"
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -17,38 +17,40 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def object_tokens(text: Column) -> Column:
     """A map from key token to value token, repeated keys included; null unless the text is one JSON object.
 
-    The parser stops after the first value, so an end mark is parsed along with it: only text with nothing
-    behind the object lets the parser reach the mark. No key token can imitate it, as it lacks the quote.
+    The parser stops after the first value, so a closing object is parsed along with it: only text with nothing
+    behind its own object lets the parser get there. No key token can imitate ``end``, which lacks the mark.
     """
-    marked = F.regexp_replace(text, _STRING, r'"\\"$1')
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
     wrapped = F.concat(F.lit("["), marked, F.lit(',{"end":0}]'))
     parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT)
     return F.when((F.size(parsed) == 2) & F.map_contains_key(F.get(parsed, 1), "end"), F.get(parsed, 0))
 
 
-def has_key(tokens: Column, key: str) -> Column:
-    return F.map_contains_key(tokens, _QUOTE + key)
+def _place_from_end(tokens: str, key: str) -> str:
+    return f"int(array_position(reverse(map_keys({tokens})), {literal(_MARK + key)}))"
 
 
-def last_token(tokens: Column, key: str) -> Column:
+def has_key(tokens: str, key: str) -> str:
+    return f"{_place_from_end(tokens, key)} > 0"
+
+
+def last_token(tokens: str, key: str) -> str:
     """The last value given for a key; null if it is absent or JSON null."""
-    from_end = F.array_position(F.reverse(F.map_keys(tokens)), _QUOTE + key).cast("int")
-    return F.get(F.map_values(tokens), F.size(tokens) - from_end)
+    return f"get(map_values({tokens}), size({tokens}) - {_place_from_end(tokens, key)})"
 
 
-def is_string(token: Column) -> Column:
-    return token.startswith(_QUOTE)
+def is_string(token: str) -> str:
+    return f"startswith({token}, '{_MARK}')"
 
 
-def is_number(token: Column) -> Column:
-    first = F.left(token, F.lit(1))
-    return first.between("0", "9") | (first == "-")
+def is_number(token: str) -> str:
+    """A number starts with a sign or a digit. The parser writes one beyond the range of a double in quotes."""
+    return f"""contains('-0123456789"', left({token}, 1))"""
 
 
-def string_value(token: Column) -> Column:
-    return F.when(is_string(token), F.substr(token, F.lit(2)))
+def string_value(token: str) -> str:
+    return f"if({is_string(token)}, substr({token}, 2), NULL)"
 
 
-def number_value(token: Column) -> Column:
-    """The token as a double; null unless it is a finite JSON number."""
-    return F.when(is_number(token), finite_or_null(token.try_cast("double")))
+def number_value(token: str) -> str:
+    return f"if({is_number(token)}, try_cast({token} AS double), NULL)"

@@ -1,6 +1,5 @@
-"""Arithmetic that tolerates dirty numbers, with ANSI mode on or off."""
+"""Arithmetic that gives the same results with ANSI mode on or off."""
 
-import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -9,20 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_finite(value: Column) -> Column:
-    """False for NaN, which Spark sorts above infinity, and for both infinities; null for null."""
-    return (value > -math.inf) & (value < math.inf)
-
-
-def finite_or_null(value: Column) -> Column:
-    return F.when(is_finite(value), value)
-
-
-def is_missing(value: Column, kind: str) -> Column:
-    """Null, or NaN if the type named by ``kind`` can hold it."""
-    return value.isNull() | F.isnan(value) if kind in ("double", "float") else value.isNull()
-
-
 def flag(condition: Column) -> Column:
     """1 where the condition holds, 0 where it is false or unknown."""
     return F.when(condition, 1).otherwise(0)
@@ -49,9 +34,5 @@ def add_up(values: Iterable[Column]) -> Column:
     return reduce(operator.add, values, F.lit(0))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))

@@ -3,16 +3,18 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdfast.functions.features import (
+    MODEL_FEATURES,
     STANDARD_LEVELS,
     Levels,
-    feature_columns,
+    feature_expressions,
+    indicator,
     is_complete,
     is_labelled,
-    yes_flag,
 )
+from holdfast.functions.sql_text import aliased, quoted
+from holdfast.operators.reshape import non_finite_as_null, with_expressions
 from holdfast.schema import FORM_FLAGS, ID_COLUMNS, LABEL, LEAK_COLUMNS
 
 
@@ -23,25 +25,22 @@ def drop_non_features(records: DataFrame) -> DataFrame:
 
 def form_inputs(requests: DataFrame) -> DataFrame:
     """Turn the form's Yes/No answers into the 1/0 inputs of a customer record."""
-    return requests.withColumns({name: yes_flag(F.col(name)) for name in FORM_FLAGS})
+    return with_expressions(requests, {name: indicator(name, "Yes") for name in FORM_FLAGS})
 
 
 def select_features(inputs: DataFrame, keep: Sequence[str] = (), levels: Levels = STANDARD_LEVELS) -> DataFrame:
-    """The columns in ``keep`` followed by the model features."""
-    return inputs.select(*keep, *[value.alias(name) for name, value in feature_columns(levels).items()])
+    """The columns in ``keep`` followed by the model features. NaN and the infinities become null."""
+    return non_finite_as_null(inputs).selectExpr(*map(quoted, keep), *aliased(feature_expressions(levels)))
 
 
 def feature_table(records: DataFrame) -> DataFrame:
     """One row per record: its ``row_no`` for tracing, the model features and the label."""
-    features = [value.alias(name) for name, value in feature_columns().items()]
-    return records.select("row_no", *features, LABEL)
+    return select_features(records, ["row_no", LABEL]).select("row_no", *MODEL_FEATURES, LABEL)
 
 
-def request_features(
-    requests: DataFrame, keep: Sequence[str] = (), levels: Levels = STANDARD_LEVELS
-) -> DataFrame:
-    """``request_id``, ``keep`` and the features of each form request, once however often it was delivered."""
-    return select_features(form_inputs(requests), ["request_id", *keep], levels).dropDuplicates(["request_id"])
+def request_features(requests: DataFrame, keep: Sequence[str] = (), levels: Levels = STANDARD_LEVELS) -> DataFrame:
+    """``request_id``, ``keep`` and the features of each delivered form request."""
+    return select_features(form_inputs(requests), ["request_id", *keep], levels)
 
 
 def usable_rows(features: DataFrame, key: str = "row_no") -> DataFrame:
@@ -51,5 +50,5 @@ def usable_rows(features: DataFrame, key: str = "row_no") -> DataFrame:
 
 def align_columns(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Force a table into a model's feature list: absent features are 0 and other columns are dropped."""
-    present = set(df.columns)
-    return df.select(*keep, *[F.col(name) if name in present else F.lit(0).alias(name) for name in features])
+    aligned = {name: quoted(name) if name in df.columns else "0" for name in features}
+    return df.selectExpr(*map(quoted, keep), *aliased(aligned))

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.features import is_complete, is_labelled
-from holdfast.functions.numeric import is_missing
+from holdfast.functions.sql_text import literal, quoted
 from holdfast.operators.features import drop_non_features
-from holdfast.operators.reshape import as_rows
-from holdfast.schema import LABEL, STATE_COLUMNS
+from holdfast.operators.joins import lookup_join
+from holdfast.operators.reshape import as_rows, nan_as_null
+from holdfast.schema import CUSTOMER, LABEL, STATE_COLUMNS
 
 
 def duplicate_count(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n``, the rows that repeat an earlier one in ``columns``. Nulls equal each other, and NaN is null."""
-    kinds = dict(df.dtypes)
-    values = [F.when(~is_missing(F.col(name), kinds[name]), F.col(name)) for name in columns]
-    return df.groupBy(*values).count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("n"))
+    groups = nan_as_null(df).groupBy(*columns).count()
+    return groups.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("n"))
 
 
 def value_shares(df: DataFrame, column: str) -> DataFrame:
@@ -32,13 +32,15 @@ def integrity_report(records: DataFrame, copy_key: Sequence[str] | None = None)
     shuffle of whole rows.
     """
     figures = [
-        *[("missing_values", name, F.count_if(is_missing(F.col(name), kind))) for name, kind in records.dtypes],
-        ("row_count", "all", F.count("*")),
-        ("column_count", "all", len(records.columns)),
-        ("kept_column_count", "all", len(drop_non_features(records).columns)),
+        *[("missing_values", name, f"count(*) - count({quoted(name)})") for name in records.columns],
+        ("row_count", "all", "count(*)"),
+        ("column_count", "all", literal(len(records.columns))),
+        ("kept_column_count", "all", literal(len(drop_non_features(records).columns))),
     ]
-    report = records.select(as_rows({"check_name": check, "subject": subject, "n": n} for check, subject, n in figures))
-    duplicates = {"full_row_duplicates": copy_key or records.columns, "duplicate_customer_ids": ["customer_id"]}
+    report = nan_as_null(records).select(
+        as_rows({"check_name": literal(check), "subject": literal(subject), "n": n} for check, subject, n in figures)
+    )
+    duplicates = {"full_row_duplicates": copy_key or records.columns, "duplicate_customer_ids": [CUSTOMER]}
     for check, columns in duplicates.items():
         if set(columns) <= set(records.columns):
             report = report.union(duplicate_count(records, columns).select(F.lit(check), F.lit("all"), "n"))
@@ -51,38 +53,46 @@ def integrity_report(records: DataFrame, copy_key: Sequence[str] | None = None)
 def repeated_customers(records: DataFrame) -> DataFrame:
     """Customers on several rows, and the columns in which those rows disagree.
 
-    A column disagrees if its extremes differ or it is null on only some rows. Tasks work that out for their
-    own rows before the shuffle, so a customer with a large share of the table needs no large task.
+    They are found from the two identifier columns, and only their rows are compared. A column disagrees if its
+    extremes differ or it is null on only some rows. Tasks work that out for their own rows before the shuffle,
+    so a customer with a large share of the table needs no large task.
     """
-    kinds = dict(records.dtypes)
-    values = [F.when(~is_missing(F.col(name), kinds[name]), F.col(name)).alias(name) for name in STATE_COLUMNS]
-    distinct = records.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "row_no", *values).count()
+    known = records.where(F.col(CUSTOMER).isNotNull())
+    repeated = (
+        known.groupBy(CUSTOMER)
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("row_no").alias("n_records"))
+        .where(F.col("n_rows") > 1)
+    )
     differing = [
-        F.when((F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1), name)
+        F.expr(f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)")
         for name in STATE_COLUMNS
     ]
     stayed, churned = (F.count_if(F.col(LABEL) == label) > 0 for label in (0, 1))
     return (
-        distinct.groupBy("customer_id")
+        lookup_join(nan_as_null(known), repeated, [CUSTOMER], "inner")
+        .groupBy(*repeated.columns)
         .agg(
-            F.sum("count").alias("n_rows"),
-            F.count("*").alias("n_records"),
             F.min("row_no").alias("first_row_no"),
             F.max("row_no").alias("last_row_no"),
             F.concat_ws(",", *differing).alias("differing_columns"),
             (stayed & churned).alias("label_conflict"),
         )
-        .where(F.col("n_rows") > 1)
     )
 
 
 def training_readiness(features: DataFrame, key: str = "row_no") -> DataFrame:
     """One row that accounts for every row of a feature table: lost for a named reason, or usable by class."""
     label = F.col(LABEL)
-    fates = ("n_null_label", "n_other_label", "n_incomplete", "n_stayed", "n_churned")
-    tests = (label.isNull(), ~is_labelled(), ~is_complete().eqNullSafe(True), label == 0, label == 1)
-    fate = F.coalesce(*[F.when(test, index) for index, test in enumerate(tests)])
+    fates = {
+        "n_null_label": label.isNull(),
+        "n_other_label": ~is_labelled(),
+        "n_incomplete": ~is_complete().eqNullSafe(True),
+        "n_stayed": label == 0,
+        "n_churned": label == 1,
+    }
+    fate = F.coalesce(*[F.when(applies, index) for index, applies in enumerate(fates.values())])
     n_rows = F.coalesce(F.sum("count"), F.lit(0))
+    label_valid = (F.count_if(is_labelled()) == F.count("*")) & ~F.min(label).eqNullSafe(F.max(label))
     return (
         features.groupBy(key, LABEL, fate.alias("fate"))
         .count()
@@ -90,7 +100,7 @@ def training_readiness(features: DataFrame, key: str = "row_no") -> DataFrame:
             n_rows.alias("n_rows"),
             (n_rows - F.count("*")).alias("n_repeats"),
             *[F.count_if(F.col("fate") == index).alias(name) for index, name in enumerate(fates)],
-            ((F.count_if(is_labelled()) == F.count("*")) & ~F.min(label).eqNullSafe(F.max(label))).alias("label_valid"),
+            label_valid.alias("label_valid"),
         )
         .withColumn("can_train", (F.col("n_stayed") > 0) & (F.col("n_churned") > 0))
     )

@@ -1,13 +1,16 @@
 """Customers sent as JSON objects by other programs."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import json_text
-from holdfast.functions.numeric import all_of, any_of
-from holdfast.operators.reshape import with_costly_column
+from holdfast.functions.features import FEATURE_INPUTS
+from holdfast.functions.sql_text import aliased, literals, quoted
+from holdfast.operators.features import select_features
+from holdfast.operators.reshape import non_finite_as_null, with_costly_column, with_expressions
+from holdfast.operators.scaling import Scaler
 from holdfast.runtime import checkpointed
 from holdfast.schema import INPUTS, NUMERIC_INPUTS, SOURCE_NAMES, TEXT_INPUTS
 from holdfast.sources.tables import small_table
@@ -15,10 +18,12 @@ from holdfast.sources.tables import small_table
 # The engineered features are built from these, so a payload can't be scored without them.
 REQUIRED_INPUTS = ("age", "balance", "estimated_salary")
 
+# The columns that say whether a payload had the key of an input.
+_SENT = {name: f"{name}_sent" for name in INPUTS}
 
-def was_sent(name: str) -> Column:
-    """Whether the payload had the key of an input, on rows from ``parse_payloads``."""
-    return F.col(f"{name}_sent")
+
+def _any_absent(inputs: Iterable[str]) -> str:
+    return f"NOT ({' AND '.join(_SENT[name] for name in inputs)})"
 
 
 def _with_tokens(payloads: DataFrame) -> DataFrame:
@@ -26,17 +31,16 @@ def _with_tokens(payloads: DataFrame) -> DataFrame:
 
 
 def parse_payloads(payloads: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``keep``, ``is_object``, the inputs (null if absent or of the wrong type) and which ones were sent."""
-    tokens = F.col("tokens")
-    picked = _with_tokens(payloads).select(
-        *keep,
-        tokens.isNotNull().alias("is_object"),
-        *[json_text.last_token(tokens, SOURCE_NAMES[name]).alias(name) for name in INPUTS],
-        *[json_text.has_key(tokens, SOURCE_NAMES[name]).alias(f"{name}_sent") for name in INPUTS],
+    """``keep``, ``is_object``, the inputs (null if absent, mistyped or not finite) and which ones were sent."""
+    picked = _with_tokens(payloads).selectExpr(
+        *map(quoted, keep),
+        "tokens IS NOT NULL AS is_object",
+        *aliased({name: json_text.last_token("tokens", SOURCE_NAMES[name]) for name in INPUTS}),
+        *aliased({_SENT[name]: json_text.has_key("tokens", SOURCE_NAMES[name]) for name in INPUTS}),
     )
-    numbers = {name: json_text.number_value(F.col(name)) for name in NUMERIC_INPUTS}
-    texts = {name: json_text.string_value(F.col(name)) for name in TEXT_INPUTS}
-    return picked.withColumns({**numbers, **texts})
+    numbers = {name: json_text.number_value(name) for name in NUMERIC_INPUTS}
+    texts = {name: json_text.string_value(name) for name in TEXT_INPUTS}
+    return non_finite_as_null(with_expressions(picked, {**numbers, **texts}))
 
 
 def scorable_inputs(payloads: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -44,42 +48,63 @@ def scorable_inputs(payloads: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     The status is ``malformed``, ``missing_key``, ``bad_value`` or ``scored``. Only the last comes with numbers.
     """
-    bad_value = any_of(was_sent(name) & F.col(name).isNull() for name in NUMERIC_INPUTS)
-    status = (
-        F.when(~F.col("is_object"), "malformed")
-        .when(~all_of(was_sent(name) for name in REQUIRED_INPUTS), "missing_key")
-        .when(bad_value | (F.col("estimated_salary") == -1), "bad_value")
-        .otherwise("scored")
+    mistyped = " OR ".join(f"({_SENT[name]} AND {name} IS NULL)" for name in NUMERIC_INPUTS)
+    status = f"""CASE
+        WHEN NOT is_object THEN 'malformed'
+        WHEN {_any_absent(REQUIRED_INPUTS)} THEN 'missing_key'
+        WHEN {mistyped} OR estimated_salary = -1 THEN 'bad_value'
+        ELSE 'scored' END"""
+    numbers = {name: f"if(status = 'scored', coalesce({name}, 0), NULL)" for name in NUMERIC_INPUTS}
+    judged = parse_payloads(payloads, keep).withColumn("status", F.expr(status))
+    return judged.selectExpr(*map(quoted, keep), "status", *aliased(numbers), *TEXT_INPUTS)
+
+
+def aligned_features(payloads: DataFrame, keep: Sequence[str], scaler: Scaler) -> DataFrame:
+    """One row per JSON object and feature of the scaler, with its ``feature_value`` and ``scaled_value``.
+
+    A feature whose input wasn't sent, or that is no model feature, is 0 and marked ``was_filled``.
+    """
+    names, carried = list(scaler.centers), [*keep, *_SENT.values()]
+    features = select_features(parse_payloads(payloads, keep).where("is_object"), carried)
+    filled = [_any_absent(FEATURE_INPUTS[name]) if name in FEATURE_INPUTS else "true" for name in names]
+    values = [name if name in FEATURE_INPUTS else "0" for name in names]
+
+    def for_feature(listed: str, kind: str) -> str:
+        return f"CAST(array({listed}) AS array<{kind}>)[place]"
+
+    center, spread = (for_feature(literals(map(part.get, names)), "double") for part in (scaler.centers, scaler.spreads))
+    return (
+        features.withColumn("values", F.expr(f"CAST(array({', '.join(values)}) AS array<double>)"))
+        .selectExpr("*", f"posexplode(CAST(array({', '.join(filled)}) AS array<boolean>)) AS (place, was_filled)")
+        .withColumn("feature_value", F.expr("if(was_filled, 0, values[place])"))
+        .selectExpr(
+            *map(quoted, keep),
+            f"{for_feature(literals(names), 'string')} AS feature",
+            "feature_value",
+            "was_filled",
+            f"(feature_value - {center}) / {spread} AS scaled_value",
+        )
     )
-    scored = F.col("status") == "scored"
-    numbers = [F.when(scored, F.coalesce(name, F.lit(0.0))).alias(name) for name in NUMERIC_INPUTS]
-    return parse_payloads(payloads, keep).withColumn("status", status).select(*keep, "status", *numbers, *TEXT_INPUTS)
 
 
 def _last_entries(objects: DataFrame) -> DataFrame:
     """Per object, one row for each key with its last ``token``, and one row with a null key to count it by."""
-    numbered = F.transform(
-        F.map_entries("tokens"),
-        lambda entry, place: F.struct(entry["key"].alias("key"), place.alias("place"), entry["value"].alias("token")),
-    )
-    entries = F.col("entries")
-    last = F.filter(entries, lambda entry, index: ~entry["key"].eqNullSafe(F.get(entries, index + 1)["key"]))
     return (
-        objects.select(F.sort_array(numbered).alias("entries"))
-        .select(F.inline(F.concat(last, F.array(F.lit(None)))))
-        .select(json_text.string_value(F.col("key")).alias("key_name"), "token")
+        objects.selectExpr("reverse(map_keys(tokens)) AS keys", "reverse(map_values(tokens)) AS tokens")
+        .selectExpr("*", "posexplode(array_append(keys, string(NULL))) AS (place, key)")
+        .where("key IS NULL OR array_position(keys, key) = place + 1")
+        .selectExpr(f"{json_text.string_value('key')} AS key_name", "get(tokens, place) AS token")
     )
 
 
 def audit_keys(payloads: DataFrame) -> DataFrame:
     """For each expected or occurring top-level key: how often it is present, absent, null or mistyped."""
-    key, token = F.col("key_name"), F.col("token")
     number_keys = [SOURCE_NAMES[name] for name in NUMERIC_INPUTS]
     text_keys = [SOURCE_NAMES[name] for name in TEXT_INPUTS]
-    mistyped = (key.isin(number_keys) & ~json_text.is_number(token)) | (
-        key.isin(text_keys) & ~json_text.is_string(token)
-    )
-    sent = _last_entries(_with_tokens(payloads).where(F.col("tokens").isNotNull())).withColumn("sent", F.lit(True))
+    well_typed = f"""CASE
+        WHEN key_name IN ({literals(number_keys)}) THEN {json_text.is_number("token")}
+        WHEN key_name IN ({literals(text_keys)}) THEN {json_text.is_string("token")} END"""
+    sent = _last_entries(_with_tokens(payloads).where("tokens IS NOT NULL")).withColumn("sent", F.lit(True))
     expected = small_table(
         payloads.sparkSession,
         [(name, None, False) for name in number_keys + text_keys],
@@ -87,17 +112,17 @@ def audit_keys(payloads: DataFrame) -> DataFrame:
     )
     counts = checkpointed(
         sent.unionByName(expected)
-        .groupBy(key)
+        .groupBy("key_name")
         .agg(
             F.count_if("sent").alias("n_present"),
-            F.count_if(F.col("sent") & token.isNull()).alias("n_null"),
-            F.count_if(mistyped).alias("n_wrong_type"),
+            F.count_if(F.col("sent") & F.isnull("token")).alias("n_null"),
+            F.count_if(~F.expr(well_typed)).alias("n_wrong_type"),
         )
     )
-    n_objects = counts.where(key.isNull()).agg(F.coalesce(F.sum("n_present"), F.lit(0))).scalar()
-    return counts.where(key.isNotNull()).select(
-        key,
-        key.isin(number_keys + text_keys).alias("expected"),
+    n_objects = counts.where("key_name IS NULL").agg(F.coalesce(F.sum("n_present"), F.lit(0))).scalar()
+    return counts.where("key_name IS NOT NULL").select(
+        "key_name",
+        F.col("key_name").isin(number_keys + text_keys).alias("expected"),
         "n_present",
         (n_objects - F.col("n_present")).alias("n_absent"),
         "n_null",

@@ -1,87 +1,77 @@
 """Exact summary statistics of the columns of a table."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
-from holdfast.functions.numeric import finite_or_null, is_finite
-from holdfast.operators.ordering import rows_at_ranks
-from holdfast.operators.reshape import as_rows, long_values
+from holdfast.operators.order_statistics import exact_quantiles
+from holdfast.operators.reshape import long_values, non_finite_as_null, per_column
+from holdfast.runtime import run_concurrently
+from holdfast.sources.tables import small_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+_FIVE_NUMBERS = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
+_PROFILE = """
+    column_name string, column_no int, kind string, n_present bigint, n_missing bigint, mean double, std double,
+    min_value double, p25 double, p50 double, p75 double, max_value double,
+    n_unique bigint, top_value string, top_count bigint
+"""
 
-def number_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows ``n`` of each distinct finite ``value`` per ``column_name``."""
-    values = long_values(df, columns, "double").where(is_finite(F.col("value")))
-    return values.groupBy("column_name", "value").agg(F.count("*").alias("n"))
+Figures = dict[str, dict[str, object]]
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], quantiles: dict[str, float] = QUARTILES) -> DataFrame:
-    """Linearly interpolated quantiles of each column's finite values.
-
-    Spark's ``percentile`` gathers all distinct values of a column in one task; this never does.
-    """
-
-    def neighbours(n: Column) -> list[Column]:
-        return [nearest((n - 1) * q) + 1 for q in quantiles.values() for nearest in (F.floor, F.ceil)]
-
-    def interpolate(index: int, q: float) -> Column:
-        low, high = (F.max(F.when(F.col("rank_no") == 2 * index + side, F.col("value"))) for side in (0, 1))
-        position = (F.max("total_n") - 1) * q
-        beyond = position - F.floor(position)
-        return F.when(low == high, low).otherwise(low * (1 - beyond) + high * beyond)
-
-    picked = rows_at_ranks(number_counts(df, columns), ["column_name"], ["value"], ["n"], neighbours)
-    return picked.groupBy("column_name").agg(
-        *[interpolate(index, q).alias(name) for index, (name, q) in enumerate(quantiles.items())]
-    )
+def number_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column: present and missing values, mean and sample deviation. Only finite values are present."""
+    aggregates = {
+        "n_present": "count({0})",
+        "n_missing": "count(*) - count({0})",
+        "mean": "sum(double({0})) / nullif(count({0}), 0)",
+        "std": "stddev_samp({0})",
+    }
+    return per_column(non_finite_as_null(df), columns, aggregates)
 
 
 def text_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column with values: how many differ, and the most frequent one (ties: the smallest)."""
-    counts = long_values(df, columns, "string").dropna().groupBy("column_name", "value").count()
+    """Per column: present, missing and distinct values, and the most frequent one (ties: the smallest)."""
+    present = F.when(F.col("value").isNotNull(), F.col("count"))
+    n_present = F.coalesce(F.sum(present), F.lit(0))
+    counts = long_values(df, columns, "string").groupBy("column_name", "value").count()
     return counts.groupBy("column_name").agg(
-        F.count("*").alias("n_unique"),
-        F.min(F.struct(-F.col("count"), "value"))["value"].alias("top_value"),
-        F.max("count").alias("top_count"),
+        n_present.alias("n_present"),
+        (F.sum("count") - n_present).alias("n_missing"),
+        F.count("value").alias("n_unique"),
+        F.min_by("value", F.struct(F.isnull("value"), -F.col("count"), "value")).alias("top_value"),
+        F.max(present).alias("top_count"),
     )
 
 
-def column_summary(df: DataFrame) -> DataFrame:
-    """Position, kind, missing values, moments and extremes of every column, from a single pass."""
-
-    def describe(position: int, name: str, is_text: bool) -> dict:
-        number = F.lit(None).cast("double") if is_text else finite_or_null(F.col(name).cast("double"))
-        present = F.count(name if is_text else number)
-        statistics = {"mean": F.avg, "std": F.stddev_samp, "min_value": F.min, "max_value": F.max}
-        return {
-            "column_name": name,
-            "column_no": position,
-            "kind": "text" if is_text else "number",
-            "n_present": present,
-            "n_missing": F.count("*") - present,
-            **{title: number if is_text else statistic(number) for title, statistic in statistics.items()},
-        }
-
-    return df.select(
-        as_rows(describe(position, name, kind == "string") for position, (name, kind) in enumerate(df.dtypes, 1))
-    )
+def _figures(summary: DataFrame) -> Figures:
+    return {row.column_name: row.asDict() for row in summary.collect()}
+
+
+def _five_numbers(df: DataFrame, columns: Sequence[str]) -> Figures:
+    quantiles = exact_quantiles(df, columns, list(_FIVE_NUMBERS.values()))
+    return {name: dict(zip(_FIVE_NUMBERS, values, strict=True)) for name, values in quantiles.items() if values}
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
-    """The full profile of a table that has both number and text columns, one row per column."""
-    texts = [name for name, kind in df.dtypes if kind == "string"]
-    numbers = [name for name in df.columns if name not in texts]
-    details = exact_quantiles(df, numbers).unionByName(text_summary(df, texts), allowMissingColumns=True)
-    n_unique = F.when(F.col("kind") == "text", F.coalesce("n_unique", F.lit(0)))
-    return (
-        column_summary(df)
-        .join(details, "column_name", "left")
-        .select(
-            *("column_name", "column_no", "kind", "n_present", "n_missing"),
-            *("mean", "std", "min_value", *QUARTILES, "max_value"),
-            *(n_unique.alias("n_unique"), "top_value", "top_count"),
-        )
-    )
+    """One row per column, with the statistics of its ``kind``. Whatever isn't a number is profiled as text."""
+    numbers = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+    texts = [name for name in df.columns if name not in numbers]
+    passes = [partial(_five_numbers, df, numbers), partial(_figures, number_summary(df, numbers))] if numbers else []
+    if texts:
+        passes.append(partial(_figures, text_summary(df, texts)))
+
+    profile = {}
+    for number, name in enumerate(df.columns, 1):
+        without_values = {"kind": "number"} if name in numbers else {"kind": "text", "n_unique": 0}
+        profile[name] = {"column_name": name, "column_no": number, "n_present": 0, "n_missing": 0, **without_values}
+    for figures in run_concurrently(df.sparkSession, passes):
+        for name, values in figures.items():
+            profile[name].update(values)
+    fields = StructType.fromDDL(_PROFILE).names
+    return small_table(df.sparkSession, [list(map(row.get, fields)) for row in profile.values()], _PROFILE)

@@ -1,22 +1,55 @@
-"""Small reshaping steps, mainly for turning columns into rows so that one aggregation serves them all."""
+"""Small reshaping steps, mainly for turning columns into rows so that one pass serves them all."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.sql_text import aliased, is_finite, literal, quoted, struct_array
+
+
+def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """``withColumns`` for SQL text."""
+    return df.selectExpr(*aliased({**{name: quoted(name) for name in df.columns}, **expressions}))
+
+
+def _with_each_float(df: DataFrame, template: str) -> DataFrame:
+    floats = [name for name, kind in df.dtypes if kind in ("double", "float")]
+    return with_expressions(df, {name: template.format(quoted(name)) for name in floats})
+
+
+def nan_as_null(df: DataFrame) -> DataFrame:
+    return _with_each_float(df, "nanvl({0}, NULL)")
+
+
+def non_finite_as_null(df: DataFrame) -> DataFrame:
+    return _with_each_float(df, f"if({is_finite('{0}')}, {{0}}, NULL)")
+
+
+def cast_columns(df: DataFrame, columns: Sequence[str], kind: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns in ``keep`` as they are, followed by ``columns`` cast to ``kind``."""
+    return df.selectExpr(*map(quoted, keep), *aliased({name: f"CAST({quoted(name)} AS {kind})" for name in columns}))
+
 
 def long_values(df: DataFrame, columns: Sequence[str], kind: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column: ``keep``, ``column_name`` and the ``value`` cast to ``kind``."""
-    uniform = df.select(*keep, *[F.col(name).cast(kind).alias(name) for name in columns])
-    return uniform.unpivot(list(keep), list(columns), "column_name", "value")
+    return cast_columns(df, columns, kind, keep).unpivot(list(keep), None, "column_name", "value")
+
+
+def as_rows(rows: Iterable[Mapping[str, str]]) -> Column:
+    """A generator for ``select`` or ``agg`` that emits the given rows, whose values are SQL expressions."""
+    return F.inline(F.expr(struct_array(rows)))
 
 
-def as_rows(rows: Iterable[Mapping[str, Any]]) -> Column:
-    """A generator for ``select`` that emits the given rows, whose values are expressions or constants."""
-    structs = [F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]
-    return F.inline(F.array(*structs))
+def per_column(
+    df: DataFrame, columns: Sequence[str], aggregates: Mapping[str, str], by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per group and ``column_name``, from one pass. In the SQL ``aggregates``, ``{0}`` is the column."""
+    rows = [
+        {"column_name": literal(name), **{title: text.format(quoted(name)) for title, text in aggregates.items()}}
+        for name in columns
+    ]
+    return df.groupBy(*by).agg(as_rows(rows))
 
 
 def numbered_top(df: DataFrame, order: Sequence[Column], count: int, rank_name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Field rules: limits for numbers and lists of allowed text, compiled into column expressions."""
+"""Field rules: limits for numbers and lists of allowed text, checked as conditions on each row."""
 
 import math
 from collections.abc import Callable, Mapping, Sequence
@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import is_missing
+from holdfast.functions.sql_text import literal, literals, quoted, struct_array
 from holdfast.runtime import collect_at_most
 from holdfast.schema import TABLES
 
@@ -16,7 +16,10 @@ MAX_RULES = 10_000
 
 @dataclass(frozen=True)
 class FieldRule:
-    """Inclusive bounds for a numeric field, or the allowed values of a text field. ``None`` sets no limit."""
+    """Inclusive bounds for a numeric field, or the allowed values of a text field. ``None`` sets no limit.
+
+    Each check is a SQL condition. A missing value, null or NaN, meets only ``missing`` and ``broken``.
+    """
 
     name: str
     field: str
@@ -25,49 +28,50 @@ class FieldRule:
     max_value: float | None = None
     allowed: Sequence[str] | None = None
 
-    def missing(self) -> Column:
-        return is_missing(F.col(self.field), self.kind)
+    def missing(self) -> str:
+        return f"{self._value} IS NULL"
 
-    def below(self) -> Column:
-        if self.kind == "string" or self.min_value is None:
-            return F.lit(False)
-        return ~self.missing() & (F.col(self.field) < self.min_value)
+    def below(self) -> str:
+        return self._beyond("<", self.min_value)
 
-    def above(self) -> Column:
-        if self.kind == "string" or self.max_value is None:
-            return F.lit(False)
-        return ~self.missing() & (F.col(self.field) > self.max_value)
+    def above(self) -> str:
+        return self._beyond(">", self.max_value)
 
-    def not_allowed(self) -> Column:
+    def not_allowed(self) -> str:
         if self.kind != "string" or self.allowed is None:
-            return F.lit(False)
-        return ~self.missing() & ~F.col(self.field).isin(list(self.allowed))
+            return "false"
+        return f"{self._value} NOT IN ({literals(self.allowed)})" if self.allowed else f"{self._value} IS NOT NULL"
 
-    def invalid(self) -> Column:
-        return self.below() | self.above() | self.not_allowed()
+    def invalid(self) -> str:
+        return f"({self.below()} OR {self.above()} OR {self.not_allowed()})"
 
-    def broken(self) -> Column:
-        return self.missing() | self.invalid()
+    def broken(self) -> str:
+        return f"({self.missing()} OR {self.invalid()})"
 
+    @property
+    def _value(self) -> str:
+        return f"nanvl({quoted(self.field)}, NULL)" if self.kind == "double" else quoted(self.field)
 
-Check = Callable[[FieldRule], Column]
+    def _beyond(self, comparison: str, bound: float | None) -> str:
+        if self.kind == "string" or bound is None or math.isnan(bound):
+            return "false"
+        return f"{self._value} {comparison} {literal(bound)}"
 
 
-def _bound(value: float | None) -> float | None:
-    return None if value is None or math.isnan(value) else value
+Check = Callable[[FieldRule], str]
 
 
 def load_rules(rules: DataFrame, table: str, fields: Sequence[str]) -> list[FieldRule]:
     """The rules for the given fields of a table, ordered by name."""
-    relevant = rules.where((F.col("applies_to") == table) & F.col("field_name").isin(list(fields)))
+    relevant = rules.where(f"applies_to = {literal(table)} AND field_name IN ({literals(fields)})")
     rows = collect_at_most(relevant, MAX_RULES, f"rules for {table}")
     return [
         FieldRule(
             name=row.rule_name,
             field=row.field_name,
             kind=TABLES[table][row.field_name],
-            min_value=_bound(row.min_value),
-            max_value=_bound(row.max_value),
+            min_value=row.min_value,
+            max_value=row.max_value,
             allowed=None if row.allowed is None else [value for value in row.allowed if value is not None],
         )
         for row in sorted(rows, key=lambda row: row.rule_name)
@@ -78,17 +82,26 @@ def count_violations(
     df: DataFrame, rules: Sequence[FieldRule], checks: Mapping[str, Check], by: Sequence[str] = ()
 ) -> DataFrame:
     """Per group and rule, ``n_rows`` and one count for each of ``checks``. All rules share a single pass."""
-    per_rule = [
-        F.struct(F.lit(rule.name), F.lit(rule.field), *[F.count_if(check(rule)) for check in checks.values()])
+    per_rule = struct_array(
+        {
+            "rule_name": literal(rule.name),
+            "field_name": literal(rule.field),
+            **{name: f"count_if({check(rule)})" for name, check in checks.items()},
+        }
         for rule in rules
-    ]
+    )
+    # The cast gives the array its type if there are no rules.
     fields = ", ".join(["rule_name string", "field_name string", *[f"{name} bigint" for name in checks]])
     counts = df.groupBy(*by).agg(
-        F.count("*").alias("n_rows"), F.array(*per_rule).cast(f"array<struct<{fields}>>").alias("per_rule")
+        F.count("*").alias("n_rows"), F.expr(per_rule).cast(f"array<struct<{fields}>>").alias("per_rule")
     )
     return counts.select(*by, "n_rows", F.inline("per_rule")).select(*by, "rule_name", "field_name", "n_rows", *checks)
 
 
-def failed_rules(rules: Sequence[FieldRule]) -> Column:
-    """The names of the rules that a row breaks, in the order given."""
-    return F.array_compact(F.array(*[F.when(rule.broken(), rule.name) for rule in rules]).cast("array<string>"))
+def broken_rules(rules: Sequence[FieldRule]) -> dict[str, Column]:
+    """The columns ``failed_rules``, with the names of the rules that a row breaks in order, and ``n_failed``."""
+    names = [f"if({rule.broken()}, {literal(rule.name)}, NULL)" for rule in rules]
+    return {
+        "failed_rules": F.concat_ws(",", *map(F.expr, names)),
+        "n_failed": F.expr(" + ".join(f"int({rule.broken()})" for rule in rules) or "0"),
+    }

@@ -6,21 +6,33 @@ MLlib's scaler divides by the sample deviation and hides the feature names in a
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.reshape import as_rows
+from holdfast.functions.sql_text import literal, literals, quoted
+from holdfast.operators.reshape import with_expressions
 from holdfast.sources.tables import small_table
 
 
-def feature_moments(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``mean`` and population ``std`` per feature, null without rows. A constant's mean is exactly itself."""
+def feature_vector(features: Sequence[str]) -> Column:
+    """The features as an MLlib vector. A vector can't hold null, so 0 takes its place."""
+    return array_to_vector(F.expr(f"array({', '.join(f'coalesce(double({quoted(name)}), 0)' for name in features)})"))
 
-    def describe(name: str) -> dict:
-        std = F.stddev_pop(name)
-        return {"feature": name, "mean": F.when(std == 0, F.min(name)).otherwise(F.avg(name)), "std": std}
 
-    return df.select(as_rows(map(describe, features)))
+def feature_moments(complete: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``mean`` and population ``std`` per ``feature``, null without rows. A constant's are exactly itself and 0."""
+    summary = Summarizer.metrics("count", "mean", "variance").summary(feature_vector(features))
+    # The summarizer refuses an empty table. Grouped, it just returns no row, and the second aggregate supplies one.
+    summarized = complete.groupBy(F.lit(True)).agg(summary.alias("summary"))
+    moments = summarized.agg(
+        F.first("summary.count").alias("n"),
+        *[F.first(vector_to_array(F.col("summary")[name])).alias(name) for name in ("mean", "variance")],
+    )
+    return moments.selectExpr("*", f"posexplode(array({literals(features)})) AS (place, feature)").selectExpr(
+        "feature", "mean[place] AS mean", "sqrt(variance[place] * (n - 1) / n) AS std"
+    )
 
 
 def unit_spread(spread: Column) -> Column:
@@ -30,6 +42,8 @@ def unit_spread(spread: Column) -> Column:
 
 @dataclass(frozen=True)
 class Scaler:
+    """The center and the spread of each feature, fitted once and then applied to any rows."""
+
     centers: Mapping[str, float]
     spreads: Mapping[str, float]
 
@@ -38,11 +52,12 @@ class Scaler:
         rows = feature_moments(train, features).collect()
         return cls({row.feature: row.mean or 0.0 for row in rows}, {row.feature: row.std or 1.0 for row in rows})
 
-    def scale(self, feature: str, value: Column) -> Column:
-        return (value - self.centers[feature]) / self.spreads[feature]
-
     def transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumns({name: self.scale(name, F.col(name)) for name in self.centers})
+        scaled = {
+            name: f"({quoted(name)} - {literal(center)}) / {literal(self.spreads[name])}"
+            for name, center in self.centers.items()
+        }
+        return with_expressions(df, scaled)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = [(name, center, self.spreads[name]) for name, center in self.centers.items()]

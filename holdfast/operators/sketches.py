@@ -3,12 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import finite_or_null, is_missing
+from holdfast.functions.sql_text import literals
 from holdfast.operators.profile import QUARTILES
-from holdfast.operators.reshape import as_rows
+from holdfast.operators.reshape import cast_columns, nan_as_null, non_finite_as_null, per_column
 
 # Quantile sketches place a value within 1 / RANK_ACCURACY of its true rank.
 RANK_ACCURACY = 4000
@@ -18,36 +18,27 @@ DISTINCT_SKETCH_BITS = 15
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact count and extremes, and approximate quartiles, of the finite values per column and group."""
-
-    def describe(name: str) -> Column:
-        value = finite_or_null(F.col(name).cast("double"))
-        quartiles = F.percentile_approx(value, list(QUARTILES.values()), RANK_ACCURACY)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("n_values"),
-            F.min(value).alias("min_value"),
-            *[quartiles[index].alias(title) for index, title in enumerate(QUARTILES)],
-            F.max(value).alias("max_value"),
-        )
-
-    summaries = df.groupBy(*by).agg(F.array(*map(describe, columns)).alias("summaries"))
+    aggregates = {
+        "n_values": "count({0})",
+        "min_value": "min({0})",
+        "max_value": "max({0})",
+        "quartiles": f"percentile_approx({{0}}, array({literals(QUARTILES.values())}), {RANK_ACCURACY})",
+    }
+    quartiles = [F.get("quartiles", index).alias(name) for index, name in enumerate(QUARTILES)]
     return (
-        summaries.select(*by, F.inline("summaries"))
+        per_column(cast_columns(non_finite_as_null(df), columns, "double", by), columns, aggregates, by)
         .where(F.col("n_values") > 0)
-        .select("column_name", *by, "n_values", "min_value", *QUARTILES, "max_value")
+        .select("column_name", *by, "n_values", "min_value", *quartiles, "max_value")
     )
 
 
 def approx_distinct(df: DataFrame) -> DataFrame:
     """The exact number of present values of every column, and an estimate of how many of them differ."""
-
-    def describe(name: str, kind: str) -> dict:
-        # The sketch takes no doubles and skips empty text, so it is fed hashes.
-        hashed = F.when(~is_missing(F.col(name), kind), F.xxhash64(name))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS))
-        return {"column_name": name, "n_present": F.count(hashed), "n_distinct": F.least(estimate, F.count(hashed))}
-
-    return df.select(as_rows(describe(name, kind) for name, kind in df.dtypes))
+    # The sketch takes no doubles and skips empty text, so it is fed hashes.
+    sketch = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {DISTINCT_SKETCH_BITS})"
+    sketches = per_column(nan_as_null(df), df.columns, {"n_present": "count({0})", "sketch": sketch})
+    estimate = F.least(F.hll_sketch_estimate("sketch"), "n_present")
+    return sketches.select("column_name", "n_present", estimate.alias("n_distinct"))
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float = 0.01) -> DataFrame:
@@ -56,17 +47,9 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float = 0.
     The frequent-items sketch is sized so that its counts are off by less than a tenth of ``min_share``.
     """
     listed, tracked = math.ceil(2 / min_share), math.ceil(40 / min_share)
-
-    def describe(name: str) -> dict:
-        top = F.call_function("approx_top_k", F.col(name), F.lit(listed), F.lit(tracked))
-        return {
-            "column_name": name,
-            "n_present": F.count(name),
-            "top": top.cast("array<struct<item string, n_estimate bigint>>"),
-        }
-
+    top = f"CAST(approx_top_k({{0}}, {listed}, {tracked}) AS array<struct<item string, n_estimate bigint>>)"
     return (
-        df.select(as_rows(map(describe, columns)))
+        per_column(df, columns, {"n_present": "count({0})", "top": top})
         .select("column_name", "n_present", F.inline("top"))
         .where(F.col("item").isNotNull() & (F.col("n_estimate") >= 0.75 * min_share * F.col("n_present")))
         .select("column_name", "item", "n_present", "n_estimate")
