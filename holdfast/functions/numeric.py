@@ -13,10 +13,6 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
-
-
 def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100.0, whole)
 

@@ -7,6 +7,9 @@ Expressions that repeat for each column are therefore written as text, which tak
 import re
 from collections.abc import Iterable, Mapping
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -24,9 +27,15 @@ def literals(values: Iterable[str | int | float]) -> str:
 
 
 def aliased(expressions: Mapping[str, str]) -> list[str]:
+    """Named expressions in the form that ``selectExpr`` takes."""
     return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]
 
 
+def as_columns(expressions: Mapping[str, str]) -> list[Column]:
+    """Named expressions in the form that ``select`` and ``agg`` take."""
+    return [F.expr(text) for text in aliased(expressions)]
+
+
 def struct_array(rows: Iterable[Mapping[str, str]]) -> str:
     return "array(" + ", ".join(f"struct({', '.join(aliased(row))})" for row in rows) + ")"
 
@@ -34,3 +43,7 @@ def struct_array(rows: Iterable[Mapping[str, str]]) -> str:
 def is_finite(value: str) -> str:
     """False for NaN, which Spark sorts above infinity, and for both infinities; null for null."""
     return f"abs(double({value})) < double('inf')"
+
+
+def ratio_or_zero(numerator: str, denominator: str) -> str:
+    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"

@@ -4,19 +4,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.features import is_complete
+from holdfast.operators.scaling import feature_vector
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import small_table
 
 
-def feature_vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.array(*[F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in features]))
-
-
 @dataclass(frozen=True)
 class BoostedModel:
     trees: GBTClassificationModel

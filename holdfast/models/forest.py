@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import EmptyModelError
 from holdfast.functions.features import MODEL_FEATURES, is_complete
-from holdfast.functions.numeric import is_finite
 from holdfast.models.trees import Trees, gain_shares, share_sums
 from holdfast.operators.reshape import with_costly_column
 from holdfast.runtime import checkpointed, collect_at_most
@@ -46,8 +45,7 @@ class ForestModel:
     @classmethod
     def from_table(cls, table: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> "ForestModel":
         """Load a node table, ignoring rows that hold NaN or an infinity."""
-        threshold = F.col("threshold")
-        sound = is_complete(["node_weight", "churn_share"]) & (threshold.isNull() | is_finite(threshold))
+        sound = is_complete(["node_weight", "churn_share"]) & (F.isnull("threshold") | is_complete(["threshold"]))
         model = cls(table.where(sound & F.col("node_path").rlike(r"\AT[LR]*\z")), features)
         if not model.tree_count:
             raise EmptyModelError("the forest has no usable root")

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import MissingClassError
 from holdfast.functions.features import MODEL_FEATURES
-from holdfast.functions.numeric import ratio_or_zero
-from holdfast.models.boosted import BoostedModel, feature_vector
+from holdfast.models.boosted import BoostedModel
 from holdfast.models.forest import ForestModel
 from holdfast.models.linear import INTERCEPT, LinearModel, Term
 from holdfast.operators.sampling import balanced_weights, boosting_weights, class_counts, row_weight
-from holdfast.operators.scaling import Scaler
+from holdfast.operators.scaling import Scaler, feature_vector
 from holdfast.runtime import cached, checkpointed, run_concurrently, shared_root
 from holdfast.schema import CLASS_NAMES, LABEL, SEED, ddl
 from holdfast.sources.folder import Folder
@@ -200,7 +199,7 @@ def _flat_nodes(saved: DataFrame, features: Sequence[str], first_tree: int) -> D
         F.get(F.lit(list(features)), node["split"]["featureIndex"]).alias("feature"),
         F.get(node["split"]["leftCategoriesOrThreshold"], 0).alias("threshold"),
         (stayed + churned).alias("node_weight"),
-        ratio_or_zero(churned, stayed + churned).alias("churn_share"),
+        F.coalesce(F.try_divide(churned, stayed + churned), F.lit(0.0)).alias("churn_share"),
     )
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import EmptyModelError
 from holdfast.functions.features import MODEL_FEATURES, is_complete
-from holdfast.functions.numeric import add_up
+from holdfast.functions.sql_text import literal, quoted, struct_array
+from holdfast.operators.scaling import Scaler
 from holdfast.runtime import collect_at_most
 from holdfast.schema import TABLES, ddl
 from holdfast.sources.folder import Folder
@@ -26,11 +27,16 @@ class Term(NamedTuple):
     spread: float
     weight: float
 
-    def scaled(self, value: Column) -> Column:
-        return (value - self.center) / (self.spread or 1.0)
+    @property
+    def divisor(self) -> float:
+        return self.spread or 1.0
 
-    def contribution(self, value: Column | float) -> Column | float:
-        return self.weight * (value - self.center) / (self.spread or 1.0)
+    def at(self, value: float) -> float:
+        return self.weight * (value - self.center) / self.divisor
+
+    def over_column(self) -> str:
+        """The term as SQL over the unscaled column of its feature."""
+        return f"{literal(self.weight)} * ({quoted(self.feature)} - {literal(self.center)}) / {literal(self.divisor)}"
 
 
 def sigmoid(logit: Column) -> Column:
@@ -68,15 +74,16 @@ class LinearModel:
     def feature_terms(self) -> list[Term]:
         return [term for term in self.terms if term.feature in self.features]
 
+    def scaler(self) -> Scaler:
+        """The scaler of every term but the intercept, retired features included."""
+        terms = [term for term in self.terms if term.feature != INTERCEPT]
+        return Scaler({term.feature: term.center for term in terms}, {term.feature: term.divisor for term in terms})
+
     def logit(self) -> Column:
         """The sum of all terms over unscaled feature columns; null unless every feature is finite."""
-        constant = sum(
-            term.contribution(float(term.feature == INTERCEPT))
-            for term in self.terms
-            if term.feature not in self.features
-        )
-        varying = add_up(term.contribution(F.col(term.feature)) for term in self.feature_terms())
-        return F.when(is_complete(self.features), F.nanvl(varying + float(constant), F.lit(None)))
+        fixed = [term.at(term.feature == INTERCEPT) for term in self.terms if term.feature not in self.features]
+        total = " + ".join([*(term.over_column() for term in self.feature_terms()), literal(sum(fixed, 0.0))])
+        return F.when(is_complete(self.features), F.expr(f"nanvl({total}, NULL)"))
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add the churn ``probability``."""
@@ -89,16 +96,11 @@ class LinearModel:
 
     def top_contributions(self, df: DataFrame, keep: Sequence[str], count: int) -> DataFrame:
         """For each complete row, the ``count`` features that raise its score most, ranked from 1."""
-        candidates = F.array(
-            *[
-                F.struct(
-                    (-term.contribution(F.col(term.feature))).alias("descending"),
-                    F.lit(term.feature).alias("feature"),
-                    F.col(term.feature).cast("double").alias("feature_value"),
-                )
-                for term in self.feature_terms()
-            ]
-        ).cast("array<struct<descending double, feature string, feature_value double>>")
+        terms = struct_array(
+            {"descending": f"-({term.over_column()})", "feature": literal(term.feature), "value": quoted(term.feature)}
+            for term in self.feature_terms()
+        )
+        candidates = F.expr(terms).cast("array<struct<descending double, feature string, feature_value double>>")
         top = F.posexplode(F.slice(F.sort_array(candidates), 1, count)).alias("place", "term")
         return (
             df.where(is_complete(self.features))

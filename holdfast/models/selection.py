@@ -14,14 +14,13 @@ from holdfast.errors import MissingClassError
 from holdfast.functions.features import MODEL_FEATURES
 from holdfast.models.learners import UNLIMITED_DEPTH, Boosting, Forest, Learner, Logistic, Model, TrainingSet, Tree
 from holdfast.operators.metrics import binary_metrics, stack_cases, with_auc_rank
-from holdfast.operators.sampling import TEST_SHARE, Holdout, draw, with_folds
+from holdfast.operators.sampling import FOLDS, TEST_SHARE, Holdout, draw, with_folds
 from holdfast.runtime import checkpointed, run_concurrently
 from holdfast.schema import LABEL
 from holdfast.sources.folder import Folder
 
 Grid = Mapping[str, Sequence]
 
-FOLDS = 3
 # The settings that tuning tries for each family.
 GRIDS = {
     Forest.name: {"trees": (100, 200, 300), "max_depth": (10, 20, UNLIMITED_DEPTH), "min_leaf": (1, 5)},
@@ -55,7 +54,7 @@ class SplitData:
 
 def compare_models(models: Mapping[str, Model], test: DataFrame) -> DataFrame:
     """The metrics of each ``model_name`` on the same labelled rows, with its ``auc_rank``."""
-    cases = checkpointed(stack_cases({name: model.score(test) for name, model in models.items()}, "model_name"))
+    cases = stack_cases({name: model.score(test) for name, model in models.items()}, "model_name")
     return with_auc_rank(binary_metrics(cases, ["model_name"]), ["model_name"])
 
 
@@ -93,7 +92,7 @@ def grid_search(base: Learner, grid: Grid, data: TrainingSet, progress: Folder,
     def evaluate(fold: int, group: Sequence[Learner]) -> None:
         train = replace(data, rows=folded.where(F.col("fold") != fold))
         cases = _score_settings(group, train, folded.where(F.col("fold") == fold))
-        for row in binary_metrics(checkpointed(cases), ["setting"]).collect():
+        for row in binary_metrics(cases, ["setting"]).collect():
             results.write_json(_result_name(group[row.setting], fold), {"roc_auc": row.roc_auc})
 
     missing = defaultdict(list)

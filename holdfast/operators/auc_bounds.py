@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.functions.numeric import floor_div
+from holdfast.functions.sql_text import as_columns
 from holdfast.operators.metrics import area_under_roc, class_sizes
 from holdfast.operators.ordering import running_totals, with_position
-from holdfast.runtime import checkpointed
 from holdfast.schema import LABEL, SEED
 
 SKETCH_POINTS = 1000
@@ -27,19 +27,15 @@ def sketched_auc(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     at most half a step plus the sketch's rank error, however scores are tied or bunched, and ROC-AUC moves by
     no more than the two classes' shifts together.
     """
-    midpoints = F.expr("array(" + ", ".join(f"{(step + 0.5) / SKETCH_POINTS!r}D" for step in range(SKETCH_POINTS)) + ")")
+    midpoints = ", ".join(f"{(step + 0.5) / SKETCH_POINTS!r}D" for step in range(SKETCH_POINTS))
     class_shift = 0.5 / SKETCH_POINTS + 2 / SKETCH_ACCURACY
     sketches = cases.groupBy(*by, LABEL).agg(
-        F.count("*").alias("n"), F.percentile_approx("probability", midpoints, SKETCH_ACCURACY).alias("points")
+        F.count("*").alias("n"),
+        F.percentile_approx("probability", F.expr(f"array({midpoints})"), SKETCH_ACCURACY).alias("points"),
     )
-    sizes = {"n_stayed": 0, "n_churned": 1}
+    sizes = {"n_stayed": f"max(if({LABEL} = 0, n, 0))", "n_churned": f"max(if({LABEL} = 1, n, 0))"}
     steps = (
-        sketches.withColumn("point", F.explode("points"))
-        .groupBy(*by, "point")
-        .agg(
-            *class_sizes(),
-            *[F.max(F.when(F.col(LABEL) == label, F.col("n")).otherwise(0)).alias(name) for name, label in sizes.items()],
-        )
+        sketches.withColumn("point", F.explode("points")).groupBy(*by, "point").agg(*class_sizes(), *as_columns(sizes))
     )
     estimates = (
         steps.withColumn("running_stayed", F.sum("stayed").over(Window.partitionBy(*by).orderBy("point")))
@@ -94,9 +90,9 @@ def bootstrap_auc(
         StructType([blocks.schema[name] for name in keys] + figures.fields),
     )
     aucs = (
-        running_totals(checkpointed(resampled), [*by, "resample"], ["block"], ["stayed"])
+        running_totals(resampled, [*by, "resample"], ["block"], ["stayed"])
         .groupBy(*by, "resample")
-        .agg(F.sum(F.col("churned") + F.col("stayed")).cast("bigint").alias("n_cases"), area_under_roc(F.col("wins")))
+        .agg(F.sum(F.col("churned") + F.col("stayed")).cast("bigint").alias("n_cases"), area_under_roc("wins"))
     )
     drawn, tail = F.when(F.col("resample") > 0, F.col("roc_auc")), (1 - confidence) / 2
     intervals = aucs.groupBy(*by).agg(

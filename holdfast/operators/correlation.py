@@ -6,17 +6,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import finite_or_null
-from holdfast.operators.reshape import as_rows
+from holdfast.functions.sql_text import as_columns
+from holdfast.operators.reshape import cast_columns, non_finite_as_null, per_column
 from holdfast.schema import LABEL
 from holdfast.sources.tables import small_table
 
 LEAK_THRESHOLD = 0.99
 
 _MOMENT_SCHEMA = "pair bigint, n double, mean_a double, mean_b double, aa double, bb double, ab double"
+# Pearson's coefficient from centred sums of squares and products; null where a side is constant.
+_COEFFICIENT = "if(aa > 0 AND bb > 0, greatest(-1D, least(1D, ab / (sqrt(aa) * sqrt(bb)))), NULL)"
 
 
 class _Moments(NamedTuple):
@@ -37,7 +39,8 @@ def _block_moments(block: np.ndarray) -> _Moments:
     offset = shifted.mean(axis=0)
     shifted -= offset
     products = shifted.T @ shifted
-    return _Moments(len(block) * both, (values[0] + offset)[:, None] * both, np.diag(products)[:, None] * both, products)
+    means, squares = values[0] + offset, np.diag(products)
+    return _Moments(len(block) * both, means[:, None] * both, squares[:, None] * both, products)
 
 
 def _merge(left: _Moments, right: _Moments) -> _Moments:
@@ -81,32 +84,24 @@ def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.record_batch({"pair": pairs, **{name: matrix.ravel()[pairs] for name, matrix in matrices.items()}})
 
 
-def _coefficient(aa: Column, bb: Column, ab: Column) -> Column:
-    """Pearson's coefficient from centred sums; null where a side is constant."""
-    return F.when((aa > 0) & (bb > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ab / (F.sqrt(aa) * F.sqrt(bb)))))
-
-
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_pairs`` and ``correlation`` for every ordered pair of the columns, from one scan.
 
     One SQL aggregate per pair would mean hundreds of them. Instead each task gets the moments of all pairs
     from matrix products over its rows, and Spark combines the tasks' moments.
     """
-    partial = df.select(*[F.col(name).cast("double") for name in columns]).mapInArrow(_partition_moments, _MOMENT_SCHEMA)
+    per_task = cast_columns(df, columns, "double").mapInArrow(_partition_moments, _MOMENT_SCHEMA)
+    # Taken from the fullest task's means, the offsets are small, and exactly zero for a constant.
     pair = Window.partitionBy("pair")
     offsets = {side: F.col(f"mean_{side}") - F.max_by(f"mean_{side}", "n").over(pair) for side in "ab"}
-
-    def centred_sum(one: str, other: str) -> Column:
-        n, x, y = F.col("n"), F.col(one), F.col(other)
-        return F.sum(F.col(one + other) + n * x * y) - F.sum(n * x) * F.sum(n * y) / F.sum(n)
-
+    centred_sums = {
+        x + y: f"sum({x}{y} + n * {x} * {y}) - sum(n * {x}) * sum(n * {y}) / sum(n)" for x, y in ("aa", "bb", "ab")
+    }
     measured = (
-        partial.withColumns(offsets)
+        per_task.withColumns(offsets)
         .groupBy("pair")
-        .agg(
-            F.sum("n").cast("bigint").alias("n_pairs"),
-            _coefficient(centred_sum("a", "a"), centred_sum("b", "b"), centred_sum("a", "b")).alias("correlation"),
-        )
+        .agg(*as_columns({"n_pairs": "bigint(sum(n))", **centred_sums}))
+        .withColumn("correlation", F.expr(_COEFFICIENT))
     )
     names = small_table(
         df.sparkSession,
@@ -124,17 +119,15 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def scan_for_leaks(labelled: DataFrame, columns: Sequence[str], threshold: float = LEAK_THRESHOLD) -> DataFrame:
     """How often each column equals the label and how strongly it correlates; either can get it ``flagged``."""
-    label = F.col(LABEL)
-
-    def describe(name: str) -> dict:
-        value = finite_or_null(F.col(name))
-        sums = F.regr_sxx(label, value), F.regr_syy(label, value), F.regr_sxy(label, value)
-        return {
-            "column_name": name,
-            "n_pairs": F.count(value),
-            "agreement": F.try_divide(F.count_if(value == label), F.count(value)),
-            "abs_correlation": F.abs(_coefficient(*sums)),
-        }
-
-    suspicious = F.greatest("agreement", "abs_correlation", F.lit(0.0)) >= threshold
-    return labelled.select(as_rows(map(describe, columns))).withColumn("flagged", suspicious)
+    aggregates = {
+        "n_pairs": "count({0})",
+        "agreement": f"try_divide(count_if({{0}} = {LABEL}), count({{0}}))",
+        "aa": f"regr_sxx({LABEL}, {{0}})",
+        "bb": f"regr_syy({LABEL}, {{0}})",
+        "ab": f"regr_sxy({LABEL}, {{0}})",
+    }
+    return (
+        per_column(non_finite_as_null(labelled), columns, aggregates)
+        .selectExpr("column_name", "n_pairs", "agreement", f"abs({_COEFFICIENT}) AS abs_correlation")
+        .withColumn("flagged", F.greatest("agreement", "abs_correlation", F.lit(0.0)) >= threshold)
+    )

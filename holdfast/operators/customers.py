@@ -9,9 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.schema import STATE_COLUMNS
+from holdfast.schema import CUSTOMER, STATE_COLUMNS
 
-CUSTOMER = "customer_id"
 STAMP = ("changed_at", "update_id")
 STATE_HEADER = (CUSTOMER, *STAMP, "is_deleted")
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import is_finite
+from holdfast.functions.sql_text import is_finite
 from holdfast.operators.reshape import long_values
 from holdfast.schema import LABEL
 
@@ -18,7 +18,7 @@ _CURVE = ["column_name", LABEL]
 
 def _with_class_statistics(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each finite value with its class's ``total`` and ``std``, and its column's extremes ``lo`` and ``hi``."""
-    values = long_values(labelled, columns, "double", keep=[LABEL]).where(is_finite(F.col("value")))
+    values = long_values(labelled, columns, "double", keep=[LABEL]).where(is_finite("value"))
     column = Window.partitionBy("column_name")
     statistics = values.groupBy(*_CURVE).agg(
         F.count("*").alias("total"),

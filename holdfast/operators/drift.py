@@ -1,42 +1,33 @@
 """How far the customers being scored have moved from those a model was trained on."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import add_up, ceil_div, flag, is_finite
-from holdfast.operators.ordering import rows_at_ranks
-from holdfast.operators.profile import number_counts
-from holdfast.operators.reshape import long_values
+from holdfast.functions.sql_text import is_finite, literal, quoted
+from holdfast.operators.order_statistics import quantile_cuts
+from holdfast.operators.reshape import long_values, with_expressions
 from holdfast.operators.scaling import feature_moments, unit_spread
 
 # Shares are raised to this, so that a bin that is empty on one side has a finite term.
 MIN_SHARE = 0.0001
+NUMBER_BINS = 10
 
 
-def quantile_cuts(df: DataFrame, columns: Sequence[str], bins: int = 10) -> dict[str, list[float]]:
-    """For each column, the ``bins - 1`` exact values that cut its finite values into equal parts."""
-    picked = rows_at_ranks(
-        number_counts(df, columns),
-        ["column_name"],
-        ["value"],
-        ["n"],
-        lambda n: [ceil_div(n * part, bins) for part in range(1, bins)],
-    )
-    rows = picked.select("column_name", "value").collect()
-    return {name: sorted(row.value for row in rows if row.column_name == name) for name in columns}
+def _bin_number(value: str, cuts: Sequence[float]) -> str:
+    """How many of the ascending cuts lie below a finite value, as text."""
+    bins = [f"WHEN {value} <= {literal(cut)} THEN '{number}'" for number, cut in enumerate([*cuts, math.inf])]
+    return f"if({is_finite(value)}, CASE {' '.join(bins)} END, NULL)"
 
 
 def _bin_shares(
     df: DataFrame, cuts: Mapping[str, Sequence[float]], texts: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
     """The floored ``share`` of each occupied ``bin`` per group and column, and the group's rows ``n``."""
-    bins = {
-        name: F.when(is_finite(F.col(name)), add_up(flag(F.col(name) > cut) for cut in column_cuts))
-        for name, column_cuts in cuts.items()
-    }
-    values = long_values(df.withColumns(bins), [*cuts, *texts], "string", keep=by)
+    bins = {name: _bin_number(quoted(name), column_cuts) for name, column_cuts in cuts.items()}
+    values = long_values(with_expressions(df, bins), [*cuts, *texts], "string", keep=by)
     # Inside a struct, the bin of missing values can be joined like any other.
     counts = values.groupBy(*by, "column_name", "value").count().withColumn("bin", F.struct("value"))
     n = F.sum("count").over(Window.partitionBy(*by, "column_name"))
@@ -57,7 +48,7 @@ def population_stability(
     def term(p: Column, q: Column) -> Column:
         return (q - p) * F.log(q / p)
 
-    cuts = quantile_cuts(baseline, numbers)
+    cuts = quantile_cuts(baseline, numbers, NUMBER_BINS)
     floor = F.lit(MIN_SHARE)
     expected = _bin_shares(baseline, cuts, texts, []).select("column_name", "bin", F.col("share").alias("expected"))
     all_empty = expected.groupBy("column_name").agg(

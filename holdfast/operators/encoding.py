@@ -1,13 +1,14 @@
 """One-hot encoding with levels that are learned from data. The vocabulary stays a table throughout."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.features import AGE_GROUPS, age_group
+from holdfast.functions.features import AGE_GROUP, AGE_GROUPS
 from holdfast.functions.numeric import add_up, flag
-from holdfast.operators.joins import lookup_join
+from holdfast.operators.joins import Lookup, lookup_join
 from holdfast.operators.reshape import long_values
 from holdfast.schema import NUMERIC_INPUTS, TEXT_INPUTS
 from holdfast.sources.tables import small_table
@@ -18,7 +19,7 @@ NUMERIC_FEATURES = (*NUMERIC_INPUTS, "has_zero_balance", "balance_salary_ratio")
 
 
 def _with_age_group(df: DataFrame) -> DataFrame:
-    return df.withColumn("age_group", age_group(F.col("age")))
+    return df.withColumn("age_group", F.expr(AGE_GROUP))
 
 
 def _place_in(values: Sequence[str], column: str) -> Column:
@@ -64,12 +65,12 @@ def encode(df: DataFrame, levels: DataFrame, key: str) -> DataFrame:
 
     The indicators share an array because levels may differ only in case, which column names can't.
     """
-    encoded = _with_age_group(df)
+    encoded, vocabulary = _with_age_group(df), Lookup.measured(levels)
     for name in CATEGORIES:
         known = levels.where(F.col("column_name") == name).select(
             F.col("level").alias(name), F.struct("feature_name", "feature_no").alias(f"{name}_level")
         )
-        encoded = lookup_join(encoded, known, [name], [key])
+        encoded = replace(vocabulary, table=known).join(encoded, [name])
 
     found = [F.col(f"{name}_level") for name in CATEGORIES]
     last_feature = levels.agg(F.max("feature_no")).first()[0]
@@ -99,7 +100,7 @@ def unseen_levels(records: DataFrame, requests: DataFrame, columns: Sequence[str
         .where(~F.col("known"))
     )
     return (
-        lookup_join(asked, unseen, level, ["request_id"], "inner")
+        lookup_join(asked, unseen, level, "inner")
         .distinct()
         .groupBy("column_name", F.col("value").alias("level"))
         .agg(

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.csv_text import present_text, split_fields, typed_value
 from holdfast.functions.features import is_labelled
-from holdfast.functions.numeric import any_of
+from holdfast.functions.sql_text import aliased, literal
 from holdfast.operators.joins import lookup_join
+from holdfast.operators.reshape import non_finite_as_null, with_expressions
 from holdfast.schema import INPUTS, LABEL, RECORD_COLUMNS, RECORD_TYPES, SOURCE_NAMES
 
 LINE_KEY = ("file_name", "line_no")
@@ -39,31 +40,28 @@ def parse_exports(lines: DataFrame) -> DataFrame:
     The other statuses are ``no_header``, ``bad_shape`` (broken quoting, or not as many fields as the header
     has) and ``bad_number``.
     """
-    layouts = _headers(lines).select(
-        "file_name",
-        F.size("names").alias("width"),
-        F.array(*[F.array_position("names", name).cast("int") - 1 for name in EXPECTED_HEADER]).alias("places"),
-    )
-    split = lookup_join(lines.where(_is_data_line()), layouts, ["file_name"], ["line_no"]).withColumn(
-        "fields", split_fields(F.col("line_text"))
-    )
-    shape_problem = F.when(F.col("width").isNull(), "no_header").when(
-        ~F.array_size("fields").eqNullSafe(F.col("width")), "bad_shape"
-    )
-    texts = split.select(
-        *LINE_KEY,
-        "line_text",
-        shape_problem.alias("status"),
-        *[
-            present_text(F.get("fields", F.col("places")[index])).alias(f"{name}_text")
-            for index, name in enumerate(RECORD_COLUMNS)
-        ],
+    places = ", ".join(f"int(array_position(names, {literal(name)})) - 1" for name in EXPECTED_HEADER)
+    layouts = _headers(lines).selectExpr("file_name", "size(names) AS width", f"array({places}) AS places")
+    texts = {
+        f"{name}_text": present_text(f"get(fields, places[{index}])") for index, name in enumerate(RECORD_COLUMNS)
+    }
+    values = {name: typed_value(f"{name}_text", kind) for name, kind in RECORD_TYPES.items()}
+    unreadable = " OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in RECORD_COLUMNS)
+    status = f"""CASE
+        WHEN width IS NULL THEN 'no_header'
+        WHEN NOT array_size(fields) <=> width THEN 'bad_shape'
+        WHEN {unreadable} THEN 'bad_number'
+        ELSE 'ok' END"""
+    record = {name: f"if(status = 'ok', {name}, NULL)" for name in RECORD_COLUMNS}
+    return (
+        lookup_join(lines.where(_is_data_line()), layouts, ["file_name"])
+        .withColumn("fields", split_fields(F.col("line_text")))
+        .transform(with_expressions, texts)
+        .transform(with_expressions, values)
+        .transform(non_finite_as_null)
+        .withColumn("status", F.expr(status))
+        .selectExpr(*LINE_KEY, "status", "if(status = 'ok', NULL, line_text) AS line_text", *aliased(record))
     )
-    typed = texts.withColumns({name: typed_value(F.col(f"{name}_text"), kind) for name, kind in RECORD_TYPES.items()})
-    bad_number = any_of(F.col(f"{name}_text").isNotNull() & F.col(name).isNull() for name in RECORD_COLUMNS)
-    judged = typed.withColumn("status", F.coalesce("status", F.when(bad_number, "bad_number").otherwise("ok")))
-    values = [F.when(is_accepted(), F.col(name)).alias(name) for name in RECORD_COLUMNS]
-    return judged.select(*LINE_KEY, "status", F.when(~is_accepted(), F.col("line_text")).alias("line_text"), *values)
 
 
 def check_headers(lines: DataFrame) -> DataFrame:

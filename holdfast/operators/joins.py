@@ -1,6 +1,7 @@
 """Joining many rows to a lookup table when a single key may hold a large share of them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,6 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_SALTS = 2048
 
 
-def _size_in_bytes(df: DataFrame) -> int:
-    """The size of the rows written out as JSON, which works for all types and errs on the large side."""
-    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-
-
 def _is_hot(rows: DataFrame, on: Sequence[str], salts: int) -> Column:
     """True for every key that holds more than ``1 / salts`` of the rows, and for at most ``salts`` keys."""
     key = F.xxhash64(*on)
@@ -23,25 +19,34 @@ def _is_hot(rows: DataFrame, on: Sequence[str], salts: int) -> Column:
     return key.isin(frequent)
 
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "left",
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
-    """Inner or left join of ``rows`` to a ``lookup`` that has one row per key.
-
-    The lookup is computed once and measured. A small one is broadcast. Otherwise both sides are shuffled, and
-    the rows of hot keys are spread over many tasks by their ``spread_by`` columns.
-    """
-    lookup = checkpointed(lookup)
-    if _size_in_bytes(lookup) <= broadcast_bytes:
-        return rows.join(F.broadcast(lookup), list(on), how)
-
-    salts = min(MAX_SALTS, 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    spread = F.when(_is_hot(rows, on, salts), salts).otherwise(1)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), spread))
-    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-    return salted_rows.join(salted_lookup, [*on, "_salt"], how).drop("_salt")
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table with one row per key, and whether it was measured to be small enough to broadcast."""
+
+    table: DataFrame
+    is_small: bool
+
+    @classmethod
+    def measured(cls, stored: DataFrame) -> "Lookup":
+        """The rows are measured as JSON, which works for all types and errs on the large side."""
+        size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        return cls(stored, size <= BROADCAST_BYTES)
+
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+        """Inner or left join of ``rows`` to the table.
+
+        If the table is large, both sides are shuffled. The rows of a hot key, be they copies of each other, then go
+        to different tasks according to the partition that they come from.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), list(on), how)
+        salts = min(MAX_SALTS, 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        spread = F.when(_is_hot(rows, on, salts), salts).otherwise(1)
+        salted_rows = rows.withColumn("_salt", F.spark_partition_id() % spread)
+        salted_table = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+        return salted_rows.join(salted_table.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Compute ``lookup``, which has one row per key, measure it, and join ``rows`` to it."""
+    return Lookup.measured(checkpointed(lookup)).join(rows, on, how)

@@ -11,16 +11,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.features import is_labelled
-from holdfast.functions.numeric import is_finite, ratio_or_zero
 from holdfast.functions.risk import RISK_TIERS, predicts_churn, risk_tier
+from holdfast.functions.sql_text import as_columns, is_finite, literal, ratio_or_zero
 from holdfast.operators.ordering import running_totals
-from holdfast.operators.reshape import as_rows, long_values
+from holdfast.operators.reshape import as_rows, long_values, with_expressions
 from holdfast.schema import CLASS_NAMES, LABEL
 from holdfast.sources.tables import small_table
 
-# The cells of the confusion matrix, as (actual, predicted).
+
+def _class_rates(hits: str, false_alarms: str, misses: str) -> dict[str, str]:
+    return {
+        "precision": ratio_or_zero(hits, f"{hits} + {false_alarms}"),
+        "recall": ratio_or_zero(hits, f"{hits} + {misses}"),
+        "f1": ratio_or_zero(f"2 * {hits}", f"2 * {hits} + {false_alarms} + {misses}"),
+    }
+
+
+# The cells of the confusion matrix, as (actual, predicted), and the figures that follow from them.
 CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
-RATES = ("accuracy", "precision", "recall", "f1")
+SUPPORTS = {"n_cases": "(tp + fp + fn + tn)", "n_stayed": "(fp + tn)", "n_churned": "(tp + fn)"}
+RATES = {"accuracy": ratio_or_zero("tp + tn", SUPPORTS["n_cases"]), **_class_rates("tp", "fp", "fn")}
 METRICS = (*RATES, "roc_auc")
 
 
@@ -29,7 +39,7 @@ def has_probability() -> Column:
 
 
 def evaluable(scores: DataFrame) -> DataFrame:
-    """The rows of a score log whose outcome is known and whose probability is one."""
+    """The rows of a score log that have a known outcome and a probability from 0 to 1."""
     return scores.where(is_labelled() & has_probability())
 
 
@@ -43,35 +53,22 @@ def cell_counts(predicted: Column | None = None) -> list[Column]:
 
 
 def class_sizes() -> list[Column]:
-    return [F.count_if(F.col(LABEL) == 0).alias("stayed"), F.count_if(F.col(LABEL) == 1).alias("churned")]
+    return as_columns({"stayed": f"count_if({LABEL} = 0)", "churned": f"count_if({LABEL} = 1)"})
 
 
-def _class_rates(hits: Column, false_alarms: Column, misses: Column) -> dict[str, Column]:
-    return {
-        "precision": ratio_or_zero(hits, hits + false_alarms),
-        "recall": ratio_or_zero(hits, hits + misses),
-        "f1": ratio_or_zero(2 * hits, 2 * hits + false_alarms + misses),
-    }
-
-
-def rates() -> dict[str, Column]:
-    """Accuracy, precision, recall and F1 from the four cell columns; 0 where undefined."""
-    tp, fp, fn, tn = map(F.col, CELLS)
-    return {"accuracy": ratio_or_zero(tp + tn, tp + fp + fn + tn), **_class_rates(tp, fp, fn)}
-
-
-def report_entries() -> dict[str, dict[str, Column]]:
+def report_entries() -> dict[str, dict[str, str]]:
     """Precision, recall, F1 and support of both classes, the accuracy and both averages, from the cell columns."""
-    tp, fp, fn, tn = map(F.col, CELLS)
-    stayed, churned = _class_rates(tn, fn, fp), _class_rates(tp, fp, fn)
-    n_stayed, n_churned = tn + fp, tp + fn
-    n, blank = n_stayed + n_churned, F.lit(None).cast("double")
-    weighted = {name: ratio_or_zero(stayed[name] * n_stayed + churned[name] * n_churned, n) for name in stayed}
+    stayed, churned = _class_rates("tn", "fn", "fp"), _class_rates("tp", "fp", "fn")
+    n, n_stayed, n_churned = SUPPORTS.values()
+    plain = {name: f"({stayed[name]} + {churned[name]}) / 2" for name in stayed}
+    weighted = {
+        name: ratio_or_zero(f"{stayed[name]} * {n_stayed} + {churned[name]} * {n_churned}", n) for name in stayed
+    }
     return {
         CLASS_NAMES[0]: {**stayed, "support": n_stayed},
         CLASS_NAMES[1]: {**churned, "support": n_churned},
-        "accuracy": {"precision": blank, "recall": blank, "f1": ratio_or_zero(tp + tn, n), "support": n},
-        "macro avg": {**{name: (stayed[name] + churned[name]) / 2 for name in stayed}, "support": n},
+        "accuracy": {"precision": "double(NULL)", "recall": "double(NULL)", "f1": RATES["accuracy"], "support": n},
+        "macro avg": {**plain, "support": n},
         "weighted avg": {**weighted, "support": n},
     }
 
@@ -83,39 +80,38 @@ def confusion_counts(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def confusion_cells(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The four cell columns as four rows of ``actual``, ``predicted`` and ``n_cases``."""
     cells = [
-        {"actual": CLASS_NAMES[actual], "predicted": CLASS_NAMES[guess], "n_cases": F.col(name)}
+        {"actual": literal(CLASS_NAMES[actual]), "predicted": literal(CLASS_NAMES[guess]), "n_cases": name}
         for name, (actual, guess) in CELLS.items()
     ]
     return counts.select(*by, as_rows(cells))
 
 
 def class_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return counts.select(*by, as_rows({"entry": entry, **values} for entry, values in report_entries().items()))
+    """The four cell columns as the five rows of ``report_entries``."""
+    entries = [{"entry": literal(entry), **values} for entry, values in report_entries().items()]
+    return counts.select(*by, as_rows(entries))
 
 
-def area_under_roc(tied_wins: Column | None = None) -> Column:
+def area_under_roc(wins_inside: str = "double(churned) * stayed / 2") -> Column:
     """ROC-AUC as an aggregate over steps of ascending score with ``churned``, ``stayed`` and ``running_stayed``.
 
-    A step's churners beat all stayers of earlier steps. ``tied_wins`` counts the pairs that they win inside the
+    A step's churners beat all stayers of earlier steps. ``wins_inside`` counts the pairs that they win inside the
     step; by default the step is a single score, and they win half.
     """
-    churned, stayed = F.col("churned").cast("double"), F.col("stayed").cast("double")
-    inside = churned * stayed / 2 if tied_wins is None else tied_wins
-    wins = F.sum(churned * (F.col("running_stayed") - stayed) + inside)
-    return F.try_divide(wins, F.sum(churned) * F.sum(stayed)).alias("roc_auc")
+    wins = f"sum(double(churned) * (running_stayed - stayed) + {wins_inside})"
+    return F.expr(f"try_divide({wins}, double(sum(churned)) * sum(stayed)) AS roc_auc")
 
 
 def binary_metrics(cases: DataFrame, by: Sequence[str] = (), predicted: Column | None = None) -> DataFrame:
     """Class sizes, the four cells, the rates and the exact ROC-AUC, from one scan of the cases."""
-    tp, fp, fn, tn = map(F.col, CELLS)
-    steps = cases.groupBy(*by, "probability").agg(*cell_counts(predicted))
-    ranked = running_totals(steps.withColumn("stayed", fp + tn), by, ["probability"], ["stayed"])
-    return (
-        ranked.withColumn("churned", tp + fn)
+    cells = cases.groupBy(*by, "probability").agg(*cell_counts(predicted))
+    steps = with_expressions(cells, {"stayed": SUPPORTS["n_stayed"], "churned": SUPPORTS["n_churned"]})
+    totals = (
+        running_totals(steps, by, ["probability"], ["stayed"])
         .groupBy(*by)
-        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in CELLS], area_under_roc())
-        .withColumns({"n_cases": tp + fp + fn + tn, "n_stayed": fp + tn, "n_churned": tp + fn, **rates()})
+        .agg(*as_columns({name: f"coalesce(sum({name}), 0)" for name in CELLS}), area_under_roc())
     )
+    return with_expressions(totals, {**SUPPORTS, **RATES})
 
 
 def stack_cases(scored: Mapping[object, DataFrame], name: str) -> DataFrame:
@@ -124,51 +120,50 @@ def stack_cases(scored: Mapping[object, DataFrame], name: str) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
-def with_auc_rank(summary: DataFrame, tie_breakers: Sequence[str], auc: str = "roc_auc") -> DataFrame:
-    """Add ``auc_rank`` to a table that has one row per model or setting."""
-    return summary.withColumn("auc_rank", F.row_number().over(Window.orderBy(F.desc_nulls_last(auc), *tie_breakers)))
+def with_auc_rank(summary: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
+    """Add ``auc_rank`` to a table that has one row per model."""
+    best_first = Window.orderBy(F.desc_nulls_last("roc_auc"), *tie_breakers)
+    return summary.withColumn("auc_rank", F.row_number().over(best_first))
 
 
 def feature_aucs(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     """Class sizes, class means and ROC-AUC of each feature taken as a score by itself."""
     steps = (
         long_values(labelled, features, "double", keep=[LABEL])
-        .where(is_finite(F.col("value")))
+        .where(is_finite("value"))
         .groupBy(F.col("column_name").alias("feature"), "value")
         .agg(*class_sizes())
     )
     classes = ("stayed", "churned")
+    sizes = {f"n_{name}": f"sum({name})" for name in classes}
+    means = {f"mean_{name}": f"try_divide(sum({name} * value), sum({name}))" for name in classes}
     measured = (
         running_totals(steps, ["feature"], ["value"], ["stayed"])
         .groupBy("feature")
-        .agg(
-            *[F.sum(name).alias(f"n_{name}") for name in classes],
-            *[F.try_divide(F.sum(F.col(name) * F.col("value")), F.sum(name)).alias(f"mean_{name}") for name in classes],
-            area_under_roc(),
-        )
+        .agg(*as_columns({**sizes, **means}), area_under_roc())
     )
     names = small_table(labelled.sparkSession, [(name,) for name in features], "feature string")
-    return names.join(measured, "feature", "left").fillna(0, ["n_stayed", "n_churned"])
+    return names.join(measured, "feature", "left").fillna(0, list(sizes))
 
 
 def tier_summary(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Size, mean probability and observed churn of each risk tier, empty tiers included."""
-    per_tier = []
-    for tier in RISK_TIERS:
-        inside = risk_tier(F.col("probability")) == tier
-        labelled, churned = F.count_if(inside & is_labelled()), F.count_if(inside & (F.col(LABEL) == 1))
-        per_tier.append(
-            {
-                "risk_tier": tier,
-                "n_scores": F.count_if(inside),
-                "share": F.count_if(inside) / F.count("*"),
-                "mean_probability": F.avg(F.when(inside, F.col("probability"))),
-                "n_labelled": labelled,
-                "n_churned": churned,
-                "churn_rate": F.try_divide(churned, labelled),
-            }
-        )
-    return scores.where(has_probability()).groupBy(*by).agg(as_rows(per_tier))
+
+    def figures(tier: str) -> dict[str, str]:
+        inside = f"risk_tier = {literal(tier)}"
+        labelled, churned = f"count_if({inside} AND {LABEL} IN (0, 1))", f"count_if({inside} AND {LABEL} = 1)"
+        return {
+            "risk_tier": literal(tier),
+            "n_scores": f"count_if({inside})",
+            "share": f"count_if({inside}) / count(*)",
+            "mean_probability": f"avg(if({inside}, probability, NULL))",
+            "n_labelled": labelled,
+            "n_churned": churned,
+            "churn_rate": f"try_divide({churned}, {labelled})",
+        }
+
+    tiered = scores.where(has_probability()).withColumn("risk_tier", risk_tier(F.col("probability")))
+    return tiered.groupBy(*by).agg(as_rows(map(figures, RISK_TIERS)))
 
 
 def with_previous_month(monthly: DataFrame, by: Sequence[str], tolerance: float) -> DataFrame:

@@ -1,91 +1,108 @@
 """Exact running totals, ranks and predecessors within groups of any size.
 
-A window partitioned by group sorts each group in one task. Here the order is first cut into slices of about
-equal size. Each slice is summarised, the summaries before it become one seed row at its start, and an ordinary
-window per group and slice finishes the work. No task sees more than a slice or a group's summaries.
+A window partitioned by group sorts each group in one task. Here the sorted rows are first cut into slices, and an
+ordinary window runs per group and slice. Only the groups that a cut goes through need to know about their other
+slices. There are no more of them than cuts, so what they need is broadcast.
 
-``order`` names non-null columns that sort ascending and, together with ``by``, identify a row. The input is
-read three times, so pass an aggregate, whose shuffle Spark reuses, or a stored table.
+``by`` names non-null columns. ``order`` names columns that sort ascending and, together with ``by``, identify a row.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICES_PER_PARTITION = 8
-MAX_SLICES = 65_536
+from holdfast.functions.numeric import any_of
+from holdfast.runtime import checkpointed
 
-_SLICE = "_slice"
-_SEED = "_is_seed"
-
-
-def _with_slice(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number the slice of each row by a binary search among fewer than ``MAX_SLICES`` edges.
-
-    The edges are the keys of rows drawn by hash, so a retried task finds the same ones. They only balance
-    the work; no result depends on them.
-    """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edge_count = min(MAX_SLICES, SLICES_PER_PARTITION * partitions) - 1
-    key, draw, below = F.struct(*order), F.xxhash64(*df.columns), F.col(_SLICE)
-    edges = (
-        df.groupBy(F.pmod(draw, F.lit(edge_count)))
-        .agg(*[F.min_by(name, draw).alias(name) for name in order])
-        .agg(F.sort_array(F.collect_list(key)))
-    )
-    sliced = df.withColumns({"_edges": edges.scalar(), _SLICE: F.lit(0)})
-    for bit in reversed(range(edge_count.bit_length())):
-        step = 1 << bit
-        passed = F.get("_edges", below + (step - 1)) < key
-        sliced = sliced.withColumn(_SLICE, F.when(passed, below + step).otherwise(below))
-    return sliced.drop("_edges")
+# The mean size of a slice. Slices grow beyond it only once there are MAX_CUTS cuts.
+SLICE_ROWS = 2**17
+MAX_CUTS = 2**16 - 1
 
+# Says whether any rank after ``before`` and up to ``through`` is of interest in a group that has ``total`` ranks.
+RankFilter = Callable[[Column, Column, Column], Column]
 
-def _earlier_slices(by: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-
+_SLICE = "_slice"
+_CUT = "_cut"
 
-def _seeded(sliced: DataFrame, seeds: DataFrame) -> DataFrame:
-    rows = sliced.withColumn(_SEED, F.lit(False))
-    return rows.unionByName(seeds.withColumn(_SEED, F.lit(True)), allowMissingColumns=True)
 
+def _in_slices(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, bool]:
+    """The rows with their slice and the ``key`` of the last row before it, and whether there are several slices.
 
-def _within_slice(by: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*by, _SLICE).orderBy(F.desc(_SEED), *order)
+    The cuts come after rows drawn by hash. They only balance the work; no result depends on them.
+    """
+    rows = checkpointed(df.withColumn(_SLICE, F.lit(0)))
+    row_key, draw = F.struct(*key), F.xxhash64(*key)
+    drawn = rows.where(draw % SLICE_ROWS == 0).orderBy(draw).limit(MAX_CUTS).select(*key)
+    cuts = drawn.toArrow()
+    if not len(cuts):
+        return rows.withColumn(_CUT, F.lit(None).cast(drawn.schema)), False
+
+    sorted_cuts = df.sparkSession.createDataFrame(cuts, drawn.schema).agg(F.sort_array(F.collect_list(row_key)))
+    rows, passed = rows.withColumn("_cuts", sorted_cuts.scalar()), F.col(_SLICE)
+    # A binary search for the number of cuts before the row.
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = passed + (1 << bit)
+        rows = rows.withColumn(_SLICE, F.when(F.get("_cuts", further - 1) < row_key, further).otherwise(passed))
+    return rows.withColumn(_CUT, F.get("_cuts", passed - 1)).drop("_cuts"), True
+
+
+def _sums_around_slices(sliced: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """For each slice of the groups that have several, the sums ``_before``, ``_inside`` and ``_overall``."""
+    group = Window.partitionBy(*by).orderBy(_SLICE)
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    everywhere = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = sliced.groupBy(*by, _SLICE).agg(*[F.sum(name).alias(name) for name in amounts])
+    return sums.select(
+        *by,
+        _SLICE,
+        F.struct(*[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts]).alias("_before"),
+        F.struct(*amounts).alias("_inside"),
+        F.struct(*[F.sum(name).over(everywhere).alias(name) for name in amounts]).alias("_overall"),
+        F.count("*").over(everywhere).alias("_slices"),
+    ).where("_slices > 1")
 
 
 def running_totals(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]
+    df: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str], wanted: RankFilter | None = None
 ) -> DataFrame:
-    """Add ``running_<amount>``, the sum up to and including each row, and the group's ``total_<amount>``."""
-    sliced = _with_slice(df, order)
-    earlier = _earlier_slices(by)
-    whole_group = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    seeds = (
-        sliced.groupBy(*by, _SLICE)
-        .agg(*[F.sum(name).alias(name) for name in amounts])
-        .select(
-            *by,
-            _SLICE,
-            *[F.sum(name).over(whole_group).alias(f"total_{name}") for name in amounts],
-            *[F.sum(name).over(earlier).alias(name) for name in amounts],
-        )
-    )
-    so_far = _within_slice(by, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = _seeded(sliced, seeds).select(
+    """Add ``running_<amount>``, the sum up to and including each row, and the group's ``total_<amount>``.
+
+    A row takes up as many ranks as the first amount says. With ``wanted``, only the rows that hold a wanted rank are
+    returned, and slices without one are neither shuffled nor sorted.
+    """
+    rows, is_cut = _in_slices(df, [*by, *order])
+    inside = Window.partitionBy(*by, _SLICE).orderBy(*order)
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = {name: F.sum(name).over(so_far) for name in amounts}
+    totals = {name: F.sum(name).over(whole) for name in amounts}
+    size = amounts[0]
+    if is_cut:
+        # At most two rows per cut.
+        rows = rows.join(F.broadcast(_sums_around_slices(rows, by, amounts)), [*by, _SLICE], "left")
+        running = {name: F.coalesce(f"_before.{name}", F.lit(0)) + running[name] for name in amounts}
+        totals = {name: F.coalesce(f"_overall.{name}", totals[name]) for name in amounts}
+        if wanted:
+            before, within, overall = (F.col(part)[size] for part in ("_before", "_inside", "_overall"))
+            rows = rows.where(overall.isNull() | wanted(before, before + within, overall))
+    summed = rows.select(
         *df.columns,
-        _SEED,
-        *[F.sum(name).over(so_far).alias(f"running_{name}") for name in amounts],
-        *[F.max(f"total_{name}").over(so_far).alias(f"total_{name}") for name in amounts],
+        *[value.alias(f"running_{name}") for name, value in running.items()],
+        *[value.alias(f"total_{name}") for name, value in totals.items()],
     )
-    return totals.where(~F.col(_SEED)).drop(_SEED)
+    if not wanted:
+        return summed
+    through = F.col(f"running_{size}")
+    return summed.where(wanted(through - F.col(size), through, F.col(f"total_{size}")))
 
 
-def with_position(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's ``position`` in its group, counted from 1, and the ``group_size``."""
-    totals = running_totals(df.withColumn("row", F.lit(1)), by, order, ["row"])
-    return totals.withColumnsRenamed({"running_row": "position", "total_row": "group_size"}).drop("row")
+def with_position(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], wanted: RankFilter | None = None
+) -> DataFrame:
+    """Add each row's ``position`` in its group, counted from 1."""
+    counted = running_totals(df.withColumn("row", F.lit(1)), by, order, ["row"], wanted)
+    return counted.select(*df.columns, F.col("running_row").alias("position"))
 
 
 def rows_at_ranks(
@@ -93,32 +110,31 @@ def rows_at_ranks(
     by: Sequence[str],
     order: Sequence[str],
     amounts: Sequence[str],
-    ranks: Callable[[Column], Sequence[Column]],
+    ranks: Callable[[Column], Column],
 ) -> DataFrame:
     """The row at each wanted rank of every group, with its running totals.
 
-    A row takes up as many ranks as the first of ``amounts`` says. ``ranks`` turns a group's size into the
-    wanted ranks, counted from 1; ``rank_no`` tells, from 0, which of them a result row answers.
+    ``ranks`` turns a group's size into an array of ranks counted from 1. ``rank_no`` tells, from 0, which of them
+    a result row answers.
     """
-    weight, through = F.col(amounts[0]), F.col(f"running_{amounts[0]}")
-    wanted = ranks(F.col(f"total_{amounts[0]}"))
-    covered = F.array(*[(through - weight < rank) & (rank <= through) for rank in wanted])
+
+    def holds_a_rank(before: Column, through: Column, total: Column) -> Column:
+        return F.exists(ranks(total), lambda rank: (before < rank) & (rank <= through))
+
+    size, through = F.col(amounts[0]), F.col(f"running_{amounts[0]}")
     return (
-        running_totals(df, by, order, amounts)
-        .select("*", F.posexplode(covered).alias("rank_no", "_covered"))
-        .where("_covered")
-        .drop("_covered")
+        running_totals(df, by, order, amounts, holds_a_rank)
+        .select("*", F.posexplode(ranks(F.col(f"total_{amounts[0]}"))).alias("rank_no", "_rank"))
+        .where(F.col("_rank").between(through - size + 1, through))
+        .drop("_rank")
     )
 
 
 def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
-    """Add ``previous_<value>``, taken from the row before in the group; null for its first row."""
-    sliced = _with_slice(df, order)
-    seeds = (
-        sliced.groupBy(*by, _SLICE)
-        .agg(F.max_by(value, F.struct(*order)).alias(value))
-        .withColumn(value, F.last(value).over(_earlier_slices(by)))
-        .where(F.col(value).isNotNull())
-    )
-    previous = F.lag(value).over(_within_slice(by, order)).alias(f"previous_{value}")
-    return _seeded(sliced, seeds).select(*df.columns, _SEED, previous).where(~F.col(_SEED)).drop(_SEED)
+    """Add ``previous_<value>``, a non-null column of the row before in the group; null for its first row."""
+    rows, _ = _in_slices(df, [*by, *order, value])
+    cut = F.col(_CUT)
+    before_slice = F.when(~any_of(cut[name] != F.col(name) for name in by), cut[value])
+    inside_slice = F.lag(value).over(Window.partitionBy(*by, _SLICE).orderBy(*order))
+    previous = F.coalesce(inside_slice, "_carried").alias(f"previous_{value}")
+    return rows.withColumn("_carried", before_slice).select(*df.columns, previous)

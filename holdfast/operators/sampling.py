@@ -10,17 +10,18 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import add_up, any_of, flag
+from holdfast.functions.sql_text import literal
+from holdfast.operators.order_statistics import values_at_ranks
 from holdfast.operators.reshape import as_rows
 from holdfast.runtime import cached
-from holdfast.schema import LABEL, SEED
+from holdfast.schema import CLASS_NAMES, LABEL, SEED
 
 TEST_SHARE = 0.2
-# Each pass of the search divides the remaining range into about 2 ** SEARCH_BITS cells.
-SEARCH_BITS = 10
+FOLDS = 3
 
 
 def draw(key: str, seed: int = SEED) -> Column:
@@ -28,45 +29,15 @@ def draw(key: str, seed: int = SEED) -> Column:
     return F.xxhash64(F.lit(seed), F.col(key).cast("bigint"))
 
 
-@dataclass
-class _Search:
-    """Looks for the value of the given rank among a class's values from ``low`` to ``high``."""
-
-    label: int
-    rank: int
-    low: int
-    high: int
-
-    def cell(self, value: Column) -> Column:
-        shift = max(0, (self.high - self.low).bit_length() - SEARCH_BITS)
-        return F.when((F.col(LABEL) == self.label) & value.between(self.low, self.high), F.shiftright(value, shift))
-
-    def narrow(self, cells: Sequence[Row]) -> None:
-        for cell in sorted(cells, key=lambda cell: cell.low):
-            if self.rank <= cell.n:
-                self.low = cell.high if self.rank == cell.n else cell.low
-                self.high = cell.low if self.rank == 1 else cell.high
-                return
-            self.rank -= cell.n
-
-
 def class_cutoffs(df: DataFrame, order: Column, ranks: Callable[[int], Sequence[int]]) -> list[tuple[int, int]]:
     """The label and the exact value of the integer ``order`` at each wanted rank of each class.
 
-    ``ranks`` turns a class's size into ranks counted from 1; a rank of 0 is left out. Every pass returns
-    a histogram of bounded size, and a trillion rows need five of them.
+    ``ranks`` turns a class's size into ranks counted from 1; a rank of 0 is left out.
     """
-    value = F.col("value")
-    summary = [F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high")]
-    with cached(df.select(LABEL, order.alias("value"))) as values:
-        classes = sorted(values.groupBy(LABEL).agg(*summary).collect())
-        searches = [_Search(row[LABEL], rank, row.low, row.high) for row in classes for rank in ranks(row.n) if rank]
-        while unfinished := [search for search in searches if search.low < search.high]:
-            placed = values.select(value, F.posexplode(F.array(*[search.cell(value) for search in unfinished])))
-            cells = placed.dropna().groupBy("pos", "col").agg(*summary).collect()
-            for index, search in enumerate(unfinished):
-                search.narrow([cell for cell in cells if cell.pos == index])
-    return [(search.label, search.low) for search in searches]
+    by_class = [F.when(F.col(LABEL) == label, order).alias(name) for label, name in CLASS_NAMES.items()]
+    with cached(df.select(*by_class)) as values:
+        found = values_at_ranks(values, ranks)
+    return [(label, value) for label, name in CLASS_NAMES.items() for value in found[name].values]
 
 
 @dataclass(frozen=True)
@@ -98,7 +69,7 @@ class Holdout:
         return df.where(self.is_test())
 
 
-def with_folds(df: DataFrame, order: Column, folds: int = 3) -> DataFrame:
+def with_folds(df: DataFrame, order: Column, folds: int = FOLDS) -> DataFrame:
     """Add ``fold``: each class is cut into consecutive blocks along ``order``, the larger blocks first."""
     if folds < 2:
         raise ValueError(f"folds must be at least 2, got {folds}")
@@ -106,37 +77,35 @@ def with_folds(df: DataFrame, order: Column, folds: int = 3) -> DataFrame:
     return df.withColumn("fold", add_up(flag((F.col(LABEL) == label) & (order > end)) for label, end in ends))
 
 
-def split_balance(train: DataFrame, test: DataFrame, tolerance: float = 0.02) -> DataFrame:
-    """Size and churn rate of both sets, and whether the rates are within ``tolerance`` of each other."""
-    rows = train.select(LABEL, F.lit("train").alias("split")).union(test.select(LABEL, F.lit("test")))
-    sides = {side: F.when(F.col("split") == side, F.col(LABEL)) for side in ("train", "test")}
-    balanced = F.coalesce(F.abs(F.avg(sides["train"]) - F.avg(sides["test"])) < tolerance, F.lit(False))
-    return rows.select(
-        as_rows(
-            {
-                "split": side,
-                "n_rows": F.count(label),
-                "n_churned": F.count_if(label == 1),
-                "churn_rate": F.avg(label),
-                "row_share": F.try_divide(F.count(label), F.count("*")),
-                "balanced": balanced,
-            }
-            for side, label in sides.items()
-        )
-    )
-
-
-def misplaced_keys(whole: DataFrame, parts: Sequence[DataFrame], key: str) -> DataFrame:
-    """The keys that don't appear exactly once across ``parts``, or appear there but not in ``whole``."""
-    marks = whole.select(key, F.lit(False).alias("in_part"))
-    for part in parts:
-        marks = marks.union(part.select(key, F.lit(True)))
-    counts = marks.groupBy(key).agg(F.count_if("in_part").alias("placed"), F.bool_and("in_part").alias("foreign"))
-    return counts.where((F.col("placed") != 1) | F.col("foreign")).select(key)
+def split_balance(split: DataFrame, tolerance: float = 0.02) -> DataFrame:
+    """Size and churn rate of both sides of a ``split``, and whether the rates are within ``tolerance``."""
+    labels = {side: f"if(split = {literal(side)}, {LABEL}, NULL)" for side in ("train", "test")}
+    balanced = f"coalesce(abs(avg({labels['train']}) - avg({labels['test']})) < {literal(tolerance)}, false)"
+    sides = [
+        {
+            "split": literal(side),
+            "n_rows": f"count({label})",
+            "n_churned": f"count_if({label} = 1)",
+            "churn_rate": f"avg({label})",
+            "row_share": f"try_divide(count({label}), count(*))",
+            "balanced": balanced,
+        }
+        for side, label in labels.items()
+    ]
+    return split.select(as_rows(sides))
+
+
+def misplaced_keys(whole: DataFrame, placed: DataFrame, key: str) -> DataFrame:
+    """The keys of ``whole`` that don't appear exactly once in ``placed``, and those that appear only there."""
+    marks = whole.select(key, F.lit(False).alias("is_placed")).union(placed.select(key, F.lit(True)))
+    counts = marks.groupBy(key).agg(F.count_if("is_placed").alias("places"), F.bool_and("is_placed").alias("foreign"))
+    return counts.where((F.col("places") != 1) | F.col("foreign")).select(key)
 
 
 def class_counts(df: DataFrame) -> dict[int, int]:
-    return dict(sorted(df.groupBy(LABEL).count().collect()))
+    """The rows of each class that has any."""
+    counts = df.agg(*[F.count_if(F.col(LABEL) == label) for label in CLASS_NAMES]).first()
+    return {label: n for label, n in zip(CLASS_NAMES, counts, strict=True) if n}
 
 
 def balanced_weights(counts: Mapping[int, int]) -> dict[int, float]:

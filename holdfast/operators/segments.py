@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import percent
+from holdfast.functions.sql_text import literal, quoted
 from holdfast.operators.reshape import as_rows, long_values
 from holdfast.schema import LABEL
 
@@ -39,15 +40,13 @@ def segment_rates(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def segment_sizes(df: DataFrame, segments: Mapping[str, Sequence[str]]) -> DataFrame:
     """The rows in each of the listed segments per column, empty ones included, ranked by size."""
-    counts = df.select(
-        as_rows(
-            {"column_name": name, "segment": value, "n_rows": F.count_if(F.col(name) == value)}
-            for name, values in segments.items()
-            for value in values
-        )
-    )
+    sizes = [
+        {"column_name": literal(name), "segment": value, "n_rows": f"count_if({quoted(name)} = {value})"}
+        for name, values in segments.items()
+        for value in map(literal, values)
+    ]
     by_size = Window.partitionBy("column_name").orderBy(F.desc("n_rows"), "segment")
-    return counts.withColumn("count_rank", F.row_number().over(by_size))
+    return df.select(as_rows(sizes)).withColumn("count_rank", F.row_number().over(by_size))
 
 
 def churn_cube(labelled: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -72,7 +71,5 @@ def churn_cube(labelled: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 def label_crosstab(labelled: DataFrame, column: str) -> DataFrame:
     """Rows ``n`` per non-null value and label, empty cells included, and their ``percent`` of the value's."""
     counts = labelled.where(F.col(column).isNotNull()).groupBy(column).agg(*_outcome_counts())
-    cells = {0: F.col("n_rows") - F.col("n_churned"), 1: F.col("n_churned")}
-    return counts.select(
-        column, as_rows({LABEL: label, "n": n, "percent": percent(n, F.col("n_rows"))} for label, n in cells.items())
-    )
+    cells = counts.select("*", as_rows([{LABEL: "0", "n": "n_rows - n_churned"}, {LABEL: "1", "n": "n_churned"}]))
+    return cells.select(column, LABEL, "n", percent(F.col("n"), F.col("n_rows")).alias("percent"))

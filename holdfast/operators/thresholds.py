@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import ceil_div, ratio_or_zero
+from holdfast.functions.numeric import ceil_div
 from holdfast.functions.risk import predicts_churn
-from holdfast.operators.metrics import CELLS, class_sizes, rates
+from holdfast.functions.sql_text import ratio_or_zero
+from holdfast.operators.metrics import CELLS, RATES, class_sizes
 from holdfast.operators.ordering import rows_at_ranks, running_totals, with_position
+from holdfast.operators.reshape import with_expressions
 from holdfast.schema import LABEL
 
 SWEEP_PERCENTS = tuple(range(5, 100, 5))
@@ -49,7 +51,7 @@ def sweep_thresholds(cases: DataFrame, by: Sequence[str], percents: Sequence[int
         bands.withColumn("threshold_pct", F.explode(F.lit(list(percents))))
         .groupBy(*by, "threshold_pct")
         .agg(*cells)
-        .withColumns(rates())
+        .transform(with_expressions, RATES)
         .drop("accuracy")
         .withColumn("is_best", F.row_number().over(best_first) == 1)
     )
@@ -59,20 +61,25 @@ def budget_thresholds(
     cases: DataFrame, by: Sequence[str], key: str, percents: Sequence[int] = BUDGET_PERCENTS
 ) -> DataFrame:
     """For campaigns that contact the riskiest ``percents`` of the cases (ties: by ``key``), what they reach."""
-    queue = cases.select(*by, (-F.col("probability")).alias("descending"), key, F.lit(1).alias("cases"), LABEL)
+    budgets = F.lit(list(percents))
+    queue = cases.selectExpr(*by, "-probability AS descending", key, "1 AS cases", f"{LABEL} AS churners")
     last_contacted = rows_at_ranks(
-        queue, by, ["descending", key], ["cases", LABEL], lambda n: [ceil_div(n * pct, 100) for pct in percents]
+        queue,
+        by,
+        ["descending", key],
+        ["cases", "churners"],
+        lambda size: F.transform(budgets, lambda pct: ceil_div(size * pct, 100)),
     )
-    contacted, reached, churners = F.col("running_cases"), F.col(f"running_{LABEL}"), F.col(f"total_{LABEL}")
-    return last_contacted.select(
+    precision = "running_churners / running_cases"
+    return last_contacted.withColumn("budget_pct", F.get(budgets, "rank_no")).selectExpr(
         *by,
-        F.get(F.lit(list(percents)), "rank_no").alias("budget_pct"),
-        contacted.alias("n_contacted"),
-        F.abs("descending").alias("threshold"),
-        reached.alias("n_reached"),
-        (reached / contacted).alias("precision"),
-        ratio_or_zero(reached, churners).alias("recall"),
-        F.try_divide(reached / contacted, churners / F.col("total_cases")).alias("lift"),
+        "budget_pct",
+        "running_cases AS n_contacted",
+        "abs(descending) AS threshold",
+        "running_churners AS n_reached",
+        f"{precision} AS precision",
+        f"{ratio_or_zero('running_churners', 'total_churners')} AS recall",
+        f"try_divide({precision}, total_churners / total_cases) AS lift",
     )
 
 
@@ -82,6 +89,9 @@ def top_share(df: DataFrame, score: str, key: str, share: float) -> DataFrame:
         raise ValueError(f"share must be from 0 to 1, got {share}")
     # In whole numbers, because a product such as 0.07 * 100 comes out above 7 in floating point.
     exact = Fraction(share).limit_denominator(1_000_000)
-    ranked = with_position(df.withColumn("descending", -F.col(score)), [], ["descending", key])
-    affordable = F.col("position") <= ceil_div(F.col("group_size") * exact.numerator, exact.denominator)
-    return ranked.where(affordable).select(*df.columns, F.col("position").alias("priority"))
+
+    def within_quota(before: Column, _: Column, size: Column) -> Column:
+        return before < ceil_div(size * exact.numerator, exact.denominator)
+
+    chosen = with_position(df.withColumn("descending", -F.col(score)), [], ["descending", key], within_quota)
+    return chosen.select(*df.columns, F.col("position").alias("priority"))

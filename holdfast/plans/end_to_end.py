@@ -58,7 +58,7 @@ class _Stages:
     def score(self) -> None:
         saved = load_model(self.out / MODEL)
         requests = read_table(self.spark, self.data_dir, "form_requests")
-        features = request_features(requests, ["customer_id"], saved.levels)
+        features = request_features(requests, ["customer_id"], saved.levels).dropDuplicates(["request_id"])
         assessed = saved.model.score(features).withColumns(assessment(F.col("probability")))
         scored = F.col("probability").isNotNull()
         tier = F.when(scored, F.col("risk_tier")).alias("risk_tier")

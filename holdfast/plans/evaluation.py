@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.utc import utc_month
 from holdfast.operators.auc_bounds import bootstrap_auc, sketched_auc
-from holdfast.operators.customers import CUSTOMER, latest_records
+from holdfast.operators.customers import latest_records
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.metrics import (
     METRICS,
@@ -21,7 +21,7 @@ from holdfast.operators.metrics import (
 from holdfast.operators.report_text import report_lines, report_page
 from holdfast.operators.reshape import long_values
 from holdfast.operators.thresholds import budget_thresholds, roc_points, sweep_thresholds
-from holdfast.schema import LABEL, SEED, TEXT_INPUTS
+from holdfast.schema import CUSTOMER, LABEL, SEED, TEXT_INPUTS
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_table
 
@@ -91,7 +91,7 @@ def campaign_budget_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each model per country, gender and card type, to find the customers it serves worse."""
     records = read_table(spark, data_dir, "churn_records").select(CUSTOMER, "row_no", *TEXT_INPUTS)
-    cases = lookup_join(_cases(spark, data_dir), latest_records(records).drop("row_no"), [CUSTOMER], ["score_id"])
+    cases = lookup_join(_cases(spark, data_dir), latest_records(records).drop("row_no"), [CUSTOMER])
     by_segment = long_values(cases, TEXT_INPUTS, "string", keep=[*BY_MODEL, LABEL, "probability"]).withColumn(
         "segment", F.coalesce("value", F.lit(UNKNOWN_SEGMENT))
     )

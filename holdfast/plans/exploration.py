@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.features import AGE_GROUPS, MODEL_FEATURES, age_group, has_zero_balance, is_labelled
+from holdfast.functions.features import AGE_GROUP, AGE_GROUPS, HAS_ZERO_BALANCE, MODEL_FEATURES, is_labelled
 from holdfast.operators.correlation import LEAK_THRESHOLD, correlation_matrix, scan_for_leaks
 from holdfast.operators.distributions import class_densities, class_histograms
 from holdfast.operators.features import select_features
@@ -19,7 +19,7 @@ from holdfast.sources.tables import read_table
 
 def _labelled_records(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "churn_records")
-    return records.where(is_labelled()).withColumn("age_group", age_group(F.col("age")))
+    return records.where(is_labelled()).withColumn("age_group", F.expr(AGE_GROUP))
 
 
 def _chart_points(table: DataFrame, chart: Column, series: str, item: str, n: str, amount: str) -> DataFrame:
@@ -60,9 +60,8 @@ def segment_churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engineered_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count records by zero balance and by age group; ``none`` holds the ages that no group covers."""
-    engineered = read_table(spark, data_dir, "churn_records").select(
-        has_zero_balance(F.col("balance")).cast("string").alias("has_zero_balance"),
-        F.coalesce(age_group(F.col("age")), F.lit("none")).alias("age_group"),
+    engineered = read_table(spark, data_dir, "churn_records").selectExpr(
+        f"string({HAS_ZERO_BALANCE}) AS has_zero_balance", f"coalesce({AGE_GROUP}, 'none') AS age_group"
     )
     return segment_sizes(engineered, {"has_zero_balance": ("0", "1"), "age_group": (*AGE_GROUPS, "none")})
 

@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.features import FEATURE_INPUTS, MODEL_FEATURES, feature_columns, is_complete
-from holdfast.functions.numeric import all_of
+from holdfast.functions.features import MODEL_FEATURES, is_complete
 from holdfast.functions.utc import utc_month
-from holdfast.models.linear import INTERCEPT, LinearModel, Term
+from holdfast.models.linear import LinearModel
 from holdfast.operators.drift import feature_shift, population_stability
 from holdfast.operators.encoding import encode, feature_list, fit_levels
 from holdfast.operators.features import feature_table, request_features, usable_rows
-from holdfast.operators.payloads import parse_payloads, was_sent
-from holdfast.operators.reshape import as_rows
+from holdfast.operators.payloads import aligned_features
 from holdfast.runtime import checkpointed
 from holdfast.schema import CONTINUOUS_INPUTS, TEXT_INPUTS
 from holdfast.sources.csv_files import write_csv
@@ -73,20 +71,8 @@ def align_payload_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A feature whose input wasn't sent, or that no longer exists, is filled with 0 and marked ``was_filled``.
     """
-    model = LinearModel.load(Folder(spark, data_dir))
-    payloads = parse_payloads(read_table(spark, data_dir, "score_payloads"), ["payload_id"]).where("is_object")
-
-    def aligned(term: Term) -> dict:
-        name = term.feature
-        if name in FEATURE_INPUTS:
-            filled = ~all_of(map(was_sent, FEATURE_INPUTS[name]))
-            value = F.when(filled, 0.0).otherwise(F.col(name))
-        else:
-            filled, value = F.lit(True), F.lit(0.0)
-        return {"feature": name, "feature_value": value, "was_filled": filled, "scaled_value": term.scaled(value)}
-
-    rows = payloads.withColumns(feature_columns()).select("payload_id", as_rows(map(aligned, model.terms)))
-    return rows.where(F.col("feature") != INTERCEPT)
+    scaler = LinearModel.load(Folder(spark, data_dir)).scaler()
+    return aligned_features(read_table(spark, data_dir, "score_payloads"), ["payload_id"], scaler)
 
 
 def input_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,4 +88,4 @@ def input_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_serve_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per feature how many training standard deviations the requests' mean lies from the training mean."""
     requests = request_features(read_table(spark, data_dir, "form_requests")).where(is_complete())
-    return feature_shift(usable_records(spark, data_dir), requests, MODEL_FEATURES)
+    return feature_shift(usable_records(spark, data_dir), requests.dropDuplicates(["request_id"]), MODEL_FEATURES)

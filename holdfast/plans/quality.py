@@ -1,14 +1,13 @@
 """Checks of the extract and of scoring requests, to run before anything is trained or scored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import any_of
 from holdfast.operators.encoding import unseen_levels
 from holdfast.operators.features import drop_non_features, feature_table
 from holdfast.operators.integrity import integrity_report, repeated_customers, training_readiness
+from holdfast.operators.order_statistics import first_distinct
 from holdfast.operators.payloads import audit_keys
-from holdfast.operators.rules import FieldRule, count_violations, failed_rules, load_rules
+from holdfast.operators.rules import FieldRule, broken_rules, count_violations, load_rules
 from holdfast.schema import ID_COLUMNS, INPUTS, LEAK_COLUMNS, RECORD_COLUMNS
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import check_schema, read_table
@@ -30,10 +29,7 @@ def validate_raw_records(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def preview_first_records(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Show the records with the smallest row numbers, each once."""
-    records = read_table(spark, data_dir, "churn_records")
-    # Finding the last wanted number from one column lets the scan of whole rows skip nearly everything.
-    last = records.select("row_no").distinct().orderBy("row_no").limit(count).agg(F.max("row_no")).scalar()
-    return records.where(F.col("row_no") <= last).dropDuplicates(["row_no"]).orderBy("row_no").limit(count)
+    return first_distinct(read_table(spark, data_dir, "churn_records"), "row_no", count)
 
 
 def repeated_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,16 +60,13 @@ def quarantine_form_requests(spark: SparkSession, data_dir: str, out_dir: str |
     Writes ``valid_requests`` and ``quarantined_requests``; every request is in exactly one of them.
     """
     rules = load_rules(read_table(spark, data_dir, "field_rules"), "form_requests", INPUTS)
-    requests = read_table(spark, data_dir, "form_requests")
-    breaks_a_rule = any_of(rule.broken() for rule in rules)
-    failed = failed_rules(rules)
-    out = Folder.for_output(spark, out_dir, "request-quarantine")
-    out.write_table("valid_requests", requests.where(~breaks_a_rule).dropDuplicates(["request_id"]))
-    quarantined = out.write_table(
-        "quarantined_requests",
-        requests.where(breaks_a_rule)
-        .dropDuplicates(["request_id"])
-        .withColumns({"failed_rules": F.array_join(failed, ","), "n_failed": F.size(failed)}),
+    checked = read_table(spark, data_dir, "form_requests").withColumns(broken_rules(rules))
+    tables = {
+        "valid_requests": checked.where("n_failed = 0").drop("failed_rules", "n_failed"),
+        "quarantined_requests": checked.where("n_failed > 0"),
+    }
+    _, quarantined = Folder.for_output(spark, out_dir, "request-quarantine").write_tables(
+        {name: requests.dropDuplicates(["request_id"]) for name, requests in tables.items()}
     )
     return quarantined.select("request_id", "customer_id", "failed_rules", "n_failed")
 

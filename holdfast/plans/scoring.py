@@ -17,15 +17,15 @@ from holdfast.models.learners import Model
 from holdfast.models.linear import LinearModel, sigmoid
 from holdfast.models.shapley import shapley_values
 from holdfast.models.store import load_model
-from holdfast.operators.customers import CUSTOMER, latest_records
+from holdfast.operators.customers import latest_records
 from holdfast.operators.features import form_inputs, select_features
 from holdfast.operators.metrics import CELLS, METRICS, RATES, binary_metrics, stack_cases
 from holdfast.operators.payloads import scorable_inputs
 from holdfast.operators.reshape import numbered_top
 from holdfast.operators.thresholds import top_share
 from holdfast.plans.features import usable_records
-from holdfast.runtime import cached, checkpointed
-from holdfast.schema import INPUTS, LABEL, TEXT_INPUTS
+from holdfast.runtime import cached
+from holdfast.schema import CUSTOMER, INPUTS, LABEL, TEXT_INPUTS
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_table, small_table
 
@@ -115,7 +115,7 @@ def backtest_saved_models(spark: SparkSession, data_dir: str, out_dir: str | Non
     ROC-AUC ranks the probabilities as they are shown, to four decimals.
     """
     usable, models = usable_records(spark, data_dir), _saved_models(spark, data_dir)
-    cases = checkpointed(stack_cases({model.kind: model.score(usable) for model in models}, "model_name"))
+    cases = stack_cases({model.kind: model.score(usable) for model in models}, "model_name")
     exact = F.col("probability")
     shown = cases.withColumns({"predicted": predicts_churn(exact), "probability": shown_probability(exact)})
     metrics = (
@@ -142,7 +142,7 @@ def retention_outreach_list(
     customers = _customer_features(spark, data_dir, ["surname", "geography", LABEL])
     scored = serving_model(spark, data_dir, model_dir).score(customers.where((F.col(LABEL) == 0) & is_complete()))
     risks = scored.select(CUSTOMER, *contact, shown_probability(F.col("probability")).alias("churn_probability"))
-    chosen = top_share(checkpointed(risks), "churn_probability", CUSTOMER, budget_share).select(
+    chosen = top_share(risks, "churn_probability", CUSTOMER, budget_share).select(
         CUSTOMER, "priority", *contact, "churn_probability", risk_tier(F.col("churn_probability")).alias("risk_tier")
     )
     return Folder.for_output(spark, out_dir, "outreach").write_table("outreach_list", chosen)

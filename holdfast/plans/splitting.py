@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import HoldfastError
 from holdfast.functions.features import MODEL_FEATURES, is_labelled
-from holdfast.models.selection import FOLDS, SplitData
+from holdfast.models.selection import SplitData
 from holdfast.operators.sampling import (
+    FOLDS,
     TEST_SHARE,
     Holdout,
     balanced_weights,
@@ -56,10 +57,9 @@ def split_balance_report(
     Fails unless every labelled record is in exactly one of the two.
     """
     split = stratified_split(spark, data_dir, out_dir, test_share, seed)
-    train, test = (split.where(F.col("split") == side) for side in ("train", "test"))
-    if misplaced := misplaced_keys(_labelled(spark, data_dir), [train, test], "row_no").count():
+    if misplaced := misplaced_keys(_labelled(spark, data_dir), split, "row_no").count():
         raise HoldfastError(f"{misplaced} records are not in exactly one of train and test")
-    return split_balance(train, test)
+    return split_balance(split)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:

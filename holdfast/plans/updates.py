@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.risk import assessment
 from holdfast.models.linear import LinearModel
-from holdfast.operators.customers import CUSTOMER, STATE_HEADER, extract_states, update_states
+from holdfast.operators.customers import STATE_HEADER, extract_states, update_states
 from holdfast.operators.features import select_features
 from holdfast.runtime import checkpointed
-from holdfast.schema import INPUTS, STATE_COLUMNS
+from holdfast.schema import CUSTOMER, INPUTS, STATE_COLUMNS
 from holdfast.sources.customer_table import CustomerTable
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_table

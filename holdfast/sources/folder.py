@@ -1,13 +1,14 @@
 """A folder on any file system that Spark can reach, holding named tables and small text files."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.runtime import scratch_path
+from holdfast.runtime import run_concurrently, scratch_path
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -62,6 +63,10 @@ class Folder:
         df.write.mode("overwrite").parquet(self.path_of(name))
         return self.spark.read.schema(df.schema).parquet(self.path_of(name))
 
+    def write_tables(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Store several tables side by side, and return the stored tables in order."""
+        return run_concurrently(self.spark, [partial(self.write_table, name, df) for name, df in tables.items()])
+
     def read_table(self, name: str, schema: str | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path_of(name))

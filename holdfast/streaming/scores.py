@@ -7,9 +7,9 @@ from holdfast.functions.risk import HIGH_RISK
 from holdfast.functions.utc import utc_day
 from holdfast.operators.customers import latest_per_key
 from holdfast.operators.joins import lookup_join
-from holdfast.operators.metrics import CELLS, cell_counts, evaluable, has_probability, rates
+from holdfast.operators.metrics import CELLS, RATES, cell_counts, evaluable, has_probability
 from holdfast.operators.ordering import with_previous
-from holdfast.runtime import checkpointed
+from holdfast.operators.reshape import with_expressions
 from holdfast.sources.folder import Folder
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.tables import stream_table
@@ -26,7 +26,7 @@ def affected_scores(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     These are a series' scores from its oldest arrival on. Of the history before that, only the last score is needed.
     """
     oldest = arrived.groupBy(*_SERIES).agg(F.min("scored_at").alias("oldest_arrival"))
-    history = lookup_join(earlier, oldest, _SERIES, ["score_id"], "inner").select(
+    history = lookup_join(earlier, oldest, _SERIES, "inner").select(
         *_SCORE_COLUMNS, (F.col("scored_at") >= F.col("oldest_arrival")).alias("affected")
     )
     scores = (
@@ -34,7 +34,7 @@ def affected_scores(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         .union(history.where("affected"))
         .union(latest_per_key(history.where(~F.col("affected")), _SERIES, _ORDER))
     )
-    return with_previous(checkpointed(scores), _SERIES, _ORDER, "probability").where("affected").drop("affected")
+    return with_previous(scores, _SERIES, _ORDER, "probability").where("affected").drop("affected")
 
 
 def stream_high_risk_alerts(
@@ -79,7 +79,7 @@ def stream_rolling_confusion(
         evaluable(stream_table(spark, data_dir, "past_scores", files_per_batch))
         .groupBy("model_name", F.window("scored_at", f"{days} days", "1 day"))
         .agg(*cell_counts())
-        .withColumns(rates())
+        .transform(with_expressions, RATES)
         .select("model_name", utc_day(F.col("window.start")).alias("window_start"), *CELLS, "precision", "recall")
     )
     out = Folder.for_output(spark, out_dir, "rolling-confusion")
