@@ -4,6 +4,8 @@ Spark's CSV reader repairs broken quoting and accepts numbers such as ``1d`` or
 to set such lines aside needs the stricter expressions here.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +16,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null", "NULL")
 
 # Possessive quantifiers keep the matching linear and off the stack, however long a field is.
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_FOREIGN_TO_NUMBERS = "[^0-9+.eE-]"
 
 
 def _unquote(field: Column) -> Column:
@@ -36,9 +37,6 @@ def present_text(field: str) -> str:
     return f"if({field} IN ({literals(MISSING_TOKENS)}), NULL, {field})"
 
 
-def typed_value(text: str, kind: str) -> str:
-    """The text as a value of the type named by ``kind``; null if it isn't a plainly written number of it."""
-    if kind == "string":
-        return text
-    pattern = _DECIMAL if kind == "double" else _INTEGER
-    return f"if({text} RLIKE {literal(pattern)}, try_cast({text} AS {kind}), NULL)"
+def are_plain_numbers(texts: Iterable[str]) -> str:
+    """Whether the texts hold only digits, signs, points and exponents. Of such text, a cast takes just numbers."""
+    return f"concat_ws('', {', '.join(texts)}) NOT RLIKE {literal(_FOREIGN_TO_NUMBERS)}"

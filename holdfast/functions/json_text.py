@@ -1,7 +1,7 @@
 """Strict reading of a JSON object whose values may have any type.
 
 ``from_json`` does the parsing. Read as text, its values no longer tell ``42`` from ``"42"``, so every string, keys
-included, is first given a leading mark that survives parsing. A value in that form is called a token here.
+included, is first given a leading mark that survives parsing. A key or value in that form is called a token here.
 """
 
 from pyspark.sql import Column
@@ -26,17 +26,8 @@ def object_tokens(text: Column) -> Column:
     return F.when((F.size(parsed) == 2) & F.map_contains_key(F.get(parsed, 1), "end"), F.get(parsed, 0))
 
 
-def _place_from_end(tokens: str, key: str) -> str:
-    return f"int(array_position(reverse(map_keys({tokens})), {literal(_MARK + key)}))"
-
-
-def has_key(tokens: str, key: str) -> str:
-    return f"{_place_from_end(tokens, key)} > 0"
-
-
-def last_token(tokens: str, key: str) -> str:
-    """The last value given for a key; null if it is absent or JSON null."""
-    return f"get(map_values({tokens}), size({tokens}) - {_place_from_end(tokens, key)})"
+def key_token(key: str) -> str:
+    return literal(_MARK + key)
 
 
 def is_string(token: str) -> str:

@@ -22,10 +22,6 @@ def floor_div(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))
 
 
-def ceil_div(dividend: Column, divisor: int) -> Column:
-    return floor_div(dividend + (divisor - 1), divisor)
-
-
 def add_up(values: Iterable[Column]) -> Column:
     return reduce(operator.add, values, F.lit(0))
 

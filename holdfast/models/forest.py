@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import EmptyModelError
 from holdfast.functions.features import MODEL_FEATURES, is_complete
 from holdfast.models.trees import Trees, gain_shares, share_sums
-from holdfast.operators.reshape import with_costly_column
+from holdfast.operators.reshape import computed_once
 from holdfast.runtime import checkpointed, collect_at_most
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_table
@@ -62,9 +62,11 @@ class ForestModel:
         """Add the churn ``probability``; null unless every feature is finite."""
         trees = self._whole_if_small
         if trees and all(len(list(trees.split_levels(root))) <= EXPRESSION_DEPTH for root in trees.roots):
-            return with_costly_column(df, "probability", self._expression(trees))
-        scored = self.score_variants(df, [(math.inf, math.inf)])
-        return with_costly_column(scored, "probability", F.get("probabilities", 0)).drop("probabilities")
+            scored = df.withColumn("probability", self._expression(trees))
+        else:
+            whole = self.score_variants(df, [(math.inf, math.inf)])
+            scored = whole.withColumn("probability", F.get("probabilities", 0)).drop("probabilities")
+        return computed_once(scored, ["probability"])
 
     def score_variants(self, df: DataFrame, variants: Sequence[tuple[float, float]]) -> DataFrame:
         """Add ``probabilities``: one for each variant, which uses only the first n trees down to a depth."""

@@ -18,19 +18,23 @@ from holdfast.models.forest import ForestModel
 from holdfast.models.linear import INTERCEPT, LinearModel, Term
 from holdfast.operators.sampling import balanced_weights, boosting_weights, class_counts, row_weight
 from holdfast.operators.scaling import Scaler, feature_vector
-from holdfast.runtime import cached, checkpointed, run_concurrently, shared_root
+from holdfast.runtime import checkpointed, run_concurrently
 from holdfast.schema import CLASS_NAMES, LABEL, SEED, ddl
 from holdfast.sources.folder import Folder
 
 # The greatest depth that MLlib grows trees to.
 UNLIMITED_DEPTH = 30
-# A forest is grown in groups of this many trees, side by side, and each group is stored as soon as it is done.
-TREES_PER_FIT = 25
-# Every task reports statistics for every open node, so training is faster on few, well-filled partitions.
+# Every task reports statistics for every open node, so trees grow faster on few, well-filled partitions. Up to
+# MANY_TASKS tasks get MIN_ROWS_PER_TASK rows each; more are added once those hold MAX_ROWS_PER_TASK.
 MIN_ROWS_PER_TASK = 100_000
 MAX_ROWS_PER_TASK = 2_000_000
+MANY_TASKS = 256
+# MLlib keeps the trees of a running fit in the application's memory. A forest is therefore grown in groups that
+# cannot exceed NODES_PER_FIT nodes unless one tree does, FITS_AT_ONCE at a time, and each is stored when done.
+NODES_PER_FIT = 4_000_000
+FITS_AT_ONCE = 8
 
-_TREE_FITS_AT_ONCE = threading.BoundedSemaphore(8)
+_RUNNING_FITS = threading.BoundedSemaphore(FITS_AT_ONCE)
 _MLLIB_NODES = """
     treeID int,
     nodeData struct<
@@ -63,12 +67,22 @@ class TrainingSet:
     def scaler(self) -> Scaler:
         return Scaler.fit(self.rows, self.features)
 
-    def vectors(self, weights: Mapping[int, float], standardized: bool = False) -> DataFrame:
-        """MLlib's input. It is laid out by key, so that random draws don't depend on how the rows were stored."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, math.ceil(self.size / MIN_ROWS_PER_TASK)), math.ceil(self.size / MAX_ROWS_PER_TASK))
-        rows = self.rows.repartition(tasks, self.key).sortWithinPartitions(self.key)
-        return (self.scaler.transform(rows) if standardized else rows).select(
+    @property
+    def tasks(self) -> int:
+        needed = math.ceil(self.size / MAX_ROWS_PER_TASK)
+        return max(needed, min(MANY_TASKS, math.ceil(self.size / MIN_ROWS_PER_TASK)))
+
+    def standardized_vectors(self, weights: Mapping[int, float]) -> DataFrame:
+        return self._vectors(self.scaler.transform(self.rows), weights)
+
+    def stored_vectors(self, weights: Mapping[int, float]) -> DataFrame:
+        """Unscaled vectors laid out by key, so that random draws depend on neither the cluster nor the rows' order."""
+        laid_out = self.rows.repartition(self.tasks, self.key).sortWithinPartitions(self.key)
+        return checkpointed(self._vectors(laid_out, weights))
+
+    def _vectors(self, rows: DataFrame, weights: Mapping[int, float]) -> DataFrame:
+        """MLlib's input. Told the number of classes, it needn't scan for them."""
+        return rows.select(
             F.col(LABEL).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
             row_weight(weights).alias("weight"),
             feature_vector(self.features).alias("features"),
@@ -86,9 +100,10 @@ class Logistic:
 
     def fit(self, data: TrainingSet) -> LinearModel:
         # MLlib averages the loss over the weights, which add up to the number of rows.
-        fitted = LogisticRegression(
+        estimator = LogisticRegression(
             weightCol="weight", maxIter=self.max_iterations, regParam=self.penalty / data.size, standardization=False
-        ).fit(data.vectors(balanced_weights(data.class_counts), standardized=True))
+        )
+        fitted = estimator.fit(data.standardized_vectors(balanced_weights(data.class_counts)))
         terms = [
             Term(name, data.scaler.centers[name], data.scaler.spreads[name], weight)
             for name, weight in zip(data.features, fitted.coefficients.toArray().tolist(), strict=True)
@@ -124,7 +139,11 @@ class Forest:
     name = "random_forest"
 
     def fit(self, data: TrainingSet) -> ForestModel:
-        groups = [min(TREES_PER_FIT, self.trees - first) for first in range(0, self.trees, TREES_PER_FIT)]
+        most_nodes = 2 * min(2**self.max_depth, math.ceil(data.size / self.min_leaf))
+        # Rows that fill only a few tasks leave cores free for further groups.
+        to_fill_cores = math.ceil(self.trees * data.tasks / FITS_AT_ONCE)
+        size = max(1, min(NODES_PER_FIT // most_nodes, to_fill_cores))
+        groups = [min(size, self.trees - first) for first in range(0, self.trees, size)]
         return _grow(data, self, groups, bootstrap=True, featureSubsetStrategy="sqrt")
 
 
@@ -148,11 +167,9 @@ class Boosting:
             stepSize=self.learning_rate,
             maxBins=self.bins,
             seed=self.seed,
+            checkpointInterval=5,
         )
-        # MLlib cuts the lineage of its iterations only if the session has a checkpoint folder.
-        shared_root(data.rows.sparkSession)
-        with cached(data.vectors(boosting_weights(data.class_counts))) as vectors, _TREE_FITS_AT_ONCE:
-            return BoostedModel(estimator.fit(vectors), data.features)
+        return BoostedModel(estimator.fit(data.stored_vectors(boosting_weights(data.class_counts))), data.features)
 
 
 Learner = Logistic | Tree | Forest | Boosting
@@ -165,7 +182,7 @@ PRODUCTION_FOREST = Forest(trees=200, max_depth=10, min_leaf=5)
 def _grow(data: TrainingSet, shape: Tree | Forest, groups: Sequence[int], **sampling) -> ForestModel:
     """Fit one MLlib forest per group size and gather their trees in one node table."""
     spark = data.rows.sparkSession
-    vectors = data.vectors(balanced_weights(data.class_counts))
+    vectors = data.stored_vectors(balanced_weights(data.class_counts))
 
     def grow_group(folder: Folder, number: int) -> DataFrame:
         estimator = RandomForestClassifier(
@@ -179,11 +196,11 @@ def _grow(data: TrainingSet, shape: Tree | Forest, groups: Sequence[int], **samp
             seed=shape.seed + (number << 24),
             **sampling,
         )
-        with _TREE_FITS_AT_ONCE:
+        with _RUNNING_FITS:
             estimator.fit(vectors).save(folder.path_of(str(number)))
         return _flat_nodes(folder.read_table(f"{number}/data", _MLLIB_NODES), data.features, sum(groups[:number]))
 
-    with Folder.temporary(spark, "trees") as folder, cached(vectors):
+    with Folder.temporary(spark, "trees") as folder:
         grown = run_concurrently(spark, [partial(grow_group, folder, number) for number in range(len(groups))])
         nodes = reduce(DataFrame.union, grown).groupBy("tree_name").applyInArrow(_name_nodes, ddl("saved_forest_nodes"))
         return ForestModel(checkpointed(nodes), data.features)

@@ -12,6 +12,7 @@ from holdfast.functions.numeric import floor_div
 from holdfast.functions.sql_text import as_columns
 from holdfast.operators.metrics import area_under_roc, class_sizes
 from holdfast.operators.ordering import running_totals, with_position
+from holdfast.runtime import shuffle_partitions
 from holdfast.schema import LABEL, SEED
 
 SKETCH_POINTS = 1000
@@ -83,6 +84,8 @@ def bootstrap_auc(
         with_position(steps, by, ["probability"])
         .withColumn("block", floor_div(F.col("position") - 1, BLOCK_SCORES))
         .select(*keys, F.xxhash64(*keys).alias("block_seed"), "probability", "churned", "stayed")
+        # Spark would merge these small partitions, not knowing how much work each row is.
+        .repartition(shuffle_partitions(cases.sparkSession), *keys)
     )
     figures = StructType.fromDDL("resample bigint, churned double, stayed double, wins double")
     resampled = blocks.groupBy(*keys).applyInArrow(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import as_columns
-from holdfast.operators.reshape import cast_columns, non_finite_as_null, per_column
+from holdfast.operators.reshape import cast_columns, column_figures
 from holdfast.schema import LABEL
 from holdfast.sources.tables import small_table
 
@@ -120,14 +120,14 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def scan_for_leaks(labelled: DataFrame, columns: Sequence[str], threshold: float = LEAK_THRESHOLD) -> DataFrame:
     """How often each column equals the label and how strongly it correlates; either can get it ``flagged``."""
     aggregates = {
-        "n_pairs": "count({0})",
-        "agreement": f"try_divide(count_if({{0}} = {LABEL}), count({{0}}))",
-        "aa": f"regr_sxx({LABEL}, {{0}})",
-        "bb": f"regr_syy({LABEL}, {{0}})",
-        "ab": f"regr_sxy({LABEL}, {{0}})",
+        "n_pairs": "count(value)",
+        "agreement": f"try_divide(count_if(value = {LABEL}), count(value))",
+        "aa": f"if(min(value) < max(value), regr_sxx({LABEL}, value), 0)",
+        "bb": f"regr_syy({LABEL}, value)",
+        "ab": f"regr_sxy({LABEL}, value)",
     }
     return (
-        per_column(non_finite_as_null(labelled), columns, aggregates)
+        column_figures(labelled, columns, aggregates, keep=[LABEL])
         .selectExpr("column_name", "n_pairs", "agreement", f"abs({_COEFFICIENT}) AS abs_correlation")
         .withColumn("flagged", F.greatest("agreement", "abs_correlation", F.lit(0.0)) >= threshold)
     )

@@ -9,19 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.operators.copies import latest_per_key
 from holdfast.schema import CUSTOMER, STATE_COLUMNS
 
 STAMP = ("changed_at", "update_id")
 STATE_HEADER = (CUSTOMER, *STAMP, "is_deleted")
 
 
-def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key in ``order``. Tasks reduce their own rows first, so hot keys cost nothing."""
-    values = F.struct(*[name for name in df.columns if name not in key])
-    latest = df.groupBy(*key).agg(F.max_by(values, F.struct(*order)).alias("_latest"))
-    return latest.select(*key, "_latest.*").select(*df.columns)
-
-
 def latest_records(records: DataFrame) -> DataFrame:
     """Each known customer's record with the greatest ``row_no``."""
     return latest_per_key(records.where(F.col(CUSTOMER).isNotNull()), [CUSTOMER], ["row_no"])

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.csv_text import present_text, split_fields, typed_value
+from holdfast.functions.csv_text import are_plain_numbers, present_text, split_fields
 from holdfast.functions.features import is_labelled
 from holdfast.functions.sql_text import aliased, literal
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.reshape import non_finite_as_null, with_expressions
+from holdfast.runtime import on_all_cores
 from holdfast.schema import INPUTS, LABEL, RECORD_COLUMNS, RECORD_TYPES, SOURCE_NAMES
 
 LINE_KEY = ("file_name", "line_no")
@@ -34,30 +35,38 @@ def _headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("file_name", names.alias("names"))
 
 
+def _record_texts(lines: DataFrame) -> DataFrame:
+    """The data lines with their header's ``width`` and, if they match it, the ``texts`` of the record columns."""
+    places = ", ".join(f"int(array_position(names, {literal(name)})) - 1" for name in EXPECTED_HEADER)
+    layouts = _headers(lines).selectExpr("file_name", "size(names) AS width", f"array({places}) AS places")
+    texts = f"transform(places, place -> {present_text('get(fields, place)')})"
+    return (
+        lookup_join(on_all_cores(lines, LINE_KEY).where(_is_data_line()), layouts, ["file_name"])
+        .withColumn("fields", split_fields(F.col("line_text")))
+        .selectExpr(*LINE_KEY, "line_text", "width", f"if(array_size(fields) = width, {texts}, NULL) AS texts")
+    )
+
+
 def parse_exports(lines: DataFrame) -> DataFrame:
     """One row per data line: its key, a ``status``, and the record columns if that is ``ok``, or else its text.
 
     The other statuses are ``no_header``, ``bad_shape`` (broken quoting, or not as many fields as the header
     has) and ``bad_number``.
     """
-    places = ", ".join(f"int(array_position(names, {literal(name)})) - 1" for name in EXPECTED_HEADER)
-    layouts = _headers(lines).selectExpr("file_name", "size(names) AS width", f"array({places}) AS places")
-    texts = {
-        f"{name}_text": present_text(f"get(fields, places[{index}])") for index, name in enumerate(RECORD_COLUMNS)
-    }
-    values = {name: typed_value(f"{name}_text", kind) for name, kind in RECORD_TYPES.items()}
-    unreadable = " OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in RECORD_COLUMNS)
+    texts = {name: f"get(texts, {index})" for index, name in enumerate(RECORD_COLUMNS)}
+    numeric = {name: text for name, text in texts.items() if RECORD_TYPES[name] != "string"}
+    numbers = {name: f"if(plain, try_cast({text} AS {RECORD_TYPES[name]}), NULL)" for name, text in numeric.items()}
+    unreadable = " OR ".join(f"({name} IS NULL AND {text} IS NOT NULL)" for name, text in numeric.items())
     status = f"""CASE
         WHEN width IS NULL THEN 'no_header'
-        WHEN NOT array_size(fields) <=> width THEN 'bad_shape'
+        WHEN texts IS NULL THEN 'bad_shape'
         WHEN {unreadable} THEN 'bad_number'
         ELSE 'ok' END"""
     record = {name: f"if(status = 'ok', {name}, NULL)" for name in RECORD_COLUMNS}
     return (
-        lookup_join(lines.where(_is_data_line()), layouts, ["file_name"])
-        .withColumn("fields", split_fields(F.col("line_text")))
-        .transform(with_expressions, texts)
-        .transform(with_expressions, values)
+        _record_texts(lines)
+        .withColumn("plain", F.expr(are_plain_numbers(numeric.values())))
+        .transform(with_expressions, {**texts, **numbers})
         .transform(non_finite_as_null)
         .withColumn("status", F.expr(status))
         .selectExpr(*LINE_KEY, "status", "if(status = 'ok', NULL, line_text) AS line_text", *aliased(record))

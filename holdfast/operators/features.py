@@ -14,6 +14,7 @@ from holdfast.functions.features import (
     is_labelled,
 )
 from holdfast.functions.sql_text import aliased, quoted
+from holdfast.operators.copies import without_copies
 from holdfast.operators.reshape import non_finite_as_null, with_expressions
 from holdfast.schema import FORM_FLAGS, ID_COLUMNS, LABEL, LEAK_COLUMNS
 
@@ -45,7 +46,7 @@ def request_features(requests: DataFrame, keep: Sequence[str] = (), levels: Leve
 
 def usable_rows(features: DataFrame, key: str = "row_no") -> DataFrame:
     """The rows that a model can learn from: labelled, complete, and each ``key`` once."""
-    return features.where(is_labelled() & is_complete()).dropDuplicates([key])
+    return without_copies(features.where(is_labelled() & is_complete()), key)
 
 
 def align_columns(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

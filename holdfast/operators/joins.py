@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.runtime import checkpointed
+from holdfast.runtime import checkpointed, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_SALTS = 2048
@@ -40,7 +40,7 @@ class Lookup:
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
-        salts = min(MAX_SALTS, 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        salts = min(MAX_SALTS, 2 * shuffle_partitions(rows.sparkSession))
         spread = F.when(_is_hot(rows, on, salts), salts).otherwise(1)
         salted_rows = rows.withColumn("_salt", F.spark_partition_id() % spread)
         salted_table = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))

@@ -56,7 +56,7 @@ def class_sizes() -> list[Column]:
     return as_columns({"stayed": f"count_if({LABEL} = 0)", "churned": f"count_if({LABEL} = 1)"})
 
 
-def report_entries() -> dict[str, dict[str, str]]:
+def report_entries() -> list[dict[str, str]]:
     """Precision, recall, F1 and support of both classes, the accuracy and both averages, from the cell columns."""
     stayed, churned = _class_rates("tn", "fn", "fp"), _class_rates("tp", "fp", "fn")
     n, n_stayed, n_churned = SUPPORTS.values()
@@ -64,13 +64,14 @@ def report_entries() -> dict[str, dict[str, str]]:
     weighted = {
         name: ratio_or_zero(f"{stayed[name]} * {n_stayed} + {churned[name]} * {n_churned}", n) for name in stayed
     }
-    return {
+    entries = {
         CLASS_NAMES[0]: {**stayed, "support": n_stayed},
         CLASS_NAMES[1]: {**churned, "support": n_churned},
         "accuracy": {"precision": "double(NULL)", "recall": "double(NULL)", "f1": RATES["accuracy"], "support": n},
         "macro avg": {**plain, "support": n},
         "weighted avg": {**weighted, "support": n},
     }
+    return [{"entry": literal(entry), **figures} for entry, figures in entries.items()]
 
 
 def confusion_counts(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -88,8 +89,7 @@ def confusion_cells(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def class_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The four cell columns as the five rows of ``report_entries``."""
-    entries = [{"entry": literal(entry), **values} for entry, values in report_entries().items()]
-    return counts.select(*by, as_rows(entries))
+    return counts.select(*by, as_rows(report_entries()))
 
 
 def area_under_roc(wins_inside: str = "double(churned) * stayed / 2") -> Column:

@@ -105,31 +105,6 @@ def with_position(
     return counted.select(*df.columns, F.col("running_row").alias("position"))
 
 
-def rows_at_ranks(
-    df: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    amounts: Sequence[str],
-    ranks: Callable[[Column], Column],
-) -> DataFrame:
-    """The row at each wanted rank of every group, with its running totals.
-
-    ``ranks`` turns a group's size into an array of ranks counted from 1. ``rank_no`` tells, from 0, which of them
-    a result row answers.
-    """
-
-    def holds_a_rank(before: Column, through: Column, total: Column) -> Column:
-        return F.exists(ranks(total), lambda rank: (before < rank) & (rank <= through))
-
-    size, through = F.col(amounts[0]), F.col(f"running_{amounts[0]}")
-    return (
-        running_totals(df, by, order, amounts, holds_a_rank)
-        .select("*", F.posexplode(ranks(F.col(f"total_{amounts[0]}"))).alias("rank_no", "_rank"))
-        .where(F.col("_rank").between(through - size + 1, through))
-        .drop("_rank")
-    )
-
-
 def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """Add ``previous_<value>``, a non-null column of the row before in the group; null for its first row."""
     rows, _ = _in_slices(df, [*by, *order, value])

@@ -9,7 +9,7 @@ from holdfast.functions import json_text
 from holdfast.functions.features import FEATURE_INPUTS
 from holdfast.functions.sql_text import aliased, literals, quoted
 from holdfast.operators.features import select_features
-from holdfast.operators.reshape import non_finite_as_null, with_costly_column, with_expressions
+from holdfast.operators.reshape import computed_once, non_finite_as_null, with_expressions
 from holdfast.operators.scaling import Scaler
 from holdfast.runtime import checkpointed
 from holdfast.schema import INPUTS, NUMERIC_INPUTS, SOURCE_NAMES, TEXT_INPUTS
@@ -26,21 +26,30 @@ def _any_absent(inputs: Iterable[str]) -> str:
     return f"NOT ({' AND '.join(_SENT[name] for name in inputs)})"
 
 
-def _with_tokens(payloads: DataFrame) -> DataFrame:
-    return with_costly_column(payloads, "tokens", json_text.object_tokens(F.col("payload")))
+def _entries(payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` and the arrays ``keys`` and ``tokens``, last entry first; null unless the payload is an object."""
+    entries = payloads.withColumn("object", json_text.object_tokens(F.col("payload"))).selectExpr(
+        *map(quoted, keep), "reverse(map_keys(object)) AS keys", "reverse(map_values(object)) AS tokens"
+    )
+    return computed_once(entries, ["keys", "tokens"])
 
 
 def parse_payloads(payloads: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep``, ``is_object``, the inputs (null if absent, mistyped or not finite) and which ones were sent."""
-    picked = _with_tokens(payloads).selectExpr(
-        *map(quoted, keep),
-        "tokens IS NOT NULL AS is_object",
-        *aliased({name: json_text.last_token("tokens", SOURCE_NAMES[name]) for name in INPUTS}),
-        *aliased({_SENT[name]: json_text.has_key("tokens", SOURCE_NAMES[name]) for name in INPUTS}),
+    keys = ", ".join(json_text.key_token(SOURCE_NAMES[name]) for name in INPUTS)
+    number = json_text.number_value("get(tokens, place)")
+    inputs, sent = {}, {}
+    for index, name in enumerate(INPUTS):
+        text = json_text.string_value(f"get(tokens, places[{index}])")
+        inputs[name] = text if name in TEXT_INPUTS else f"numbers[{index}]"
+        sent[_SENT[name]] = f"places[{index}] >= 0"
+    return (
+        _entries(payloads, keep)
+        .withColumn("places", F.expr(f"transform(array({keys}), key -> int(array_position(keys, key)) - 1)"))
+        .withColumn("numbers", F.expr(f"transform(places, place -> {number})"))
+        .selectExpr(*map(quoted, keep), "keys IS NOT NULL AS is_object", *aliased(inputs), *aliased(sent))
+        .transform(non_finite_as_null)
     )
-    numbers = {name: json_text.number_value(name) for name in NUMERIC_INPUTS}
-    texts = {name: json_text.string_value(name) for name in TEXT_INPUTS}
-    return non_finite_as_null(with_expressions(picked, {**numbers, **texts}))
 
 
 def scorable_inputs(payloads: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -72,7 +81,8 @@ def aligned_features(payloads: DataFrame, keep: Sequence[str], scaler: Scaler) -
     def for_feature(listed: str, kind: str) -> str:
         return f"CAST(array({listed}) AS array<{kind}>)[place]"
 
-    center, spread = (for_feature(literals(map(part.get, names)), "double") for part in (scaler.centers, scaler.spreads))
+    center = for_feature(literals(scaler.centers[name] for name in names), "double")
+    spread = for_feature(literals(scaler.spreads[name] for name in names), "double")
     return (
         features.withColumn("values", F.expr(f"CAST(array({', '.join(values)}) AS array<double>)"))
         .selectExpr("*", f"posexplode(CAST(array({', '.join(filled)}) AS array<boolean>)) AS (place, was_filled)")
@@ -87,10 +97,10 @@ def aligned_features(payloads: DataFrame, keep: Sequence[str], scaler: Scaler) -
     )
 
 
-def _last_entries(objects: DataFrame) -> DataFrame:
+def _last_entries(payloads: DataFrame) -> DataFrame:
     """Per object, one row for each key with its last ``token``, and one row with a null key to count it by."""
     return (
-        objects.selectExpr("reverse(map_keys(tokens)) AS keys", "reverse(map_values(tokens)) AS tokens")
+        _entries(payloads)
         .selectExpr("*", "posexplode(array_append(keys, string(NULL))) AS (place, key)")
         .where("key IS NULL OR array_position(keys, key) = place + 1")
         .selectExpr(f"{json_text.string_value('key')} AS key_name", "get(tokens, place) AS token")
@@ -104,7 +114,7 @@ def audit_keys(payloads: DataFrame) -> DataFrame:
     well_typed = f"""CASE
         WHEN key_name IN ({literals(number_keys)}) THEN {json_text.is_number("token")}
         WHEN key_name IN ({literals(text_keys)}) THEN {json_text.is_string("token")} END"""
-    sent = _last_entries(_with_tokens(payloads).where("tokens IS NOT NULL")).withColumn("sent", F.lit(True))
+    sent = _last_entries(payloads).withColumn("sent", F.lit(True))
     expected = small_table(
         payloads.sparkSession,
         [(name, None, False) for name in number_keys + text_keys],

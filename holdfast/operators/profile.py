@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from holdfast.operators.order_statistics import exact_quantiles
-from holdfast.operators.reshape import long_values, non_finite_as_null, per_column
+from holdfast.operators.reshape import column_figures, long_values
 from holdfast.runtime import run_concurrently
 from holdfast.sources.tables import small_table
 
@@ -27,12 +27,12 @@ Figures = dict[str, dict[str, object]]
 def number_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: present and missing values, mean and sample deviation. Only finite values are present."""
     aggregates = {
-        "n_present": "count({0})",
-        "n_missing": "count(*) - count({0})",
-        "mean": "sum(double({0})) / nullif(count({0}), 0)",
-        "std": "stddev_samp({0})",
+        "n_present": "count(value)",
+        "n_missing": f"{df.count()} - count(value)",
+        "mean": "avg(value)",
+        "std": "stddev_samp(value)",
     }
-    return per_column(non_finite_as_null(df), columns, aggregates)
+    return column_figures(df, columns, aggregates)
 
 
 def text_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql_text import aliased, is_finite, literal, quoted, struct_array
+from holdfast.functions.sql_text import aliased, as_columns, is_finite, literal, quoted, struct_array
+from holdfast.sources.tables import small_table
 
 
 def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
@@ -36,6 +37,19 @@ def long_values(df: DataFrame, columns: Sequence[str], kind: str, keep: Sequence
     return cast_columns(df, columns, kind, keep).unpivot(list(keep), None, "column_name", "value")
 
 
+def column_figures(
+    df: DataFrame, columns: Sequence[str], aggregates: Mapping[str, str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per numeric ``column_name``, even of an empty table, with SQL ``aggregates`` of its finite ``value``.
+
+    Spark stops generating code for an aggregate of over a hundred running figures, so unlike ``per_column`` this
+    makes the columns groups.
+    """
+    values = long_values(df, columns, "double", keep).where(is_finite("value"))
+    names = small_table(df.sparkSession, [(name,) for name in columns], "column_name string")
+    return values.unionByName(names, allowMissingColumns=True).groupBy("column_name").agg(*as_columns(aggregates))
+
+
 def as_rows(rows: Iterable[Mapping[str, str]]) -> Column:
     """A generator for ``select`` or ``agg`` that emits the given rows, whose values are SQL expressions."""
     return F.inline(F.expr(struct_array(rows)))
@@ -58,10 +72,11 @@ def numbered_top(df: DataFrame, order: Sequence[Column], count: int, rank_name:
     return df.orderBy(*order).limit(count).select(rank.alias(rank_name), "*")
 
 
-def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for an expression that must be worked out only once per row.
+def computed_once(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep costly columns from being worked out more than once per row.
 
-    Spark pushes a filter on a new column below the projection by repeating the expression. It doesn't push
-    filters through a generator, so the value is passed through one.
+    Spark pushes a filter on a new column below its projection by repeating the expression. It doesn't push filters
+    through a generator, so the columns are passed through one.
     """
-    return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+    others = [quoted(name) for name in df.columns if name not in columns]
+    return df.selectExpr(*others, f"inline(array(struct({', '.join(map(quoted, columns))})))")

@@ -6,13 +6,12 @@ MLlib's scaler divides by the sample deviation and hides the feature names in a
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql_text import literal, literals, quoted
-from holdfast.operators.reshape import with_expressions
+from holdfast.functions.sql_text import literal, quoted
+from holdfast.operators.reshape import column_figures, with_expressions
 from holdfast.sources.tables import small_table
 
 
@@ -23,16 +22,9 @@ def feature_vector(features: Sequence[str]) -> Column:
 
 def feature_moments(complete: DataFrame, features: Sequence[str]) -> DataFrame:
     """``mean`` and population ``std`` per ``feature``, null without rows. A constant's are exactly itself and 0."""
-    summary = Summarizer.metrics("count", "mean", "variance").summary(feature_vector(features))
-    # The summarizer refuses an empty table. Grouped, it just returns no row, and the second aggregate supplies one.
-    summarized = complete.groupBy(F.lit(True)).agg(summary.alias("summary"))
-    moments = summarized.agg(
-        F.first("summary.count").alias("n"),
-        *[F.first(vector_to_array(F.col("summary")[name])).alias(name) for name in ("mean", "variance")],
-    )
-    return moments.selectExpr("*", f"posexplode(array({literals(features)})) AS (place, feature)").selectExpr(
-        "feature", "mean[place] AS mean", "sqrt(variance[place] * (n - 1) / n) AS std"
-    )
+    constant = "min(value) = max(value)"
+    moments = {"mean": f"if({constant}, min(value), avg(value))", "std": f"if({constant}, 0, stddev_pop(value))"}
+    return column_figures(complete, features, moments).withColumnRenamed("column_name", "feature")
 
 
 def unit_spread(spread: Column) -> Column:
@@ -49,7 +41,7 @@ class Scaler:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> "Scaler":
-        rows = feature_moments(train, features).collect()
+        rows = sorted(feature_moments(train, features).collect(), key=lambda row: features.index(row.feature))
         return cls({row.feature: row.mean or 0.0 for row in rows}, {row.feature: row.std or 1.0 for row in rows})
 
     def transform(self, df: DataFrame) -> DataFrame:

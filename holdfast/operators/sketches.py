@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql_text import literals
+from holdfast.functions.sql_text import literals, quoted
 from holdfast.operators.profile import QUARTILES
-from holdfast.operators.reshape import cast_columns, nan_as_null, non_finite_as_null, per_column
+from holdfast.operators.reshape import cast_columns, nan_as_null, non_finite_as_null, per_column, with_expressions
 
 # Quantile sketches place a value within 1 / RANK_ACCURACY of its true rank.
 RANK_ACCURACY = 4000
@@ -35,8 +35,9 @@ def approx_quartiles(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
 def approx_distinct(df: DataFrame) -> DataFrame:
     """The exact number of present values of every column, and an estimate of how many of them differ."""
     # The sketch takes no doubles and skips empty text, so it is fed hashes.
-    sketch = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {DISTINCT_SKETCH_BITS})"
-    sketches = per_column(nan_as_null(df), df.columns, {"n_present": "count({0})", "sketch": sketch})
+    hashes = {name: f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))" for name in df.columns}
+    aggregates = {"n_present": "count({0})", "sketch": f"hll_sketch_agg({{0}}, {DISTINCT_SKETCH_BITS})"}
+    sketches = per_column(with_expressions(nan_as_null(df), hashes), df.columns, aggregates)
     estimate = F.least(F.hll_sketch_estimate("sketch"), "n_present")
     return sketches.select("column_name", "n_present", estimate.alias("n_distinct"))
 

@@ -6,16 +6,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import ceil_div
 from holdfast.functions.risk import predicts_churn
 from holdfast.functions.sql_text import ratio_or_zero
 from holdfast.operators.metrics import CELLS, RATES, class_sizes
-from holdfast.operators.ordering import rows_at_ranks, running_totals, with_position
+from holdfast.operators.ordering import running_totals, with_position
 from holdfast.operators.reshape import with_expressions
 from holdfast.schema import LABEL
 
 SWEEP_PERCENTS = tuple(range(5, 100, 5))
-BUDGET_PERCENTS = tuple(range(10, 101, 10))
+BUDGET_STEP_PCT = 10
 
 
 def roc_points(cases: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -57,23 +56,23 @@ def sweep_thresholds(cases: DataFrame, by: Sequence[str], percents: Sequence[int
     )
 
 
-def budget_thresholds(
-    cases: DataFrame, by: Sequence[str], key: str, percents: Sequence[int] = BUDGET_PERCENTS
-) -> DataFrame:
-    """For campaigns that contact the riskiest ``percents`` of the cases (ties: by ``key``), what they reach."""
-    budgets = F.lit(list(percents))
+def budget_thresholds(cases: DataFrame, by: Sequence[str], key: str, step_pct: int = BUDGET_STEP_PCT) -> DataFrame:
+    """What campaigns reach that contact the riskiest cases (ties: by ``key``), for each multiple of ``step_pct``."""
+
+    def budgets_spent(contacted: Column, size: Column) -> Column:
+        return F.call_function("div", contacted * 100, size * step_pct)
+
+    def ends_a_budget(before: Column, through: Column, size: Column) -> Column:
+        return budgets_spent(before, size) < budgets_spent(through, size)
+
     queue = cases.selectExpr(*by, "-probability AS descending", key, "1 AS cases", f"{LABEL} AS churners")
-    last_contacted = rows_at_ranks(
-        queue,
-        by,
-        ["descending", key],
-        ["cases", "churners"],
-        lambda size: F.transform(budgets, lambda pct: ceil_div(size * pct, 100)),
-    )
+    last_contacted = running_totals(queue, by, ["descending", key], ["cases", "churners"], ends_a_budget)
+    place, size = F.col("running_cases"), F.col("total_cases")
+    ended = F.sequence(budgets_spent(place - 1, size) + 1, budgets_spent(place, size))
     precision = "running_churners / running_cases"
-    return last_contacted.withColumn("budget_pct", F.get(budgets, "rank_no")).selectExpr(
+    return last_contacted.withColumn("budget_no", F.explode(ended)).selectExpr(
         *by,
-        "budget_pct",
+        f"int(budget_no * {step_pct}) AS budget_pct",
         "running_cases AS n_contacted",
         "abs(descending) AS threshold",
         "running_churners AS n_reached",
@@ -91,7 +90,7 @@ def top_share(df: DataFrame, score: str, key: str, share: float) -> DataFrame:
     exact = Fraction(share).limit_denominator(1_000_000)
 
     def within_quota(before: Column, _: Column, size: Column) -> Column:
-        return before < ceil_div(size * exact.numerator, exact.denominator)
+        return before * exact.denominator < size * exact.numerator
 
     chosen = with_position(df.withColumn("descending", -F.col(score)), [], ["descending", key], within_quota)
     return chosen.select(*df.columns, F.col("position").alias("priority"))

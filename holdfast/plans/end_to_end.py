@@ -11,6 +11,7 @@ from holdfast.functions.risk import assessment
 from holdfast.models.learners import PRODUCTION_FOREST, Learner
 from holdfast.models.selection import SplitData
 from holdfast.models.store import load_model, save_model
+from holdfast.operators.copies import without_copies
 from holdfast.operators.features import request_features, select_features
 from holdfast.operators.integrity import integrity_report
 from holdfast.operators.sampling import class_counts
@@ -58,7 +59,7 @@ class _Stages:
     def score(self) -> None:
         saved = load_model(self.out / MODEL)
         requests = read_table(self.spark, self.data_dir, "form_requests")
-        features = request_features(requests, ["customer_id"], saved.levels).dropDuplicates(["request_id"])
+        features = without_copies(request_features(requests, ["customer_id"], saved.levels), "request_id")
         assessed = saved.model.score(features).withColumns(assessment(F.col("probability")))
         scored = F.col("probability").isNotNull()
         tier = F.when(scored, F.col("risk_tier")).alias("risk_tier")

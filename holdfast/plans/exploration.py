@@ -1,6 +1,6 @@
 """Who churns: segments, distributions, correlations and leaks."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from holdfast.operators.distributions import class_densities, class_histograms
 from holdfast.operators.features import select_features
 from holdfast.operators.metrics import feature_aucs
 from holdfast.operators.segments import MAIN_SEGMENTS, churn_cube, label_crosstab, segment_rates, segment_sizes
-from holdfast.runtime import run_concurrently
 from holdfast.schema import CONTINUOUS_INPUTS, LABEL, LEAK_COLUMNS, NUMERIC_INPUTS
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_table
@@ -39,10 +38,7 @@ def explore_churn_report(spark: SparkSession, data_dir: str, out_dir: str | None
         "complaints": label_crosstab(records, "complain"),
         "histograms": class_histograms(records, CONTINUOUS_INPUTS),
     }
-    out = Folder.for_output(spark, out_dir, "exploration")
-    rates, correlations, complaints, histograms = run_concurrently(
-        spark, [partial(out.write_table, name, table) for name, table in charts.items()]
-    )
+    rates, correlations, complaints, histograms = Folder.for_output(spark, out_dir, "exploration").write_tables(charts)
     points = [
         _chart_points(rates, F.lit("rate"), "column_name", "segment", "n_rows", "churn_rate_pct"),
         _chart_points(correlations, F.lit("correlation"), "feature_a", "feature_b", "n_pairs", "correlation"),

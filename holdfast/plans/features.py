@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.features import MODEL_FEATURES, is_complete
 from holdfast.functions.utc import utc_month
 from holdfast.models.linear import LinearModel
+from holdfast.operators.copies import without_copies
 from holdfast.operators.drift import feature_shift, population_stability
 from holdfast.operators.encoding import encode, feature_list, fit_levels
 from holdfast.operators.features import feature_table, request_features, usable_rows
@@ -14,7 +15,7 @@ from holdfast.runtime import checkpointed
 from holdfast.schema import CONTINUOUS_INPUTS, TEXT_INPUTS
 from holdfast.sources.csv_files import write_csv
 from holdfast.sources.folder import Folder
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import read_payloads, read_table
 
 FEATURES = "features"
 FEATURE_LIST = "feature_list.json"
@@ -72,7 +73,7 @@ def align_payload_features(spark: SparkSession, data_dir: str) -> DataFrame:
     A feature whose input wasn't sent, or that no longer exists, is filled with 0 and marked ``was_filled``.
     """
     scaler = LinearModel.load(Folder(spark, data_dir)).scaler()
-    return aligned_features(read_table(spark, data_dir, "score_payloads"), ["payload_id"], scaler)
+    return aligned_features(read_payloads(spark, data_dir), ["payload_id"], scaler)
 
 
 def input_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,4 +89,4 @@ def input_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_serve_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per feature how many training standard deviations the requests' mean lies from the training mean."""
     requests = request_features(read_table(spark, data_dir, "form_requests")).where(is_complete())
-    return feature_shift(usable_records(spark, data_dir), requests.dropDuplicates(["request_id"]), MODEL_FEATURES)
+    return feature_shift(usable_records(spark, data_dir), without_copies(requests, "request_id"), MODEL_FEATURES)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.operators.copies import without_copies
 from holdfast.operators.encoding import unseen_levels
 from holdfast.operators.features import drop_non_features, feature_table
 from holdfast.operators.integrity import integrity_report, repeated_customers, training_readiness
@@ -10,7 +11,7 @@ from holdfast.operators.payloads import audit_keys
 from holdfast.operators.rules import FieldRule, broken_rules, count_violations, load_rules
 from holdfast.schema import ID_COLUMNS, INPUTS, LEAK_COLUMNS, RECORD_COLUMNS
 from holdfast.sources.folder import Folder
-from holdfast.sources.tables import check_schema, read_table
+from holdfast.sources.tables import check_schema, read_payloads, read_table
 
 
 def validate_raw_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -21,10 +22,11 @@ def validate_raw_records(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     absent = check_schema(spark, data_dir, "churn_records", optional=(*ID_COLUMNS, *LEAK_COLUMNS))
     records = read_table(spark, data_dir, "churn_records").drop(*absent)
-    out = Folder.for_output(spark, out_dir, "validation")
-    out.write_table("cleaned_records", drop_non_features(records))
     copy_key = records.columns if "row_no" in absent else ["row_no"]
-    return out.write_table("validation_report", integrity_report(records, copy_key))
+    report, _ = Folder.for_output(spark, out_dir, "validation").write_tables(
+        {"validation_report": integrity_report(records, copy_key), "cleaned_records": drop_non_features(records)}
+    )
+    return report
 
 
 def preview_first_records(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -66,14 +68,14 @@ def quarantine_form_requests(spark: SparkSession, data_dir: str, out_dir: str |
         "quarantined_requests": checked.where("n_failed > 0"),
     }
     _, quarantined = Folder.for_output(spark, out_dir, "request-quarantine").write_tables(
-        {name: requests.dropDuplicates(["request_id"]) for name, requests in tables.items()}
+        {name: without_copies(requests, "request_id") for name, requests in tables.items()}
     )
     return quarantined.select("request_id", "customer_id", "failed_rules", "n_failed")
 
 
 def payload_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which JSON keys callers leave out, mistype or add; scoring would zero or drop them unnoticed."""
-    return audit_keys(read_table(spark, data_dir, "score_payloads"))
+    return audit_keys(read_payloads(spark, data_dir))
 
 
 def unseen_category_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from holdfast.plans.features import usable_records
 from holdfast.runtime import cached
 from holdfast.schema import CUSTOMER, INPUTS, LABEL, TEXT_INPUTS
 from holdfast.sources.folder import Folder
-from holdfast.sources.tables import read_table, small_table
+from holdfast.sources.tables import read_payloads, read_table, small_table
 
 
 def serving_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> Model:
@@ -64,7 +64,7 @@ def predict_from_payloads(
 
     Writes ``scores``, and the other payloads with their status to ``quarantined_payloads``.
     """
-    payloads = read_table(spark, data_dir, "score_payloads").select("payload_id", CUSTOMER, "payload")
+    payloads = read_payloads(spark, data_dir).select("payload_id", CUSTOMER, "payload")
     scored = F.col("status") == "scored"
     outcomes = score_payloads(serving_model(spark, data_dir, model_dir), payloads)
     out = Folder.for_output(spark, out_dir, "payload-scores")

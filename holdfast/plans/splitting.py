@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import HoldfastError
 from holdfast.functions.features import MODEL_FEATURES, is_labelled
 from holdfast.models.selection import SplitData
+from holdfast.operators.copies import without_copies
 from holdfast.operators.sampling import (
     FOLDS,
     TEST_SHARE,
@@ -21,7 +22,7 @@ from holdfast.operators.sampling import (
 from holdfast.plans.features import usable_records
 from holdfast.schema import LABEL, SEED
 from holdfast.sources.folder import Folder
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import read_table, small_table
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +42,11 @@ def stratified_split(
     """
     labelled = _labelled(spark, data_dir)
     holdout = Holdout.fit(_distinct_keys(labelled), "row_no", test_share, seed)
-    out = Folder.for_output(spark, out_dir, "split")
-    train, test = (
-        out.write_table(side, rows.dropDuplicates(["row_no"])).select("row_no", LABEL, F.lit(side).alias("split"))
-        for side, rows in (("train", holdout.train(labelled)), ("test", holdout.test(labelled)))
+    sides = {"train": holdout.train(labelled), "test": holdout.test(labelled)}
+    train, test = Folder.for_output(spark, out_dir, "split").write_tables(
+        {side: without_copies(rows, "row_no") for side, rows in sides.items()}
     )
-    return train.union(test)
+    return train.selectExpr("row_no", LABEL, "'train' AS split").union(test.selectExpr("row_no", LABEL, "'test'"))
 
 
 def split_balance_report(
@@ -74,14 +74,13 @@ def class_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     labelled = _labelled(spark, data_dir)
     counts = class_counts(_distinct_keys(labelled))
-    weights = {
-        "balanced_weight": row_weight(balanced_weights(counts)),
-        "boosting_weight": row_weight(boosting_weights(counts)),
-    }
-    weighted = Folder.for_output(spark, out_dir, "weights").write_table(
-        "weighted_records", labelled.dropDuplicates(["row_no"]).withColumns(weights)
+    balanced, boosting = balanced_weights(counts), boosting_weights(counts)
+    weighted = without_copies(labelled, "row_no").withColumns(
+        {"balanced_weight": row_weight(balanced), "boosting_weight": row_weight(boosting)}
     )
-    return weighted.groupBy(LABEL, *weights).agg(F.count("*").alias("n_rows")).select(LABEL, "n_rows", *weights)
+    Folder.for_output(spark, out_dir, "weights").write_table("weighted_records", weighted)
+    rows = [(label, n, balanced[label], boosting[label]) for label, n in counts.items()]
+    return small_table(spark, rows, f"{LABEL} int, n_rows bigint, balanced_weight double, boosting_weight double")
 
 
 def standardize_train_test(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -67,6 +67,19 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def on_all_cores(scan: DataFrame, unique_key: Sequence[str]) -> DataFrame:
+    """Deal out the rows of a table that is too small to keep every core busy, ahead of costly work on each row.
+
+    A Parquet row group is read by one task, however many splits its file has.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *unique_key) if scan.rdd.getNumPartitions() <= cores else scan
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table of settings. One that is larger than ``limit`` is refused, never cut short."""
     rows = df.limit(limit + 1).collect()

@@ -25,7 +25,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     lines_through = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("split_start"))
     offsets = lines.groupBy(*split).agg((lines_through - F.max("serial")).alias("offset"))
-    numbered = lookup_join(lines, offsets, split, ["serial"], "inner")
+    numbered = lookup_join(lines, offsets, split, "inner")
     return numbered.select("file_name", (F.col("serial") + F.col("offset")).alias("line_no"), "line_text")
 
 

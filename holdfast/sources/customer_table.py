@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.customers import CUSTOMER, newer_states
+from holdfast.operators.customers import newer_states
 from holdfast.runtime import checkpointed
+from holdfast.schema import CUSTOMER
 from holdfast.sources.folder import Folder
 from holdfast.sources.keyed_table import KeyedTable
 

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.customers import latest_per_key
+from holdfast.operators.copies import latest_per_key
 from holdfast.sources.folder import Folder
 
 _VERSION_NAME = re.compile(r"(\d{10})-(changes|snapshot)")

@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.errors import SchemaMismatchError
+from holdfast.runtime import on_all_cores
 from holdfast.schema import TABLES, ddl
 
 
@@ -20,6 +21,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(ddl(table)).parquet(table_path(data_dir, table))
 
 
+def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``score_payloads``, laid out for parsing."""
+    return on_all_cores(read_table(spark, data_dir, "score_payloads"), ["payload_id"])
+
+
 def check_schema(spark: SparkSession, data_dir: str, table: str, optional: Sequence[str] = ()) -> list[str]:
     """Compare the stored columns with the declared ones, reading file footers only.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.risk import HIGH_RISK
 from holdfast.functions.utc import utc_day
-from holdfast.operators.customers import latest_per_key
+from holdfast.operators.copies import latest_per_key
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.metrics import CELLS, RATES, cell_counts, evaluable, has_probability
 from holdfast.operators.ordering import with_previous
