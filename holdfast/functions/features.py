@@ -4,6 +4,7 @@ Category levels are given, never read off the rows at hand: one customer gets th
 any batch.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -28,14 +29,20 @@ STANDARD_LEVELS = {
 
 
 def _indicators(levels: Levels) -> dict[str, tuple[str, str]]:
-    """The category and level behind each indicator, by feature name."""
-    return {
-        f"{category}_{level}".lower().replace("-", "_").replace("+", "_plus"): (category, level)
-        for category, values in levels.items()
-        for level in values[1:]
-    }
+    """The category and level behind each indicator, by feature name.
+
+    Names are plain and in lower case, so those of levels that differ only in case or punctuation get a number.
+    """
+    indicators = {}
+    for category, values in levels.items():
+        for number, level in enumerate(values[1:], 2):
+            name = re.sub("[^a-z0-9]+", "_", f"{category}_{level}".lower().replace("+", "_plus"))
+            indicators[f"{name}__{number}" if name in indicators else name] = (category, level)
+    return indicators
 
 
+# The features that come before the indicators. Unlike those, they can be missing.
+NUMERIC_FEATURES = (*NUMERIC_INPUTS, "has_zero_balance", "balance_salary_ratio")
 # The inputs that each feature is made of, in feature order.
 FEATURE_INPUTS = {
     **{name: (name,) for name in NUMERIC_INPUTS},
@@ -49,6 +56,10 @@ FEATURE_INPUTS = {
 MODEL_FEATURES = tuple(FEATURE_INPUTS)
 
 
+def feature_names(levels: Levels = STANDARD_LEVELS) -> tuple[str, ...]:
+    return (*NUMERIC_FEATURES, *_indicators(levels))
+
+
 def right_closed_bin(value: str, edges: Sequence[float], labels: Sequence[str]) -> str:
     """The label of the interval ``(low, high]`` that holds the value; null outside all of them."""
     bins = [f"WHEN {value} <= {high} THEN {literal(label)}" for high, label in zip(edges[1:], labels, strict=True)]
@@ -79,7 +90,7 @@ def feature_expressions(levels: Levels = STANDARD_LEVELS) -> dict[str, str]:
     }
 
 
-def is_complete(features: Sequence[str] = MODEL_FEATURES) -> Column:
+def is_complete(features: Sequence[str] = NUMERIC_FEATURES) -> Column:
     """Whether all features of a row are finite, so that a model can use it."""
     return F.expr(" AND ".join(is_finite(quoted(name)) for name in features))
 

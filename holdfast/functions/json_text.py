@@ -7,7 +7,7 @@ included, is first given a leading mark that survives parsing. A key or value in
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql_text import literal
+from holdfast.functions.sql_text import is_finite, literal
 
 _MARK = "~"
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
@@ -44,4 +44,6 @@ def string_value(token: str) -> str:
 
 
 def number_value(token: str) -> str:
-    return f"if({is_number(token)}, try_cast({token} AS double), NULL)"
+    """Null unless the token is a finite number."""
+    number = f"if({is_number(token)}, try_cast({token} AS double), NULL)"
+    return f"if({is_finite(number)}, {number}, NULL)"

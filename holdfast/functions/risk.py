@@ -8,6 +8,8 @@ HIGH_RISK = 0.6
 MEDIUM_RISK = 0.3
 RISK_TIERS = ("low", "medium", "high")
 SHOWN_DECIMALS = 4
+# What the retention team is told to do about a tier.
+ADVICE = {"high": "recommend proactive outreach", "medium": "worth monitoring"}
 
 
 def shown_probability(probability: Column) -> Column:
@@ -37,3 +39,9 @@ def assessment(probability: Column) -> dict[str, Column]:
         "risk_tier": risk_tier(shown_probability(probability)),
         "outcome": F.when(churns, "Likely to churn").when(~churns, "Likely to stay"),
     }
+
+
+def briefing() -> dict[str, Column]:
+    """What a person reading an assessment gets in addition: the probability in percent, and the tier's advice."""
+    advice = F.coalesce(*[F.when(F.col("risk_tier") == tier, text) for tier, text in ADVICE.items()])
+    return {"churn_pct": F.round(F.col("churn_probability") * 100, 1), "advice": advice}

@@ -41,6 +41,7 @@ JOBS = (
     exploration.leakage_scan,
     exploration.single_feature_auc,
     features.build_feature_table,
+    features.export_feature_csv,
     features.fit_category_levels,
     features.encode_with_fitted_levels,
     features.align_payload_features,
@@ -63,13 +64,16 @@ JOBS = (
     training.train_from_features,
     training.evaluate_trained_model,
     training.evaluate_saved_model,
+    training.score_with_learned_levels,
     training.compare_candidate_models,
     training.forest_grid_search,
     training.tune_winning_model,
     training.retrain_and_promote,
+    scoring.predict_customer,
     scoring.predict_from_payloads,
     scoring.assess_form_requests,
     scoring.score_customer_book,
+    scoring.score_feature_table,
     scoring.backtest_saved_models,
     scoring.retention_outreach_list,
     scoring.saved_model_importance,

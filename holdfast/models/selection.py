@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import MissingClassError
-from holdfast.functions.features import MODEL_FEATURES
+from holdfast.functions.features import STANDARD_LEVELS, Levels, feature_names
 from holdfast.models.learners import UNLIMITED_DEPTH, Boosting, Forest, Learner, Logistic, Model, TrainingSet, Tree
+from holdfast.models.store import SavedModel, load_model, save_model
 from holdfast.operators.metrics import binary_metrics, stack_cases, with_auc_rank
 from holdfast.operators.sampling import FOLDS, TEST_SHARE, Holdout, draw, with_folds
 from holdfast.runtime import checkpointed, run_concurrently
@@ -32,25 +33,36 @@ GRIDS = {
 
 @dataclass(frozen=True)
 class SplitData:
-    """Usable rows, stored once, with their split into train and test."""
+    """Usable rows, stored once, with their split into train and test and the levels behind their features."""
 
     rows: DataFrame
     holdout: Holdout
-    features: Sequence[str] = MODEL_FEATURES
+    levels: Levels
 
     @classmethod
-    def of(cls, usable: DataFrame, key: str = "row_no", test_share: float = TEST_SHARE) -> "SplitData":
+    def of(
+        cls, usable: DataFrame, key: str = "row_no", levels: Levels = STANDARD_LEVELS, test_share: float = TEST_SHARE
+    ) -> "SplitData":
         rows = checkpointed(usable)
-        return cls(rows, Holdout.fit(rows, key, test_share))
+        return cls(rows, Holdout.fit(rows, key, test_share), levels)
 
     @cached_property
     def train(self) -> TrainingSet:
-        return TrainingSet(self.holdout.train(self.rows), self.holdout.key, self.features)
+        return TrainingSet(self.holdout.train(self.rows), self.holdout.key, feature_names(self.levels))
 
     @property
     def test(self) -> DataFrame:
         return self.holdout.test(self.rows)
 
+    def fit(self, learner: Learner) -> SavedModel:
+        """A model fitted on train, with what it takes to rebuild its features and its test set."""
+        return SavedModel(learner.fit(self.train), self.levels, self.holdout)
+
+    def fit_and_save(self, learner: Learner, folder: Folder) -> Model:
+        """Returns the model as loaded back from ``folder``, so that what gets measured is what was saved."""
+        save_model(folder, self.fit(learner), learner)
+        return load_model(folder).model
+
 
 def compare_models(models: Mapping[str, Model], test: DataFrame) -> DataFrame:
     """The metrics of each ``model_name`` on the same labelled rows, with its ``auc_rank``."""

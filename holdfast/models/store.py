@@ -1,16 +1,24 @@
 """Model folders, and a registry that keeps every version and records which one is in service."""
 
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 
-from holdfast.errors import EmptyModelError
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.errors import EmptyModelError, HoldfastError
 from holdfast.functions.features import STANDARD_LEVELS, Levels
+from holdfast.functions.risk import assessment
 from holdfast.models.boosted import BoostedModel
 from holdfast.models.forest import ForestModel
 from holdfast.models.learners import Learner, Model
 from holdfast.models.linear import LinearModel
+from holdfast.operators.features import select_features
 from holdfast.operators.sampling import Holdout
 from holdfast.sources.folder import Folder
 
+# The name of the model folder inside a job's output folder, and of the file in it that describes the model.
+MODEL = "model"
 MANIFEST = "model.json"
 
 _MODEL_CLASSES = {cls.kind: cls for cls in (LinearModel, ForestModel, BoostedModel)}
@@ -21,23 +29,36 @@ class SavedModel:
     """A model, the category levels behind its features, and the split that it was trained under, if any."""
 
     model: Model
-    levels: Levels
-    holdout: Holdout | None
+    levels: Levels = field(default_factory=STANDARD_LEVELS.copy)
+    holdout: Holdout | None = None
+
+    def features(self, inputs: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``keep`` and the features of raw inputs, built as they were for training."""
+        return select_features(inputs, keep, self.levels)
+
+    def assess(self, inputs: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``keep``, the features, the exact ``probability`` and the assessment of each row of raw inputs."""
+        return self.model.score(self.features(inputs, keep)).withColumns(assessment(F.col("probability")))
+
+    def as_family[M: Model](self, family: type[M]) -> M:
+        if not isinstance(self.model, family):
+            raise HoldfastError(f"this job needs a {family.kind} model, not a {self.model.kind} one")
+        return self.model
 
 
-def save_model(folder: Folder, model: Model, learner: Learner | None = None, holdout: Holdout | None = None) -> None:
-    """Store a model with its ordered feature list, in place of an earlier one.
+def save_model(folder: Folder, saved: SavedModel, learner: Learner | None = None) -> None:
+    """Store a model with its ordered feature list and the settings of its ``learner``, in place of an earlier one.
 
     The manifest is emptied first and filled last, so a half-replaced model can't be loaded.
     """
     folder.write_text(MANIFEST, "")
-    model.save(folder)
+    saved.model.save(folder)
     manifest = {
-        "kind": model.kind,
-        "features": list(model.features),
-        "levels": STANDARD_LEVELS,
+        "kind": saved.model.kind,
+        "features": list(saved.model.features),
+        "levels": saved.levels,
         "learner": learner and {"name": learner.name, **asdict(learner)},
-        "holdout": holdout and asdict(holdout),
+        "holdout": saved.holdout and asdict(saved.holdout),
     }
     folder.write_json(MANIFEST, manifest)
 
@@ -63,10 +84,10 @@ class ModelRegistry:
     def version_folder(self, version: str) -> Folder:
         return self.folder / "versions" / version
 
-    def add(self, model: Model, learner: Learner | None = None, holdout: Holdout | None = None) -> str:
+    def add(self, saved: SavedModel, learner: Learner | None = None) -> str:
         """Store a model as a new version without putting it into service."""
         version = _next_number(self.folder / "versions")
-        save_model(self.version_folder(version), model, learner, holdout)
+        save_model(self.version_folder(version), saved, learner)
         return version
 
     def promote(self, version: str) -> None:
@@ -79,6 +100,18 @@ class ModelRegistry:
         return next((promotion["version"] for promotion in complete), None)
 
 
+def serving_model(folder: Folder, bare_table: type[LinearModel | ForestModel] = ForestModel) -> SavedModel:
+    """The model that a folder offers for scoring.
+
+    That is the one in service if the folder is a registry, the one saved there by a training job, or else the
+    model table of the family ``bare_table`` that lies in it, as in a data folder.
+    """
+    registry = ModelRegistry(folder)
+    if version := registry.in_service():
+        return load_model(registry.version_folder(version))
+    return load_model(folder) if folder.exists(MANIFEST) else SavedModel(bare_table.load(folder))
+
+
 def _next_number(folder: Folder) -> str:
     stems = [name.partition(".")[0] for name in folder.entries()]
     return f"{max((int(stem) for stem in stems if stem.isdigit()), default=0) + 1:06d}"

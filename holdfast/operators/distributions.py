@@ -22,7 +22,7 @@ def _with_class_statistics(labelled: DataFrame, columns: Sequence[str]) -> DataF
     column = Window.partitionBy("column_name")
     statistics = values.groupBy(*_CURVE).agg(
         F.count("*").alias("total"),
-        F.stddev_samp("value").alias("std"),
+        F.when(F.min("value") < F.max("value"), F.stddev_samp("value")).alias("std"),
         F.min(F.min("value")).over(column).alias("lo"),
         F.max(F.max("value")).over(column).alias("hi"),
     )

@@ -1,4 +1,4 @@
-"""One-hot encoding with levels that are learned from data. The vocabulary stays a table throughout."""
+"""One-hot encoding with levels that are learned from data and kept as a table."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -6,16 +6,17 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.features import AGE_GROUP, AGE_GROUPS
+from holdfast.functions.features import AGE_GROUP, AGE_GROUPS, NUMERIC_FEATURES, Levels
 from holdfast.functions.numeric import add_up, flag
 from holdfast.operators.joins import Lookup, lookup_join
 from holdfast.operators.reshape import long_values
-from holdfast.schema import NUMERIC_INPUTS, TEXT_INPUTS
+from holdfast.runtime import collect_at_most
+from holdfast.schema import TEXT_INPUTS
 from holdfast.sources.tables import small_table
 
 CATEGORIES = (*TEXT_INPUTS, "age_group")
-# The features that come before the indicators.
-NUMERIC_FEATURES = (*NUMERIC_INPUTS, "has_zero_balance", "balance_salary_ratio")
+# The most levels that can each become a column of a feature table.
+MAX_LEVELS = 1000
 
 
 def _with_age_group(df: DataFrame) -> DataFrame:
@@ -60,7 +61,13 @@ def feature_list(levels: DataFrame) -> DataFrame:
     return numeric.union(levels.select(*numeric.columns).dropna())
 
 
-def encode(df: DataFrame, levels: DataFrame, key: str) -> DataFrame:
+def collect_levels(levels: DataFrame) -> Levels:
+    """The fitted levels in the form that the feature expressions take."""
+    rows = collect_at_most(levels.select("column_name", "level_no", "level"), MAX_LEVELS, "category levels")
+    return {name: [row.level for row in sorted(rows) if row.column_name == name] for name in CATEGORIES}
+
+
+def encode(df: DataFrame, levels: DataFrame) -> DataFrame:
     """Add ``indicators`` (all of them, in training order), ``active_indicators`` and ``n_unseen`` to each row.
 
     The indicators share an array because levels may differ only in case, which column names can't.

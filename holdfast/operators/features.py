@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from holdfast.functions.features import (
-    MODEL_FEATURES,
     STANDARD_LEVELS,
     Levels,
     feature_expressions,
+    feature_names,
     indicator,
     is_complete,
     is_labelled,
@@ -34,14 +34,9 @@ def select_features(inputs: DataFrame, keep: Sequence[str] = (), levels: Levels
     return non_finite_as_null(inputs).selectExpr(*map(quoted, keep), *aliased(feature_expressions(levels)))
 
 
-def feature_table(records: DataFrame) -> DataFrame:
-    """One row per record: its ``row_no`` for tracing, the model features and the label."""
-    return select_features(records, ["row_no", LABEL]).select("row_no", *MODEL_FEATURES, LABEL)
-
-
-def request_features(requests: DataFrame, keep: Sequence[str] = (), levels: Levels = STANDARD_LEVELS) -> DataFrame:
-    """``request_id``, ``keep`` and the features of each delivered form request."""
-    return select_features(form_inputs(requests), ["request_id", *keep], levels)
+def feature_table(records: DataFrame, levels: Levels = STANDARD_LEVELS, key: str = "row_no") -> DataFrame:
+    """One row per record: its ``key`` for tracing, the model features and the label."""
+    return select_features(records, [key, LABEL], levels).selectExpr(key, *feature_names(levels), LABEL)
 
 
 def usable_rows(features: DataFrame, key: str = "row_no") -> DataFrame:

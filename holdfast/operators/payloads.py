@@ -9,7 +9,7 @@ from holdfast.functions import json_text
 from holdfast.functions.features import FEATURE_INPUTS
 from holdfast.functions.sql_text import aliased, literals, quoted
 from holdfast.operators.features import select_features
-from holdfast.operators.reshape import computed_once, non_finite_as_null, with_expressions
+from holdfast.operators.reshape import computed_once
 from holdfast.operators.scaling import Scaler
 from holdfast.runtime import checkpointed
 from holdfast.schema import INPUTS, NUMERIC_INPUTS, SOURCE_NAMES, TEXT_INPUTS
@@ -48,14 +48,13 @@ def parse_payloads(payloads: DataFrame, keep: Sequence[str]) -> DataFrame:
         .withColumn("places", F.expr(f"transform(array({keys}), key -> int(array_position(keys, key)) - 1)"))
         .withColumn("numbers", F.expr(f"transform(places, place -> {number})"))
         .selectExpr(*map(quoted, keep), "keys IS NOT NULL AS is_object", *aliased(inputs), *aliased(sent))
-        .transform(non_finite_as_null)
     )
 
 
 def scorable_inputs(payloads: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep``, a ``status`` and the inputs, with absent optional numbers set to 0.
 
-    The status is ``malformed``, ``missing_key``, ``bad_value`` or ``scored``. Only the last comes with numbers.
+    The status is ``malformed``, ``missing_key``, ``bad_value`` or ``scored``. Only the last gives complete features.
     """
     mistyped = " OR ".join(f"({_SENT[name]} AND {name} IS NULL)" for name in NUMERIC_INPUTS)
     status = f"""CASE
@@ -63,9 +62,10 @@ def scorable_inputs(payloads: DataFrame, keep: Sequence[str]) -> DataFrame:
         WHEN {_any_absent(REQUIRED_INPUTS)} THEN 'missing_key'
         WHEN {mistyped} OR estimated_salary = -1 THEN 'bad_value'
         ELSE 'scored' END"""
-    numbers = {name: f"if(status = 'scored', coalesce({name}, 0), NULL)" for name in NUMERIC_INPUTS}
-    judged = parse_payloads(payloads, keep).withColumn("status", F.expr(status))
-    return judged.selectExpr(*map(quoted, keep), "status", *aliased(numbers), *TEXT_INPUTS)
+    filled = {name: f"if({_SENT[name]}, {name}, 0)" for name in NUMERIC_INPUTS if name not in REQUIRED_INPUTS}
+    return with_expressions(parse_payloads(payloads, keep), {**filled, "status": status}).selectExpr(
+        *map(quoted, keep), "status", *INPUTS
+    )
 
 
 def aligned_features(payloads: DataFrame, keep: Sequence[str], scaler: Scaler) -> DataFrame:

@@ -7,19 +7,17 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import MissingClassError
 from holdfast.functions.features import is_complete, is_labelled
-from holdfast.functions.risk import assessment
 from holdfast.models.learners import PRODUCTION_FOREST, Learner
 from holdfast.models.selection import SplitData
-from holdfast.models.store import load_model, save_model
+from holdfast.models.store import MODEL, load_model
 from holdfast.operators.copies import without_copies
-from holdfast.operators.features import request_features, select_features
+from holdfast.operators.features import feature_table, form_inputs
 from holdfast.operators.integrity import integrity_report
 from holdfast.operators.sampling import class_counts
-from holdfast.plans.features import FEATURES, store_features
-from holdfast.plans.fitting import MODEL
 from holdfast.plans.ingest import load_exports
 from holdfast.plans.training import REPORT, evaluate_held_out
-from holdfast.schema import CLASS_NAMES, LABEL
+from holdfast.schema import CLASS_NAMES, CUSTOMER
+from holdfast.sources.feature_store import FeatureStore
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_table
 
@@ -40,38 +38,33 @@ class _Stages:
 
     def validate(self) -> None:
         self.out.write_table("validation_report", integrity_report(self._records()))
-        classes = class_counts(select_features(self._records(), [LABEL]).where(is_labelled() & is_complete()))
+        classes = class_counts(feature_table(self._records()).where(is_labelled() & is_complete()))
         if len(classes) < len(CLASS_NAMES):
             raise MissingClassError(f"the exports need usable records of both classes, but have {classes}")
 
     def build_features(self) -> None:
         # Row numbers in exports may be missing or reused, so a record is identified by its whole content.
         records = self._records().distinct().withColumn("record_key", F.xxhash64(F.to_json(F.struct("*"))))
-        store_features(select_features(records, ["record_key", LABEL]), self.out)
+        FeatureStore(self.out).write(feature_table(records, key="record_key"))
 
     def train(self) -> None:
-        data = SplitData.of(self._usable(), "record_key")
-        save_model(self.out / MODEL, self.learner.fit(data.train), self.learner, data.holdout)
+        SplitData.of(self._usable(), "record_key").fit_and_save(self.learner, self.out / MODEL)
 
     def evaluate(self) -> None:
         evaluate_held_out(self._usable(), self.out / MODEL, self.out / REPORT)
 
     def score(self) -> None:
-        saved = load_model(self.out / MODEL)
-        requests = read_table(self.spark, self.data_dir, "form_requests")
-        features = without_copies(request_features(requests, ["customer_id"], saved.levels), "request_id")
-        assessed = saved.model.score(features).withColumns(assessment(F.col("probability")))
-        scored = F.col("probability").isNotNull()
+        requests = form_inputs(read_table(self.spark, self.data_dir, "form_requests"))
+        key, scored = ["request_id", CUSTOMER], F.col("probability").isNotNull()
+        assessed = load_model(self.out / MODEL).assess(without_copies(requests, "request_id"), key)
         tier = F.when(scored, F.col("risk_tier")).alias("risk_tier")
-        self.out.write_table(
-            SCORES, assessed.select("request_id", "customer_id", scored.alias("scored"), "churn_probability", tier)
-        )
+        self.out.write_table(SCORES, assessed.select(*key, scored.alias("scored"), "churn_probability", tier))
 
     def _records(self) -> DataFrame:
         return read_table(self.spark, self.out.path, "churn_records")
 
     def _usable(self) -> DataFrame:
-        return self.out.read_table(FEATURES).where(is_labelled() & is_complete())
+        return FeatureStore(self.out).read().where(is_labelled() & is_complete())
 
 
 def churn_end_to_end(

@@ -3,45 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.features import MODEL_FEATURES, is_complete
+from holdfast.functions.features import MODEL_FEATURES, STANDARD_LEVELS, is_complete
 from holdfast.functions.utc import utc_month
 from holdfast.models.linear import LinearModel
 from holdfast.operators.copies import without_copies
 from holdfast.operators.drift import feature_shift, population_stability
-from holdfast.operators.encoding import encode, feature_list, fit_levels
-from holdfast.operators.features import feature_table, request_features, usable_rows
+from holdfast.operators.encoding import collect_levels, encode, feature_list, fit_levels
+from holdfast.operators.features import feature_table, form_inputs, select_features, usable_rows
 from holdfast.operators.payloads import aligned_features
 from holdfast.runtime import checkpointed
 from holdfast.schema import CONTINUOUS_INPUTS, TEXT_INPUTS
 from holdfast.sources.csv_files import write_csv
+from holdfast.sources.feature_store import FeatureStore
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_payloads, read_table
 
-FEATURES = "features"
-FEATURE_LIST = "feature_list.json"
-
-
-def store_features(features: DataFrame, out: Folder) -> DataFrame:
-    """Replace the feature table in ``out`` and the ordered list of its model features."""
-    out.write_json(FEATURE_LIST, list(MODEL_FEATURES))
-    return out.write_table(FEATURES, features)
-
 
 def usable_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the extract's records that a model can learn from."""
     return usable_rows(feature_table(read_table(spark, data_dir, "churn_records")))
 
 
-def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None, csv: bool = False) -> DataFrame:
+def build_feature_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, learn_levels: bool = False
+) -> DataFrame:
     """Derive the model features of every record and store them with the label.
 
-    Writes ``features`` and ``feature_list.json``; with ``csv``, also a copy in ``features_csv``.
+    With ``learn_levels``, the indicators follow the category levels found in the extract instead of the standard
+    ones. Writes ``features`` and ``feature_list.json``.
     """
-    out = Folder.for_output(spark, out_dir, "features")
-    stored = store_features(feature_table(read_table(spark, data_dir, "churn_records")), out)
-    if csv:
-        write_csv(out, "features_csv", stored)
-    return stored
+    records = read_table(spark, data_dir, "churn_records")
+    levels = collect_levels(fit_levels(records)) if learn_levels else STANDARD_LEVELS
+    return FeatureStore(Folder.for_output(spark, out_dir, "features")).write(feature_table(records, levels), levels)
+
+
+def export_feature_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the feature table to ``features_csv`` for tools that don't read Parquet, and return what the files hold."""
+    features = feature_table(read_table(spark, data_dir, "churn_records"))
+    return write_csv(Folder.for_output(spark, out_dir, "feature-export"), "features_csv", features)
 
 
 def fit_category_levels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,7 +62,7 @@ def encode_with_fitted_levels(spark: SparkSession, data_dir: str, out_dir: str |
     out = Folder.for_output(spark, out_dir, "encoding")
     levels = fit_category_levels(spark, data_dir, out.path)
     requests = read_table(spark, data_dir, "form_requests").select("request_id", "age", *TEXT_INPUTS).distinct()
-    encoded = out.write_table("encoded_requests", encode(requests, levels, "request_id"))
+    encoded = out.write_table("encoded_requests", encode(requests, levels))
     return encoded.select("request_id", "active_indicators", "n_unseen")
 
 
@@ -88,5 +87,6 @@ def input_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_serve_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per feature how many training standard deviations the requests' mean lies from the training mean."""
-    requests = request_features(read_table(spark, data_dir, "form_requests")).where(is_complete())
-    return feature_shift(usable_records(spark, data_dir), without_copies(requests, "request_id"), MODEL_FEATURES)
+    requests = select_features(form_inputs(read_table(spark, data_dir, "form_requests")), ["request_id"])
+    scorable = without_copies(requests.where(is_complete()), "request_id")
+    return feature_shift(usable_records(spark, data_dir), scorable, MODEL_FEATURES)

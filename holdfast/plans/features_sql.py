@@ -24,6 +24,8 @@ from holdfast.plans.common_sql import (
 
 BUILD_FEATURE_TABLE = f"SELECT * EXCLUDE (exited), exited FROM {features('churn_records', 'row_no, exited')}"
 
+EXPORT_FEATURE_CSV = BUILD_FEATURE_TABLE
+
 _TEXT_LEVELS = union_each(
     """SELECT '$' AS column_name, $ AS level, row_number() OVER (ORDER BY $)::INTEGER AS level_no, count(*) AS n_rows
     FROM churn_records WHERE $ IS NOT NULL GROUP BY $""",

@@ -26,8 +26,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def load_exports(lines: DataFrame, out: Folder) -> DataFrame:
     """Replace the typed table and the quarantine in ``out``, and return the outcome of every data line."""
     with cached(parse_exports(lines)) as parsed:
-        records = out.write_table(RECORDS, accepted_records(parsed))
-        rejected = out.write_table(REJECTED, rejected_lines(parsed))
+        records, rejected = out.write_tables({RECORDS: accepted_records(parsed), REJECTED: rejected_lines(parsed)})
     outcomes = records.withColumn("status", F.lit("ok")).unionByName(rejected, allowMissingColumns=True)
     return outcomes.select(*LINE_KEY, "status", *RECORD_COLUMNS)
 

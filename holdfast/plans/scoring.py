@@ -1,6 +1,7 @@
 """Scoring customers with the saved models, and explaining the scores.
 
-The models are read from the data folder. A folder written by a training job can be named as ``model_dir`` instead.
+The models are read from the data folder. A folder written by a training job, or a model registry, can be named as
+``model_dir`` instead.
 """
 
 import json
@@ -10,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import HoldfastError
-from holdfast.functions.features import is_complete
-from holdfast.functions.risk import HIGH_RISK, assessment, predicts_churn, risk_tier, shown_probability
+from holdfast.functions.risk import HIGH_RISK, assessment, briefing, predicts_churn, risk_tier, shown_probability
 from holdfast.models.forest import ForestModel
 from holdfast.models.learners import Model
 from holdfast.models.linear import LinearModel, sigmoid
 from holdfast.models.shapley import shapley_values
-from holdfast.models.store import load_model
+from holdfast.models.store import SavedModel, serving_model
+from holdfast.operators.copies import without_copies
 from holdfast.operators.customers import latest_records
-from holdfast.operators.features import form_inputs, select_features
+from holdfast.operators.features import align_columns, form_inputs
 from holdfast.operators.metrics import CELLS, METRICS, RATES, binary_metrics, stack_cases
 from holdfast.operators.payloads import scorable_inputs
 from holdfast.operators.reshape import numbered_top
@@ -26,35 +27,32 @@ from holdfast.operators.thresholds import top_share
 from holdfast.plans.features import usable_records
 from holdfast.runtime import cached
 from holdfast.schema import CUSTOMER, INPUTS, LABEL, TEXT_INPUTS
+from holdfast.sources.feature_store import FeatureStore
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_payloads, read_table, small_table
 
+_SCORE = ("churn_probability", "churn_prediction", "risk_tier")
 
-def serving_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> Model:
-    """The trained model of any family in ``model_dir``, or else the data folder's saved forest."""
-    return load_model(Folder(spark, model_dir)).model if model_dir else ForestModel.load(Folder(spark, data_dir))
 
+def _customers(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
+    """The inputs and the further ``columns`` of each customer's latest record."""
+    return latest_records(read_table(spark, data_dir, "churn_records").select(CUSTOMER, "row_no", *INPUTS, *columns))
 
-def _customer_features(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
-    """The features of each customer's latest record."""
-    columns = dict.fromkeys([CUSTOMER, "row_no", *INPUTS, *keep])
-    records = latest_records(read_table(spark, data_dir, "churn_records").select(*columns))
-    return select_features(records, [CUSTOMER, *keep])
 
+def assess_payloads(saved: SavedModel, payloads: DataFrame) -> DataFrame:
+    """Add a ``status`` and the assessment to a table with a JSON ``payload`` column."""
+    keep = [*payloads.columns, "status"]
+    return saved.assess(scorable_inputs(payloads, payloads.columns), keep).select(*keep, *_SCORE, "outcome")
 
-def score_payloads(model: Model, payloads: DataFrame) -> DataFrame:
-    """Add ``status``, ``churn_probability`` and ``churn_prediction`` to a table with a JSON ``payload`` column."""
-    features = select_features(scorable_inputs(payloads, payloads.columns), [*payloads.columns, "status"])
-    assessed = model.score(features).withColumns(assessment(F.col("probability")))
-    return assessed.select(*payloads.columns, "status", "churn_probability", "churn_prediction")
 
-
-def predict_customer(spark: SparkSession, model: Model, fields: Mapping[str, object]) -> dict:
-    """Score one customer, given by source names such as ``CreditScore``, the same way as a batch of them."""
-    result = score_payloads(model, small_table(spark, [(json.dumps(dict(fields)),)], "payload string")).first()
-    if result.status != "scored":
-        raise HoldfastError(f"cannot score this customer: {result.status}")
-    return {"churn_probability": result.churn_probability, "churn_prediction": result.churn_prediction}
+def predict_customer(spark: SparkSession, model_dir: str, fields: Mapping[str, object]) -> dict:
+    """Assess one customer, given by source names such as ``CreditScore``, the same way as a batch of them."""
+    payload = small_table(spark, [(json.dumps(dict(fields)),)], "payload string")
+    assessed = assess_payloads(serving_model(Folder(spark, model_dir)), payload)
+    result = assessed.withColumns(briefing()).drop("payload").first().asDict()
+    if (status := result.pop("status")) != "scored":
+        raise HoldfastError(f"cannot score this customer: {status}")
+    return result
 
 
 def predict_from_payloads(
@@ -64,13 +62,16 @@ def predict_from_payloads(
 
     Writes ``scores``, and the other payloads with their status to ``quarantined_payloads``.
     """
-    payloads = read_payloads(spark, data_dir).select("payload_id", CUSTOMER, "payload")
+    header, score = ["payload_id", CUSTOMER, "status"], ["churn_probability", "churn_prediction"]
+    assessed = assess_payloads(serving_model(Folder(spark, model_dir or data_dir)), read_payloads(spark, data_dir))
     scored = F.col("status") == "scored"
-    outcomes = score_payloads(serving_model(spark, data_dir, model_dir), payloads)
-    out = Folder.for_output(spark, out_dir, "payload-scores")
-    with cached(outcomes.withColumn("payload", F.when(~scored, F.col("payload")))) as results:
-        scores = out.write_table("scores", results.where(scored).drop("payload"))
-        others = out.write_table("quarantined_payloads", results.where(~scored).select(*payloads.columns, "status"))
+    with cached(assessed.select(*header, *score, F.when(~scored, F.col("payload")).alias("payload"))) as outcomes:
+        scores, others = Folder.for_output(spark, out_dir, "payload-scores").write_tables(
+            {
+                "scores": outcomes.where(scored).select(*header, *score),
+                "quarantined_payloads": outcomes.where(~scored).select(*header, "payload"),
+            }
+        )
     return scores.unionByName(others.drop("payload"), allowMissingColumns=True)
 
 
@@ -79,32 +80,41 @@ def assess_form_requests(
 ) -> DataFrame:
     """Give each form request the probability, risk tier and outcome that the retention team sees.
 
-    Writes ``assessments``, which also holds the inputs and features that the model was given.
+    Writes ``assessments``, which also holds the advice for the tier and the inputs that the model was given.
     """
-    inputs = form_inputs(read_table(spark, data_dir, "form_requests")).select("request_id", CUSTOMER, *INPUTS)
-    features = select_features(inputs.distinct(), ["request_id", CUSTOMER, *TEXT_INPUTS])
-    scored = serving_model(spark, data_dir, model_dir).score(features)
+    key = ["request_id", CUSTOMER]
+    requests = without_copies(form_inputs(read_table(spark, data_dir, "form_requests")), "request_id")
+    assessed = serving_model(Folder(spark, model_dir or data_dir)).assess(requests, [*key, *TEXT_INPUTS])
     stored = Folder.for_output(spark, out_dir, "assessments").write_table(
-        "assessments", scored.withColumns(assessment(F.col("probability"))).drop("probability")
+        "assessments", assessed.selectExpr(*key, *INPUTS, *_SCORE, "outcome").withColumns(briefing())
     )
-    return stored.select("request_id", CUSTOMER, "churn_probability", "risk_tier", "outcome")
+    return stored.select(*key, "churn_probability", "risk_tier", "outcome")
 
 
 def score_customer_book(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Score every customer's latest record with the saved linear model, replacing ``customer_scores``."""
-    model = LinearModel.load(Folder(spark, model_dir or data_dir))
-    logit = F.col("logit")
+    saved, logit = serving_model(Folder(spark, model_dir or data_dir), LinearModel), F.col("logit")
     scores = (
-        _customer_features(spark, data_dir, ["row_no"])
-        .withColumn("logit", model.logit())
+        saved.features(_customers(spark, data_dir), [CUSTOMER, "row_no"])
+        .withColumn("logit", saved.as_family(LinearModel).logit())
         .withColumns({**assessment(sigmoid(logit)), "churn_prediction": (logit > 0).cast("int")})
-        .select(CUSTOMER, "row_no", "churn_probability", "churn_prediction", "risk_tier")
+        .select(CUSTOMER, "row_no", *_SCORE)
     )
     return Folder.for_output(spark, out_dir, "customer-scores").write_table("customer_scores", scores)
 
 
+def score_feature_table(spark: SparkSession, features_dir: str, model_dir: str) -> DataFrame:
+    """Score a stored feature table with a model of any family, even one trained on another feature list.
+
+    Features that the table lacks count as 0, and those that the model doesn't know are left out.
+    """
+    model = serving_model(Folder(spark, model_dir)).model
+    aligned = align_columns(FeatureStore(Folder(spark, features_dir)).read(), model.features, keep=["row_no"])
+    return model.score(aligned).withColumns(assessment(F.col("probability"))).select("row_no", *_SCORE)
+
+
 def _saved_models(spark: SparkSession, data_dir: str) -> list[Model]:
     return [family.load(Folder(spark, data_dir)) for family in (LinearModel, ForestModel)]
 
@@ -139,9 +149,9 @@ def retention_outreach_list(
     Writes ``outreach_list``.
     """
     contact = ["surname", "geography", "balance"]
-    customers = _customer_features(spark, data_dir, ["surname", "geography", LABEL])
-    scored = serving_model(spark, data_dir, model_dir).score(customers.where((F.col(LABEL) == 0) & is_complete()))
-    risks = scored.select(CUSTOMER, *contact, shown_probability(F.col("probability")).alias("churn_probability"))
+    remaining = _customers(spark, data_dir, ["surname", LABEL]).where(F.col(LABEL) == 0)
+    assessed = serving_model(Folder(spark, model_dir or data_dir)).assess(remaining, [CUSTOMER, "surname", "geography"])
+    risks = assessed.where(F.col("probability").isNotNull()).select(CUSTOMER, *contact, "churn_probability")
     chosen = top_share(risks, "churn_probability", CUSTOMER, budget_share).select(
         CUSTOMER, "priority", *contact, "churn_probability", risk_tier(F.col("churn_probability")).alias("risk_tier")
     )
@@ -162,8 +172,9 @@ def saved_model_importance(spark: SparkSession, data_dir: str, top: int = 10) ->
 
 def linear_risk_drivers(spark: SparkSession, data_dir: str, model_dir: str | None = None, top: int = 3) -> DataFrame:
     """Name for each customer the features that push the saved linear model's score up most."""
-    model = LinearModel.load(Folder(spark, model_dir or data_dir))
-    ranked = model.top_contributions(_customer_features(spark, data_dir), [CUSTOMER], top)
+    saved = serving_model(Folder(spark, model_dir or data_dir), LinearModel)
+    features = saved.features(_customers(spark, data_dir), [CUSTOMER])
+    ranked = saved.as_family(LinearModel).top_contributions(features, [CUSTOMER], top)
     return ranked.withColumnRenamed("rank", "driver_rank")
 
 
@@ -171,6 +182,6 @@ def forest_shapley_values(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, min_probability: float = HIGH_RISK
 ) -> DataFrame:
     """Split each high-risk customer's forest probability into the exact contributions of the features."""
-    forest = ForestModel.load(Folder(spark, model_dir or data_dir))
-    scored = forest.score(_customer_features(spark, data_dir))
-    return shapley_values(forest, scored.where(shown_probability(F.col("probability")) >= min_probability), [CUSTOMER])
+    saved = serving_model(Folder(spark, model_dir or data_dir))
+    risky = saved.assess(_customers(spark, data_dir), [CUSTOMER]).where(F.col("churn_probability") >= min_probability)
+    return shapley_values(saved.as_family(ForestModel), risky, [CUSTOMER])

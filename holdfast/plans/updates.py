@@ -1,13 +1,16 @@
 """Keeping stored customer tables current as updates and deletions arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.errors import HoldfastError
 from holdfast.functions.risk import assessment
 from holdfast.models.linear import LinearModel
 from holdfast.operators.customers import STATE_HEADER, extract_states, update_states
 from holdfast.operators.features import select_features
-from holdfast.runtime import checkpointed
+from holdfast.runtime import checkpointed, run_concurrently
 from holdfast.schema import CUSTOMER, INPUTS, STATE_COLUMNS
 from holdfast.sources.customer_table import CustomerTable
 from holdfast.sources.folder import Folder
@@ -39,6 +42,15 @@ def _side(scores: DataFrame, side: str) -> DataFrame:
     )
 
 
+def _pin_model(model: LinearModel, out: Folder) -> None:
+    """Record which model the scores in ``out`` come from, and refuse to mix in those of another."""
+    terms, pinned = [list(term) for term in model.terms], out.read_json("scored_with.json")
+    if pinned is None:
+        out.write_json("scored_with.json", terms)
+    elif pinned != terms:
+        raise HoldfastError(f"the scores in {out.path} come from another model; rebuild them in a new folder")
+
+
 def rescore_changed_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh the stored features and scores of just the updated customers, and report their change of tier.
 
@@ -48,14 +60,14 @@ def rescore_changed_customers(spark: SparkSession, data_dir: str, out_dir: str |
     model = LinearModel.load(Folder(spark, data_dir))
     records, updates = read_table(spark, data_dir, "churn_records"), read_table(spark, data_dir, "record_updates")
     out = Folder.for_output(spark, out_dir, "rescoring")
+    _pin_model(model, out)
     features, scores = CustomerTable(out / "customer_features"), CustomerTable(out / "customer_scores")
     features.initialize(select_features(extract_states(records, INPUTS), STATE_HEADER))
     scores.initialize(_scores(model, features.initial()))
 
     changed = checkpointed(select_features(update_states(updates, INPUTS), STATE_HEADER))
     rescored = _scores(model, changed)
-    features.merge(changed)
-    scores.merge(rescored)
+    run_concurrently(spark, [partial(features.merge, changed), partial(scores.merge, rescored)])
 
     moves = _side(rescored, "new").join(_side(scores.initial(), "old"), CUSTOMER, "left").fillna("absent")
     tier_changed = (F.col("old_tier") != F.col("new_tier")).alias("tier_changed")

@@ -5,15 +5,12 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from holdfast.errors import HoldfastError, TooManyRowsError
 
-T = TypeVar("T")
-
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -88,7 +85,7 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int = 8) -> list[T]:
+def run_concurrently[T](spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

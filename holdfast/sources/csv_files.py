@@ -7,6 +7,9 @@ from holdfast.operators.joins import lookup_join
 from holdfast.runtime import checkpointed
 from holdfast.sources.folder import Folder
 
+# Quotes are doubled, and nothing is trimmed.
+_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of CSV files as ``file_name``, ``line_no`` (from 1) and ``line_text``.
@@ -29,13 +32,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", (F.col("serial") + F.col("offset")).alias("line_no"), "line_text")
 
 
-def write_csv(folder: Folder, name: str, df: DataFrame) -> None:
-    """Store ``df`` as CSV files with headers, in place of earlier ones. Quotes are doubled; nothing is trimmed."""
-    df.write.csv(
-        folder.path_of(name),
-        mode="overwrite",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+def write_csv(folder: Folder, name: str, df: DataFrame) -> DataFrame:
+    """Store ``df`` as CSV files with headers, in place of earlier ones, and return it as read back from them."""
+    df.write.options(**_DIALECT).csv(folder.path_of(name), mode="overwrite")
+    return folder.spark.read.options(**_DIALECT).schema(df.schema).csv(folder.path_of(name), mode="FAILFAST")

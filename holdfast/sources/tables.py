@@ -42,11 +42,10 @@ def check_schema(spark: SparkSession, data_dir: str, table: str, optional: Seque
     return [name for name in optional if name not in stored]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream that picks up files as they are added to it."""
-    reader = spark.readStream.schema(ddl(table))
+    # By default, Spark would skip a late file that was last modified a week before the newest one.
+    reader = spark.readStream.schema(ddl(table)).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder to be streamed; a pattern may match a single file as well.

@@ -26,19 +26,20 @@ _COUNTS = ["n_customers", "n_churned"]
 
 
 def stream_ingest_exports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Load CSV exports as they land, each arriving whole, and keep a report per file in ``file_reports``.
 
     Every micro-batch adds one partition to the typed table and to the quarantine; a replay replaces its own.
+    Set ``files_per_batch`` only if no export is spread over several Parquet files.
     """
     out = Folder.for_output(spark, out_dir, "export-stream")
     reports = KeyedTable(out / "file_reports", ["file_name"])
 
     def load(lines: DataFrame, batch_id: int) -> None:
         with cached(parse_exports(lines)) as parsed:
-            out.write_table(f"{RECORDS}/batch={batch_id}", accepted_records(parsed))
-            out.write_table(f"{REJECTED}/batch={batch_id}", rejected_lines(parsed))
+            tables = {RECORDS: accepted_records(parsed), REJECTED: rejected_lines(parsed)}
+            out.write_tables({f"{name}/batch={batch_id}": rows for name, rows in tables.items()})
             reports.upsert(file_reports(lines, parsed), batch_id)
 
     for_each_batch(stream_table(spark, data_dir, "export_lines", files_per_batch), out, load)

@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tables are so small that the JVM's optimizing compiler would cost more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC and off the full hour, so that any dependence on the session's zone shows.
@@ -45,3 +47,20 @@ def empty_dir(tmp_path_factory) -> str:
     settings = ("field_rules", "saved_linear_model", "saved_forest_nodes")
     tables = {name: rows if name in settings else [] for name, rows in odd_data.tables().items()}
     return write_tables(tmp_path_factory.mktemp("empty"), **tables)
+
+
+@pytest.fixture
+def session_setting(spark, request):
+    """Makes a setting of the session for the length of one test."""
+
+    def make(name: str, value: str) -> None:
+        spark.conf.set(name, value)
+        request.addfinalizer(lambda: spark.conf.unset(name))
+
+    return make
+
+
+@pytest.fixture
+def uncoalesced(session_setting):
+    """Keeps every shuffle partition, however small, so that a test can see how rows are spread."""
+    session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")

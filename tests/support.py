@@ -2,15 +2,20 @@
 
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.schema import TABLES, ddl
+from holdfast.sources.folder import SUCCESS_MARKER, Folder
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -52,6 +57,15 @@ def ask_duckdb(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def stored(path: Path) -> pa.Table:
+    """A Parquet table that a job wrote, read without Spark."""
+    return pq.read_table(path)
+
+
+def to_pandas(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
+
+
 def _comparable(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     kinds = [ARROW_TYPES["timestamp"] if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
@@ -84,7 +98,31 @@ def pairwise_auc(labels, scores) -> float:
     return float((np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2)
 
 
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+def stop_when_writing(monkeypatch: pytest.MonkeyPatch, fragment: str) -> None:
+    """Let the write of any table whose path holds ``fragment`` crash after its rows, before it is marked complete."""
+    write_table = Folder.write_table
+
+    def write_or_stop(folder: Folder, name: str, df: DataFrame) -> DataFrame:
+        written = write_table(folder, name, df)
+        if fragment in folder.path_of(name):
+            Path(folder.path_of(name), SUCCESS_MARKER).unlink()
+            raise Stopped(fragment)
+        return written
+
+    monkeypatch.setattr(Folder, "write_table", write_or_stop)
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def executed_plan(df: DataFrame) -> str:
-    """Run the query and return its final physical plan."""
+    """Run the query and return its physical plan, with the changes that Spark made while running it."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(df)

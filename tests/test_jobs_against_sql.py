@@ -6,7 +6,23 @@ from importlib.util import find_spec
 import pytest
 
 from holdfast.jobs import JOBS
-from tests.support import ask_duckdb, assert_same_rows
+from holdfast.operators import joins, ordering
+from holdfast.plans import evaluation, exploration, features, ingest, quality, scoring
+from tests.support import ask_duckdb, assert_same_rows, physical_plan
+
+# The jobs that take another path once groups are too large for one task and lookups too large to broadcast.
+SIZE_DEPENDENT = (
+    ingest.ingest_raw_csv,
+    quality.repeated_customer_ids,
+    quality.unseen_category_levels,
+    features.encode_with_fitted_levels,
+    exploration.single_feature_auc,
+    scoring.retention_outreach_list,
+    evaluation.roc_curve,
+    evaluation.campaign_budget_thresholds,
+    evaluation.segment_model_metrics,
+    evaluation.monthly_metric_regressions,
+)
 
 
 def statement_of(job) -> str | None:
@@ -18,4 +34,13 @@ def statement_of(job) -> str | None:
 @pytest.mark.parametrize("job", list(filter(statement_of, JOBS)))
 def test_job_matches_its_statement(spark, request, job, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_same_rows(job(spark, data_dir), ask_duckdb(data_dir, statement_of(job)))
+    result = job(spark, data_dir)
+    assert_same_rows(result, ask_duckdb(data_dir, statement_of(job)))
+    assert not [step for step in ("Cartesian", "NestedLoopJoin", "BatchEvalPython") if step in physical_plan(result)]
+
+
+@pytest.mark.parametrize("job", SIZE_DEPENDENT)
+def test_job_matches_its_statement_on_the_path_for_large_tables(spark, odd_dir, monkeypatch, job):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 8)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert_same_rows(job(spark, odd_dir), ask_duckdb(odd_dir, statement_of(job)))
