@@ -9,7 +9,7 @@ from holdfast.functions import json_text
 from holdfast.functions.features import FEATURE_INPUTS
 from holdfast.functions.sql_text import aliased, literals, quoted
 from holdfast.operators.features import select_features
-from holdfast.operators.reshape import computed_once
+from holdfast.operators.reshape import computed_once, with_expressions
 from holdfast.operators.scaling import Scaler
 from holdfast.runtime import checkpointed
 from holdfast.schema import INPUTS, NUMERIC_INPUTS, SOURCE_NAMES, TEXT_INPUTS

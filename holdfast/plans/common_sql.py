@@ -120,11 +120,11 @@ FOREST_NODES = """(
 
 def linear_scores(source: str, key: str) -> str:
     """The rows of a feature query with the linear model's ``z`` and ``probability``."""
+    value = f"coalesce({FEATURE_VECTOR}[place], (feature = 'intercept')::DOUBLE)"
     return f"""(
         WITH given AS {source},
         sums AS (
-            SELECT {key},
-                sum(weight * (coalesce({FEATURE_VECTOR}[place], (feature = 'intercept')::DOUBLE) - center) / spread) AS z
+            SELECT {key}, sum(weight * ({value} - center) / spread) AS z
             FROM given, {LINEAR_TERMS} WHERE {COMPLETE} GROUP BY {key})
         SELECT given.*, z, 1 / (1 + exp(-z)) AS probability FROM given LEFT JOIN sums USING ({key}))"""
 
@@ -148,7 +148,8 @@ def forest_scores(source: str, key: str) -> str:
 
 def cells(predicted: str = "probability > 0.5") -> str:
     return f"""count(*) FILTER (exited = 1 AND {predicted}) AS tp, count(*) FILTER (exited = 0 AND {predicted}) AS fp,
-        count(*) FILTER (exited = 1 AND NOT {predicted}) AS fn, count(*) FILTER (exited = 0 AND NOT {predicted}) AS tn"""
+        count(*) FILTER (exited = 1 AND NOT {predicted}) AS fn,
+        count(*) FILTER (exited = 0 AND NOT {predicted}) AS tn"""
 
 
 PRECISION_RECALL = f"{ratio('tp', 'tp + fp')} AS precision, {ratio('tp', 'tp + fn')} AS recall"
@@ -158,7 +159,8 @@ F1 = f"{ratio('2 * tp', '2 * tp + fp + fn')} AS f1"
 def metrics(cases: str, by: str, score: str = "probability") -> str:
     """Cells, rates and ROC-AUC per group. ROC-AUC comes from the churners' rank sum, ties sharing their ranks."""
     return f"""(
-        SELECT {by}, count(*) AS n_cases, {cells()}, {ratio("tp + tn", "n_cases")} AS accuracy, {PRECISION_RECALL}, {F1},
+        SELECT {by}, count(*) AS n_cases, {cells()}, {ratio("tp + tn", "n_cases")} AS accuracy,
+            {PRECISION_RECALL}, {F1},
             (sum(mid_rank) FILTER (exited = 1) - (tp + fn) * (tp + fn + 1) / 2)
                 / nullif((tp + fn) * (fp + tn), 0) AS roc_auc
         FROM (SELECT *, rank() OVER (PARTITION BY {by} ORDER BY {score})

@@ -44,7 +44,8 @@ def _correlations(source: str, names: list[str]) -> str:
     return f"""(
         WITH cells AS MATERIALIZED {_values(source, names)},
         pairs AS (
-            SELECT a.name AS feature_a, b.name AS feature_b, count(*) AS n, {pearson("a.value", "b.value")} AS correlation
+            SELECT a.name AS feature_a, b.name AS feature_b, count(*) AS n,
+                {pearson("a.value", "b.value")} AS correlation
             FROM cells a JOIN cells b USING (row_id) GROUP BY ALL)
         SELECT feature_a, feature_b, coalesce(n, 0) AS n_pairs, correlation
         FROM (SELECT a.name AS feature_a, b.name AS feature_b FROM {_names(names)} a, {_names(names)} b)

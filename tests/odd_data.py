@@ -104,9 +104,11 @@ def csv_line(**changes) -> str:
 
 
 def _export_lines() -> list[tuple]:
-    surnames = ['"a,b"', '"a ""b"""', 'a"b', ' "a', '"open', '"a"b', '""', '"NA"', "Null", " pad ", '"' + '""x' * 9000 + '"']
+    very_long = '"' + '""x' * 9000 + '"'
+    surnames = ['"a,b"', '"a ""b"""', 'a"b', ' "a', '"open', '"a"b', '""', '"NA"', "Null", " pad ", very_long]
     ages = ["+41", "-0", "007", "41.0", " 41", "41 ", "4e1", "2147483648", "-2147483648", "0x1F", "٤١", "N/A", '"41"']
-    balances = ["1.", ".5", "-1E+3", ".", "1e", "1e999", "Infinity", "nan", "NaN", "1d", "1_0", '"1,5"', "null", "1e-999"]
+    balances = ["1.", ".5", "-1E+3", ".", "1e", "1e999", "Infinity", "nan", "NaN", "1d", "1_0", '"1,5"', "null"]
+    balances += ["1e-999", "+", "e5", "1.2.3", "--1"]
     files = {
         "mixed.csv": [
             HEADER,
@@ -128,8 +130,9 @@ def _payloads(rng: random.Random) -> list[str | None]:
     valid = json.dumps(PAYLOAD)
     extras = [
         *('"Age": 70', '"Age": null', '"Age": "70"', '"Age": true', '"Age": [70]', '"Age": 45.5', '"Age": 4.6e1'),
-        *('"\\u0041ge": 55', '"age": 1, "age": null', '"Geography": 5', '"Geography": "Germ\\u0061ny"', '"Gender": null'),
-        *('"EstimatedSalary": -1', '"Balance": -0.0', '"": 1', '"end": 0', '"x": {"Age": 1, "Age": 2}', '"q\\"": "\\\\"'),
+        *('"\\u0041ge": 55', '"age": 1, "age": null', '"x": {"Age": 1, "Age": 2}'),
+        *('"Geography": 5', '"Geography": "Germ\\u0061ny"', '"Gender": null'),
+        *('"EstimatedSalary": -1', '"Balance": -0.0', '"": 1', '"end": 0', '"q\\"": "\\\\"'),
     ]
     absent = [json.dumps({key: value for key, value in PAYLOAD.items() if key != gone}) for gone in PAYLOAD]
     states = [{SOURCE_NAMES[name]: value for name, value in _state(rng).items()} for _ in range(40)]
@@ -156,14 +159,15 @@ def _rules() -> list[tuple]:
         ("surname_none", "surname", None, None, []),
         ("wrong_case", "AGE", 0.0, 1.0, None),
     ]
-    rules = [(f"{name}_{table}", table, *rest) for table in ("churn_records", "form_requests") for name, *rest in limits]
+    checked = ("churn_records", "form_requests")
+    rules = [(f"{name}_{table}", table, *rest) for table in checked for name, *rest in limits]
     kept = [rule for rule in rules if rule[0] != "tenure_inverted_form_requests"]
     return [*kept, ("other_table", "Churn_Records", "age", 50.0, 51.0, None)]
 
 
 def _linear_model(rng: random.Random) -> list[tuple]:
     spreads = {"credit_score": 90.0, "age": 11.0, "balance": 5e4, "estimated_salary": 4e4, "point_earned": 240.0}
-    terms = {name: (name, spreads.get(name, 0.4), spreads.get(name, 1.5), rng.uniform(-0.4, 0.5)) for name in MODEL_FEATURES}
+    terms = [(name, spreads.get(name, 0.4), spreads.get(name, 1.5), rng.uniform(-0.4, 0.5)) for name in MODEL_FEATURES]
     odd_terms = [
         ("intercept", 0.5, 2.0, -1.3),
         ("has_mortgage", 0.2, 0.4, -0.1),
@@ -173,7 +177,7 @@ def _linear_model(rng: random.Random) -> list[tuple]:
         ("tenure", 5.0, math.nan, 9.0),
         ("card_type_gold", 0.0, 1.0, math.inf),
     ]
-    return list({**terms, **{term[0]: term for term in odd_terms}}.values())
+    return list({term[0]: term for term in terms + odd_terms}.values())
 
 
 FOREST = [

@@ -59,7 +59,7 @@ def test_frequent_values_are_found_and_rare_ones_are_not(spark, data_dir):
 
 
 def test_sketches_keep_their_bounds_with_more_values_than_they_can_hold(spark):
-    values = spark.range(400_000).selectExpr("CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS v")
+    values = spark.range(400_000).selectExpr("if(id % 100 = 0, -1, if(id % 250 = 1, -2, id)) AS v")
     [frequent] = frequent_values(values, ["v"]).collect()
     assert (frequent.item, frequent.n_estimate) == ("-1", pytest.approx(4000, abs=400))
     assert approx_distinct(values).first().n_distinct == pytest.approx(394_402, rel=0.03)
@@ -120,6 +120,8 @@ def test_the_bootstrap_does_not_depend_on_the_layout(spark):
 
 
 def test_empty_tables_give_no_estimates(spark, empty_dir):
-    jobs = (approx_numeric_summary, approx_frequent_values, class_density_curves, approx_roc_auc, bootstrap_auc_intervals)
-    assert [job(spark, empty_dir).count() for job in jobs] == [0] * len(jobs)
+    for job in (approx_numeric_summary, approx_frequent_values, class_density_curves):
+        assert job(spark, empty_dir).isEmpty()
+    for job in (approx_roc_auc, bootstrap_auc_intervals):
+        assert job(spark, empty_dir).isEmpty()
     assert approx_distinct_counts(spark, empty_dir).collect() == [(name, 0, 0) for name in RECORD_COLUMNS]
