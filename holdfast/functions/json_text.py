@@ -1,16 +1,18 @@
 """Strict reading of a JSON object whose values may have any type.
 
-``from_json`` does the parsing. Read as text, its values no longer tell ``42`` from ``"42"``, so every string, keys
-included, is first given a leading mark that survives parsing. A key or value in that form is called a token here.
+``from_json`` does the parsing. Read as text, its values no longer tell ``42`` from ``"42"``, so a space is first put
+before every quote. Before an opening quote it means nothing; before a closing one it marks the string, keys included.
+A key or value in that form is called a token here.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql_text import is_finite, literal
+from holdfast.functions.sql_text import literal
 
-_MARK = "~"
-_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_MARK = " "
+# Once escaped backslashes, and then escaped quotes, are spelled by number, each quote opens or closes a string.
+_ESCAPES = {f"\\{character}": f"\\u{ord(character):04x}" for character in ("\\", '"')}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -20,30 +22,31 @@ def object_tokens(text: Column) -> Column:
     The parser stops after the first value, so a closing object is parsed along with it: only text with nothing
     behind its own object lets the parser get there. No key token can imitate ``end``, which lacks the mark.
     """
-    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
-    wrapped = F.concat(F.lit("["), marked, F.lit(',{"end":0}]'))
-    parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT)
+    for old, new in [*_ESCAPES.items(), ('"', _MARK + '"')]:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"end":0}]')), "array<map<string,string>>", _STRICT)
     return F.when((F.size(parsed) == 2) & F.map_contains_key(F.get(parsed, 1), "end"), F.get(parsed, 0))
 
 
 def key_token(key: str) -> str:
-    return literal(_MARK + key)
+    return literal(key + _MARK)
 
 
 def is_string(token: str) -> str:
-    return f"startswith({token}, '{_MARK}')"
+    return f"endswith({token}, '{_MARK}')"
 
 
 def is_number(token: str) -> str:
-    """A number starts with a sign or a digit. The parser writes one beyond the range of a double in quotes."""
-    return f"""contains('-0123456789"', left({token}, 1))"""
+    """A number starts with a minus or a digit, or with a quote if it is too large for a double.
+
+    All of those sort before a colon, and booleans, arrays and objects after it.
+    """
+    return f"({token} < ':' AND NOT {is_string(token)})"
 
 
 def string_value(token: str) -> str:
-    return f"if({is_string(token)}, substr({token}, 2), NULL)"
+    return f"if({is_string(token)}, left({token}, length({token}) - 1), NULL)"
 
 
 def number_value(token: str) -> str:
-    """Null unless the token is a finite number."""
-    number = f"if({is_number(token)}, try_cast({token} AS double), NULL)"
-    return f"if({is_finite(number)}, {number}, NULL)"
+    return f"if({is_number(token)}, try_cast({token} AS double), NULL)"

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.errors import EmptyModelError
+from holdfast.errors import EmptyModelError, TooManyRowsError
 from holdfast.functions.features import MODEL_FEATURES, is_complete
 from holdfast.models.trees import Trees, gain_shares, share_sums
 from holdfast.operators.reshape import computed_once
@@ -25,6 +25,7 @@ from holdfast.sources.tables import read_table
 EXPRESSION_NODES = 2_000
 EXPRESSION_DEPTH = 16
 PART_NODES = 2_000_000
+MAX_TREE_NODES = 20_000_000
 MAX_TREES = 100_000
 TABLE = "saved_forest_nodes"
 
@@ -120,7 +121,10 @@ class ForestModel:
     @cached_property
     def _tree_sizes(self) -> list[tuple[str, int]]:
         sizes = self.nodes.groupBy("tree_name").agg(F.count("*"), F.bool_or(F.col("node_path") == "T").alias("rooted"))
-        return sorted(collect_at_most(sizes.where("rooted").drop("rooted"), MAX_TREES, "trees"))
+        trees = sorted(collect_at_most(sizes.where("rooted").drop("rooted"), MAX_TREES, "trees"))
+        if any(size > MAX_TREE_NODES for _, size in trees):
+            raise TooManyRowsError(f"a tree has more than {MAX_TREE_NODES} nodes; limit its depth or leaf size")
+        return trees
 
     def _expression(self, trees: Trees) -> Column:
         def sql(node: int) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import as_columns
-from holdfast.operators.reshape import cast_columns, column_figures
+from holdfast.operators.reshape import cast_columns, per_number
 from holdfast.schema import LABEL
 from holdfast.sources.tables import small_table
 
@@ -127,7 +127,8 @@ def scan_for_leaks(labelled: DataFrame, columns: Sequence[str], threshold: float
         "ab": f"regr_sxy({LABEL}, value)",
     }
     return (
-        column_figures(labelled, columns, aggregates, keep=[LABEL])
+        per_number(labelled, columns, aggregates, keep=[LABEL])
         .selectExpr("column_name", "n_pairs", "agreement", f"abs({_COEFFICIENT}) AS abs_correlation")
+        .fillna(0, ["n_pairs"])
         .withColumn("flagged", F.greatest("agreement", "abs_correlation", F.lit(0.0)) >= threshold)
     )

@@ -3,11 +3,12 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import is_finite, literal, quoted
 from holdfast.operators.order_statistics import quantile_cuts
+from holdfast.operators.ordering import running_totals
 from holdfast.operators.reshape import long_values, with_expressions
 from holdfast.operators.scaling import feature_moments, unit_spread
 
@@ -28,11 +29,10 @@ def _bin_shares(
     """The floored ``share`` of each occupied ``bin`` per group and column, and the group's rows ``n``."""
     bins = {name: _bin_number(quoted(name), column_cuts) for name, column_cuts in cuts.items()}
     values = long_values(with_expressions(df, bins), [*cuts, *texts], "string", keep=by)
+    counts = running_totals(values.groupBy(*values.columns).count(), [*by, "column_name"], ["value"], ["count"])
     # Inside a struct, the bin of missing values can be joined like any other.
-    counts = values.groupBy(*by, "column_name", "value").count().withColumn("bin", F.struct("value"))
-    n = F.sum("count").over(Window.partitionBy(*by, "column_name"))
-    share = F.greatest(F.col("count") / n, F.lit(MIN_SHARE))
-    return counts.select(*by, "column_name", "bin", n.alias("n"), share.alias("share"))
+    share = f"greatest(count / total_count, {literal(MIN_SHARE)})"
+    return counts.selectExpr(*by, "column_name", "struct(value) AS bin", "total_count AS n", f"{share} AS share")
 
 
 def population_stability(

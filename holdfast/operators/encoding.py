@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.features import AGE_GROUP, AGE_GROUPS, NUMERIC_FEATURES, Levels
 from holdfast.functions.numeric import add_up, flag
 from holdfast.operators.joins import Lookup, lookup_join
+from holdfast.operators.ordering import with_position
 from holdfast.operators.reshape import long_values
 from holdfast.runtime import collect_at_most
 from holdfast.schema import TEXT_INPUTS
@@ -24,7 +25,7 @@ def _with_age_group(df: DataFrame) -> DataFrame:
 
 
 def _place_in(values: Sequence[str], column: str) -> Column:
-    return F.array_position(F.lit(list(values)), F.col(column))
+    return F.array_position(F.lit(list(values)), F.col(column)).cast("int")
 
 
 def fit_levels(records: DataFrame) -> DataFrame:
@@ -33,22 +34,24 @@ def fit_levels(records: DataFrame) -> DataFrame:
     Text levels sort by code point; the age groups are always all there, in age order. The first level of a
     category is its baseline and has no indicator.
     """
-    seen = long_values(_with_age_group(records), CATEGORIES, "string").dropna().withColumn("n", F.lit(1))
-    always = small_table(
-        records.sparkSession, [("age_group", name, 0) for name in AGE_GROUPS], "column_name string, value string, n int"
+    cells = _with_age_group(records).groupBy(*CATEGORIES).count()
+    seen = long_values(cells, CATEGORIES, "string", keep=["count"]).dropna()
+    always = small_table(records.sparkSession, [(0, "age_group", name) for name in AGE_GROUPS], seen.schema.toDDL())
+    counts = (
+        seen.union(always)
+        .groupBy("column_name", F.col("value").alias("level"))
+        .agg(F.sum("count").alias("n_rows"))
+        .withColumn("age_order", F.when(F.col("column_name") == "age_group", _place_in(AGE_GROUPS, "level")))
     )
-    counts = seen.union(always).groupBy("column_name", F.col("value").alias("level")).agg(F.sum("n").alias("n_rows"))
-
-    level_order = [F.when(F.col("column_name") == "age_group", _place_in(AGE_GROUPS, "level")), F.col("level")]
-    level_no = F.row_number().over(Window.partitionBy("column_name").orderBy(*level_order))
-    widths = [F.greatest(F.count_if(F.col("column_name") == name) - 1, F.lit(0)) for name in CATEGORIES]
-    earlier_indicators = counts.agg(F.array(*[add_up(widths[:index]) for index in range(len(widths))])).scalar()
-    offset = F.get(earlier_indicators, _place_in(CATEGORIES, "column_name").cast("int") - 1) + len(NUMERIC_FEATURES)
-    has_indicator = F.col("level_no") > 1
-    return counts.withColumn("level_no", level_no).select(
+    levels = with_position(counts, ["column_name"], ["age_order", "level"]).withColumnRenamed("position", "level_no")
+
+    category_no, has_indicator = _place_in(CATEGORIES, "column_name"), F.col("level_no") > 1
+    earlier = [F.count_if(has_indicator & (category_no <= number)) for number in range(len(CATEGORIES))]
+    offset = len(NUMERIC_FEATURES) + F.element_at(levels.agg(F.array(*earlier)).scalar(), category_no)
+    return levels.select(
         "column_name",
         "level",
-        "level_no",
+        F.col("level_no").cast("int"),
         "n_rows",
         F.when(has_indicator, F.concat_ws("_", "column_name", "level")).alias("feature_name"),
         F.when(has_indicator, offset + F.col("level_no") - 1).cast("int").alias("feature_no"),

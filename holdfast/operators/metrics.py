@@ -14,9 +14,8 @@ from holdfast.functions.features import is_labelled
 from holdfast.functions.risk import RISK_TIERS, predicts_churn, risk_tier
 from holdfast.functions.sql_text import as_columns, is_finite, literal, ratio_or_zero
 from holdfast.operators.ordering import running_totals
-from holdfast.operators.reshape import as_rows, long_values, with_expressions
+from holdfast.operators.reshape import as_rows, for_each_name, long_values, with_expressions
 from holdfast.schema import CLASS_NAMES, LABEL
-from holdfast.sources.tables import small_table
 
 
 def _class_rates(hits: str, false_alarms: str, misses: str) -> dict[str, str]:
@@ -142,8 +141,7 @@ def feature_aucs(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
         .groupBy("feature")
         .agg(*as_columns({**sizes, **means}), area_under_roc())
     )
-    names = small_table(labelled.sparkSession, [(name,) for name in features], "feature string")
-    return names.join(measured, "feature", "left").fillna(0, list(sizes))
+    return for_each_name(measured, "feature", features).fillna(0, list(sizes))
 
 
 def tier_summary(scores: DataFrame, by: Sequence[str]) -> DataFrame:

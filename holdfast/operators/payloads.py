@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions import json_text
 from holdfast.functions.features import FEATURE_INPUTS
-from holdfast.functions.sql_text import aliased, literals, quoted
+from holdfast.functions.sql_text import aliased, is_finite, literals, quoted
 from holdfast.operators.features import select_features
 from holdfast.operators.reshape import computed_once, with_expressions
 from holdfast.operators.scaling import Scaler
@@ -36,17 +36,17 @@ def _entries(payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def parse_payloads(payloads: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep``, ``is_object``, the inputs (null if absent, mistyped or not finite) and which ones were sent."""
-    keys = ", ".join(json_text.key_token(SOURCE_NAMES[name]) for name in INPUTS)
-    number = json_text.number_value("get(tokens, place)")
+    places = [f"int(array_position(keys, {json_text.key_token(SOURCE_NAMES[name])})) - 1" for name in INPUTS]
+    numbers = f"transform(picked, token -> {json_text.number_value('token')})"
     inputs, sent = {}, {}
     for index, name in enumerate(INPUTS):
-        text = json_text.string_value(f"get(tokens, places[{index}])")
-        inputs[name] = text if name in TEXT_INPUTS else f"numbers[{index}]"
+        inputs[name] = json_text.string_value(f"picked[{index}]") if name in TEXT_INPUTS else f"numbers[{index}]"
         sent[_SENT[name]] = f"places[{index}] >= 0"
     return (
         _entries(payloads, keep)
-        .withColumn("places", F.expr(f"transform(array({keys}), key -> int(array_position(keys, key)) - 1)"))
-        .withColumn("numbers", F.expr(f"transform(places, place -> {number})"))
+        .selectExpr("*", f"array({', '.join(places)}) AS places")
+        .selectExpr("*", "transform(places, place -> get(tokens, place)) AS picked")
+        .selectExpr("*", f"transform({numbers}, number -> if({is_finite('number')}, number, NULL)) AS numbers")
         .selectExpr(*map(quoted, keep), "keys IS NOT NULL AS is_object", *aliased(inputs), *aliased(sent))
     )
 

@@ -37,19 +37,6 @@ def long_values(df: DataFrame, columns: Sequence[str], kind: str, keep: Sequence
     return cast_columns(df, columns, kind, keep).unpivot(list(keep), None, "column_name", "value")
 
 
-def column_figures(
-    df: DataFrame, columns: Sequence[str], aggregates: Mapping[str, str], keep: Sequence[str] = ()
-) -> DataFrame:
-    """One row per numeric ``column_name``, even of an empty table, with SQL ``aggregates`` of its finite ``value``.
-
-    Spark stops generating code for an aggregate of over a hundred running figures, so unlike ``per_column`` this
-    makes the columns groups.
-    """
-    values = long_values(df, columns, "double", keep).where(is_finite("value"))
-    names = small_table(df.sparkSession, [(name,) for name in columns], "column_name string")
-    return values.unionByName(names, allowMissingColumns=True).groupBy("column_name").agg(*as_columns(aggregates))
-
-
 def as_rows(rows: Iterable[Mapping[str, str]]) -> Column:
     """A generator for ``select`` or ``agg`` that emits the given rows, whose values are SQL expressions."""
     return F.inline(F.expr(struct_array(rows)))
@@ -66,6 +53,24 @@ def per_column(
     return df.groupBy(*by).agg(as_rows(rows))
 
 
+def per_number(
+    df: DataFrame, columns: Sequence[str], aggregates: Mapping[str, str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per numeric ``column_name`` with SQL ``aggregates`` of its finite ``value``; null if it has none.
+
+    Spark stops generating code for an aggregate of over a hundred running figures. Unlike ``per_column``, this
+    stays below that for any number of columns, because it makes each of them a group.
+    """
+    values = long_values(df, columns, "double", keep).where(is_finite("value"))
+    return for_each_name(values.groupBy("column_name").agg(*as_columns(aggregates)), "column_name", columns)
+
+
+def for_each_name(summary: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+    """Complete a table that has at most one row for each of the ``names`` with rows of nulls for the others."""
+    listed = small_table(summary.sparkSession, [(name,) for name in names], f"{column} string")
+    return listed.join(F.broadcast(summary), column, "left")
+
+
 def numbered_top(df: DataFrame, order: Sequence[Column], count: int, rank_name: str) -> DataFrame:
     """The first ``count`` rows in ``order``, numbered from 1."""
     rank = F.row_number().over(Window.orderBy(*order))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import literal, quoted
-from holdfast.operators.reshape import column_figures, with_expressions
+from holdfast.operators.reshape import per_number, with_expressions
 from holdfast.sources.tables import small_table
 
 
@@ -24,7 +24,7 @@ def feature_moments(complete: DataFrame, features: Sequence[str]) -> DataFrame:
     """``mean`` and population ``std`` per ``feature``, null without rows. A constant's are exactly itself and 0."""
     constant = "min(value) = max(value)"
     moments = {"mean": f"if({constant}, min(value), avg(value))", "std": f"if({constant}, 0, stddev_pop(value))"}
-    return column_figures(complete, features, moments).withColumnRenamed("column_name", "feature")
+    return per_number(complete, features, moments).withColumnRenamed("column_name", "feature")
 
 
 def unit_spread(spread: Column) -> Column:

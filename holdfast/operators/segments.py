@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import percent
-from holdfast.functions.sql_text import literal, quoted
+from holdfast.functions.sql_text import as_columns, literal, quoted
+from holdfast.operators.ordering import running_totals
 from holdfast.operators.reshape import as_rows, long_values
 from holdfast.schema import LABEL
 
@@ -14,27 +15,41 @@ from holdfast.schema import LABEL
 MAIN_SEGMENTS = ("geography", "gender", "card_type", "is_active_member", "num_of_products")
 ALL_VALUES = "(all)"
 
+_TOTALS = {"n_rows": "sum(n_rows)", "n_churned": "sum(n_churned)"}
 
-def _outcome_counts() -> list[Column]:
-    return [F.count("*").alias("n_rows"), F.count_if(F.col(LABEL) == 1).alias("n_churned")]
+
+def _cells(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows and churners per combination of values. Coarser counts start from these instead of from the rows."""
+    return labelled.groupBy(*columns).agg(*as_columns({"n_rows": "count(*)", "n_churned": f"count_if({LABEL} = 1)"}))
+
+
+def _churn_rate(prefix: str = "") -> Column:
+    return percent(F.col(f"{prefix}n_churned"), F.col(f"{prefix}n_rows"))
 
 
 def segment_rates(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Churn rate, lift over all rows and rank of each non-null value of the columns, from one scan."""
-    counts = (
-        long_values(labelled, columns, "string", keep=[LABEL])
+    """Rows, churners and churn rate of each ``segment``, that is each value of the columns, null included."""
+    return (
+        long_values(_cells(labelled, columns), columns, "string", keep=list(_TOTALS))
         .groupBy("column_name", F.col("value").alias("segment"))
-        .agg(*_outcome_counts())
+        .agg(*as_columns(_TOTALS))
+        .withColumn("churn_rate_pct", _churn_rate())
     )
-    # The null segment stays until the end: with it, each column's counts add up to the whole table.
-    column = Window.partitionBy("column_name")
-    overall = percent(F.sum("n_churned").over(column), F.sum("n_rows").over(column))
-    rate = F.col("churn_rate_pct")
-    rank = F.row_number().over(column.orderBy(F.col("segment").isNull(), rate.desc(), "segment"))
+
+
+def ranked_segments(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The non-null segments with their ``lift`` over all rows and their ``rate_rank`` within the column."""
+    rates = segment_rates(labelled, columns)
+    # The null segment takes up no rank, but with it each column's counts add up to the whole table.
+    queue = rates.selectExpr("*", "-churn_rate_pct AS descending", "int(segment IS NOT NULL) AS places")
     return (
-        counts.withColumn("churn_rate_pct", percent(F.col("n_churned"), F.col("n_rows")))
-        .withColumns({"lift": F.try_divide(rate, overall), "rate_rank": rank})
+        running_totals(queue, ["column_name"], ["descending", "segment"], ["places", *_TOTALS])
         .where(F.col("segment").isNotNull())
+        .select(
+            *rates.columns,
+            F.try_divide("churn_rate_pct", _churn_rate("total_")).alias("lift"),
+            F.col("running_places").cast("int").alias("rate_rank"),
+        )
     )
 
 
@@ -50,26 +65,21 @@ def segment_sizes(df: DataFrame, segments: Mapping[str, Sequence[str]]) -> DataF
 
 
 def churn_cube(labelled: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Churn rates for every subset of the dimensions, over the rows that have all of them.
-
-    The finest cells are counted first, so the cube multiplies cells and not rows.
-    """
-    cells = labelled.dropna(subset=list(dimensions)).groupBy(*dimensions).agg(*_outcome_counts())
+    """Churn rates for every subset of the dimensions, over the rows that have all of them."""
+    cells = _cells(labelled.dropna(subset=list(dimensions)), dimensions)
     subset = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in dimensions])
-    cube = cells.cube(*dimensions).agg(
-        subset.alias("subset"), F.sum("n_rows").alias("n_rows"), F.sum("n_churned").alias("n_churned")
-    )
+    cube = cells.cube(*dimensions).agg(subset.alias("subset"), *as_columns(_TOTALS))
     return cube.select(
         F.when(F.col("subset") == "", "total").otherwise(F.col("subset")).alias("grouped_by"),
         *[F.coalesce(F.col(name).cast("string"), F.lit(ALL_VALUES)).alias(name) for name in dimensions],
         "n_rows",
         "n_churned",
-        percent(F.col("n_churned"), F.col("n_rows")).alias("churn_rate_pct"),
+        _churn_rate().alias("churn_rate_pct"),
     )
 
 
 def label_crosstab(labelled: DataFrame, column: str) -> DataFrame:
     """Rows ``n`` per non-null value and label, empty cells included, and their ``percent`` of the value's."""
-    counts = labelled.where(F.col(column).isNotNull()).groupBy(column).agg(*_outcome_counts())
+    counts = _cells(labelled.where(F.col(column).isNotNull()), [column])
     cells = counts.select("*", as_rows([{LABEL: "0", "n": "n_rows - n_churned"}, {LABEL: "1", "n": "n_churned"}]))
     return cells.select(column, LABEL, "n", percent(F.col("n"), F.col("n_rows")).alias("percent"))

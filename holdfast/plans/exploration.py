@@ -10,7 +10,14 @@ from holdfast.operators.correlation import LEAK_THRESHOLD, correlation_matrix, s
 from holdfast.operators.distributions import class_densities, class_histograms
 from holdfast.operators.features import select_features
 from holdfast.operators.metrics import feature_aucs
-from holdfast.operators.segments import MAIN_SEGMENTS, churn_cube, label_crosstab, segment_rates, segment_sizes
+from holdfast.operators.segments import (
+    MAIN_SEGMENTS,
+    churn_cube,
+    label_crosstab,
+    ranked_segments,
+    segment_rates,
+    segment_sizes,
+)
 from holdfast.schema import CONTINUOUS_INPUTS, LABEL, LEAK_COLUMNS, NUMERIC_INPUTS
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_table
@@ -33,7 +40,7 @@ def explore_churn_report(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     records = _labelled_records(spark, data_dir)
     charts = {
-        "churn_rates": segment_rates(records, MAIN_SEGMENTS),
+        "churn_rates": segment_rates(records, MAIN_SEGMENTS).dropna(subset="segment"),
         "correlations": correlation_matrix(records, [*NUMERIC_INPUTS, *LEAK_COLUMNS, LABEL]),
         "complaints": label_crosstab(records, "complain"),
         "histograms": class_histograms(records, CONTINUOUS_INPUTS),
@@ -51,7 +58,7 @@ def explore_churn_report(spark: SparkSession, data_dir: str, out_dir: str | None
 def segment_churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the values of each discrete attribute by churn rate and give their lift over the whole book."""
     attributes = [*MAIN_SEGMENTS, "has_cr_card", "tenure", "satisfaction_score", "age_group"]
-    return segment_rates(_labelled_records(spark, data_dir), attributes)
+    return ranked_segments(_labelled_records(spark, data_dir), attributes)
 
 
 def engineered_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:

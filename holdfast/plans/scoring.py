@@ -20,9 +20,9 @@ from holdfast.models.store import SavedModel, serving_model
 from holdfast.operators.copies import without_copies
 from holdfast.operators.customers import latest_records
 from holdfast.operators.features import align_columns, form_inputs
-from holdfast.operators.metrics import CELLS, METRICS, RATES, binary_metrics, stack_cases
+from holdfast.operators.metrics import CELLS, METRICS, RATES, binary_metrics
 from holdfast.operators.payloads import scorable_inputs
-from holdfast.operators.reshape import numbered_top
+from holdfast.operators.reshape import for_each_name, numbered_top
 from holdfast.operators.thresholds import top_share
 from holdfast.plans.features import usable_records
 from holdfast.runtime import cached
@@ -124,16 +124,15 @@ def backtest_saved_models(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     ROC-AUC ranks the probabilities as they are shown, to four decimals.
     """
-    usable, models = usable_records(spark, data_dir), _saved_models(spark, data_dir)
-    cases = stack_cases({model.kind: model.score(usable) for model in models}, "model_name")
+    scored, models = usable_records(spark, data_dir), _saved_models(spark, data_dir)
+    for model in models:
+        scored = model.score(scored).withColumnRenamed("probability", model.kind)
+    kinds = [model.kind for model in models]
+    cases = scored.unpivot(LABEL, kinds, "model_name", "probability")
     exact = F.col("probability")
     shown = cases.withColumns({"predicted": predicts_churn(exact), "probability": shown_probability(exact)})
-    metrics = (
-        small_table(spark, [(model.kind,) for model in models], "model_name string")
-        .join(binary_metrics(shown, ["model_name"], F.col("predicted")), "model_name", "left")
-        .select("model_name", *CELLS, *METRICS)
-        .fillna(0, [*CELLS, *RATES])
-    )
+    measured = binary_metrics(shown, ["model_name"], F.col("predicted")).select("model_name", *CELLS, *METRICS)
+    metrics = for_each_name(measured, "model_name", kinds).fillna(0, [*CELLS, *RATES])
     return Folder.for_output(spark, out_dir, "backtest").write_table("metrics", metrics)
 
 
