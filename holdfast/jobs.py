@@ -86,6 +86,7 @@ JOBS = (
     evaluation.model_report_text,
     evaluation.roc_curve,
     evaluation.threshold_sweep,
+    evaluation.retention_cost_thresholds,
     evaluation.campaign_budget_thresholds,
     evaluation.segment_model_metrics,
     evaluation.monthly_metric_regressions,

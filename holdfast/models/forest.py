@@ -24,8 +24,7 @@ from holdfast.sources.tables import read_table
 
 EXPRESSION_NODES = 2_000
 EXPRESSION_DEPTH = 16
-PART_NODES = 2_000_000
-MAX_TREE_NODES = 20_000_000
+PART_NODES = 4_000_000
 MAX_TREES = 100_000
 TABLE = "saved_forest_nodes"
 
@@ -87,7 +86,7 @@ class ForestModel:
         return df
 
     def parts(self) -> Iterator[Trees]:
-        """The trees in name order, in groups of at most ``part_nodes`` nodes; a larger tree is a group."""
+        """The trees in name order, in groups of at most ``part_nodes`` nodes."""
         if self._whole_if_small:
             yield self._whole_if_small
             return
@@ -95,7 +94,7 @@ class ForestModel:
         ends, first = np.cumsum(sizes), 0
         while first < len(names):
             room = ends[first] - sizes[first] + self.part_nodes
-            last = max(first, int(np.searchsorted(ends, room, side="right")) - 1)
+            last = int(np.searchsorted(ends, room, side="right")) - 1
             part = self.nodes.where(F.col("tree_name").between(names[first], names[last]))
             yield Trees.from_nodes(part.toArrow(), first)
             first = last + 1
@@ -122,8 +121,8 @@ class ForestModel:
     def _tree_sizes(self) -> list[tuple[str, int]]:
         sizes = self.nodes.groupBy("tree_name").agg(F.count("*"), F.bool_or(F.col("node_path") == "T").alias("rooted"))
         trees = sorted(collect_at_most(sizes.where("rooted").drop("rooted"), MAX_TREES, "trees"))
-        if any(size > MAX_TREE_NODES for _, size in trees):
-            raise TooManyRowsError(f"a tree has more than {MAX_TREE_NODES} nodes; limit its depth or leaf size")
+        if any(size > self.part_nodes for _, size in trees):
+            raise TooManyRowsError(f"more than {self.part_nodes} nodes in one tree")
         return trees
 
     def _expression(self, trees: Trees) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import MissingClassError
 from holdfast.functions.features import MODEL_FEATURES
 from holdfast.models.boosted import BoostedModel
-from holdfast.models.forest import ForestModel
+from holdfast.models.forest import PART_NODES, ForestModel
 from holdfast.models.linear import INTERCEPT, LinearModel, Term
 from holdfast.operators.sampling import balanced_weights, boosting_weights, class_counts, row_weight
 from holdfast.operators.scaling import Scaler, feature_vector
@@ -30,8 +30,9 @@ MIN_ROWS_PER_TASK = 100_000
 MAX_ROWS_PER_TASK = 2_000_000
 MANY_TASKS = 256
 # MLlib keeps the trees of a running fit in the application's memory. A forest is therefore grown in groups that
-# cannot exceed NODES_PER_FIT nodes unless one tree does, FITS_AT_ONCE at a time, and each is stored when done.
-NODES_PER_FIT = 4_000_000
+# cannot exceed PART_NODES nodes, FITS_AT_ONCE at a time, and each is stored when done. For that to hold of a single
+# tree, a leaf needs this share of the weight, which is less than one record until a class has a million.
+MIN_LEAF_SHARE = 2 / PART_NODES
 FITS_AT_ONCE = 8
 
 _RUNNING_FITS = threading.BoundedSemaphore(FITS_AT_ONCE)
@@ -142,7 +143,7 @@ class Forest:
         most_nodes = 2 * min(2**self.max_depth, math.ceil(data.size / self.min_leaf))
         # Rows that fill only a few tasks leave cores free for further groups.
         to_fill_cores = math.ceil(self.trees * data.tasks / FITS_AT_ONCE)
-        size = max(1, min(NODES_PER_FIT // most_nodes, to_fill_cores))
+        size = max(1, min(PART_NODES // most_nodes, to_fill_cores))
         groups = [min(size, self.trees - first) for first in range(0, self.trees, size)]
         return _grow(data, self, groups, bootstrap=True, featureSubsetStrategy="sqrt")
 
@@ -190,6 +191,7 @@ def _grow(data: TrainingSet, shape: Tree | Forest, groups: Sequence[int], **samp
             numTrees=groups[number],
             maxDepth=shape.max_depth,
             minInstancesPerNode=shape.min_leaf,
+            minWeightFractionPerNode=MIN_LEAF_SHARE,
             maxBins=shape.bins,
             cacheNodeIds=True,
             # MLlib adds the partition number to the seed, so the groups' seeds lie far apart.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.features import is_labelled
 from holdfast.functions.risk import RISK_TIERS, predicts_churn, risk_tier
 from holdfast.functions.sql_text import as_columns, is_finite, literal, ratio_or_zero
-from holdfast.operators.ordering import running_totals
+from holdfast.operators.ordering import running_totals, with_rank
 from holdfast.operators.reshape import as_rows, for_each_name, long_values, with_expressions
 from holdfast.schema import CLASS_NAMES, LABEL
 
@@ -121,8 +121,13 @@ def stack_cases(scored: Mapping[object, DataFrame], name: str) -> DataFrame:
 
 def with_auc_rank(summary: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
     """Add ``auc_rank`` to a table that has one row per model."""
-    best_first = Window.orderBy(F.desc_nulls_last("roc_auc"), *tie_breakers)
-    return summary.withColumn("auc_rank", F.row_number().over(best_first))
+    return with_rank(summary, "auc_rank", "roc_auc", tie_breakers).withColumn("auc_rank", F.col("auc_rank").cast("int"))
+
+
+def top_importances(importances: DataFrame, count: int, by: Sequence[str] = ()) -> DataFrame:
+    """The ``count`` most important features, numbered as ``importance_rank``; ties go by name."""
+    ranked = with_rank(importances, "rank", "importance", ["feature"], by, wanted=lambda before, *_: before < count)
+    return ranked.selectExpr(*by, "int(rank) AS importance_rank", "feature", "importance")
 
 
 def feature_aucs(labelled: DataFrame, features: Sequence[str]) -> DataFrame:

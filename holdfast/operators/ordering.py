@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from holdfast.functions.numeric import any_of
 from holdfast.runtime import checkpointed
 
-# The mean size of a slice. Slices grow beyond it only once there are MAX_CUTS cuts.
-SLICE_ROWS = 2**17
+# The mean size of a slice. Slices grow beyond it once there are MAX_CUTS cuts. A table that yields fewer than
+# MIN_CUTS is small enough to stay in one piece.
+SLICE_ROWS = 2**13
+MIN_CUTS = 16
 MAX_CUTS = 2**16 - 1
 
 # Says whether any rank after ``before`` and up to ``through`` is of interest in a group that has ``total`` ranks.
@@ -33,9 +35,14 @@ def _in_slices(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, bool]:
     """
     rows = checkpointed(df.withColumn(_SLICE, F.lit(0)))
     row_key, draw = F.struct(*key), F.xxhash64(*key)
-    drawn = rows.where(draw % SLICE_ROWS == 0).orderBy(draw).limit(MAX_CUTS).select(*key)
+    drawn = (
+        rows.where(draw % SLICE_ROWS == 0)
+        .groupBy(F.pmod(draw, F.lit(MAX_CUTS)))
+        .agg(F.min_by(row_key, draw).alias(_CUT))
+        .select(f"{_CUT}.*")
+    )
     cuts = drawn.toArrow()
-    if not len(cuts):
+    if len(cuts) < MIN_CUTS:
         return rows.withColumn(_CUT, F.lit(None).cast(drawn.schema)), False
 
     sorted_cuts = df.sparkSession.createDataFrame(cuts, drawn.schema).agg(F.sort_array(F.collect_list(row_key)))
@@ -105,6 +112,20 @@ def with_position(
     return counted.select(*df.columns, F.col("running_row").alias("position"))
 
 
+def with_rank(
+    df: DataFrame,
+    name: str,
+    score: str,
+    key: Sequence[str],
+    by: Sequence[str] = (),
+    wanted: RankFilter | None = None,
+) -> DataFrame:
+    """Add the column ``name``, which counts from 1 by descending ``score``, nulls last, ties by ``key``."""
+    sortable = df.withColumns({"_unscored": F.isnull(score), "_descending": -F.col(score)})
+    ranked = with_position(sortable, by, ["_unscored", "_descending", *key], wanted)
+    return ranked.select(*df.columns, F.col("position").alias(name))
+
+
 def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """Add ``previous_<value>``, a non-null column of the row before in the group; null for its first row."""
     rows, _ = _in_slices(df, [*by, *order, value])

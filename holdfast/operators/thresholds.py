@@ -1,4 +1,4 @@
-"""What moving the decision threshold does: curves, sweeps and campaign budgets."""
+"""What moving the decision threshold does: curves, sweeps, costs and campaign budgets."""
 
 from collections.abc import Sequence
 from fractions import Fraction
@@ -9,19 +9,25 @@ from pyspark.sql import functions as F
 from holdfast.functions.risk import predicts_churn
 from holdfast.functions.sql_text import ratio_or_zero
 from holdfast.operators.metrics import CELLS, RATES, class_sizes
-from holdfast.operators.ordering import running_totals, with_position
+from holdfast.operators.ordering import running_totals, with_rank
 from holdfast.operators.reshape import with_expressions
 from holdfast.schema import LABEL
 
 SWEEP_PERCENTS = tuple(range(5, 100, 5))
 BUDGET_STEP_PCT = 10
+MISS_COSTS = (1, 2, 5, 10, 20)
+
+
+def _caught(cases: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The running and total counts of both classes at each distinct probability, from the top down."""
+    steps = cases.groupBy(*by, (-F.col("probability")).alias("descending")).agg(*class_sizes())
+    return running_totals(steps, by, ["descending"], ["churned", "stayed"])
 
 
 def roc_points(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ROC and precision-recall curves: what is caught at or above each distinct probability."""
-    steps = cases.groupBy(*by, (-F.col("probability")).alias("descending")).agg(*class_sizes())
     tp, fp = F.col("running_churned"), F.col("running_stayed")
-    return running_totals(steps, by, ["descending"], ["churned", "stayed"]).select(
+    return _caught(cases, by).select(
         *by,
         F.abs("descending").alias("threshold"),
         tp.alias("tp"),
@@ -32,6 +38,24 @@ def roc_points(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def cheapest_thresholds(cases: DataFrame, by: Sequence[str], miss_costs: Sequence[int] = MISS_COSTS) -> DataFrame:
+    """The probability from which on to make an offer if a needless one costs 1 and a missed churner ``miss_cost``.
+
+    Every distinct probability is tried; the highest wins a tie. ``saving`` compares with making no offers at all.
+    """
+    option = """struct(
+        running_stayed + miss_cost * (total_churned - running_churned) AS cost, descending,
+        running_churned AS tp, running_stayed AS fp, total_churned - running_churned AS fn)"""
+    return (
+        _caught(cases, by)
+        .withColumn("miss_cost", F.explode(F.lit(list(miss_costs))))
+        .groupBy(*by, "miss_cost")
+        .agg(F.expr(f"inline(array(min({option})))"))
+        .selectExpr(*by, "miss_cost", "abs(descending) AS threshold", "tp", "fp", "fn", "cost")
+        .withColumn("saving", F.col("miss_cost") * F.col("tp") - F.col("fp"))
+    )
+
+
 def sweep_thresholds(cases: DataFrame, by: Sequence[str], percents: Sequence[int] = SWEEP_PERCENTS) -> DataFrame:
     """Cells, precision, recall and F1 at each threshold; ``is_best`` marks the lowest one with the best F1.
 
@@ -92,5 +116,4 @@ def top_share(df: DataFrame, score: str, key: str, share: float) -> DataFrame:
     def within_quota(before: Column, _: Column, size: Column) -> Column:
         return before * exact.denominator < size * exact.numerator
 
-    chosen = with_position(df.withColumn("descending", -F.col(score)), [], ["descending", key], within_quota)
-    return chosen.select(*df.columns, F.col("position").alias("priority"))
+    return with_rank(df, "priority", score, [key], wanted=within_quota)

@@ -1,5 +1,7 @@
 """Judging models by a log of their past scores and the outcomes seen later."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,13 @@ from holdfast.operators.metrics import (
 )
 from holdfast.operators.report_text import report_lines, report_page
 from holdfast.operators.reshape import long_values
-from holdfast.operators.thresholds import budget_thresholds, roc_points, sweep_thresholds
+from holdfast.operators.thresholds import (
+    MISS_COSTS,
+    budget_thresholds,
+    cheapest_thresholds,
+    roc_points,
+    sweep_thresholds,
+)
 from holdfast.schema import CUSTOMER, LABEL, SEED, TEXT_INPUTS
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_table
@@ -83,6 +91,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep_thresholds(_cases(spark, data_dir), BY_MODEL)
 
 
+def retention_cost_thresholds(spark: SparkSession, data_dir: str, miss_costs: Sequence[int] = MISS_COSTS) -> DataFrame:
+    """Find each model's cheapest threshold when a missed churner costs as much as several needless offers."""
+    return cheapest_thresholds(_cases(spark, data_dir), BY_MODEL, miss_costs)
+
+
 def campaign_budget_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how far down each model's ranking a budget reaches, and how many churners it catches."""
     return budget_thresholds(_cases(spark, data_dir), BY_MODEL, "score_id")

@@ -92,6 +92,14 @@ WITH swept AS (
 SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY f1 DESC, threshold_pct) = 1 AS is_best FROM swept
 """
 
+RETENTION_COST_THRESHOLDS = f"""
+WITH options AS (SELECT *, max(tp) OVER (PARTITION BY model_name) - tp AS fn FROM ({ROC_CURVE}))
+SELECT model_name, miss_cost, threshold, tp, fp, fn, fp + miss_cost * fn AS cost,
+    miss_cost * (tp + fn) - cost AS saving
+FROM options, (VALUES (1), (2), (5), (10), (20)) costs(miss_cost)
+QUALIFY row_number() OVER (PARTITION BY model_name, miss_cost ORDER BY cost, threshold DESC) = 1
+"""
+
 CAMPAIGN_BUDGET_THRESHOLDS = f"""
 WITH queue AS (
     SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY probability DESC, score_id) AS place,

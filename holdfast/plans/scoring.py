@@ -20,9 +20,9 @@ from holdfast.models.store import SavedModel, serving_model
 from holdfast.operators.copies import without_copies
 from holdfast.operators.customers import latest_records
 from holdfast.operators.features import align_columns, form_inputs
-from holdfast.operators.metrics import CELLS, METRICS, RATES, binary_metrics
+from holdfast.operators.metrics import CELLS, METRICS, RATES, binary_metrics, top_importances
 from holdfast.operators.payloads import scorable_inputs
-from holdfast.operators.reshape import for_each_name, numbered_top
+from holdfast.operators.reshape import for_each_name
 from holdfast.operators.thresholds import top_share
 from holdfast.plans.features import usable_records
 from holdfast.runtime import cached
@@ -159,14 +159,10 @@ def retention_outreach_list(
 
 def saved_model_importance(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """List the most influential features of each saved model: by absolute weight, or by Gini decrease."""
-
-    def most_influential(model: Model) -> DataFrame:
-        order = [F.desc("importance"), F.col("feature")]
-        ranked = numbered_top(model.importances(spark), order, top, "importance_rank")
-        return ranked.select(F.lit(model.kind).alias("model_name"), "*")
-
-    linear, forest = map(most_influential, _saved_models(spark, data_dir))
-    return linear.union(forest)
+    linear, forest = (
+        model.importances(spark).withColumn("model_name", F.lit(model.kind)) for model in _saved_models(spark, data_dir)
+    )
+    return top_importances(linear.union(forest), top, ["model_name"])
 
 
 def linear_risk_drivers(spark: SparkSession, data_dir: str, model_dir: str | None = None, top: int = 3) -> DataFrame:

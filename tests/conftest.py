@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from holdfast.operators import joins, ordering
 from holdfast.runtime import build_session
 from tests import odd_data
 from tests.support import write_tables
@@ -58,6 +59,14 @@ def session_setting(spark, request):
     return make
 
 
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Sends small tables down the paths for groups too large for one task and lookups too large to broadcast."""
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 8)
+    monkeypatch.setattr(ordering, "MIN_CUTS", 1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+
+
 @pytest.fixture
 def uncoalesced(session_setting):
     """Keeps every shuffle partition, however small, so that a test can see how rows are spread."""

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from holdfast.operators import auc_bounds, ordering
+from holdfast.operators import auc_bounds
 from holdfast.operators.auc_bounds import bootstrap_auc
 from holdfast.operators.distributions import class_densities
 from holdfast.operators.sketches import approx_distinct, frequent_values
@@ -102,9 +102,8 @@ def delong_error(cases) -> float:
     return np.sqrt(wins.mean(axis=1).var(ddof=1) / len(churners) + wins.mean(axis=0).var(ddof=1) / len(stayers))
 
 
-def test_bootstrap_intervals_agree_with_the_normal_approximation(spark, data_dir, monkeypatch):
+def test_bootstrap_intervals_agree_with_the_normal_approximation(spark, data_dir, monkeypatch, as_if_large):
     monkeypatch.setattr(auc_bounds, "BLOCK_SCORES", 64)
-    monkeypatch.setattr(ordering, "SLICE_ROWS", 256)
     intervals = {row.model_name: row for row in bootstrap_auc_intervals(spark, data_dir).collect()}
     models = {name: cases for name, cases in table(data_dir, CASES).groupby("model_name") if cases.exited.nunique() > 1}
     assert intervals.keys() == models.keys()

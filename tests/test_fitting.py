@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import MissingClassError
 from holdfast.functions.features import MODEL_FEATURES
 from holdfast.models import learners
-from holdfast.models.learners import Boosting, Forest, TrainingSet
+from holdfast.models.learners import Boosting, Forest, TrainingSet, Tree
 from holdfast.models.store import load_model
 from holdfast.operators.scaling import feature_vector
 from holdfast.plans import fitting
@@ -136,6 +136,11 @@ def test_the_node_table_scores_like_the_forests_that_mllib_fitted(spark, odd_dir
     np.testing.assert_allclose(ours.probability, mean.ravel(), atol=1e-12)
 
 
+def test_the_smallest_leaf_share_bounds_the_size_of_a_tree(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(learners, "MIN_LEAF_SHARE", 2 / 16)
+    assert 1 < Tree().fit(TrainingSet(checkpointed(usable_records(spark, odd_dir)))).nodes.count() < 16
+
+
 def test_a_forest_does_not_depend_on_how_the_rows_are_stored(spark, odd_dir):
     rows, forest = checkpointed(usable_records(spark, odd_dir)), Forest(trees=2, max_depth=3)
     shuffled = checkpointed(rows.repartition(3).sortWithinPartitions(F.desc("balance")))
@@ -143,7 +148,7 @@ def test_a_forest_does_not_depend_on_how_the_rows_are_stored(spark, odd_dir):
 
 
 def test_age_and_products_drive_the_production_forest(spark, medium_dir, tmp_path):
-    top = fitting.forest_feature_importance(spark, medium_dir, tmp_path).collect()
+    top = sorted(fitting.forest_feature_importance(spark, medium_dir, tmp_path).collect())
     everything = stored(tmp_path / "model/importances").to_pandas().set_index("feature").importance
     assert sorted(everything.index) == sorted(FEATURES)
     assert everything.sum() == pytest.approx(1)

@@ -6,7 +6,6 @@ from importlib.util import find_spec
 import pytest
 
 from holdfast.jobs import JOBS
-from holdfast.operators import joins, ordering
 from holdfast.plans import evaluation, exploration, features, ingest, quality, scoring
 from tests.support import ask_duckdb, assert_same_rows, physical_plan
 
@@ -16,6 +15,8 @@ SIZE_DEPENDENT = (
     quality.repeated_customer_ids,
     quality.unseen_category_levels,
     features.encode_with_fitted_levels,
+    features.input_drift_by_month,
+    exploration.segment_churn_rates,
     exploration.single_feature_auc,
     scoring.retention_outreach_list,
     evaluation.roc_curve,
@@ -40,7 +41,5 @@ def test_job_matches_its_statement(spark, request, job, tables):
 
 
 @pytest.mark.parametrize("job", SIZE_DEPENDENT)
-def test_job_matches_its_statement_on_the_path_for_large_tables(spark, odd_dir, monkeypatch, job):
-    monkeypatch.setattr(ordering, "SLICE_ROWS", 8)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+def test_job_matches_its_statement_on_the_path_for_large_tables(spark, odd_dir, as_if_large, job):
     assert_same_rows(job(spark, odd_dir), ask_duckdb(odd_dir, statement_of(job)))

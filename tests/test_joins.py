@@ -1,7 +1,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.operators import joins
 from holdfast.operators.joins import lookup_join
 from tests.support import assert_same_rows, executed_plan
 
@@ -24,14 +23,12 @@ def test_a_small_lookup_is_broadcast(rows, lookup):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_large_lookup_is_shuffled_and_gives_the_same_rows(rows, lookup, monkeypatch, how):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+def test_a_large_lookup_is_shuffled_and_gives_the_same_rows(rows, lookup, as_if_large, how):
     joined = lookup_join(rows, lookup, ["key"], how)
     assert "Broadcast" not in executed_plan(joined)
     assert_same_rows(joined, rows.join(lookup, "key", how))
 
 
-def test_hot_keys_are_spread_over_tasks(rows, lookup, monkeypatch, uncoalesced):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+def test_hot_keys_are_spread_over_tasks(rows, lookup, as_if_large, uncoalesced):
     per_task = lookup_join(rows, lookup, ["key"]).groupBy("key", "name", F.spark_partition_id()).count()
     assert per_task.agg(F.max("count")).first()[0] < 1500

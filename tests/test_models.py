@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from holdfast.errors import EmptyModelError, HoldfastError
+from holdfast.errors import EmptyModelError, HoldfastError, TooManyRowsError
 from holdfast.functions.features import is_complete
 from holdfast.models.forest import ForestModel
 from holdfast.models.linear import LinearModel, Term
@@ -68,7 +68,7 @@ def rows(spark, odd_dir):
 
 
 @pytest.fixture(
-    params=[{}, {"expression_nodes": 0}, {"expression_nodes": 0, "part_nodes": 10}],
+    params=[{}, {"expression_nodes": 0}, {"expression_nodes": 0, "part_nodes": 11}],
     ids=["as_expression", "as_arrays", "in_parts"],
 )
 def forest(spark, request):
@@ -110,6 +110,12 @@ def test_each_high_risk_customers_contributions_add_up_to_the_probability(spark,
     assert sums.to_dict() == pytest.approx(risky.set_index("customer_id").probability.to_dict())
 
 
+def test_a_tree_too_large_to_broadcast_is_refused(spark, rows):
+    forest = ForestModel(frame(spark, "saved_forest_nodes", FOREST), expression_nodes=0, part_nodes=10)
+    with pytest.raises(TooManyRowsError, match="in one tree"):
+        forest.score(rows)
+
+
 def test_a_model_with_nothing_usable_is_refused(spark):
     with pytest.raises(EmptyModelError):
         LinearModel.from_table(frame(spark, "saved_linear_model", [("age", 0.0, 1.0, math.nan)]))

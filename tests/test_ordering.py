@@ -22,7 +22,7 @@ ROWS = [
 GROUPS = [list(rows) for _, rows in groupby(sorted(ROWS), key=lambda row: row[0])]
 
 
-@pytest.fixture(params=[(2**17, 100), (16, 100), (1, 7)], ids=["one_slice", "many_slices", "limited_cuts"])
+@pytest.fixture(params=[(1024, 999), (16, 999), (1, 17)], ids=["one_slice", "many_slices", "limited_cuts"])
 def table(spark, request, monkeypatch):
     slice_rows, max_cuts = request.param
     monkeypatch.setattr(ordering, "SLICE_ROWS", slice_rows)

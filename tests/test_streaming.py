@@ -4,7 +4,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from holdfast.models.learners import Tree
-from holdfast.operators import ordering
 from holdfast.plans.ingest_sql import INGEST_RAW_CSV
 from holdfast.plans.scoring import assess_form_requests
 from holdfast.sources.tables import read_table
@@ -38,8 +37,7 @@ def forget_commit(out, batch_id: int) -> None:
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_restarts_and_replays_give_the_result_of_one_batch(spark, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(ordering, "SLICE_ROWS", 32)
+def test_restarts_and_replays_give_the_result_of_one_batch(spark, tmp_path, as_if_large, job):
     (table, statement), out = STREAMS[job], tmp_path / "out"
     data_dir, second, third = start_with_a_third(tmp_path / "data", table)
     job(spark, write_tables(data_dir, **{table: second}), out, files_per_batch=1)
