@@ -1,10 +1,11 @@
 """Exact running totals, ranks and predecessors within groups of any size.
 
-A window partitioned by group sorts each group in one task. Here the sorted rows are first cut into slices, and an
-ordinary window runs per group and slice. Only the groups that a cut goes through need to know about their other
-slices. There are no more of them than cuts, so what they need is broadcast.
+A window partitioned by group sorts each group in one task. Here the rows are first range-partitioned into slices of
+about equal size, and an ordinary window runs per group and slice. Only a group that spans several slices needs to know
+about its other ones. There are fewer such groups than slices, so what they need is broadcast.
 
 ``by`` names non-null columns. ``order`` names columns that sort ascending and, together with ``by``, identify a row.
+The input is read twice, so a costly one should be stored first.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,46 +13,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import any_of
 from holdfast.runtime import checkpointed
 
-# The mean size of a slice. Slices grow beyond it once there are MAX_CUTS cuts. A table that yields fewer than
-# MIN_CUTS is small enough to stay in one piece.
-SLICE_ROWS = 2**13
-MIN_CUTS = 16
-MAX_CUTS = 2**16 - 1
-
 # Says whether any rank after ``before`` and up to ``through`` is of interest in a group that has ``total`` ranks.
 RankFilter = Callable[[Column, Column, Column], Column]
 
 _SLICE = "_slice"
-_CUT = "_cut"
 
 
-def _in_slices(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, bool]:
-    """The rows with their slice and the ``key`` of the last row before it, and whether there are several slices.
+def _in_slices(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with the number of their slice, and how many slices there are: at most the shuffle partitions.
 
-    The cuts come after rows drawn by hash. They only balance the work; no result depends on them.
+    Spark picks the ranges from a sample, differently each time. The checkpoint fixes them for all later steps.
     """
-    rows = checkpointed(df.withColumn(_SLICE, F.lit(0)))
-    row_key, draw = F.struct(*key), F.xxhash64(*key)
-    drawn = (
-        rows.where(draw % SLICE_ROWS == 0)
-        .groupBy(F.pmod(draw, F.lit(MAX_CUTS)))
-        .agg(F.min_by(row_key, draw).alias(_CUT))
-        .select(f"{_CUT}.*")
-    )
-    cuts = drawn.toArrow()
-    if len(cuts) < MIN_CUTS:
-        return rows.withColumn(_CUT, F.lit(None).cast(drawn.schema)), False
-
-    sorted_cuts = df.sparkSession.createDataFrame(cuts, drawn.schema).agg(F.sort_array(F.collect_list(row_key)))
-    rows, passed = rows.withColumn("_cuts", sorted_cuts.scalar()), F.col(_SLICE)
-    # A binary search for the number of cuts before the row.
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = passed + (1 << bit)
-        rows = rows.withColumn(_SLICE, F.when(F.get("_cuts", further - 1) < row_key, further).otherwise(passed))
-    return rows.withColumn(_CUT, F.get("_cuts", passed - 1)).drop("_cuts"), True
+    rows = checkpointed(df.repartitionByRange(*key).withColumn(_SLICE, F.spark_partition_id()))
+    return rows, rows.rdd.getNumPartitions()
 
 
 def _sums_around_slices(sliced: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
@@ -76,23 +52,24 @@ def running_totals(
     """Add ``running_<amount>``, the sum up to and including each row, and the group's ``total_<amount>``.
 
     A row takes up as many ranks as the first amount says. With ``wanted``, only the rows that hold a wanted rank are
-    returned, and slices without one are neither shuffled nor sorted.
+    returned, and slices without one aren't sorted.
     """
-    rows, is_cut = _in_slices(df, [*by, *order])
+    rows, slices = _in_slices(df, [*by, *order])
     inside = Window.partitionBy(*by, _SLICE).orderBy(*order)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = {name: F.sum(name).over(so_far) for name in amounts}
     totals = {name: F.sum(name).over(whole) for name in amounts}
     size = amounts[0]
-    if is_cut:
-        # At most two rows per cut.
+    if slices > 1:
+        # At most two rows per slice.
         rows = rows.join(F.broadcast(_sums_around_slices(rows, by, amounts)), [*by, _SLICE], "left")
         running = {name: F.coalesce(f"_before.{name}", F.lit(0)) + running[name] for name in amounts}
         totals = {name: F.coalesce(f"_overall.{name}", totals[name]) for name in amounts}
         if wanted:
             before, within, overall = (F.col(part)[size] for part in ("_before", "_inside", "_overall"))
             rows = rows.where(overall.isNull() | wanted(before, before + within, overall))
+        rows = rows.repartitionById(slices, _SLICE)
     summed = rows.select(
         *df.columns,
         *[value.alias(f"running_{name}") for name, value in running.items()],
@@ -128,9 +105,12 @@ def with_rank(
 
 def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """Add ``previous_<value>``, a non-null column of the row before in the group; null for its first row."""
-    rows, _ = _in_slices(df, [*by, *order, value])
-    cut = F.col(_CUT)
-    before_slice = F.when(~any_of(cut[name] != F.col(name) for name in by), cut[value])
-    inside_slice = F.lag(value).over(Window.partitionBy(*by, _SLICE).orderBy(*order))
-    previous = F.coalesce(inside_slice, "_carried").alias(f"previous_{value}")
-    return rows.withColumn("_carried", before_slice).select(*df.columns, previous)
+    rows, slices = _in_slices(df, [*by, *order])
+    previous = F.lag(value).over(Window.partitionBy(*by, _SLICE).orderBy(*order))
+    if slices > 1:
+        # Each range ends at a sampled row, so no slice before the last is empty.
+        ends = rows.groupBy(_SLICE).agg(F.max(F.struct(*by, *order, value)).alias("_end")).select(_SLICE, "_end.*")
+        handed_on = ends.select(*by, (F.col(_SLICE) + 1).alias(_SLICE), F.col(value).alias("_handed_on"))
+        rows = rows.join(F.broadcast(handed_on), [*by, _SLICE], "left").repartitionById(slices, _SLICE)
+        previous = F.coalesce(previous, "_handed_on")
+    return rows.select(*df.columns, previous.alias(f"previous_{value}"))

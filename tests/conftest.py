@@ -1,9 +1,10 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from holdfast.operators import joins, ordering
+from holdfast.operators import joins
 from holdfast.runtime import build_session
 from tests import odd_data
 from tests.support import write_tables
@@ -53,21 +54,19 @@ def session_setting(spark, request):
     """Makes a setting of the session for the length of one test."""
 
     def make(name: str, value: str) -> None:
+        request.addfinalizer(partial(spark.conf.set, name, spark.conf.get(name)))
         spark.conf.set(name, value)
-        request.addfinalizer(lambda: spark.conf.unset(name))
 
     return make
 
 
-@pytest.fixture
-def as_if_large(monkeypatch):
-    """Sends small tables down the paths for groups too large for one task and lookups too large to broadcast."""
-    monkeypatch.setattr(ordering, "SLICE_ROWS", 8)
-    monkeypatch.setattr(ordering, "MIN_CUTS", 1)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-
-
 @pytest.fixture
 def uncoalesced(session_setting):
     """Keeps every shuffle partition, however small, so that a test can see how rows are spread."""
     session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def as_if_large(uncoalesced, monkeypatch):
+    """Sends small tables down the paths for groups too large for one task and lookups too large to broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.operators import order_statistics, ordering
+from holdfast.operators import order_statistics
 from holdfast.operators.order_statistics import exact_quantiles, first_distinct, values_at_ranks
 from holdfast.operators.ordering import running_totals, with_position, with_previous
 from holdfast.operators.thresholds import top_share
@@ -22,11 +22,9 @@ ROWS = [
 GROUPS = [list(rows) for _, rows in groupby(sorted(ROWS), key=lambda row: row[0])]
 
 
-@pytest.fixture(params=[(1024, 999), (16, 999), (1, 17)], ids=["one_slice", "many_slices", "limited_cuts"])
-def table(spark, request, monkeypatch):
-    slice_rows, max_cuts = request.param
-    monkeypatch.setattr(ordering, "SLICE_ROWS", slice_rows)
-    monkeypatch.setattr(ordering, "MAX_CUTS", max_cuts)
+@pytest.fixture(params=[1, 3, 40], ids="{}_slices".format)
+def table(spark, request, session_setting, uncoalesced):
+    session_setting("spark.sql.shuffle.partitions", str(request.param))
     return small_table(spark, ROWS, "name string, score double, key int, amount int")
 
 
@@ -56,8 +54,7 @@ def test_top_share_counts_in_whole_numbers(table):
     assert chosen == [(*row, place) for place, row in enumerate(best, 1)]
 
 
-def test_one_huge_group_is_spread_over_tasks(spark, monkeypatch, uncoalesced):
-    monkeypatch.setattr(ordering, "SLICE_ROWS", 100)
+def test_one_huge_group_is_spread_over_tasks(spark, uncoalesced):
     ranked = with_position(spark.range(20_000).withColumn("name", F.lit("hot")), ["name"], ["id"])
     per_task = ranked.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("position") == F.col("id") + 1)).collect()
     assert sum(row[1] for row in per_task) == 20_000
