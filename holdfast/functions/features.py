@@ -77,16 +77,21 @@ HAS_ZERO_BALANCE = indicator("balance", 0)
 BALANCE_SALARY_RATIO = "try_divide(balance, estimated_salary + 1)"
 
 
+def indicator_expressions(levels: Levels) -> dict[str, str]:
+    """The indicators, in feature order, over the text inputs and ``age``."""
+    return {
+        name: indicator(AGE_GROUP if category == "age_group" else quoted(category), level)
+        for name, (category, level) in _indicators(levels).items()
+    }
+
+
 def feature_expressions(levels: Levels = STANDARD_LEVELS) -> dict[str, str]:
     """Every model feature, in feature order, over input columns whose numbers are finite or null."""
     return {
         **{name: name for name in NUMERIC_INPUTS},
         "has_zero_balance": HAS_ZERO_BALANCE,
         "balance_salary_ratio": BALANCE_SALARY_RATIO,
-        **{
-            name: indicator(AGE_GROUP if category == "age_group" else quoted(category), level)
-            for name, (category, level) in _indicators(levels).items()
-        },
+        **indicator_expressions(levels),
     }
 
 

@@ -36,6 +36,11 @@ def as_columns(expressions: Mapping[str, str]) -> list[Column]:
     return [F.expr(text) for text in aliased(expressions)]
 
 
+def array_of(expressions: Iterable[str], kind: str) -> str:
+    """An array whose elements have the type ``kind``, even if there are none."""
+    return f"CAST(array({', '.join(expressions)}) AS array<{kind}>)"
+
+
 def struct_array(rows: Iterable[Mapping[str, str]]) -> str:
     return "array(" + ", ".join(f"struct({', '.join(aliased(row))})" for row in rows) + ")"
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import EmptyModelError
 from holdfast.functions.features import MODEL_FEATURES, is_complete
-from holdfast.functions.sql_text import literal, quoted, struct_array
+from holdfast.functions.sql_text import array_of, literal, quoted
 from holdfast.operators.scaling import Scaler
 from holdfast.runtime import collect_at_most
 from holdfast.schema import TABLES, ddl
@@ -95,22 +95,21 @@ class LinearModel:
         return weights.select("feature", F.abs("weight").alias("importance"))
 
     def top_contributions(self, df: DataFrame, keep: Sequence[str], count: int) -> DataFrame:
-        """For each complete row, the ``count`` features that raise its score most, ranked from 1."""
-        terms = struct_array(
-            {"descending": f"-({term.over_column()})", "feature": literal(term.feature), "value": quoted(term.feature)}
-            for term in self.feature_terms()
-        )
-        candidates = F.expr(terms).cast("array<struct<descending double, feature string, feature_value double>>")
-        top = F.posexplode(F.slice(F.sort_array(candidates), 1, count)).alias("place", "term")
+        """Per complete row, the ``count`` features that raise its score most, ranked from 1; ties go by name."""
+        terms = sorted(self.feature_terms())
+        contributions = array_of([term.over_column() for term in terms], "double")
+        values = array_of([quoted(term.feature) for term in terms], "double")
+        names = array_of([literal(term.feature) for term in terms], "string")
+        # Only numbers are sorted. The second of two equal ones belongs to the second term that has that value.
+        owners = f"filter(sequence(0, {len(terms) - 1}), term -> get(contributions, term) = contribution)"
         return (
             df.where(is_complete(self.features))
-            .select(*keep, top)
-            .where(F.col("term.descending") < 0)
-            .select(
-                *keep,
-                (F.col("place") + 1).alias("rank"),
-                "term.feature",
-                "term.feature_value",
-                (-F.col("term.descending")).alias("contribution"),
+            .selectExpr(*keep, f"{contributions} AS contributions", f"{values} AS values")
+            .selectExpr("*", f"slice(sort_array(contributions, false), 1, {count}) AS top")
+            .selectExpr("*", "posexplode_outer(top) AS (place, contribution)")
+            .where("contribution > 0")
+            .selectExpr("*", f"{owners}[place + 1 - int(array_position(top, contribution))] AS term")
+            .selectExpr(
+                *keep, "place + 1 AS rank", f"{names}[term] AS feature", "values[term] AS feature_value", "contribution"
             )
         )

@@ -11,6 +11,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,10 +61,9 @@ def _contribution_sums(trees: Trees, values: np.ndarray, players: Sequence[str])
         if not path:
             continue
         low, high, cover = np.array(list(path.values())).T[..., None]
-        bits, asked = np.arange(len(path))[:, None], values[list(path)]
-        codes = (((low < asked) & (asked <= high)) << bits).sum(axis=0)
-        patterns, pattern_of = np.unique(codes, return_inverse=True)
-        worth = share * _product_values((patterns >> bits) & 1, cover, *quadratures[(len(path) - 1) // 2])
+        bits, asked = np.arange(len(path)), values[list(path)]
+        pattern_of, patterns = pd.factorize((1 << bits) @ ((low < asked) & (asked <= high)))
+        worth = share * _product_values((patterns >> bits[:, None]) & 1, cover, *quadratures[(len(path) - 1) // 2])
         for feature, by_pattern in zip(path, worth, strict=True):
             sums[players.index(trees.names[feature])] += by_pattern.take(pattern_of)
     return sums
@@ -81,7 +81,8 @@ def shapley_values(forest: ForestModel, df: DataFrame, keep: Sequence[str]) -> D
             base_sum += float(share * np.prod([passage.cover for passage in path.values()]))
     players = sorted(names)
     summed = forest.sum_over_trees(df, partial(_contribution_sums, players=players))
-    return summed.select(*keep, F.posexplode_outer("sums").alias("player", "sum")).dropna(subset="player").select(
+    per_player = summed.select(*keep, F.posexplode_outer("sums").alias("player", "sum")).dropna(subset="player")
+    return per_player.select(
         *keep,
         F.get(F.lit(players).cast("array<string>"), "player").alias("feature"),
         F.lit(base_sum / forest.tree_count).alias("base_value"),

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import is_finite
@@ -17,12 +17,13 @@ _CURVE = ["column_name", LABEL]
 
 
 def _with_class_statistics(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each finite value with its class's ``total`` and ``std``, and its column's extremes ``lo`` and ``hi``."""
+    """Each finite value with its class's ``total`` and ``bandwidth``, and its column's extremes ``lo`` and ``hi``."""
     values = long_values(labelled, columns, "double", keep=[LABEL]).where(is_finite("value"))
     column = Window.partitionBy("column_name")
+    scotts_rule = F.stddev_samp("value") * F.pow(F.count("*"), -0.2)
     statistics = values.groupBy(*_CURVE).agg(
         F.count("*").alias("total"),
-        F.when(F.min("value") < F.max("value"), F.stddev_samp("value")).alias("std"),
+        F.when(F.min("value") < F.max("value"), scotts_rule).alias("bandwidth"),
         F.min(F.min("value")).over(column).alias("lo"),
         F.max(F.max("value")).over(column).alias("hi"),
     )
@@ -30,17 +31,18 @@ def _with_class_statistics(labelled: DataFrame, columns: Sequence[str]) -> DataF
     return values.join(F.broadcast(statistics), _CURVE)
 
 
+def _per_bin(values: DataFrame, bin_no: Column, *aggregates: Column) -> DataFrame:
+    """The number ``n`` of each curve's values in each ``bin``, still with the class statistics."""
+    statistics = [F.any_value(name).alias(name) for name in ("total", "bandwidth", "lo", "hi")]
+    return values.groupBy(*_CURVE, bin_no.alias("bin")).agg(F.count("*").alias("n"), *statistics, *aggregates)
+
+
 def class_histograms(labelled: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFrame:
     """The occupied bins of each column and class. Both classes share the bins; each has an area of 1."""
     lo, span = F.col("lo"), F.col("hi") - F.col("lo")
     bin_no = F.when(span > 0, F.least(F.floor(bins * (F.col("value") - lo) / span), F.lit(bins - 1))).otherwise(0)
     width = F.when(span > 0, span / bins).otherwise(1.0)
-    counts = (
-        _with_class_statistics(labelled, columns)
-        .groupBy(*_CURVE, "total", "lo", "hi", bin_no.cast("int").alias("bin"))
-        .agg(F.count("*").alias("n"))
-    )
-    return counts.select(
+    return _per_bin(_with_class_statistics(labelled, columns), bin_no.cast("int")).select(
         *_CURVE,
         "bin",
         (lo + F.col("bin") * width).alias("bin_start"),
@@ -57,13 +59,8 @@ def class_densities(labelled: DataFrame, columns: Sequence[str], points: int = 2
     the range costs no accuracy. A class whose values are all equal has no curve.
     """
     lo, bandwidth = F.col("lo"), F.col("bandwidth")
-    merged = (
-        _with_class_statistics(labelled, columns)
-        .where(F.col("std") > 0)
-        .withColumn("bandwidth", F.col("std") * F.pow("total", -0.2))
-        .groupBy(*_CURVE, "total", "lo", "hi", "bandwidth", F.rint(F.col("value") / (bandwidth * MERGE_WIDTH)))
-        .agg(F.count("*").alias("n"), F.avg("value").alias("center"))
-    )
+    values = _with_class_statistics(labelled, columns).where(bandwidth > 0)
+    merged = _per_bin(values, F.rint(F.col("value") / (bandwidth * MERGE_WIDTH)), F.avg("value").alias("center"))
     distance = (F.col("x") - F.col("center")) / bandwidth
     kernel = F.exp(-0.5 * distance * distance) / (bandwidth * math.sqrt(2 * math.pi))
     return (

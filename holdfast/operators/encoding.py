@@ -6,11 +6,11 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.features import AGE_GROUP, AGE_GROUPS, NUMERIC_FEATURES, Levels
+from holdfast.functions.features import AGE_GROUP, AGE_GROUPS, NUMERIC_FEATURES, Levels, indicator_expressions
 from holdfast.functions.numeric import add_up, flag
 from holdfast.operators.joins import Lookup, lookup_join
 from holdfast.operators.ordering import with_position
-from holdfast.operators.reshape import long_values
+from holdfast.operators.reshape import long_values, with_expressions
 from holdfast.runtime import collect_at_most
 from holdfast.schema import TEXT_INPUTS
 from holdfast.sources.tables import small_table
@@ -71,9 +71,9 @@ def collect_levels(levels: DataFrame) -> Levels:
 
 
 def encode(df: DataFrame, levels: DataFrame) -> DataFrame:
-    """Add ``indicators`` (all of them, in training order), ``active_indicators`` and ``n_unseen`` to each row.
+    """Add the names and numbers of each row's active indicators, and ``n_unseen``, its count of unknown levels.
 
-    The indicators share an array because levels may differ only in case, which column names can't.
+    Up to ``MAX_LEVELS`` levels, every indicator also gets a column, in training order. ``levels`` is a stored table.
     """
     encoded, vocabulary = _with_age_group(df), Lookup.measured(levels)
     for name in CATEGORIES:
@@ -82,17 +82,16 @@ def encode(df: DataFrame, levels: DataFrame) -> DataFrame:
         )
         encoded = replace(vocabulary, table=known).join(encoded, [name])
 
-    found = [F.col(f"{name}_level") for name in CATEGORIES]
-    last_feature = levels.agg(F.max("feature_no")).first()[0]
-    numbers = F.sequence(F.lit(len(NUMERIC_FEATURES) + 1), F.lit(last_feature))
-    active_numbers = [level["feature_no"] for level in found]
-    unseen = [flag(F.col(name).isNotNull() & level.isNull()) for name, level in zip(CATEGORIES, found, strict=True)]
-    return encoded.select(
+    found = {name: F.col(f"{name}_level") for name in CATEGORIES}
+    sparse = encoded.select(
         *df.columns,
-        F.transform(numbers, lambda number: flag(number.isin(active_numbers))).alias("indicators"),
-        F.concat_ws("|", *[level["feature_name"] for level in found]).alias("active_indicators"),
-        add_up(unseen).alias("n_unseen"),
+        F.concat_ws("|", *[level["feature_name"] for level in found.values()]).alias("active_indicators"),
+        *[level["feature_no"].alias(f"feature_no_of_{name}") for name, level in found.items()],
+        add_up(flag(F.col(name).isNotNull() & level.isNull()) for name, level in found.items()).alias("n_unseen"),
     )
+    if levels.count() > MAX_LEVELS:
+        return sparse
+    return with_expressions(sparse, indicator_expressions(collect_levels(levels)))
 
 
 def unseen_levels(records: DataFrame, requests: DataFrame, columns: Sequence[str] = TEXT_INPUTS) -> DataFrame:
@@ -102,9 +101,10 @@ def unseen_levels(records: DataFrame, requests: DataFrame, columns: Sequence[str
     """
     level = ["column_name", "value"]
     asked = long_values(requests, columns, "string", keep=["request_id", "customer_id", "submitted_at"])
-    known = long_values(records, columns, "string").withColumn("known", F.lit(True))
+    known, requested = (long_values(df.select(*columns).distinct(), columns, "string") for df in (records, requests))
     unseen = (
-        known.union(asked.select(*level, F.lit(False)))
+        known.withColumn("known", F.lit(True))
+        .union(requested.withColumn("known", F.lit(False)))
         .groupBy(*level)
         .agg(F.bool_or("known").alias("known"))
         .where(~F.col("known"))

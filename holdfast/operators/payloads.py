@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions import json_text
 from holdfast.functions.features import FEATURE_INPUTS
-from holdfast.functions.sql_text import aliased, is_finite, literals, quoted
+from holdfast.functions.sql_text import aliased, array_of, is_finite, literal, literals, quoted
 from holdfast.operators.features import select_features
 from holdfast.operators.reshape import computed_once, with_expressions
 from holdfast.operators.scaling import Scaler
@@ -77,22 +77,18 @@ def aligned_features(payloads: DataFrame, keep: Sequence[str], scaler: Scaler) -
     features = select_features(parse_payloads(payloads, keep).where("is_object"), carried)
     filled = [_any_absent(FEATURE_INPUTS[name]) if name in FEATURE_INPUTS else "true" for name in names]
     values = [name if name in FEATURE_INPUTS else "0" for name in names]
-
-    def for_feature(listed: str, kind: str) -> str:
-        return f"CAST(array({listed}) AS array<{kind}>)[place]"
-
-    center = for_feature(literals(scaler.centers[name] for name in names), "double")
-    spread = for_feature(literals(scaler.spreads[name] for name in names), "double")
+    centers = array_of([literal(scaler.centers[name]) for name in names], "double")
+    spreads = array_of([literal(scaler.spreads[name]) for name in names], "double")
     return (
-        features.withColumn("values", F.expr(f"CAST(array({', '.join(values)}) AS array<double>)"))
-        .selectExpr("*", f"posexplode(CAST(array({', '.join(filled)}) AS array<boolean>)) AS (place, was_filled)")
-        .withColumn("feature_value", F.expr("if(was_filled, 0, values[place])"))
+        features.selectExpr("*", f"{array_of(values, 'double')} AS values")
+        .selectExpr("*", f"posexplode({array_of(filled, 'boolean')}) AS (place, was_filled)")
+        .selectExpr("*", "if(was_filled, 0, values[place]) AS feature_value")
         .selectExpr(
             *map(quoted, keep),
-            f"{for_feature(literals(names), 'string')} AS feature",
+            f"{array_of(map(literal, names), 'string')}[place] AS feature",
             "feature_value",
             "was_filled",
-            f"(feature_value - {center}) / {spread} AS scaled_value",
+            f"(feature_value - {centers}[place]) / {spreads}[place] AS scaled_value",
         )
     )
 

@@ -100,10 +100,16 @@ def test_a_vocabulary_too_large_for_columns_is_refused(spark, monkeypatch):
         encoding.collect_levels(encoding.fit_levels(extract))
 
 
-def test_encoded_requests_carry_every_indicator_in_training_order(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("room_for_columns", [True, False])
+def test_stored_requests_carry_their_indicators(spark, odd_dir, tmp_path, monkeypatch, room_for_columns):
+    monkeypatch.setattr(encoding, "MAX_LEVELS", 99 if room_for_columns else 9)
     encode_with_fitted_levels(spark, odd_dir, tmp_path)
     names = stored(tmp_path / "feature_list").sort_by("feature_no")["feature_name"].to_pylist()
     assert names[:12] == list(MODEL_FEATURES[:12])
-    for request in stored(tmp_path / "encoded_requests").to_pylist():
-        active = [name for name, on in zip(names[12:], request["indicators"], strict=True) if on]
-        assert "|".join(active) == request["active_indicators"]
+    requests = stored(tmp_path / "encoded_requests")
+    indicators = requests.column_names[requests.column_names.index("n_unseen") + 1 :]
+    assert len(indicators) == (len(names) - 12 if room_for_columns else 0)
+    for request in requests.to_pylist():
+        active = list(filter(None, [request[f"feature_no_of_{name}"] for name in encoding.CATEGORIES]))
+        assert "|".join(names[number - 1] for number in active) == request["active_indicators"]
+        assert all(request[name] == (number in active) for number, name in enumerate(indicators, 13))
