@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import EmptyModelError, TooManyRowsError
 from holdfast.functions.features import MODEL_FEATURES, is_complete
+from holdfast.functions.sql_text import literals, quoted
 from holdfast.models.trees import Trees, gain_shares, share_sums
 from holdfast.operators.reshape import computed_once
 from holdfast.runtime import checkpointed, collect_at_most
@@ -94,10 +95,10 @@ class ForestModel:
         ends, first = np.cumsum(sizes), 0
         while first < len(names):
             room = ends[first] - sizes[first] + self.part_nodes
-            last = int(np.searchsorted(ends, room, side="right")) - 1
-            part = self.nodes.where(F.col("tree_name").between(names[first], names[last]))
+            after = int(np.searchsorted(ends, room, side="right"))
+            part = self.nodes.where(f"tree_name IN ({literals(names[first:after])})")
             yield Trees.from_nodes(part.toArrow(), first)
-            first = last + 1
+            first = after
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's mean share of the Gini decrease, over the trees that have one."""
@@ -130,7 +131,7 @@ class ForestModel:
             if trees.feature[node] < 0:
                 return f"{float(trees.share[node])!r}D"
             name = trees.names[trees.feature[node]]
-            value = f"`{name}`" if name in self.features else "0D"
+            value = quoted(name) if name in self.features else "0D"
             left, right = map(sql, trees.children[node])
             return f"if({value} <= {float(trees.threshold[node])!r}D, {left}, {right})"
 

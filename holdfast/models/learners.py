@@ -4,7 +4,7 @@ import math
 import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import MissingClassError
 from holdfast.functions.features import MODEL_FEATURES
+from holdfast.functions.sql_text import literals, ratio_or_zero
 from holdfast.models.boosted import BoostedModel
 from holdfast.models.forest import PART_NODES, ForestModel
 from holdfast.models.linear import INTERCEPT, LinearModel, Term
@@ -36,6 +37,8 @@ MIN_LEAF_SHARE = 2 / PART_NODES
 FITS_AT_ONCE = 8
 
 _RUNNING_FITS = threading.BoundedSemaphore(FITS_AT_ONCE)
+# The parts of a forest that are read from the files that MLlib saves it in.
+_MLLIB_LINKS = ("id", "leftChild", "rightChild")
 _MLLIB_NODES = """
     treeID int,
     nodeData struct<
@@ -74,7 +77,7 @@ class TrainingSet:
         return max(needed, min(MANY_TASKS, math.ceil(self.size / MIN_ROWS_PER_TASK)))
 
     def standardized_vectors(self, weights: Mapping[int, float]) -> DataFrame:
-        return self._vectors(self.scaler.transform(self.rows), weights)
+        return self._vectors(self.scaler.transform(self.rows.coalesce(self.tasks)), weights)
 
     def stored_vectors(self, weights: Mapping[int, float]) -> DataFrame:
         """Unscaled vectors laid out by key, so that random draws depend on neither the cluster nor the rows' order."""
@@ -124,7 +127,7 @@ class Tree:
     name = "decision_tree"
 
     def fit(self, data: TrainingSet) -> ForestModel:
-        return _grow(data, self, [1], bootstrap=False, featureSubsetStrategy="all")
+        return _grow(data, self, trees=1, group_size=1, bootstrap=False, featureSubsetStrategy="all")
 
 
 @dataclass(frozen=True)
@@ -143,9 +146,8 @@ class Forest:
         most_nodes = 2 * min(2**self.max_depth, math.ceil(data.size / self.min_leaf))
         # Rows that fill only a few tasks leave cores free for further groups.
         to_fill_cores = math.ceil(self.trees * data.tasks / FITS_AT_ONCE)
-        size = max(1, min(PART_NODES // most_nodes, to_fill_cores))
-        groups = [min(size, self.trees - first) for first in range(0, self.trees, size)]
-        return _grow(data, self, groups, bootstrap=True, featureSubsetStrategy="sqrt")
+        group_size = max(1, min(PART_NODES // most_nodes, to_fill_cores))
+        return _grow(data, self, self.trees, group_size, bootstrap=True, featureSubsetStrategy="sqrt")
 
 
 @dataclass(frozen=True)
@@ -180,15 +182,15 @@ CANDIDATES = (Logistic(), Tree(), Forest(), Boosting())
 PRODUCTION_FOREST = Forest(trees=200, max_depth=10, min_leaf=5)
 
 
-def _grow(data: TrainingSet, shape: Tree | Forest, groups: Sequence[int], **sampling) -> ForestModel:
-    """Fit one MLlib forest per group size and gather their trees in one node table."""
+def _grow(data: TrainingSet, shape: Tree | Forest, trees: int, group_size: int, **sampling) -> ForestModel:
+    """Fit the trees as MLlib forests of ``group_size`` each, and gather them in one node table."""
     spark = data.rows.sparkSession
     vectors = data.stored_vectors(balanced_weights(data.class_counts))
 
-    def grow_group(folder: Folder, number: int) -> DataFrame:
+    def grow_group(folder: Folder, number: int, first_tree: int) -> None:
         estimator = RandomForestClassifier(
             weightCol="weight",
-            numTrees=groups[number],
+            numTrees=min(group_size, trees - first_tree),
             maxDepth=shape.max_depth,
             minInstancesPerNode=shape.min_leaf,
             minWeightFractionPerNode=MIN_LEAF_SHARE,
@@ -199,26 +201,26 @@ def _grow(data: TrainingSet, shape: Tree | Forest, groups: Sequence[int], **samp
             **sampling,
         )
         with _RUNNING_FITS:
-            estimator.fit(vectors).save(folder.path_of(str(number)))
-        return _flat_nodes(folder.read_table(f"{number}/data", _MLLIB_NODES), data.features, sum(groups[:number]))
+            estimator.fit(vectors).save(folder.path_of(f"first_tree={first_tree}"))
 
     with Folder.temporary(spark, "trees") as folder:
-        grown = run_concurrently(spark, [partial(grow_group, folder, number) for number in range(len(groups))])
-        nodes = reduce(DataFrame.union, grown).groupBy("tree_name").applyInArrow(_name_nodes, ddl("saved_forest_nodes"))
-        return ForestModel(checkpointed(nodes), data.features)
-
-
-def _flat_nodes(saved: DataFrame, features: Sequence[str], first_tree: int) -> DataFrame:
-    """The nodes of a saved MLlib forest with this package's columns, still linked by number."""
-    node = F.col("nodeData")
-    stayed, churned = node["impurityStats"][0], node["impurityStats"][1]
-    return saved.select(
-        F.format_string("tree_%05d", F.col("treeID") + (first_tree + 1)).alias("tree_name"),
-        *[node[link].alias(link) for link in ("id", "leftChild", "rightChild")],
-        F.get(F.lit(list(features)), node["split"]["featureIndex"]).alias("feature"),
-        F.get(node["split"]["leftCategoriesOrThreshold"], 0).alias("threshold"),
-        (stayed + churned).alias("node_weight"),
-        F.coalesce(F.try_divide(churned, stayed + churned), F.lit(0.0)).alias("churn_share"),
+        groups = enumerate(range(0, trees, group_size))
+        run_concurrently(spark, [partial(grow_group, folder, *group) for group in groups], FITS_AT_ONCE)
+        saved = spark.read.schema(_MLLIB_NODES).option("basePath", folder.path).parquet(folder.path_of("*/data"))
+        per_tree = _flat_nodes(saved, data.features).groupBy("tree_name")
+        return ForestModel(checkpointed(per_tree.applyInArrow(_name_nodes, ddl("saved_forest_nodes"))), data.features)
+
+
+def _flat_nodes(saved: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The nodes of saved MLlib forests with this package's columns, still linked by number."""
+    weight, churned = "impurityStats[0] + impurityStats[1]", "impurityStats[1]"
+    return saved.selectExpr("first_tree + treeID + 1 AS tree_no", "nodeData.*").selectExpr(
+        "'tree_' || lpad(tree_no, 6, '0') AS tree_name",
+        *_MLLIB_LINKS,
+        f"get(array({literals(features)}), split.featureIndex) AS feature",
+        "get(split.leftCategoriesOrThreshold, 0) AS threshold",
+        f"{weight} AS node_weight",
+        f"{ratio_or_zero(churned, weight)} AS churn_share",
     )
 
 
@@ -226,7 +228,7 @@ def _name_nodes(tree: pa.Table) -> pa.Table:
     """Replace the node numbers of one tree, in which parents come before children, by paths from the root."""
     tree = tree.sort_by("id")
     paths = ["T"] * len(tree)
-    for node, (left, right) in enumerate(zip(tree["leftChild"].to_numpy(), tree["rightChild"].to_numpy(), strict=True)):
+    for node, left, right in zip(*[tree[link].to_numpy().tolist() for link in _MLLIB_LINKS], strict=True):
         if left >= 0:
             paths[left], paths[right] = paths[node] + "L", paths[node] + "R"
-    return tree.drop_columns(["id", "leftChild", "rightChild"]).add_column(1, "node_path", pa.array(paths))
+    return tree.drop_columns(_MLLIB_LINKS).add_column(1, "node_path", pa.array(paths))

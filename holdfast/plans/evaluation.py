@@ -1,4 +1,4 @@
-"""Judging models by a log of their past scores and the outcomes seen later."""
+"""Evaluating models from a log of their past scores and the outcomes seen later."""
 
 from collections.abc import Sequence
 

@@ -21,16 +21,16 @@ from holdfast.plans.common_sql import (
 _CUSTOMERS = features(LATEST_RECORDS, "customer_id, row_no, surname, geography, exited")
 
 PREDICT_FROM_PAYLOADS = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT CASE WHEN NOT (age_sent AND balance_sent AND estimated_salary_sent) THEN 'missing_key'
             WHEN {each("($_sent AND $ IS NULL)", NUMBERS, " OR ")} OR estimated_salary = -1 THEN 'bad_value'
-            ELSE 'scored' END AS verdict,
+            ELSE 'scored' END AS finding,
         * REPLACE ({each("coalesce($, 0) AS $", NUMBERS)})
     FROM {PAYLOAD_INPUTS}),
-accepted AS (SELECT * FROM judged WHERE verdict = 'scored')
-SELECT payload_id, customer_id, coalesce(verdict, 'malformed') AS status, round(probability, 4) AS churn_probability,
+accepted AS (SELECT * FROM checked WHERE finding = 'scored')
+SELECT payload_id, customer_id, coalesce(finding, 'malformed') AS status, round(probability, 4) AS churn_probability,
     (probability > 0.5)::INTEGER AS churn_prediction
-FROM score_payloads LEFT JOIN judged USING (payload_id)
+FROM score_payloads LEFT JOIN checked USING (payload_id)
 LEFT JOIN {forest_scores(features("accepted", "payload_id"), "payload_id")} USING (payload_id)
 """
 

@@ -60,7 +60,9 @@ class Folder:
 
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as Parquet in place of an earlier table of that name, and return the stored table."""
-        df.write.mode("overwrite").parquet(self.path_of(name))
+        # The few rows of a table that the application itself put together belong in one file, in their order.
+        writer = (df.coalesce(1) if df.isLocal() else df).write.mode("overwrite")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self.path_of(name))
         return self.spark.read.schema(df.schema).parquet(self.path_of(name))
 
     def write_tables(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:

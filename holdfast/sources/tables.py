@@ -17,8 +17,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, which is one file or a folder of files."""
-    return spark.read.schema(ddl(table)).parquet(table_path(data_dir, table))
+    """Read ``<data_dir>/<table>.parquet``, one file or a folder. Undeclared partition columns are left out."""
+    return spark.read.schema(ddl(table)).parquet(table_path(data_dir, table)).selectExpr(*TABLES[table])
 
 
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder to be streamed; a pattern may match a single file as well.
-    return reader.parquet(table_path(data_dir, "{" + table + "}"))
+    return reader.parquet(table_path(data_dir, "{" + table + "}")).selectExpr(*TABLES[table])
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Running a stream into a stored table, exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from holdfast.runtime import on_one_machine
 from holdfast.sources.folder import Folder
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.tables import small_table
@@ -15,7 +17,7 @@ from holdfast.sources.tables import small_table
 FILES_PER_BATCH = 1000
 
 # No row may be dropped for being late, so state can't be expired. It is kept on disk instead of on the heap, and
-# each micro-batch uploads only its changes. Settings that the session makes itself take precedence.
+# each micro-batch uploads only its changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,17 +43,27 @@ def once_each(stream: DataFrame, key: str) -> DataFrame:
     return stream.where(is_first(key)).dropDuplicates([key])
 
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session lacks. A stream started inside the block keeps a copy of them."""
+    defaults = dict(STATE_SETTINGS)
+    if on_one_machine(spark):
+        # Each shuffle partition gets a store of its own, and Spark's default of 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    lacking = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in lacking:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in lacking:
+            spark.conf.unset(name)
+
+
 def run_available(writer: DataStreamWriter, out: Folder) -> None:
     """Process all input that has arrived, starting from the checkpoint in ``out``, and stop."""
-    conf = out.spark.conf
-    unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
-    for name in unset:
-        conf.set(name, STATE_SETTINGS[name])
-    try:
+    with _state_defaults(out.spark):
         query = writer.option("checkpointLocation", out.path_of("checkpoint")).trigger(availableNow=True).start()
-    finally:
-        for name in unset:
-            conf.unset(name)
     try:
         query.awaitTermination()
     finally:

@@ -9,11 +9,11 @@ from holdfast.errors import HoldfastError, TooManyRowsError
 from holdfast.models.forest import ForestModel
 from holdfast.models.linear import LinearModel
 from holdfast.models.store import serving_model
-from holdfast.plans import evaluation, exploration, splitting
+from holdfast.plans import evaluation, exploration, fitting, ingest, splitting
 from holdfast.runtime import collect_at_most, on_all_cores, scratch_path, shared_root
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_table
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 
 def test_scratch_space_and_checkpoints_lie_in_the_folder_that_the_session_names(spark):
@@ -31,6 +31,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_root(cluster)
 
 
+@pytest.mark.parametrize("job", [ingest.ingest_raw_csv, evaluation.roc_curve, fitting.decision_tree_scores])
+def test_a_result_needs_nothing_that_only_an_executor_holds(spark, odd_dir, job):
+    result = job(spark, odd_dir)
+    before = result.toArrow()
+    for cached_rdd in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+        cached_rdd.unpersist(True)
+    assert_same_rows(result.select("*"), before)
+
+
 def test_an_oversized_table_of_settings_is_refused_not_cut_short(spark):
     assert len(collect_at_most(spark.range(3), 3, "rules")) == 3
     with pytest.raises(TooManyRowsError, match="more than 3 rules"):

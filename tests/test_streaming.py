@@ -81,7 +81,7 @@ def test_no_export_is_missed_or_loaded_twice(spark, tmp_path):
 
     accepted, rejected = (ask_duckdb(data_dir, f"FROM ({INGEST_RAW_CSV}) WHERE status {op} 'ok'") for op in ("=", "<>"))
     loaded, reasons = read_table(spark, out, "churn_records"), ["file_name", "line_no", "status"]
-    assert_same_rows(loaded.drop("batch"), accepted.drop_columns(reasons))
+    assert_same_rows(loaded, accepted.drop_columns(reasons))
     assert_same_rows(stored(out / "rejected_lines").select(reasons), rejected.select(reasons))
 
 
