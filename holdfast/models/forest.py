@@ -149,7 +149,7 @@ class ForestModel:
         @F.arrow_udf("array<double>")
         def apply_trees(rows: pa.Array) -> pa.Array:
             values = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), width)
-            sums = kernel(Trees(*shipped.value), np.ascontiguousarray(values.T[places]))
+            sums = kernel(Trees(*shipped.value), values[:, places])
             return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * len(sums), sums.T.ravel())
 
         return apply_trees(F.array(*inputs))

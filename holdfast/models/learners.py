@@ -187,7 +187,7 @@ def _grow(data: TrainingSet, shape: Tree | Forest, trees: int, group_size: int,
     spark = data.rows.sparkSession
     vectors = data.stored_vectors(balanced_weights(data.class_counts))
 
-    def grow_group(folder: Folder, number: int, first_tree: int) -> None:
+    def grow_group(folder: Folder, number: int, first_tree: int) -> str:
         estimator = RandomForestClassifier(
             weightCol="weight",
             numTrees=min(group_size, trees - first_tree),
@@ -200,13 +200,15 @@ def _grow(data: TrainingSet, shape: Tree | Forest, trees: int, group_size: int,
             seed=shape.seed + (number << 24),
             **sampling,
         )
+        path = folder.path_of(f"first_tree={first_tree}")
         with _RUNNING_FITS:
-            estimator.fit(vectors).save(folder.path_of(f"first_tree={first_tree}"))
+            estimator.fit(vectors).save(path)
+        return f"{path}/data"
 
     with Folder.temporary(spark, "trees") as folder:
         groups = enumerate(range(0, trees, group_size))
-        run_concurrently(spark, [partial(grow_group, folder, *group) for group in groups], FITS_AT_ONCE)
-        saved = spark.read.schema(_MLLIB_NODES).option("basePath", folder.path).parquet(folder.path_of("*/data"))
+        paths = run_concurrently(spark, [partial(grow_group, folder, *group) for group in groups], FITS_AT_ONCE)
+        saved = spark.read.schema(_MLLIB_NODES).option("basePath", folder.path).parquet(*paths)
         per_tree = _flat_nodes(saved, data.features).groupBy("tree_name")
         return ForestModel(checkpointed(per_tree.applyInArrow(_name_nodes, ddl("saved_forest_nodes"))), data.features)
 

@@ -55,13 +55,13 @@ def _product_values(meets: np.ndarray, cover: np.ndarray, points: np.ndarray, we
 
 
 def _contribution_sums(trees: Trees, values: np.ndarray, players: Sequence[str]) -> np.ndarray:
-    sums = np.zeros((len(players), values.shape[1]))
+    sums, by_feature = np.zeros((len(players), len(values))), np.ascontiguousarray(values.T)
     quadratures = [np.polynomial.legendre.leggauss(order + 1) for order in range((len(players) + 1) // 2)]
     for share, path in _leaves(trees):
         if not path:
             continue
         low, high, cover = np.array(list(path.values())).T[..., None]
-        bits, asked = np.arange(len(path)), values[list(path)]
+        bits, asked = np.arange(len(path)), by_feature[list(path)]
         pattern_of, patterns = pd.factorize((1 << bits) @ ((low < asked) & (asked <= high)))
         worth = share * _product_values((patterns >> bits[:, None]) & 1, cover, *quadratures[(len(path) - 1) // 2])
         for feature, by_pattern in zip(path, worth, strict=True):

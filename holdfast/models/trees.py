@@ -1,6 +1,7 @@
 """Decision trees as flat arrays, the form in which tasks apply them to batches of rows."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -55,23 +56,25 @@ class Trees(NamedTuple):
 def share_sums(trees: Trees, values: np.ndarray, variants: Sequence[tuple[float, float]]) -> np.ndarray:
     """For each variant (number of trees, depth) and customer, the sum of the churn shares reached.
 
-    ``values`` has a row per name in ``trees.names`` and a column per customer. All customers descend a tree
+    ``values`` has a row per customer and a column per name in ``trees.names``. All customers descend a tree
     together, one level at a time.
     """
-    count = values.shape[1]
-    flat, customers, children = values.ravel(), np.arange(count), trees.children.ravel()
-    starts = np.maximum(trees.feature, 0).astype(np.intp) * count
+    # Every index is in range, and NumPy is nearly twice as fast in the mode that doesn't report those that aren't.
+    at = partial(np.ndarray.take, mode="wrap")
+    count, width = values.shape
+    flat, row_starts, children = values.ravel(), np.arange(count) * width, trees.children.ravel()
+    columns = np.maximum(trees.feature, 0, dtype=np.intp)
     sums = np.zeros((len(variants), count))
     for number, root in enumerate(trees.roots, trees.first):
         node = np.full(count, root)
         visited = [node]
         for _ in trees.split_levels(root):
-            goes_right = flat.take(starts.take(node) + customers) > trees.threshold.take(node)
-            node = children.take(2 * node + goes_right)
+            goes_right = at(flat, row_starts + at(columns, node)) > at(trees.threshold, node)
+            node = at(children, 2 * node + goes_right)
             visited.append(node)
         for total, (tree_count, depth) in zip(sums, variants, strict=True):
             if number < tree_count:
-                total += trees.share.take(visited[min(depth, len(visited) - 1)])
+                total += at(trees.share, visited[min(depth, len(visited) - 1)])
     return sums
 
 
