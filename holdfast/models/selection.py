@@ -14,7 +14,7 @@ from holdfast.errors import MissingClassError
 from holdfast.functions.features import STANDARD_LEVELS, Levels, feature_names
 from holdfast.models.learners import UNLIMITED_DEPTH, Boosting, Forest, Learner, Logistic, Model, TrainingSet, Tree
 from holdfast.models.store import SavedModel, load_model, save_model
-from holdfast.operators.metrics import binary_metrics, stack_cases, with_auc_rank
+from holdfast.operators.metrics import binary_metrics, metrics_of_models, stack_cases, with_auc_rank
 from holdfast.operators.sampling import FOLDS, TEST_SHARE, Holdout, draw, with_folds
 from holdfast.runtime import checkpointed, run_concurrently
 from holdfast.schema import LABEL
@@ -67,7 +67,7 @@ class SplitData:
 def compare_models(models: Mapping[str, Model], test: DataFrame) -> DataFrame:
     """The metrics of each ``model_name`` on the same labelled rows, with its ``auc_rank``."""
     cases = stack_cases({name: model.score(test) for name, model in models.items()}, "model_name")
-    return with_auc_rank(binary_metrics(cases, ["model_name"]), ["model_name"])
+    return with_auc_rank(metrics_of_models(cases, list(models)))
 
 
 def compare_learners(learners: Sequence[Learner], data: SplitData) -> DataFrame:

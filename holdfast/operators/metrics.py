@@ -113,15 +113,22 @@ def binary_metrics(cases: DataFrame, by: Sequence[str] = (), predicted: Column |
     return with_expressions(totals, {**SUPPORTS, **RATES})
 
 
+def metrics_of_models(cases: DataFrame, names: Sequence[str], predicted: Column | None = None) -> DataFrame:
+    """``binary_metrics`` for each of the ``names`` in ``model_name``, even for one that has no cases."""
+    measured = binary_metrics(cases, ["model_name"], predicted)
+    return for_each_name(measured, "model_name", names).fillna(0, [*CELLS, *SUPPORTS, *RATES])
+
+
 def stack_cases(scored: Mapping[object, DataFrame], name: str) -> DataFrame:
     """The cases of several scored tables in one, told apart by a column ``name`` that holds their keys."""
     parts = [df.select(F.lit(key).alias(name), LABEL, "probability") for key, df in scored.items()]
     return reduce(DataFrame.union, parts)
 
 
-def with_auc_rank(summary: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
-    """Add ``auc_rank`` to a table that has one row per model."""
-    return with_rank(summary, "auc_rank", "roc_auc", tie_breakers).withColumn("auc_rank", F.col("auc_rank").cast("int"))
+def with_auc_rank(summary: DataFrame) -> DataFrame:
+    """Add ``auc_rank`` to a table that has one row per ``model_name``; ties go by name."""
+    ranked = with_rank(summary, "auc_rank", "roc_auc", ["model_name"])
+    return ranked.withColumn("auc_rank", F.col("auc_rank").cast("int"))
 
 
 def top_importances(importances: DataFrame, count: int, by: Sequence[str] = ()) -> DataFrame:

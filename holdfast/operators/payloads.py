@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import json_text
-from holdfast.functions.features import FEATURE_INPUTS
+from holdfast.functions.features import BALANCE_SALARY_RATIO, FEATURE_INPUTS
 from holdfast.functions.sql_text import aliased, array_of, is_finite, literal, literals, quoted
 from holdfast.operators.features import select_features
 from holdfast.operators.reshape import computed_once, with_expressions
@@ -60,7 +60,7 @@ def scorable_inputs(payloads: DataFrame, keep: Sequence[str]) -> DataFrame:
     status = f"""CASE
         WHEN NOT is_object THEN 'malformed'
         WHEN {_any_absent(REQUIRED_INPUTS)} THEN 'missing_key'
-        WHEN {mistyped} OR estimated_salary = -1 THEN 'bad_value'
+        WHEN {mistyped} OR ({is_finite(BALANCE_SALARY_RATIO)}) IS NOT TRUE THEN 'bad_value'
         ELSE 'scored' END"""
     filled = {name: f"if({_SENT[name]}, {name}, 0)" for name in NUMERIC_INPUTS if name not in REQUIRED_INPUTS}
     return with_expressions(parse_payloads(payloads, keep), {**filled, "status": status}).selectExpr(

@@ -60,7 +60,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the models by exact ROC-AUC, alongside their accuracy, precision, recall and F1."""
     metrics = binary_metrics(_cases(spark, data_dir), BY_MODEL)
-    return with_auc_rank(metrics.select(*BY_MODEL, "n_cases", *METRICS), BY_MODEL)
+    return with_auc_rank(metrics.select(*BY_MODEL, "n_cases", *METRICS))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,8 @@ from holdfast.models.store import SavedModel, serving_model
 from holdfast.operators.copies import without_copies
 from holdfast.operators.customers import latest_records
 from holdfast.operators.features import align_columns, form_inputs
-from holdfast.operators.metrics import CELLS, METRICS, RATES, binary_metrics, top_importances
+from holdfast.operators.metrics import CELLS, METRICS, metrics_of_models, top_importances
 from holdfast.operators.payloads import scorable_inputs
-from holdfast.operators.reshape import for_each_name
 from holdfast.operators.thresholds import top_share
 from holdfast.plans.features import usable_records
 from holdfast.runtime import cached, checkpointed
@@ -131,8 +130,7 @@ def backtest_saved_models(spark: SparkSession, data_dir: str, out_dir: str | Non
     cases = scored.unpivot(LABEL, kinds, "model_name", "probability")
     exact = F.col("probability")
     shown = cases.withColumns({"predicted": predicts_churn(exact), "probability": shown_probability(exact)})
-    measured = binary_metrics(shown, ["model_name"], F.col("predicted")).select("model_name", *CELLS, *METRICS)
-    metrics = for_each_name(measured, "model_name", kinds).fillna(0, [*CELLS, *RATES])
+    metrics = metrics_of_models(shown, kinds, F.col("predicted")).select("model_name", *CELLS, *METRICS)
     return Folder.for_output(spark, out_dir, "backtest").write_table("metrics", metrics)
 
 

@@ -7,7 +7,9 @@ import pytest
 
 from holdfast.jobs import JOBS
 from holdfast.plans import evaluation, exploration, features, ingest, quality, scoring
-from tests.support import ask_duckdb, assert_same_rows, physical_plan
+from holdfast.streaming import requests
+from tests import odd_data
+from tests.support import ask_duckdb, assert_same_rows, physical_plan, write_tables
 
 # The jobs that take another path once groups are too large for one task and lookups too large to broadcast.
 SIZE_DEPENDENT = (
@@ -24,6 +26,16 @@ SIZE_DEPENDENT = (
     evaluation.segment_model_metrics,
     evaluation.monthly_metric_regressions,
 )
+# The jobs whose expressions are put together from the rows of a table of rules or of a model.
+SETTINGS_DEPENDENT = (
+    quality.record_domain_violations,
+    quality.quarantine_form_requests,
+    features.align_payload_features,
+    scoring.backtest_saved_models,
+    scoring.saved_model_importance,
+    scoring.linear_risk_drivers,
+    requests.stream_request_violations,
+)
 
 
 def statement_of(job) -> str | None:
@@ -40,6 +52,17 @@ def test_job_matches_its_statement(spark, request, job, tables):
     assert not [step for step in ("Cartesian", "NestedLoopJoin", "BatchEvalPython") if step in physical_plan(result)]
 
 
+@pytest.mark.parametrize("job", SETTINGS_DEPENDENT)
+def test_job_matches_its_statement_without_rules_features_or_splits(spark, tmp_path, job):
+    barest = {
+        "field_rules": [],
+        "saved_linear_model": [("intercept", 0.0, 1.0, 0.5)],
+        "saved_forest_nodes": [("leaf", "T", None, None, 1.0, 0.7)],
+    }
+    data_dir = write_tables(tmp_path, **{**odd_data.tables(), **barest})
+    assert_same_rows(job(spark, data_dir), ask_duckdb(data_dir, statement_of(job)))
+
+
 @pytest.mark.parametrize("job", SIZE_DEPENDENT)
 def test_job_matches_its_statement_on_the_path_for_large_tables(spark, odd_dir, as_if_large, job):
     assert_same_rows(job(spark, odd_dir), ask_duckdb(odd_dir, statement_of(job)))

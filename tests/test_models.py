@@ -110,6 +110,11 @@ def test_each_high_risk_customers_contributions_add_up_to_the_probability(spark,
     assert sums.to_dict() == pytest.approx(risky.set_index("customer_id").probability.to_dict())
 
 
+def test_a_forest_without_splits_has_nothing_to_explain(spark, rows):
+    forest = ForestModel.from_table(frame(spark, "saved_forest_nodes", [node for node in FOREST if node[0] == "stump"]))
+    assert shapley_values(forest, rows.where(is_complete()), ["row_no"]).collect() == []
+
+
 def test_a_tree_too_large_to_broadcast_is_refused(spark, rows):
     forest = ForestModel(frame(spark, "saved_forest_nodes", FOREST), expression_nodes=0, part_nodes=10)
     with pytest.raises(TooManyRowsError, match="in one tree"):
@@ -166,6 +171,8 @@ def test_one_customer_is_scored_with_their_own_country(spark, odd_dir):
     assert (result["risk_tier"], result["outcome"]) == ("medium", "Likely to churn")
     with pytest.raises(HoldfastError, match="missing_key"):
         predict_customer(spark, odd_dir, {"Age": 41})
+    with pytest.raises(HoldfastError, match="bad_value"):
+        predict_customer(spark, odd_dir, {**PAYLOAD, "Balance": 1e308, "EstimatedSalary": -0.9})
 
 
 def test_unscored_payloads_are_quarantined_with_their_text(spark, odd_dir, tmp_path):

@@ -92,6 +92,14 @@ def test_the_best_candidate_gets_a_report(spark, small_dir, tmp_path):
     assert (churned.recall, churned.support) == (winner.recall, winner.n_churned)
 
 
+def test_candidates_are_listed_even_if_no_record_can_be_held_out(spark, tmp_path):
+    book = [{**CUSTOMER, "row_no": label, "age": 30 + 30 * label, "exited": label} for label in (0, 1)]
+    data_dir, candidates = write_tables(tmp_path, churn_records=book), [Logistic(), Forest(trees=8)]
+    compared = training.compare_candidate_models(spark, data_dir, candidates=candidates)
+    rows = compared.select("auc_rank", "model_name", "n_test", "f1", "roc_auc").collect()
+    assert sorted(rows) == [(1, "logistic_regression", 0, 0.0, None), (2, "random_forest", 0, 0.0, None)]
+
+
 def test_a_restarted_search_fits_only_what_is_missing(spark, odd_dir, tmp_path, monkeypatch):
     grid = {"trees": (1, 2), "max_depth": (1, 3), "min_leaf": (1,)}
     before = training.forest_grid_search(spark, odd_dir, tmp_path, grid, folds=2).drop("auc_rank").toArrow()
