@@ -2,7 +2,7 @@
 
 
 class HoldfastError(ValueError):
-    """Input that a job cannot work with."""
+    """Input or a setting that a job cannot work with."""
 
 
 class SchemaMismatchError(HoldfastError):

@@ -10,7 +10,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.errors import MissingClassError
+from holdfast.errors import HoldfastError, MissingClassError
 from holdfast.functions.features import STANDARD_LEVELS, Levels, feature_names
 from holdfast.models.learners import UNLIMITED_DEPTH, Boosting, Forest, Learner, Logistic, Model, TrainingSet, Tree
 from holdfast.models.store import SavedModel, load_model, save_model
@@ -64,16 +64,19 @@ class SplitData:
         return load_model(folder).model
 
 
-def compare_models(models: Mapping[str, Model], test: DataFrame) -> DataFrame:
-    """The metrics of each ``model_name`` on the same labelled rows, with its ``auc_rank``."""
+def measure_models(models: Mapping[str, Model], test: DataFrame) -> DataFrame:
+    """The metrics of each ``model_name`` on the same labelled rows."""
     cases = stack_cases({name: model.score(test) for name, model in models.items()}, "model_name")
-    return with_auc_rank(metrics_of_models(cases, list(models)))
+    return metrics_of_models(cases, list(models))
 
 
 def compare_learners(learners: Sequence[Learner], data: SplitData) -> DataFrame:
-    """Fit all learners on train, side by side, and compare them on test."""
+    """Fit one learner per family on train, side by side, and give each one's metrics and ``auc_rank`` on test."""
+    names = [learner.name for learner in learners]
+    if len(set(names)) < len(names):
+        raise HoldfastError(f"each family can be a candidate only once, got {', '.join(names)}")
     models = run_concurrently(data.rows.sparkSession, [partial(learner.fit, data.train) for learner in learners])
-    return compare_models({learner.name: model for learner, model in zip(learners, models, strict=True)}, data.test)
+    return with_auc_rank(measure_models(dict(zip(names, models, strict=True)), data.test))
 
 
 @dataclass(frozen=True)

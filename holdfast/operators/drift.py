@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from holdfast.operators.order_statistics import quantile_cuts
 from holdfast.operators.ordering import running_totals
 from holdfast.operators.reshape import long_values, with_expressions
 from holdfast.operators.scaling import feature_moments, unit_spread
+from holdfast.runtime import run_concurrently
 
 # Shares are raised to this, so that a bin that is empty on one side has a finite term.
 MIN_SHARE = 0.0001
@@ -49,15 +51,15 @@ def population_stability(
         return (q - p) * F.log(q / p)
 
     cuts = quantile_cuts(baseline, numbers, NUMBER_BINS)
-    floor = F.lit(MIN_SHARE)
-    expected = _bin_shares(baseline, cuts, texts, []).select("column_name", "bin", F.col("share").alias("expected"))
+    sides = [partial(_bin_shares, baseline, cuts, texts, []), partial(_bin_shares, current, cuts, texts, [period])]
+    baseline_shares, current_shares = run_concurrently(baseline.sparkSession, sides)
+    expected, floor = baseline_shares.selectExpr("column_name", "bin", "share AS expected"), F.lit(MIN_SHARE)
     all_empty = expected.groupBy("column_name").agg(
         F.count("*").alias("n_bins"), F.sum(term(F.col("expected"), floor)).alias("all_empty")
     )
     p = F.coalesce("expected", floor)
     occupied = (
-        _bin_shares(current, cuts, texts, [period])
-        .join(expected, ["column_name", "bin"], "left")
+        current_shares.join(expected, ["column_name", "bin"], "left")
         .groupBy(period, "column_name", "n")
         .agg(
             F.count("expected").alias("n_shared"),

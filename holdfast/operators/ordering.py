@@ -60,14 +60,14 @@ def running_totals(
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = {name: F.sum(name).over(so_far) for name in amounts}
     totals = {name: F.sum(name).over(whole) for name in amounts}
-    size = amounts[0]
+    weight = amounts[0]
     if slices > 1:
         # At most two rows per slice.
         rows = rows.join(F.broadcast(_sums_around_slices(rows, by, amounts)), [*by, _SLICE], "left")
         running = {name: F.coalesce(f"_before.{name}", F.lit(0)) + running[name] for name in amounts}
         totals = {name: F.coalesce(f"_overall.{name}", totals[name]) for name in amounts}
         if wanted:
-            before, within, overall = (F.col(part)[size] for part in ("_before", "_inside", "_overall"))
+            before, within, overall = (F.col(part)[weight] for part in ("_before", "_inside", "_overall"))
             rows = rows.where(overall.isNull() | wanted(before, before + within, overall))
         rows = rows.repartitionById(slices, _SLICE)
     summed = rows.select(
@@ -77,8 +77,8 @@ def running_totals(
     )
     if not wanted:
         return summed
-    through = F.col(f"running_{size}")
-    return summed.where(wanted(through - F.col(size), through, F.col(f"total_{size}")))
+    through = F.col(f"running_{weight}")
+    return summed.where(wanted(through - F.col(weight), through, F.col(f"total_{weight}")))
 
 
 def with_position(

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.errors import HoldfastError
 from holdfast.functions.numeric import add_up, any_of, flag
 from holdfast.functions.sql_text import literal
 from holdfast.operators.order_statistics import values_at_ranks
@@ -52,7 +53,7 @@ class Holdout:
     def fit(cls, df: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> "Holdout":
         """Hold out ``test_share`` of each class, rounded to the nearest row."""
         if not 0 <= test_share <= 1:
-            raise ValueError(f"test_share must be from 0 to 1, got {test_share}")
+            raise HoldfastError(f"test_share must be from 0 to 1, got {test_share}")
         return cls(key, seed, class_cutoffs(df, draw(key, seed), lambda n: [math.floor(n * test_share + 0.5)]))
 
     def is_test(self) -> Column:
@@ -72,7 +73,7 @@ class Holdout:
 def with_folds(df: DataFrame, order: Column, folds: int = FOLDS) -> DataFrame:
     """Add ``fold``: each class is cut into consecutive blocks along ``order``, the larger blocks first."""
     if folds < 2:
-        raise ValueError(f"folds must be at least 2, got {folds}")
+        raise HoldfastError(f"folds must be at least 2, got {folds}")
     ends = class_cutoffs(df, order, lambda n: [n // folds * block + min(block, n % folds) for block in range(1, folds)])
     return df.withColumn("fold", add_up(flag((F.col(LABEL) == label) & (order > end)) for label, end in ends))
 

@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.errors import HoldfastError
 from holdfast.functions.risk import predicts_churn
 from holdfast.functions.sql_text import ratio_or_zero
 from holdfast.operators.metrics import CELLS, RATES, class_sizes
@@ -109,7 +110,7 @@ def budget_thresholds(cases: DataFrame, by: Sequence[str], key: str, step_pct: i
 def top_share(df: DataFrame, score: str, key: str, share: float) -> DataFrame:
     """The ``share`` of the rows, rounded up, with the highest score (ties: by ``key``), numbered as ``priority``."""
     if not 0 <= share <= 1:
-        raise ValueError(f"share must be from 0 to 1, got {share}")
+        raise HoldfastError(f"share must be from 0 to 1, got {share}")
     # In whole numbers, because a product such as 0.07 * 100 comes out above 7 in floating point.
     exact = Fraction(share).limit_denominator(1_000_000)
 

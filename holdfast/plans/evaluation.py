@@ -43,8 +43,8 @@ def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _folder_name(name: Column) -> Column:
     """The name itself if every file system accepts it; otherwise a tamed form, kept distinct by a hash."""
-    tamed = F.left(F.regexp_replace(F.lower(name), "[^a-z0-9_-]", "_"), F.lit(64))
-    return F.when((tamed == name) & (name != ""), name).otherwise(F.concat_ws(".", tamed, F.md5(name)))
+    tamed = F.left(F.regexp_replace(name, "[^A-Za-z0-9_-]", "_"), F.lit(64))
+    return F.when(name.rlike(r"\A[a-z0-9_-]{1,64}\z"), name).otherwise(F.concat_ws(".", tamed, F.md5(name)))
 
 
 def risk_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
