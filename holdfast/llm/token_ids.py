@@ -42,10 +42,10 @@ class TextEncoder:
 
     def _by_word(self, texts: pa.Array) -> pa.ListArray:
         words = Words.of(texts)
-        # A combining mark may compose with a small letter but not with its capital, so such words keep their case.
-        marked = pc.match_substring_regex(words.vocabulary, r"[\x{300}-\x{36F}]")
-        lowered = pc.if_else(marked, words.vocabulary, pc.ascii_lower(words.vocabulary))
-        parts = Words.of(pc.replace_substring_regex(lowered, r"([a-z])([.,;:!?#*$%&])", r"\1 \2"))
+        # Only plain words are simplified: a combining mark or a special token may depend on the case as written.
+        plain = pc.match_substring_regex(words.vocabulary, r"^[\pL.,;:!?#*$%&]*$")
+        simpler = pc.replace_substring_regex(pc.ascii_lower(words.vocabulary), r"([a-z])([.,;:!?#*$%&])", r"\1 \2")
+        parts = Words.of(pc.if_else(plain, simpler, words.vocabulary))
         per_word = _joined(self._remembered(parts.vocabulary).take(parts.codes), parts.counts)
         return _joined(per_word.take(words.codes), words.counts)
 
