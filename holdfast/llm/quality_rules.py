@@ -51,7 +51,7 @@ class Rules:
     repeat_window: int = 8
     max_repeat_percent: int = 30
     max_char_distance: float = 0.25
-    max_word_distance: float = 0.30
+    max_word_distance: float = 0.25
     min_chars_judged: int = 80
     min_words_judged: int = 30
     common_words: int = 24
@@ -164,7 +164,7 @@ def _divergence(
     judged = np.isfinite(distances) & (sizes >= [[rules.min_chars_judged], [rules.min_words_judged]])
     # A sample of n from k bins diverges from its own source by (k - 1) / (8 n ln 2) bits on average.
     chance = np.array([[len(CHARACTER_CLASSES) - 1], [rules.common_words]]) / (8 * math.log(2) * sizes.clip(min=1))
-    too_far = judged & (distances**2 > np.square([[rules.max_char_distance], [rules.max_word_distance]]) + 2 * chance)
+    too_far = judged & (distances**2 > np.square([[rules.max_char_distance], [rules.max_word_distance]]) + chance)
     return {
         "reference": chosen,
         "char_distance": np.ma.array(distances[0], mask=~judged[0]),
