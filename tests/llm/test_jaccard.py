@@ -67,7 +67,8 @@ def test_the_job_equals_brute_force(spark, medium_dir):
 
 def test_the_threshold_itself_links_and_short_texts_are_one_shingle(spark):
     numbers = [str(number) for number in range(60)]
-    texts = [*map(" ".join, (numbers[:23], numbers[:20], numbers[30:54], numbers[30:50])), "É A", "É  a", "é a", "É"]
+    runs = (numbers[:23], numbers[:20], numbers[30:54], numbers[30:50])
+    texts = [*map(" ".join, runs), "É A", "É  a", "é a", "É"]
     found = by_id(jaccard_components(documents(spark, enumerate(texts)), 4, 0.85), "component_id")
     assert found == dict(enumerate([0, 0, 2, 3, 4, 4, 6, 7]))
 

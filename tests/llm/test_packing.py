@@ -19,7 +19,8 @@ from holdfast.llm.packing import assemble_sequences, pack_documents
 from tests.llm.support import ODD_ROWS
 from tests.support import stored
 
-FRAGMENTS = [*" \n\xa0.,!#'1aJIÉΣß日😀\u0338\u030c\u0307<", "'S", "'ll", "The", "ing", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*" \n\xa0.,!#'1aJIÉΣß日😀\u0338\u030c\u0307<"]
+FRAGMENTS += ["'S", "'ll", "The", "ing", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def bins_of(patterns):

@@ -16,7 +16,8 @@ from holdfast.llm.transducers import TokenCounter, read_byte_level_bpe, scan_sta
 from tests.llm.support import ODD_ROWS
 from tests.support import stored
 
-FRAGMENTS = [*" \n\t\x85\xa0\u3000\x1c'.=1aeé日😀", "  ", "'s", "'S", "'ll", "'re", "the", "ing", "<|endoftext|>", "<|"]
+FRAGMENTS = [*" \n\t\x85\xa0\u3000\x1c'.=1aeé日😀"]
+FRAGMENTS += ["  ", "'s", "'S", "'ll", "'re", "the", "ing", "<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module")
