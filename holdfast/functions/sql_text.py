@@ -5,7 +5,7 @@ Expressions that repeat for each column are therefore written as text, which tak
 """
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +45,13 @@ def struct_array(rows: Iterable[Mapping[str, str]]) -> str:
     return "array(" + ", ".join(f"struct({', '.join(aliased(row))})" for row in rows) + ")"
 
 
+def sum_of(terms: Sequence[str]) -> str:
+    """The terms added up in pairs. A chain of a few hundred would overflow the stack when Spark analyses it."""
+    if len(terms) <= 1:
+        return terms[0] if terms else "0"
+    return f"({sum_of(terms[: len(terms) // 2])} + {sum_of(terms[len(terms) // 2 :])})"
+
+
 def is_finite(value: str) -> str:
     """False for NaN, which Spark sorts above infinity, and for both infinities; null for null."""
     return f"abs(double({value})) < double('inf')"

@@ -1,5 +1,6 @@
 """A logistic model together with its scaler. It scores as one column expression."""
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import EmptyModelError
 from holdfast.functions.features import MODEL_FEATURES, is_complete
-from holdfast.functions.sql_text import array_of, literal, quoted
+from holdfast.functions.sql_text import array_of, literal, quoted, sum_of
 from holdfast.operators.scaling import Scaler
 from holdfast.runtime import collect_at_most
 from holdfast.schema import TABLES, ddl
@@ -71,6 +72,10 @@ class LinearModel:
     def save(self, folder: Folder) -> None:
         folder.write_table(f"{TABLE}.parquet", self.to_table(folder.spark))
 
+    def digest(self) -> int:
+        """A number that tells this model from others of its kind."""
+        return zlib.crc32(repr(self.terms).encode())
+
     def feature_terms(self) -> list[Term]:
         return [term for term in self.terms if term.feature in self.features]
 
@@ -82,7 +87,7 @@ class LinearModel:
     def logit(self) -> Column:
         """The sum of all terms over unscaled feature columns; null unless every feature is finite."""
         fixed = [term.at(term.feature == INTERCEPT) for term in self.terms if term.feature not in self.features]
-        total = " + ".join([*(term.over_column() for term in self.feature_terms()), literal(sum(fixed, 0.0))])
+        total = sum_of([*(term.over_column() for term in self.feature_terms()), literal(sum(fixed, 0.0))])
         return F.when(is_complete(self.features), F.expr(f"nanvl({total}, NULL)"))
 
     def score(self, df: DataFrame) -> DataFrame:

@@ -126,9 +126,8 @@ def stack_cases(scored: Mapping[object, DataFrame], name: str) -> DataFrame:
 
 
 def with_auc_rank(summary: DataFrame) -> DataFrame:
-    """Add ``auc_rank`` to a table that has one row per ``model_name``; ties go by name."""
-    ranked = with_rank(summary, "auc_rank", "roc_auc", ["model_name"])
-    return ranked.withColumn("auc_rank", F.col("auc_rank").cast("int"))
+    """Add ``auc_rank`` to a table that has just one row per ``model_name``; ties go by name."""
+    return summary.withColumn("auc_rank", F.row_number().over(Window.orderBy(F.desc("roc_auc"), "model_name")))
 
 
 def top_importances(importances: DataFrame, count: int, by: Sequence[str] = ()) -> DataFrame:

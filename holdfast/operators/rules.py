@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql_text import literal, literals, quoted, struct_array
+from holdfast.functions.sql_text import literal, literals, quoted, struct_array, sum_of
 from holdfast.runtime import collect_at_most
 from holdfast.schema import TABLES
 
@@ -103,5 +103,5 @@ def broken_rules(rules: Sequence[FieldRule]) -> dict[str, Column]:
     names = [f"if({rule.broken()}, {literal(rule.name)}, NULL)" for rule in rules]
     return {
         "failed_rules": F.concat_ws(",", *map(F.expr, names)),
-        "n_failed": F.expr(" + ".join(f"int({rule.broken()})" for rule in rules) or "0"),
+        "n_failed": F.expr(sum_of([f"int({rule.broken()})" for rule in rules])),
     }

@@ -40,19 +40,24 @@ def roc_points(cases: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def cheapest_thresholds(cases: DataFrame, by: Sequence[str], miss_costs: Sequence[int] = MISS_COSTS) -> DataFrame:
-    """The probability from which on to make an offer if a needless one costs 1 and a missed churner ``miss_cost``.
+    """The probability above which to make an offer if a needless one costs 1 and a missed churner ``miss_cost``.
 
-    Every distinct probability is tried; the highest wins a tie. ``saving`` compares with making no offers at all.
+    Every distinct probability is tried, so the greatest stands for no offers at all, and -1 for an offer to everyone.
+    The highest wins a tie. ``saving`` compares with making no offers, and is never negative.
     """
-    option = """struct(
-        running_stayed + miss_cost * (total_churned - running_churned) AS cost, descending,
-        running_churned AS tp, running_stayed AS fp, total_churned - running_churned AS fn)"""
+
+    def option(descending: str, tp: str, fp: str) -> str:
+        fn = f"total_churned - ({tp})"
+        return f"struct({fp} + miss_cost * ({fn}) AS cost, {descending} AS descending, {tp} tp, {fp} fp, {fn} fn)"
+
+    above = option("descending", "running_churned - churned", "running_stayed - stayed")
+    everyone = option("1D", "total_churned", "total_stayed")
     return (
         _caught(cases, by)
         .withColumn("miss_cost", F.explode(F.lit(list(miss_costs))))
         .groupBy(*by, "miss_cost")
-        .agg(F.expr(f"inline(array(min({option})))"))
-        .selectExpr(*by, "miss_cost", "abs(descending) AS threshold", "tp", "fp", "fn", "cost")
+        .agg(F.expr(f"inline(array(min(least({above}, {everyone}))))"))
+        .selectExpr(*by, "miss_cost", "0 - descending AS threshold", "tp", "fp", "fn", "cost")
         .withColumn("saving", F.col("miss_cost") * F.col("tp") - F.col("fp"))
     )
 

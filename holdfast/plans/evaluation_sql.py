@@ -93,7 +93,13 @@ SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY f1 DESC, threshold
 """
 
 RETENTION_COST_THRESHOLDS = f"""
-WITH options AS (SELECT *, max(tp) OVER (PARTITION BY model_name) - tp AS fn FROM ({ROC_CURVE}))
+WITH points AS (FROM ({ROC_CURVE})),
+offers AS (
+    SELECT model_name, lead(threshold, 1, -1) OVER (PARTITION BY model_name ORDER BY threshold DESC) AS threshold,
+        tp, fp
+    FROM points
+    UNION ALL SELECT model_name, max(threshold), 0, 0 FROM points GROUP BY model_name),
+options AS (SELECT *, max(tp) OVER (PARTITION BY model_name) - tp AS fn FROM offers)
 SELECT model_name, miss_cost, threshold, tp, fp, fn, fp + miss_cost * fn AS cost,
     miss_cost * (tp + fn) - cost AS saving
 FROM options, (VALUES (1), (2), (5), (10), (20)) costs(miss_cost)
