@@ -33,6 +33,16 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the line is sound up to a quoted field that it doesn't close."""
+    return line.contains('"') & line.rlike(rf'\A(?:(?:{_FIELD}),)*+"(?:[^"]++|"")*+\z')
+
+
+def without_zero_fraction(text: str) -> str:
+    """``41.0`` as ``41``."""
+    return f"regexp_replace({text}, '(?<=[0-9])[.]0*$', '')"
+
+
 def present_text(field: str) -> str:
     return f"if({field} IN ({literals(MISSING_TOKENS)}), NULL, {field})"
 

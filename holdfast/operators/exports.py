@@ -1,14 +1,17 @@
 """Typed customer records from the lines of CSV exports, each file read by its own header."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.csv_text import are_plain_numbers, present_text, split_fields
+from holdfast.functions.csv_text import are_plain_numbers, present_text, split_fields, without_zero_fraction
 from holdfast.functions.features import is_labelled
 from holdfast.functions.sql_text import aliased, literal
 from holdfast.operators.joins import lookup_join
+from holdfast.operators.ordering import with_position
 from holdfast.operators.reshape import non_finite_as_null, with_expressions
-from holdfast.runtime import on_all_cores
+from holdfast.runtime import checkpointed, on_all_cores
 from holdfast.schema import INPUTS, LABEL, RECORD_COLUMNS, RECORD_TYPES, SOURCE_NAMES
 
 LINE_KEY = ("file_name", "line_no")
@@ -35,9 +38,9 @@ def _headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("file_name", names.alias("names"))
 
 
-def _record_texts(lines: DataFrame) -> DataFrame:
-    """The data lines with their header's ``width`` and, if they match it, the ``texts`` of the record columns."""
-    places = ", ".join(f"int(array_position(names, {literal(name)})) - 1" for name in EXPECTED_HEADER)
+def field_texts(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The data lines with their header's ``width`` and, if they match it, the ``texts`` under the given names."""
+    places = ", ".join(f"int(array_position(names, {literal(name)})) - 1" for name in names)
     layouts = _headers(lines).selectExpr("file_name", "size(names) AS width", f"array({places}) AS places")
     texts = f"transform(places, place -> {present_text('get(fields, place)')})"
     return (
@@ -47,14 +50,16 @@ def _record_texts(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_exports(lines: DataFrame) -> DataFrame:
+def parse_exports(lines: DataFrame, zero_fractions: bool = False) -> DataFrame:
     """One row per data line: its key, a ``status``, and the record columns if that is ``ok``, or else its text.
 
     The other statuses are ``no_header``, ``bad_shape`` (broken quoting, or not as many fields as the header
-    has) and ``bad_number``.
+    has) and ``bad_number``. With ``zero_fractions``, a whole number may be written like ``41.0``.
     """
     texts = {name: f"get(texts, {index})" for index, name in enumerate(RECORD_COLUMNS)}
     numeric = {name: text for name, text in texts.items() if RECORD_TYPES[name] != "string"}
+    if zero_fractions:
+        numeric = {name: without_zero_fraction(text) for name, text in numeric.items()}
     numbers = {name: f"if(plain, try_cast({text} AS {RECORD_TYPES[name]}), NULL)" for name, text in numeric.items()}
     unreadable = " OR ".join(f"({name} IS NULL AND {text} IS NOT NULL)" for name, text in numeric.items())
     status = f"""CASE
@@ -64,7 +69,7 @@ def parse_exports(lines: DataFrame) -> DataFrame:
         ELSE 'ok' END"""
     record = {name: f"if(status = 'ok', {name}, NULL)" for name in RECORD_COLUMNS}
     return (
-        _record_texts(lines)
+        field_texts(lines, EXPECTED_HEADER)
         .withColumn("plain", F.expr(are_plain_numbers(numeric.values())))
         .transform(with_expressions, {**texts, **numbers})
         .transform(non_finite_as_null)
@@ -73,6 +78,22 @@ def parse_exports(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_sound_row_numbers(records: DataFrame) -> DataFrame:
+    """Make ``row_no`` what the other jobs rely on: never null, and equal only for copies.
+
+    The files' own numbers stay if they are that already. Otherwise the distinct records are numbered anew, in the order
+    of file and line. Either way, ``source_row_no`` keeps what the file said.
+    """
+    records = records.withColumn("source_row_no", F.col("row_no"))
+    digested = records.withColumn("content", F.unhex(F.md5(F.to_json(F.struct(*RECORD_COLUMNS)))))
+    distinct = checkpointed(digested.groupBy("content", "row_no").agg(F.min(F.struct(*LINE_KEY)).alias("first_line")))
+    if distinct.groupBy("row_no").count().where("row_no IS NULL OR count > 1").isEmpty():
+        return records
+    numbers = with_position(distinct, [], ["first_line"]).select("content", "position")
+    numbered = lookup_join(digested, numbers, ["content"], "inner")
+    return numbered.withColumn("row_no", F.col("position")).select(*records.columns)
+
+
 def check_headers(lines: DataFrame) -> DataFrame:
     """For each file, how its header differs from the expected one, and how many data lines it has."""
     sizes = lines.groupBy("file_name").agg(F.count_if(_is_data_line()).alias("n_data_lines"))

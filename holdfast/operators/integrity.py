@@ -25,12 +25,14 @@ def value_shares(df: DataFrame, column: str) -> DataFrame:
     return counts.withColumn("share", F.col("n") / counts.agg(F.sum("n")).scalar())
 
 
-def integrity_report(records: DataFrame, copy_key: Sequence[str] | None = None) -> DataFrame:
-    """Missing values, duplicates, label shares and the table's shape, one row per check and subject.
+def _possible_copies(df: DataFrame) -> DataFrame:
+    """The rows whose hash another row has too. Only these need to be shuffled whole to find the copies."""
+    hashed = nan_as_null(df).withColumn("_hash", F.xxhash64(*map(quoted, df.columns)))
+    return lookup_join(hashed, hashed.groupBy("_hash").count().where("count > 1").drop("count"), ["_hash"], "inner")
 
-    If rows that agree in some columns are known to be copies, naming those as ``copy_key`` spares the
-    shuffle of whole rows.
-    """
+
+def integrity_report(records: DataFrame) -> DataFrame:
+    """Missing values, duplicates, label shares and the table's shape, one row per check and subject."""
     figures = [
         *[("missing_values", name, f"count(*) - count({quoted(name)})") for name in records.columns],
         ("row_count", "all", "count(*)"),
@@ -40,10 +42,11 @@ def integrity_report(records: DataFrame, copy_key: Sequence[str] | None = None)
     report = nan_as_null(records).select(
         as_rows({"check_name": literal(check), "subject": literal(subject), "n": n} for check, subject, n in figures)
     )
-    duplicates = {"full_row_duplicates": copy_key or records.columns, "duplicate_customer_ids": [CUSTOMER]}
-    for check, columns in duplicates.items():
-        if set(columns) <= set(records.columns):
-            report = report.union(duplicate_count(records, columns).select(F.lit(check), F.lit("all"), "n"))
+    duplicates = {"full_row_duplicates": duplicate_count(_possible_copies(records), records.columns)}
+    if CUSTOMER in records.columns:
+        duplicates["duplicate_customer_ids"] = duplicate_count(records, [CUSTOMER])
+    for check, count in duplicates.items():
+        report = report.union(count.select(F.lit(check), F.lit("all"), "n"))
     labels = value_shares(records, LABEL).select(
         F.lit("target_distribution").alias("check_name"), F.col("value").cast("string").alias("subject"), "n", "share"
     )

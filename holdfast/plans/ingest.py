@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.exports import LINE_KEY, check_headers, is_accepted, parse_exports
+from holdfast.operators.exports import LINE_KEY, check_headers, is_accepted, parse_exports, with_sound_row_numbers
 from holdfast.runtime import cached
 from holdfast.schema import RECORD_COLUMNS
-from holdfast.sources.csv_files import read_export_lines
+from holdfast.sources.csv_files import join_quoted_lines, read_export_lines
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_table
 
@@ -23,25 +23,33 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(~is_accepted()).select(*LINE_KEY, "line_text", "status")
 
 
-def load_exports(lines: DataFrame, out: Folder) -> DataFrame:
+def load_exports(lines: DataFrame, out: Folder, zero_fractions: bool = False, renumber: bool = False) -> DataFrame:
     """Replace the typed table and the quarantine in ``out``, and return the outcome of every data line."""
-    with cached(parse_exports(lines)) as parsed:
-        records, rejected = out.write_tables({RECORDS: accepted_records(parsed), REJECTED: rejected_lines(parsed)})
-    outcomes = records.withColumn("status", F.lit("ok")).unionByName(rejected, allowMissingColumns=True)
-    return outcomes.select(*LINE_KEY, "status", *RECORD_COLUMNS)
+    with cached(parse_exports(lines, zero_fractions)) as parsed:
+        records = with_sound_row_numbers(accepted_records(parsed)) if renumber else accepted_records(parsed)
+        records, rejected = out.write_tables({RECORDS: records, REJECTED: rejected_lines(parsed)})
+    as_read = records.withColumns({"status": F.lit("ok"), "row_no": F.col("source_row_no" if renumber else "row_no")})
+    return as_read.unionByName(rejected, allowMissingColumns=True).select(*LINE_KEY, "status", *RECORD_COLUMNS)
 
 
-def ingest_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, renumber: bool = False) -> DataFrame:
     """Turn the exported CSV lines into typed records and quarantine the lines that can't be trusted.
 
-    Returns every data line with its status and, if that is ``ok``, its record.
+    Returns every data line with its status and, if that is ``ok``, its record. To train on the stored records, set
+    ``renumber``: training takes rows with the same ``row_no`` for copies, and exports may reuse or lack the numbers.
     """
-    return load_exports(read_table(spark, data_dir, "export_lines"), Folder.for_output(spark, out_dir, "ingest"))
+    out = Folder.for_output(spark, out_dir, "ingest")
+    return load_exports(read_table(spark, data_dir, "export_lines"), out, renumber=renumber)
 
 
 def ingest_csv_files(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
-    """Load a CSV file, or a folder of them, so that ``out_dir`` becomes a data folder for the other jobs."""
-    return load_exports(read_export_lines(spark, csv_path), Folder.for_output(spark, out_dir, "ingest"))
+    """Load a CSV file, or a folder of them, so that ``out_dir`` becomes a data folder for the other jobs.
+
+    Quoted line breaks and whole numbers written like ``41.0`` are accepted. If row numbers are absent or reused, the
+    stored records are numbered anew, so that no customer is taken for a copy of another.
+    """
+    lines = join_quoted_lines(read_export_lines(spark, csv_path))
+    return load_exports(lines, Folder.for_output(spark, out_dir, "ingest"), zero_fractions=True, renumber=True)
 
 
 def export_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

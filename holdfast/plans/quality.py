@@ -22,9 +22,8 @@ def validate_raw_records(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     absent = check_schema(spark, data_dir, "churn_records", optional=(*ID_COLUMNS, *LEAK_COLUMNS))
     records = read_table(spark, data_dir, "churn_records").drop(*absent)
-    copy_key = records.columns if "row_no" in absent else ["row_no"]
     report, _ = Folder.for_output(spark, out_dir, "validation").write_tables(
-        {"validation_report": integrity_report(records, copy_key), "cleaned_records": drop_non_features(records)}
+        {"validation_report": integrity_report(records), "cleaned_records": drop_non_features(records)}
     )
     return report
 

@@ -1,14 +1,21 @@
 """Customer data that arrives as, or is wanted as, CSV files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.csv_text import ends_inside_quotes, split_fields
+from holdfast.operators.exports import field_texts
 from holdfast.operators.joins import lookup_join
+from holdfast.operators.ordering import running_totals
 from holdfast.runtime import checkpointed
 from holdfast.sources.folder import Folder
 
 # Quotes are doubled, and nothing is trimmed.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# A quote that stays open for more lines than this is taken for a mistake, and those lines for records of their own.
+MAX_RECORD_LINES = 10_000
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -32,6 +39,49 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", (F.col("serial") + F.col("offset")).alias("line_no"), "line_text")
 
 
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record that has line breaks inside quotes, under the number of its first line.
+
+    The breaks become ``\\n``. Lines that give no sound record when joined stay apart, so a stray quote spoils only its
+    own line. No file is read in one task: a line either settles whether a quote is open after it, or keeps that as it
+    was, or flips it, and running totals count the flips since the last line that settled it.
+    """
+    opens = ends_inside_quotes(F.col("line_text"))
+    if lines.where(opens).isEmpty():
+        return lines
+    stays_open = ends_inside_quotes(F.concat(F.lit('"'), "line_text"))
+    effects = {"settles": (opens == stays_open).cast("int"), "flips": (opens & ~stays_open).cast("int")}
+    counted = checkpointed(running_totals(lines.withColumns(effects), ["file_name"], ["line_no"], list(effects)))
+    stretch, record = ["file_name", "running_settles"], ["file_name", "record_no"]
+    settled = counted.where("settles = 1").select(*stretch, (opens.cast("int") + F.col("running_flips")).alias("base"))
+    ended = lookup_join(counted, settled, stretch).selectExpr(
+        *lines.columns, "1 - (coalesce(base, 0) + running_flips) % 2 AS ends"
+    )
+    numbered = running_totals(ended, ["file_name"], ["line_no"], ["ends"])
+    numbered = checkpointed(numbered.selectExpr(*lines.columns, "running_ends - ends AS record_no"))
+
+    spans = numbered.groupBy(*record).count().where(F.col("count").between(2, MAX_RECORD_LINES))
+    spanned = lookup_join(numbered, spans, record)
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("parts")
+    text = F.array_join("parts.line_text", "\n")
+    whole = F.array(F.struct(F.expr("parts[0].line_no AS line_no"), text.alias("line_text")))
+    outcome = F.inline(F.when(split_fields(text).isNotNull(), whole).otherwise(F.col("parts")))
+    joined = spanned.where("count IS NOT NULL").groupBy(*record).agg(parts).select("file_name", outcome)
+    return checkpointed(spanned.where("count IS NULL").select(*lines.columns).unionByName(joined))
+
+
+def read_csv_columns(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """The named columns of CSV files, each read by its own header. A column of nothing but numbers is numeric.
+
+    A column that a file lacks is null there, and so is every column of a malformed line.
+    """
+    texts = checkpointed(field_texts(join_quoted_lines(read_export_lines(spark, path)), names).select("texts"))
+    fields = [F.get("texts", place) for place in range(len(names))]
+    numeric = texts.agg(*[F.count(field) == F.count(field.try_cast("double")) for field in fields]).first()
+    typed = [field.cast("double") if is_numeric else field for field, is_numeric in zip(fields, numeric, strict=True)]
+    return texts.select(*typed).toDF(*names)
+
+
 def write_csv(folder: Folder, name: str, df: DataFrame) -> DataFrame:
     """Store ``df`` as CSV files with headers, in place of earlier ones, and return it as read back from them."""
     df.write.options(**_DIALECT).csv(folder.path_of(name), mode="overwrite")

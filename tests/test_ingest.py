@@ -1,10 +1,14 @@
 """Loading CSV exports. The lines, broken ones included, are made up for the tests."""
 
+import csv
 import gzip
+import random
 
+from holdfast.plans.features import usable_records
 from holdfast.plans.ingest import ingest_csv_files, ingest_raw_csv
-from holdfast.plans.quality import preview_first_records
+from holdfast.plans.quality import preview_first_records, validate_raw_records
 from holdfast.sources.csv_files import read_export_lines
+from tests.conftest import data_folder
 from tests.odd_data import CUSTOMER, HEADER, csv_line
 from tests.support import stored, write_tables
 
@@ -47,3 +51,42 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path,
     session_setting("spark.sql.files.maxPartitionBytes", "1000")
     lines = read_export_lines(spark, tmp_path).select("line_no", "line_text")
     assert sorted(lines.collect()) == list(enumerate(texts, 1))
+
+
+def full_row_duplicates(spark, data_dir) -> int:
+    return validate_raw_records(spark, data_dir).where("check_name = 'full_row_duplicates'").first().n
+
+
+def test_files_that_each_number_their_rows_from_one_lose_no_customer(spark, tmp_path):
+    for name, first in (("a", 0), ("b", 100)):
+        lines = [csv_line(row_no=number, customer_id=first + number) for number in range(1, 101)]
+        (tmp_path / f"{name}.csv").write_text("\n".join([HEADER, *lines, lines[0]]))
+    ingest_csv_files(spark, tmp_path / "*.csv", tmp_path / "data")
+    assert usable_records(spark, tmp_path / "data").count() == 200
+    assert full_row_duplicates(spark, tmp_path / "data") == 2
+
+
+def test_a_file_without_row_numbers_loses_no_customer(spark, tmp_path):
+    lines = [HEADER, *(csv_line(customer_id=number, age="41.0") for number in range(100))]
+    (tmp_path / "a.csv").write_text("\n".join(line.partition(",")[2] for line in lines))
+    ingest_csv_files(spark, tmp_path / "a.csv", tmp_path / "data")
+    assert [row.age for row in usable_records(spark, tmp_path / "data").collect()] == [41] * 100
+
+
+def test_loaded_exports_are_compared_whole_to_find_copies(spark, tmp_path):
+    ingest_raw_csv(spark, data_folder("sf0.1"), tmp_path)
+    assert full_row_duplicates(spark, tmp_path) == 97
+
+
+def test_quoted_line_breaks_survive_splits_and_a_stray_quote_spoils_one_line(
+    spark, tmp_path, session_setting, as_if_large
+):
+    draw = random.Random(0)
+    names = {number: "".join(draw.choices('ab,"\n\n', k=draw.randint(1, 6))) for number in range(300)}
+    with open(tmp_path / "a.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("RowNumber", "Surname", "Age"), *((*row, 41) for row in names.items())])
+    (tmp_path / "b.csv").write_text('RowNumber,Surname,Age\n300,"open,41\n301,Varn,41\n302,Oske,41.5\n303,"Q",41\n')
+    session_setting("spark.sql.files.maxPartitionBytes", "1000")
+    loaded = ingest_csv_files(spark, tmp_path / "*.csv", tmp_path / "data").collect()
+    assert {row.row_no: row.surname for row in loaded if row.status == "ok"} == names | {301: "Varn", 303: "Q"}
+    assert {row.line_no: row.status for row in loaded if row.status != "ok"} == {2: "bad_shape", 4: "bad_number"}
