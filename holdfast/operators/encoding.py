@@ -6,11 +6,13 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.features import AGE_GROUP, AGE_GROUPS, NUMERIC_FEATURES, Levels, indicator_expressions
+from holdfast.errors import HoldfastError
+from holdfast.functions.features import AGE_GROUP, AGE_GROUPS, NUMERIC_FEATURES, Levels
 from holdfast.functions.numeric import add_up, flag
+from holdfast.functions.sql_text import quoted
 from holdfast.operators.joins import Lookup, lookup_join
 from holdfast.operators.ordering import with_position
-from holdfast.operators.reshape import long_values, with_expressions
+from holdfast.operators.reshape import cast_columns, long_values
 from holdfast.runtime import collect_at_most
 from holdfast.schema import TEXT_INPUTS
 from holdfast.sources.tables import small_table
@@ -20,23 +22,29 @@ CATEGORIES = (*TEXT_INPUTS, "age_group")
 MAX_LEVELS = 1000
 
 
-def _with_age_group(df: DataFrame) -> DataFrame:
-    return df.withColumn("age_group", F.expr(AGE_GROUP))
+def _with_categories(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """``df`` with its age group if it has an age, and those of ``columns`` that it has then."""
+    df = df.withColumn("age_group", F.expr(AGE_GROUP)) if "age" in df.columns else df
+    if not (present := [name for name in columns if name in df.columns]):
+        raise HoldfastError(f"the table has none of the columns {', '.join(columns)}")
+    return df, present
 
 
 def _place_in(values: Sequence[str], column: str) -> Column:
     return F.array_position(F.lit(list(values)), F.col(column)).cast("int")
 
 
-def fit_levels(records: DataFrame) -> DataFrame:
+def fit_levels(records: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:
     """The levels of each category in order, with the name and number of the indicator that each one gets.
 
-    Text levels sort by code point; the age groups are always all there, in age order. The first level of a
-    category is its baseline and has no indicator.
+    Levels sort as text, by code point; the age groups are always all there, in age order. The first level of a
+    category is its baseline and has no indicator. Absent ``columns`` are skipped.
     """
-    cells = _with_age_group(records).groupBy(*CATEGORIES).count()
-    seen = long_values(cells, CATEGORIES, "string", keep=["count"]).dropna()
-    always = small_table(records.sparkSession, [(0, "age_group", name) for name in AGE_GROUPS], seen.schema.toDDL())
+    records, columns = _with_categories(records, columns)
+    cells = cast_columns(records, columns, "string").groupBy(*map(quoted, columns)).count()
+    seen = long_values(cells, columns, "string", keep=["count"]).dropna()
+    age_groups = [(0, "age_group", name) for name in AGE_GROUPS if "age_group" in columns]
+    always = small_table(records.sparkSession, age_groups, seen.schema.toDDL())
     counts = (
         seen.union(always)
         .groupBy("column_name", F.col("value").alias("level"))
@@ -45,8 +53,8 @@ def fit_levels(records: DataFrame) -> DataFrame:
     )
     levels = with_position(counts, ["column_name"], ["age_order", "level"]).withColumnRenamed("position", "level_no")
 
-    category_no, has_indicator = _place_in(CATEGORIES, "column_name"), F.col("level_no") > 1
-    earlier = [F.count_if(has_indicator & (category_no <= number)) for number in range(len(CATEGORIES))]
+    category_no, has_indicator = _place_in(columns, "column_name"), F.col("level_no") > 1
+    earlier = [F.count_if(has_indicator & (category_no <= number)) for number in range(len(columns))]
     offset = len(NUMERIC_FEATURES) + F.element_at(levels.agg(F.array(*earlier)).scalar(), category_no)
     return levels.select(
         "column_name",
@@ -70,28 +78,28 @@ def collect_levels(levels: DataFrame) -> Levels:
     return {name: [row.level for row in sorted(rows) if row.column_name == name] for name in CATEGORIES}
 
 
-def encode(df: DataFrame, levels: DataFrame) -> DataFrame:
-    """Add the names and numbers of each row's active indicators, and ``n_unseen``, its count of unknown levels.
+def encode(df: DataFrame, levels: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:
+    """Add each row's ``indicators``, their names as ``active_indicators``, and ``n_unseen``, its unknown levels.
 
-    Up to ``MAX_LEVELS`` levels, every indicator also gets a column, in training order. ``levels`` is a stored table.
+    ``indicators`` is sparse, and so has one form for any number of levels: it lists the ``feature_no`` of those that
+    are 1, and all others in the feature list are 0. ``levels`` is a stored table. Absent ``columns`` are skipped.
     """
-    encoded, vocabulary = _with_age_group(df), Lookup.measured(levels)
-    for name in CATEGORIES:
+    (encoded, columns), vocabulary = _with_categories(df, columns), Lookup.measured(levels)
+    found = {name: f"_level_{number}" for number, name in enumerate(columns)}
+    for name, alias in found.items():
         known = levels.where(F.col("column_name") == name).select(
-            F.col("level").alias(name), F.struct("feature_name", "feature_no").alias(f"{name}_level")
+            F.col("level").alias("_value"), F.struct("feature_name", "feature_no").alias(alias)
         )
-        encoded = replace(vocabulary, table=known).join(encoded, [name])
-
-    found = {name: F.col(f"{name}_level") for name in CATEGORIES}
-    sparse = encoded.select(
-        *df.columns,
-        F.concat_ws("|", *[level["feature_name"] for level in found.values()]).alias("active_indicators"),
-        *[level["feature_no"].alias(f"feature_no_of_{name}") for name, level in found.items()],
-        add_up(flag(F.col(name).isNotNull() & level.isNull()) for name, level in found.items()).alias("n_unseen"),
+        valued = encoded.withColumn("_value", F.col(quoted(name)).cast("string"))
+        encoded = replace(vocabulary, table=known).join(valued, ["_value"])
+
+    unseen = [flag(F.isnotnull(quoted(name)) & F.isnull(alias)) for name, alias in found.items()]
+    return encoded.select(
+        *map(quoted, df.columns),
+        F.array_compact(F.array(*[f"{alias}.feature_no" for alias in found.values()])).alias("indicators"),
+        F.concat_ws("|", *[f"{alias}.feature_name" for alias in found.values()]).alias("active_indicators"),
+        add_up(unseen).alias("n_unseen"),
     )
-    if levels.count() > MAX_LEVELS:
-        return sparse
-    return with_expressions(sparse, indicator_expressions(collect_levels(levels)))
 
 
 def unseen_levels(records: DataFrame, requests: DataFrame, columns: Sequence[str] = TEXT_INPUTS) -> DataFrame:

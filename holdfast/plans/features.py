@@ -1,5 +1,7 @@
 """Building features for training and for scoring, and watching the two for drift."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from holdfast.functions.utc import utc_month
 from holdfast.models.linear import LinearModel
 from holdfast.operators.copies import without_copies
 from holdfast.operators.drift import feature_shift, population_stability
-from holdfast.operators.encoding import collect_levels, encode, feature_list, fit_levels
+from holdfast.operators.encoding import CATEGORIES, collect_levels, encode, feature_list, fit_levels
 from holdfast.operators.features import feature_table, form_inputs, select_features, usable_rows
 from holdfast.operators.payloads import aligned_features
 from holdfast.runtime import checkpointed
@@ -43,26 +45,31 @@ def export_feature_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_csv(Folder.for_output(spark, out_dir, "feature-export"), "features_csv", features)
 
 
-def fit_category_levels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_category_levels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, columns: Sequence[str] = CATEGORIES
+) -> DataFrame:
     """Learn from the extract which category levels exist and which indicator each one gets.
 
     Writes ``levels`` and the ordered ``feature_list``.
     """
     out = Folder.for_output(spark, out_dir, "levels")
-    levels = out.write_table("levels", fit_levels(read_table(spark, data_dir, "churn_records")))
+    levels = out.write_table("levels", fit_levels(read_table(spark, data_dir, "churn_records"), columns))
     out.write_table("feature_list", feature_list(levels))
     return levels
 
 
-def encode_with_fitted_levels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def encode_with_fitted_levels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, columns: Sequence[str] = CATEGORIES
+) -> DataFrame:
     """One-hot encode form requests with the extract's levels, so a request encodes the same in any batch.
 
-    Writes what ``fit_category_levels`` writes, and ``encoded_requests``.
+    Writes what ``fit_category_levels`` writes, and ``encoded_requests``, whose ``indicators`` the feature list names.
     """
     out = Folder.for_output(spark, out_dir, "encoding")
-    levels = fit_category_levels(spark, data_dir, out.path)
-    requests = read_table(spark, data_dir, "form_requests").select("request_id", "age", *TEXT_INPUTS).distinct()
-    encoded = out.write_table("encoded_requests", encode(requests, levels))
+    levels = fit_category_levels(spark, data_dir, out.path, columns)
+    requests = form_inputs(read_table(spark, data_dir, "form_requests"))
+    needed = requests.select(*[name for name in requests.columns if name in ("request_id", "age", *columns)])
+    encoded = out.write_table("encoded_requests", encode(needed.distinct(), levels, columns))
     return encoded.select("request_id", "active_indicators", "n_unseen")
 
 

@@ -100,16 +100,26 @@ def test_a_vocabulary_too_large_for_columns_is_refused(spark, monkeypatch):
         encoding.collect_levels(encoding.fit_levels(extract))
 
 
-@pytest.mark.parametrize("room_for_columns", [True, False])
-def test_stored_requests_carry_their_indicators(spark, odd_dir, tmp_path, monkeypatch, room_for_columns):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 99 if room_for_columns else 9)
-    encode_with_fitted_levels(spark, odd_dir, tmp_path)
-    names = stored(tmp_path / "feature_list").sort_by("feature_no")["feature_name"].to_pylist()
-    assert names[:12] == list(MODEL_FEATURES[:12])
-    requests = stored(tmp_path / "encoded_requests")
-    indicators = requests.column_names[requests.column_names.index("n_unseen") + 1 :]
-    assert len(indicators) == (len(names) - 12 if room_for_columns else 0)
-    for request in requests.to_pylist():
-        active = list(filter(None, [request[f"feature_no_of_{name}"] for name in encoding.CATEGORIES]))
-        assert "|".join(names[number - 1] for number in active) == request["active_indicators"]
-        assert all(request[name] == (number in active) for number, name in enumerate(indicators, 13))
+def active_names(out) -> dict[int, list[str]]:
+    """The indicators that are 1 in each stored request, as the saved feature list names them."""
+    names = {row["feature_no"]: row["feature_name"] for row in stored(out / "feature_list").to_pylist()}
+    assert [names[number] for number in range(1, 13)] == list(MODEL_FEATURES[:12])
+    requests = stored(out / "encoded_requests").to_pylist()
+    return {request["request_id"]: [names[number] for number in request["indicators"]] for request in requests}
+
+
+@pytest.mark.parametrize("n_levels", [10, 2000])
+def test_every_indicator_is_found_through_the_saved_list(spark, tmp_path, n_levels):
+    countries = ["France", "Germany", "germany", *(f"land {number}" for number in range(n_levels - 3))]
+    requests = [{"request_id": number, "geography": name, "age": 50} for number, name in enumerate(countries)]
+    extract = records(*[{"geography": name} for name in countries])
+    encode_with_fitted_levels(spark, write_tables(tmp_path, churn_records=extract, form_requests=requests), tmp_path)
+    expected = {number: [f"geography_{name}", "age_group_46-60"] for number, name in enumerate(countries)}
+    assert active_names(tmp_path) == expected | {0: ["age_group_46-60"]}
+
+
+def test_the_caller_chooses_the_columns_and_absent_ones_are_skipped(spark, tmp_path):
+    extract, requests = records({}, {"tenure": 7, "gender": "Male"}), [{"request_id": 1, "tenure": 7, "gender": "Male"}]
+    data_dir = write_tables(tmp_path, churn_records=extract, form_requests=requests)
+    encode_with_fitted_levels(spark, data_dir, tmp_path, ["branch", "tenure"])
+    assert active_names(tmp_path) == {1: ["tenure_7"]}
