@@ -50,10 +50,8 @@ def current_customers(records: DataFrame, updates: DataFrame, columns: Sequence[
 def newer_states(arriving: DataFrame, stored: DataFrame) -> DataFrame:
     """The arriving states that outrank the stored ones, each with the row it ``replaces``, if there is one.
 
-    Both sides have one row per customer. The stored side is first cut down to the arriving customers, so
-    a small delivery doesn't shuffle the whole table.
+    Both sides have one row per customer.
     """
-    touched = stored.join(arriving.select(CUSTOMER), CUSTOMER, "left_semi")
-    joined = arriving.join(touched.select(CUSTOMER, F.struct("*").alias("replaces")), CUSTOMER, "left")
+    joined = arriving.join(stored.select(CUSTOMER, F.struct("*").alias("replaces")), CUSTOMER, "left")
     stored_stamp = F.struct(*[F.col("replaces")[name].alias(name) for name in STAMP])
     return joined.where(F.struct(*STAMP) > stored_stamp)

@@ -7,7 +7,7 @@ from holdfast.operators.customers import newer_states
 from holdfast.runtime import checkpointed
 from holdfast.schema import CUSTOMER
 from holdfast.sources.folder import Folder
-from holdfast.sources.keyed_table import KeyedTable
+from holdfast.sources.keyed_table import KeyedTable, bucket_count
 
 INITIAL_VERSION = 0
 
@@ -16,7 +16,7 @@ class CustomerTable:
     """Holds state rows plus their ``origin``: ``kept`` from the extract, ``updated`` since, or ``inserted``."""
 
     def __init__(self, folder: Folder):
-        self.table = KeyedTable(folder, [CUSTOMER])
+        self.table = KeyedTable(folder, [CUSTOMER], bucket_count(folder.spark))
 
     def initialize(self, states: DataFrame) -> None:
         """Store the extract's states, unless the table exists already."""
@@ -28,7 +28,8 @@ class CustomerTable:
         With a ``version``, they are compared with the table as it was before that version, so a replay returns
         the same rows again and stores nothing.
         """
-        stored = self.table.read(None if version is None else version - 1)
+        states = checkpointed(states)
+        stored = self.table.find(states, None if version is None else version - 1)
         from_extract = F.col("replaces.origin").isin("kept", "updated")
         origin = F.when(from_extract, "updated").otherwise("inserted")
         changes = checkpointed(newer_states(states, stored).withColumn("origin", origin))

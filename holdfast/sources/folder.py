@@ -1,7 +1,7 @@
 """A folder on any file system that Spark can reach, holding named tables and small text files."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -58,10 +58,11 @@ class Folder:
         """Whether a write of this table ran to its end."""
         return self.exists(f"{name}/{SUCCESS_MARKER}")
 
-    def write_table(self, name: str, df: DataFrame) -> DataFrame:
+    def write_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``df`` as Parquet in place of an earlier table of that name, and return the stored table."""
         # The few rows of a table that the application itself put together belong in one file, in their order.
         writer = (df.coalesce(1) if df.isLocal() else df).write.mode("overwrite")
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self.path_of(name))
         return self.spark.read.schema(df.schema).parquet(self.path_of(name))
 

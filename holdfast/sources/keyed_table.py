@@ -1,87 +1,123 @@
 """A Parquet table with one row per key that takes upserts and deletions.
 
-Each version is a folder of its own, either a whole snapshot or just the rows that changed, and counts only once
-Spark has marked it complete. So an upsert costs as much as its rows, a stop midway leaves the previous version
-readable, and nothing that a reader may be using is rewritten. A table has one writer at a time.
+Rows lie in buckets by the hash of their key. Each version is a folder of its own with just the rows that changed, and
+counts only once it is marked complete. A bucket that has had many changes gets a new snapshot. So an upsert costs as
+much as its rows and a lookup as much as its buckets, a stop midway leaves the previous version readable, and nothing
+that a reader may be using is rewritten. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.copies import latest_per_key
+from holdfast.runtime import on_one_machine, shuffle_partitions
 from holdfast.sources.folder import Folder
+from holdfast.sources.tables import small_table
 
 _VERSION_NAME = re.compile(r"(\d{10})-(changes|snapshot)")
-_REMOVED = "_removed"
+_CONTENTS = "_contents.json"
+_REMOVED, _VERSION, _BUCKET = "_removed", "_version", "bucket"
 
 
-def _name(version: int, kind: str) -> str:
-    return f"{version:010d}-{kind}"
+def bucket_count(spark: SparkSession) -> int:
+    """The buckets for a new table that grows with the data: as many as the cluster is set to shuffle into."""
+    return spark.sparkContext.defaultParallelism if on_one_machine(spark) else shuffle_partitions(spark)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """``key`` names non-null columns. After ``compact_after`` change sets, a new snapshot takes them in."""
+    """``key`` names non-null columns. A table keeps the number of ``buckets`` that it was first written with."""
 
     folder: Folder
     key: Sequence[str]
+    buckets: int = 1
     compact_after: int = 16
 
     def latest_version(self) -> int | None:
-        chain = self._chain()
-        return chain[-1][0] if chain else None
+        return next((contents["version"] for contents in self._complete()), None)
 
     def exists(self) -> bool:
         return self.latest_version() is not None
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table at its latest version, or as it was at an earlier one."""
-        chain = self._chain(as_of)
-        if not chain:
-            raise FileNotFoundError(f"no complete version in {self.folder.path}")
-        snapshot = self.folder.read_table(_name(*chain[0]))
-        if len(chain) == 1:
-            return snapshot
-        schema = f"{snapshot.schema.toDDL()}, {_REMOVED} boolean"
-        change_sets = [
-            self.folder.read_table(_name(version, kind), schema).withColumn("_version", F.lit(version))
-            for version, kind in chain[1:]
-        ]
-        changes = reduce(DataFrame.union, change_sets)
-        latest = changes if len(change_sets) == 1 else latest_per_key(changes, self.key, ["_version"])
-        untouched = snapshot.join(changes, list(self.key), "left_anti").select(*snapshot.columns)
-        return untouched.union(latest.where(~F.col(_REMOVED)).select(*snapshot.columns))
+        return self._rows(as_of).drop(_REMOVED, _VERSION)
+
+    def find(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The rows that have one of the keys, which are read twice. Only their buckets are opened."""
+        touched = {row[0] for row in keys.select(self._bucket()).distinct().collect()}
+        return self._rows(as_of, touched, keys.select(*self.key)).drop(_REMOVED, _VERSION)
 
     def upsert(self, rows: DataFrame, version: int | None = None, remove_if: Column | None = None) -> None:
         """Store ``rows``, one per key, over the stored ones; those that meet ``remove_if`` delete their key.
 
         A ``version`` that is already stored is skipped, which makes a replayed micro-batch harmless.
         """
-        chain = self._chain()
-        latest = chain[-1][0] if chain else -1
-        version = latest + 1 if version is None else version
-        if version <= latest:
+        latest = self.latest_version()
+        first_free = 0 if latest is None else latest + 1
+        version = first_free if version is None else version
+        if version < first_free:
             return
         removed = F.lit(False) if remove_if is None else remove_if
-        if not chain:
-            self.folder.write_table(_name(version, "snapshot"), rows.where(~removed))
+        marked = rows.withColumns({_REMOVED: removed, _VERSION: F.lit(version).cast("bigint")})
+        if latest is None:
+            self._write(marked.where(~F.col(_REMOVED)), version, "snapshot")
             return
-        self.folder.write_table(_name(version, "changes"), rows.withColumn(_REMOVED, removed))
-        if len(chain) >= self.compact_after:
-            self.folder.write_table(_name(version, "snapshot"), self.read())
-
-    def _chain(self, as_of: int | None = None) -> list[tuple[int, str]]:
-        """The last complete snapshot and the complete change sets after it, oldest first."""
-        chain = []
+        self._write(marked, version, "changes")
+        changes = Counter(bucket for kind, bucket, _ in self._parts(version) if kind == "changes")
+        if due := {bucket for bucket, count in changes.items() if count >= self.compact_after}:
+            self._write(self._rows(version, due), version, "snapshot", replaces=due)
+
+    def _bucket_count(self) -> int:
+        return next((contents["n_buckets"] for contents in self._complete()), self.buckets)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self._bucket_count())).cast("int")
+
+    def _write(self, rows: DataFrame, version: int, kind: str, replaces: Collection[int] = ()) -> None:
+        name, bucketed = f"{version:010d}-{kind}", rows.withColumn(_BUCKET, self._bucket())
+        self.folder.write_table(name, bucketed.hint("rebalance", _BUCKET), partition_by=[_BUCKET])
+        filled = [int(entry.partition("=")[2]) for entry in (self.folder / name).entries() if "=" in entry]
+        contents = {"version": version, "schema": rows.schema.toNullable().toDDL(), "n_buckets": self._bucket_count()}
+        self.folder.write_json(f"{name}/{_CONTENTS}", {**contents, "filled": filled, "replaces": sorted(replaces)})
+
+    def _complete(self, as_of: int | None = None) -> Iterator[dict]:
+        """What each complete snapshot and change set holds, newest first."""
         for match in filter(None, map(_VERSION_NAME.fullmatch, reversed(self.folder.entries()))):
-            version, kind = int(match[1]), match[2]
-            if (as_of is None or version <= as_of) and self.folder.has_table(match[0]):
-                chain.insert(0, (version, kind))
-                if kind == "snapshot":
-                    break
-        return chain
+            if (as_of is None or int(match[1]) <= as_of) and (held := self.folder.read_json(f"{match[0]}/{_CONTENTS}")):
+                yield {**held, "name": match[0], "kind": match[2]}
+
+    def _parts(self, as_of: int | None) -> Iterator[tuple[str, int, str]]:
+        """The kind, bucket and path of each bucket's last snapshot and of its change sets since."""
+        replaced = set()
+        for contents in self._complete(as_of):
+            for bucket in set(contents["filled"]) - replaced:
+                yield contents["kind"], bucket, self.folder.path_of(f"{contents['name']}/{_BUCKET}={bucket}")
+            replaced.update(contents["replaces"])
+            if len(replaced) == contents["n_buckets"]:
+                return
+
+    def _rows(self, as_of: int | None, buckets: set[int] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        contents, spark = next(self._complete(as_of), None), self.folder.spark
+        if contents is None:
+            raise FileNotFoundError(f"no complete version in {self.folder.path}")
+        paths = {"snapshot": [], "changes": []}
+        for kind, bucket, path in self._parts(as_of):
+            if buckets is None or bucket in buckets:
+                paths[kind].append(path)
+
+        def scan(kind: str) -> DataFrame:
+            schema = contents["schema"]
+            rows = spark.read.schema(schema).parquet(*paths[kind]) if paths[kind] else small_table(spark, [], schema)
+            return rows if keys is None else rows.join(keys, list(self.key), "left_semi").select(*rows.columns)
+
+        if not paths["changes"]:
+            return scan("snapshot")
+        changes = scan("changes")
+        latest = latest_per_key(changes, self.key, [_VERSION]).where(~F.col(_REMOVED))
+        return latest.unionByName(scan("snapshot").join(changes, list(self.key), "left_anti"))

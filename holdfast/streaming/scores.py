@@ -1,5 +1,9 @@
 """Watching the log of model scores: alerts for customers and running quality figures for models."""
 
+from collections.abc import Callable
+from datetime import date
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +14,9 @@ from holdfast.operators.joins import lookup_join
 from holdfast.operators.metrics import CELLS, RATES, cell_counts, evaluable, has_probability
 from holdfast.operators.ordering import with_previous
 from holdfast.operators.reshape import with_expressions
+from holdfast.runtime import checkpointed
 from holdfast.sources.folder import Folder
-from holdfast.sources.keyed_table import KeyedTable
+from holdfast.sources.keyed_table import KeyedTable, bucket_count
 from holdfast.sources.tables import stream_table
 from holdfast.streaming.runner import FILES_PER_BATCH, for_each_batch, read_or_empty, upsert_to_table
 
@@ -20,21 +25,31 @@ _ORDER = ["scored_at", "score_id"]
 _SCORE_COLUMNS = ["score_id", *_SERIES, "scored_at", "probability"]
 
 
-def affected_scores(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The scores whose predecessor the arrivals may have changed, with their ``previous_probability``.
+def _lead_ins(series: DataFrame, probability: str) -> DataFrame:
+    """Stand-ins for the score before the arrivals of each series. Having no time, they sort first."""
+    return series.select(*_SERIES, F.col(probability).alias("probability")).dropna()
+
+
+def _overtaken(late: DataFrame, since: date, history: DataFrame) -> DataFrame:
+    """The stored scores that follow the ``oldest`` arrival of each ``late`` series, as they were last recorded."""
+    recent = lookup_join(history.where(F.col("day") >= since), late.select(*_SERIES, "oldest"), _SERIES, "inner")
+    return checkpointed(latest_per_key(recent.where(F.struct(*_ORDER) > F.col("oldest")), ["score_id"], ["batch"]))
+
+
+def with_context(arrived: DataFrame, newest: DataFrame, history: Callable[[], DataFrame]) -> DataFrame:
+    """The arrivals, the stored scores whose predecessor they may have changed, and a lead-in for each series.
 
-    These are a series' scores from its oldest arrival on. Of the history before that, only the last score is needed.
+    For a series whose scores arrive in order, its ``newest`` stored score is all that is needed. Only for the others is
+    the ``history`` read, from the day of the oldest late score on: the first score overtaken knows what came before.
     """
-    oldest = arrived.groupBy(*_SERIES).agg(F.min("scored_at").alias("oldest_arrival"))
-    history = lookup_join(earlier, oldest, _SERIES, "inner").select(
-        *_SCORE_COLUMNS, (F.col("scored_at") >= F.col("oldest_arrival")).alias("affected")
-    )
-    scores = (
-        arrived.select(*_SCORE_COLUMNS, F.lit(True).alias("affected"))
-        .union(history.where("affected"))
-        .union(latest_per_key(history.where(~F.col("affected")), _SERIES, _ORDER))
-    )
-    return with_previous(scores, _SERIES, _ORDER, "probability").where("affected").drop("affected")
+    series = checkpointed(arrived.groupBy(*_SERIES).agg(F.min(F.struct(*_ORDER)).alias("oldest")).join(newest, _SERIES))
+    in_order = F.struct(*_ORDER) < F.col("oldest")
+    parts = [arrived, _lead_ins(series.where(in_order), "probability")]
+    if since := series.where(~in_order).agg(F.min(utc_day(F.col("oldest.scored_at")))).first()[0]:
+        overtaken = _overtaken(series.where(~in_order), since, history())
+        firsts = overtaken.groupBy(*_SERIES).agg(F.min_by("previous_probability", F.struct(*_ORDER)).alias("before"))
+        parts += [overtaken.select(*_SCORE_COLUMNS), _lead_ins(firsts, "before")]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def stream_high_risk_alerts(
@@ -42,29 +57,35 @@ def stream_high_risk_alerts(
 ) -> DataFrame:
     """Keep in ``alerts`` every score with which a customer entered a model's high-risk tier.
 
-    A late score takes its place in the customer's series and can raise, change or withdraw an alert. That needs
-    the whole series, which is kept in the table ``history`` rather than as one customer's state in one task.
+    A late score takes its place in the customer's series and can raise, change or withdraw an alert. For that,
+    scores are kept by day in the table ``history`` rather than as one customer's state in one task.
     """
     out = Folder.for_output(spark, out_dir, "alerts")
-    alerts = KeyedTable(out / "alerts", ["score_id"])
+    alerts = KeyedTable(out / "alerts", ["score_id"], bucket_count(spark))
+    newest = KeyedTable(out / "newest_scores", _SERIES, bucket_count(spark))
     scores = (
         stream_table(spark, data_dir, "past_scores", files_per_batch)
         .where(F.col("customer_id").isNotNull() & has_probability())
         .select(*_SCORE_COLUMNS)
     )
-    schema = scores.schema.toDDL()
+    schema = f"{scores.schema.toDDL()}, previous_probability double"
+
+    def history_before(batch_id: int) -> DataFrame:
+        return out.read_table("history", f"{schema}, batch bigint, day date").where(F.col("batch") < batch_id)
 
     def update_alerts(batch: DataFrame, batch_id: int) -> None:
-        arrived = out.write_table(f"history/batch={batch_id}", batch)
-        if batch_id == 0:
-            affected = with_previous(arrived, _SERIES, _ORDER, "probability")
-        else:
-            affected = affected_scores(arrived, out.read_table("history", schema).where(F.col("batch") < batch_id))
+        rows = checkpointed(batch)
+        if batch_id > 0:
+            rows = with_context(rows, newest.find(rows, batch_id - 1), partial(history_before, batch_id))
+        affected = checkpointed(with_previous(rows, _SERIES, _ORDER, "probability").where("score_id IS NOT NULL"))
+        by_day = affected.withColumn("day", utc_day(F.col("scored_at"))).hint("rebalance", "day")
+        out.write_table(f"history/batch={batch_id}", by_day, partition_by=["day"])
+        newest.upsert(latest_per_key(affected.select(*_SCORE_COLUMNS), _SERIES, _ORDER), batch_id)
         stayed_high = F.coalesce(F.col("previous_probability") >= HIGH_RISK, F.lit(False))
         alerts.upsert(affected.where(F.col("probability") >= HIGH_RISK), batch_id, remove_if=stayed_high)
 
     for_each_batch(scores, out, update_alerts)
-    return read_or_empty(alerts, f"{schema}, previous_probability double")
+    return read_or_empty(alerts, schema)
 
 
 def stream_rolling_confusion(

@@ -106,8 +106,8 @@ def stop_when_writing(monkeypatch: pytest.MonkeyPatch, fragment: str) -> None:
     """Let the write of any table whose path holds ``fragment`` crash after its rows, before it is marked complete."""
     write_table = Folder.write_table
 
-    def write_or_stop(folder: Folder, name: str, df: DataFrame) -> DataFrame:
-        written = write_table(folder, name, df)
+    def write_or_stop(folder: Folder, name: str, df: DataFrame, **layout) -> DataFrame:
+        written = write_table(folder, name, df, **layout)
         if fragment in folder.path_of(name):
             Path(folder.path_of(name), SUCCESS_MARKER).unlink()
             raise Stopped(fragment)

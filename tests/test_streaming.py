@@ -70,6 +70,23 @@ def test_a_late_score_can_withdraw_and_restore_an_alert(spark, tmp_path):
     assert alerts_after(score_id=3, hour=5, probability=0.2) == {2: None, 1: 0.2}
 
 
+def test_history_is_read_only_for_late_scores_and_only_from_their_day_on(spark, tmp_path):
+    def alerts_after(*arrivals: tuple) -> dict:
+        rows = [(day, "model", 1, at(24 * day), probability, None) for day, probability in arrivals]
+        alerts = scores.stream_high_risk_alerts(spark, write_tables(tmp_path, past_scores=rows), tmp_path / "out")
+        return {row.score_id: row.previous_probability for row in alerts.collect()}
+
+    def make_unreadable(day: int) -> None:
+        [file] = tmp_path.glob(f"out/history/*/day={at(24 * day).date()}/*.parquet")
+        file.write_text("spoilt on purpose")
+
+    assert alerts_after((1, 0.1)) == {}
+    make_unreadable(1)
+    assert alerts_after((3, 0.2), (9, 0.9)) == {9: 0.2}
+    make_unreadable(3)
+    assert alerts_after((5, 0.7)) == {5: 0.2}
+
+
 def test_no_export_is_missed_or_loaded_twice(spark, tmp_path):
     lines, out = odd_data.tables()["export_lines"], tmp_path / "out"
     data_dir = write_tables(tmp_path, export_lines=[line for line in lines if line[0] == "mixed.csv"])

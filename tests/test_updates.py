@@ -39,6 +39,18 @@ def test_every_version_reads_like_a_dictionary_with_the_same_changes(table, tmp_
     assert len(list(tmp_path.glob("*-snapshot"))) == 2
 
 
+def test_a_small_delivery_opens_and_compacts_only_its_own_bucket(spark, tmp_path):
+    table = KeyedTable(Folder(spark, str(tmp_path)), ["key"], buckets=8, compact_after=2)
+    upsert(table, dict.fromkeys(range(100), 0))
+    for value in (1, None, 3):
+        upsert(table, {5: value})
+    found = KeyedTable(table.folder, ["key"]).find(small_table(spark, [(5,)], "key int"))
+    [compacted] = tmp_path.glob("0000000002-snapshot/bucket=*")
+    assert found.collect() == [(5, 3)] and {path.split("/")[-2] for path in found.inputFiles()} == {compacted.name}
+    assert dict(table.read().collect()) == dict.fromkeys(range(100), 0) | {5: 3}
+    assert dict(table.read(2).collect()) == dict.fromkeys(set(range(100)) - {5}, 0)
+
+
 def test_an_unfinished_version_is_ignored_and_a_replayed_one_skipped(table, monkeypatch):
     upsert(table, {1: 10})
     with monkeypatch.context() as patch, pytest.raises(Stopped):
