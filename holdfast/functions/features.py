@@ -28,6 +28,10 @@ STANDARD_LEVELS = {
 }
 
 
+def plain_name(text: str) -> str:
+    return re.sub("[^a-z0-9]+", "_", text.lower().replace("+", "_plus"))
+
+
 def _indicators(levels: Levels) -> dict[str, tuple[str, str]]:
     """The category and level behind each indicator, by feature name.
 
@@ -36,7 +40,7 @@ def _indicators(levels: Levels) -> dict[str, tuple[str, str]]:
     indicators = {}
     for category, values in levels.items():
         for number, level in enumerate(values[1:], 2):
-            name = re.sub("[^a-z0-9]+", "_", f"{category}_{level}".lower().replace("+", "_plus"))
+            name = plain_name(f"{category}_{level}")
             indicators[f"{name}__{number}" if name in indicators else name] = (category, level)
     return indicators
 

@@ -1,6 +1,7 @@
 """Every job of the library, grouped by topic."""
 
 from holdfast.plans import (
+    any_table,
     end_to_end,
     evaluation,
     exploration,
@@ -9,6 +10,7 @@ from holdfast.plans import (
     ingest,
     profiling,
     quality,
+    score_logs,
     scoring,
     splitting,
     training,
@@ -59,16 +61,21 @@ JOBS = (
     fitting.logistic_coefficients,
     fitting.cross_validate_logistic,
     fitting.forest_feature_importance,
+    fitting.trained_model_importance,
     fitting.leakage_ablation,
     training.train_churn_model,
     training.train_from_features,
     training.evaluate_trained_model,
     training.evaluate_saved_model,
+    training.evaluate_on_table,
+    training.evaluate_on_later_records,
     training.score_with_learned_levels,
     training.compare_candidate_models,
     training.forest_grid_search,
     training.tune_winning_model,
     training.retrain_and_promote,
+    any_table.train_on_files,
+    any_table.train_on_any_table,
     scoring.predict_customer,
     scoring.predict_from_payloads,
     scoring.assess_form_requests,
@@ -77,8 +84,12 @@ JOBS = (
     scoring.backtest_saved_models,
     scoring.retention_outreach_list,
     scoring.saved_model_importance,
+    scoring.model_importance,
     scoring.linear_risk_drivers,
     scoring.forest_shapley_values,
+    scoring.what_if_risk_curves,
+    score_logs.label_served_scores,
+    score_logs.calibrate_probabilities,
     evaluation.risk_tier_summary,
     evaluation.confusion_matrix,
     evaluation.model_metrics,

@@ -1,5 +1,6 @@
 """Gradient-boosted trees, kept in MLlib's own form."""
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -28,6 +29,10 @@ class BoostedModel:
     def save(self, folder: Folder) -> None:
         self.trees.write().overwrite().save(folder.path_of("boosted_trees"))
 
+    def digest(self) -> int:
+        """A number that tells this model from others of its kind."""
+        return zlib.crc32(self.trees.toDebugString.partition("\n")[2].encode())
+
     def score(self, df: DataFrame) -> DataFrame:
         """Add the churn ``probability``; null unless every feature is finite."""
         scored = self.trees.transform(df.withColumn("features", feature_vector(self.features)))

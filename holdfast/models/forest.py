@@ -4,10 +4,9 @@ A small forest is compiled into a column expression. A larger one is broadcast a
 batches, in as many parts as it takes to keep each broadcast within ``PART_NODES``.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import EmptyModelError, TooManyRowsError
 from holdfast.functions.features import MODEL_FEATURES, is_complete
-from holdfast.functions.sql_text import literals, quoted
+from holdfast.functions.sql_text import literals, quoted, sum_of
 from holdfast.models.trees import Trees, gain_shares, share_sums
 from holdfast.operators.reshape import computed_once
 from holdfast.runtime import checkpointed, collect_at_most
@@ -59,32 +58,24 @@ class ForestModel:
     def save(self, folder: Folder) -> None:
         folder.write_table(f"{TABLE}.parquet", self.nodes)
 
+    def digest(self) -> int:
+        """A number that tells this model from others of its kind."""
+        return self.nodes.agg(F.bit_xor(F.xxhash64(*self.nodes.columns))).first()[0]
+
     def score(self, df: DataFrame) -> DataFrame:
         """Add the churn ``probability``; null unless every feature is finite."""
         trees = self._whole_if_small
         if trees and all(len(list(trees.split_levels(root))) <= EXPRESSION_DEPTH for root in trees.roots):
             scored = df.withColumn("probability", self._expression(trees))
         else:
-            whole = self.score_variants(df, [(math.inf, math.inf)])
-            scored = whole.withColumn("probability", F.get("probabilities", 0)).drop("probabilities")
+            mean = F.when(is_complete(self.features), F.get("sums", 0) / self.tree_count)
+            scored = self.sum_over_trees(df, share_sums).withColumn("probability", mean).drop("sums")
         return computed_once(scored, ["probability"])
 
-    def score_variants(self, df: DataFrame, variants: Sequence[tuple[float, float]]) -> DataFrame:
-        """Add ``probabilities``: one for each variant, which uses only the first n trees down to a depth."""
-        summed = self.sum_over_trees(df, partial(share_sums, variants=variants))
-        means = [F.get("sums", index) / min(trees, self.tree_count) for index, (trees, _) in enumerate(variants)]
-        return summed.withColumn("probabilities", F.when(is_complete(self.features), F.array(*means))).drop("sums")
-
     def sum_over_trees(self, df: DataFrame, kernel: Kernel) -> DataFrame:
-        """Add the array ``sums``: what ``kernel`` returns for each row, added up over the parts of the forest."""
-        for trees in self.parts():
-            sums = self._apply(kernel, trees)
-            if trees.first:
-                # Finishing the earlier parts first keeps one part at a time in the executors' memory.
-                df = df if df.isStreaming else checkpointed(df)
-                sums = F.zip_with("sums", sums, lambda before, added: before + added)
-            df = df.withColumn("sums", sums)
-        return df
+        """Add the array ``sums``: what ``kernel`` returns for each row, added up in one pass over the rows."""
+        of_parts = [self._apply(kernel, trees) for trees in self.parts()]
+        return df.withColumn("sums", reduce(partial(F.zip_with, f=lambda before, added: before + added), of_parts))
 
     def parts(self) -> Iterator[Trees]:
         """The trees in name order, in groups of at most ``part_nodes`` nodes."""
@@ -97,7 +88,7 @@ class ForestModel:
             room = ends[first] - sizes[first] + self.part_nodes
             after = int(np.searchsorted(ends, room, side="right"))
             part = self.nodes.where(f"tree_name IN ({literals(names[first:after])})")
-            yield Trees.from_nodes(part.toArrow(), first)
+            yield Trees.from_nodes(part.toArrow())
             first = after
 
     def importances(self, spark: SparkSession) -> DataFrame:
@@ -138,7 +129,7 @@ class ForestModel:
         # Whole-stage code generation would put all trees in one method, too long for the JVM to compile.
         # A higher-order function opts the projection out of it, and Spark then generates short methods.
         complete = F.forall(F.array(is_complete(self.features)), lambda holds: holds)
-        return F.when(complete, F.expr(" + ".join(map(sql, trees.roots))) / len(trees.roots))
+        return F.when(complete, F.expr(sum_of(list(map(sql, trees.roots)))) / len(trees.roots))
 
     def _apply(self, kernel: Kernel, trees: Trees) -> Column:
         shipped = self.nodes.sparkSession.sparkContext.broadcast(tuple(trees))

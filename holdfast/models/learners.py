@@ -1,9 +1,15 @@
-"""The four model families and their settings. MLlib does the fitting, over all training rows."""
+"""The four model families and their settings. MLlib does the fitting.
+
+The logistic model learns from all training rows. Trees grow with their rows, and MLlib holds them in the application
+while it grows them, so the tree families learn from at most ``max_train_rows``, a stratified sample by seeded hash.
+Scoring and evaluation always cover every row.
+"""
 
 import math
 import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import cached_property, partial
 
 import pyarrow as pa
@@ -15,9 +21,9 @@ from holdfast.errors import MissingClassError
 from holdfast.functions.features import MODEL_FEATURES
 from holdfast.functions.sql_text import literals, ratio_or_zero
 from holdfast.models.boosted import BoostedModel
-from holdfast.models.forest import PART_NODES, ForestModel
+from holdfast.models.forest import ForestModel
 from holdfast.models.linear import INTERCEPT, LinearModel, Term
-from holdfast.operators.sampling import balanced_weights, boosting_weights, class_counts, row_weight
+from holdfast.operators.sampling import balanced_weights, boosting_weights, class_counts, row_weight, stratified_sample
 from holdfast.operators.scaling import Scaler, feature_vector
 from holdfast.runtime import checkpointed, run_concurrently
 from holdfast.schema import CLASS_NAMES, LABEL, SEED, ddl
@@ -27,13 +33,13 @@ from holdfast.sources.folder import Folder
 UNLIMITED_DEPTH = 30
 # Every task reports statistics for every open node, so trees grow faster on few, well-filled partitions. Up to
 # MANY_TASKS tasks get MIN_ROWS_PER_TASK rows each; more are added once those hold MAX_ROWS_PER_TASK.
-MIN_ROWS_PER_TASK = 100_000
+MIN_ROWS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 2_000_000
 MANY_TASKS = 256
-# MLlib keeps the trees of a running fit in the application's memory. A forest is therefore grown in groups that
-# cannot exceed PART_NODES nodes, FITS_AT_ONCE at a time, and each is stored when done. For that to hold of a single
-# tree, a leaf needs this share of the weight, which is less than one record until a class has a million.
-MIN_LEAF_SHARE = 2 / PART_NODES
+MAX_TRAIN_ROWS = 100_000
+SPLIT_CANDIDATES = 256
+# A forest is grown in groups of this many trees, each with its own seed and stored when done.
+GROUP_TREES = 50
 FITS_AT_ONCE = 8
 
 _RUNNING_FITS = threading.BoundedSemaphore(FITS_AT_ONCE)
@@ -50,16 +56,20 @@ _MLLIB_NODES = """
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows with finite ``features`` and a unique ``key``. They are read several times."""
+    """Labelled rows with finite ``features`` and a unique ``key``. They are read several times.
+
+    ``counted`` may give the rows of each class, if they are known already.
+    """
 
     rows: DataFrame
     key: str = "row_no"
     features: Sequence[str] = MODEL_FEATURES
+    counted: Mapping[int, int] | None = None
 
     @cached_property
     def class_counts(self) -> dict[int, int]:
-        counts = class_counts(self.rows)
-        if missing := [name for label, name in CLASS_NAMES.items() if label not in counts]:
+        counts = dict(self.counted or class_counts(self.rows))
+        if missing := [name for label, name in CLASS_NAMES.items() if not counts.get(label)]:
             raise MissingClassError(f"cannot train without usable records of class {' and '.join(missing)}")
         return counts
 
@@ -76,6 +86,13 @@ class TrainingSet:
         needed = math.ceil(self.size / MAX_ROWS_PER_TASK)
         return max(needed, min(MANY_TASKS, math.ceil(self.size / MIN_ROWS_PER_TASK)))
 
+    def at_most(self, rows: int, seed: int) -> "TrainingSet":
+        """No more than ``rows`` of the rows, in the same class shares, except that each class keeps a row."""
+        if self.size <= rows:
+            return self
+        sample = stratified_sample(self.rows, self.key, Fraction(rows, self.size), seed)
+        return TrainingSet(checkpointed(sample.repartition(self.key)), self.key, self.features)
+
     def standardized_vectors(self, weights: Mapping[int, float]) -> DataFrame:
         return self._vectors(self.scaler.transform(self.rows.coalesce(self.tasks)), weights)
 
@@ -117,17 +134,18 @@ class Logistic:
 
 @dataclass(frozen=True)
 class Tree:
-    """One class-balanced tree on all rows and features. Splits are chosen among ``bins`` quantiles."""
+    """One class-balanced tree that tries all features. Splits are chosen among ``bins`` quantiles."""
 
     max_depth: int = UNLIMITED_DEPTH
     min_leaf: int = 1
-    bins: int = 32
+    bins: int = SPLIT_CANDIDATES
     seed: int = SEED
+    max_train_rows: int = MAX_TRAIN_ROWS
 
     name = "decision_tree"
 
     def fit(self, data: TrainingSet) -> ForestModel:
-        return _grow(data, self, trees=1, group_size=1, bootstrap=False, featureSubsetStrategy="all")
+        return _grow(data, self, trees=1, bootstrap=False, featureSubsetStrategy="all")
 
 
 @dataclass(frozen=True)
@@ -137,17 +155,14 @@ class Forest:
     trees: int = 200
     max_depth: int = UNLIMITED_DEPTH
     min_leaf: int = 1
-    bins: int = 32
+    bins: int = SPLIT_CANDIDATES
     seed: int = SEED
+    max_train_rows: int = MAX_TRAIN_ROWS
 
     name = "random_forest"
 
     def fit(self, data: TrainingSet) -> ForestModel:
-        most_nodes = 2 * min(2**self.max_depth, math.ceil(data.size / self.min_leaf))
-        # Rows that fill only a few tasks leave cores free for further groups.
-        to_fill_cores = math.ceil(self.trees * data.tasks / FITS_AT_ONCE)
-        group_size = max(1, min(PART_NODES // most_nodes, to_fill_cores))
-        return _grow(data, self, self.trees, group_size, bootstrap=True, featureSubsetStrategy="sqrt")
+        return _grow(data, self, self.trees, bootstrap=True, featureSubsetStrategy="sqrt")
 
 
 @dataclass(frozen=True)
@@ -157,12 +172,14 @@ class Boosting:
     iterations: int = 200
     max_depth: int = 6
     learning_rate: float = 0.3
-    bins: int = 32
+    bins: int = SPLIT_CANDIDATES
     seed: int = SEED
+    max_train_rows: int = MAX_TRAIN_ROWS
 
     name = "boosted_trees"
 
     def fit(self, data: TrainingSet) -> BoostedModel:
+        data = data.at_most(self.max_train_rows, self.seed)
         estimator = GBTClassifier(
             weightCol="weight",
             maxIter=self.iterations,
@@ -182,18 +199,17 @@ CANDIDATES = (Logistic(), Tree(), Forest(), Boosting())
 PRODUCTION_FOREST = Forest(trees=200, max_depth=10, min_leaf=5)
 
 
-def _grow(data: TrainingSet, shape: Tree | Forest, trees: int, group_size: int, **sampling) -> ForestModel:
-    """Fit the trees as MLlib forests of ``group_size`` each, and gather them in one node table."""
-    spark = data.rows.sparkSession
+def _grow(data: TrainingSet, shape: Tree | Forest, trees: int, **sampling) -> ForestModel:
+    """Fit the trees as MLlib forests of ``GROUP_TREES`` each, and gather them in one node table."""
+    spark, data = data.rows.sparkSession, data.at_most(shape.max_train_rows, shape.seed)
     vectors = data.stored_vectors(balanced_weights(data.class_counts))
 
     def grow_group(folder: Folder, number: int, first_tree: int) -> str:
         estimator = RandomForestClassifier(
             weightCol="weight",
-            numTrees=min(group_size, trees - first_tree),
+            numTrees=min(GROUP_TREES, trees - first_tree),
             maxDepth=shape.max_depth,
             minInstancesPerNode=shape.min_leaf,
-            minWeightFractionPerNode=MIN_LEAF_SHARE,
             maxBins=shape.bins,
             cacheNodeIds=True,
             # MLlib adds the partition number to the seed, so the groups' seeds lie far apart.
@@ -206,7 +222,7 @@ def _grow(data: TrainingSet, shape: Tree | Forest, trees: int, group_size: int,
         return f"{path}/data"
 
     with Folder.temporary(spark, "trees") as folder:
-        groups = enumerate(range(0, trees, group_size))
+        groups = enumerate(range(0, trees, GROUP_TREES))
         paths = run_concurrently(spark, [partial(grow_group, folder, *group) for group in groups], FITS_AT_ONCE)
         saved = spark.read.schema(_MLLIB_NODES).option("basePath", folder.path).parquet(*paths)
         per_tree = _flat_nodes(saved, data.features).groupBy("tree_name")

@@ -1,6 +1,5 @@
 """Choosing among models: comparison on held-out rows, and grid search by cross-validation."""
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, astuple, dataclass, replace
 from functools import cached_property, partial
@@ -14,6 +13,7 @@ from holdfast.errors import HoldfastError, MissingClassError
 from holdfast.functions.features import STANDARD_LEVELS, Levels, feature_names
 from holdfast.models.learners import UNLIMITED_DEPTH, Boosting, Forest, Learner, Logistic, Model, TrainingSet, Tree
 from holdfast.models.store import SavedModel, load_model, save_model
+from holdfast.operators.any_table import encoded_names
 from holdfast.operators.metrics import binary_metrics, metrics_of_models, stack_cases, with_auc_rank
 from holdfast.operators.sampling import FOLDS, TEST_SHARE, Holdout, draw, with_folds
 from holdfast.runtime import checkpointed, run_concurrently
@@ -33,11 +33,12 @@ GRIDS = {
 
 @dataclass(frozen=True)
 class SplitData:
-    """Usable rows, stored once, with their split into train and test and the levels behind their features."""
+    """Usable rows, stored once, with their split into train and test and, as in ``SavedModel``, their encoding."""
 
     rows: DataFrame
     holdout: Holdout
     levels: Levels
+    numbers: Sequence[str] | None = None
 
     @classmethod
     def of(
@@ -48,7 +49,8 @@ class SplitData:
 
     @cached_property
     def train(self) -> TrainingSet:
-        return TrainingSet(self.holdout.train(self.rows), self.holdout.key, feature_names(self.levels))
+        features = encoded_names(self.numbers, self.levels) if self.numbers is not None else feature_names(self.levels)
+        return TrainingSet(self.holdout.train(self.rows), self.holdout.key, features, dict(self.holdout.train_sizes))
 
     @property
     def test(self) -> DataFrame:
@@ -56,7 +58,7 @@ class SplitData:
 
     def fit(self, learner: Learner) -> SavedModel:
         """A model fitted on train, with what it takes to rebuild its features and its test set."""
-        return SavedModel(learner.fit(self.train), self.levels, self.holdout)
+        return SavedModel(learner.fit(self.train), self.levels, self.holdout, self.numbers)
 
     def fit_and_save(self, learner: Learner, folder: Folder) -> Model:
         """Returns the model as loaded back from ``folder``, so that what gets measured is what was saved."""
@@ -94,27 +96,23 @@ class Trial:
 def grid_search(base: Learner, grid: Grid, data: TrainingSet, progress: Folder, folds: int = FOLDS) -> list[Trial]:
     """Cross-validate ``base`` with every combination in ``grid``; best first, ties by ascending settings.
 
-    Each result is stored in ``progress`` under a fingerprint of the data as soon as it is known, so a restart
-    evaluates only what is missing and changed data never meets stale results.
+    Every setting is fitted by itself in every fold. Each result is stored in ``progress`` under a fingerprint of the
+    data as soon as it is known, so a restart evaluates only what is missing and changed data never meets stale results.
     """
     if min(data.class_counts.values()) < folds:
         raise MissingClassError(f"{folds} folds need at least {folds} usable records of each class")
     learners = [replace(base, **dict(zip(grid, values, strict=True))) for values in product(*grid.values())]
     folded = with_folds(data.rows, draw(data.key), folds)
+    others = [TrainingSet(folded.where(F.col("fold") != fold), data.key, data.features) for fold in range(folds)]
     digest = data.rows.agg(F.hex(F.bit_xor(F.xxhash64(data.key, LABEL, *data.features)))).first()[0]
     results = progress / f"{data.size}-rows-{digest}-{folds}-folds"
 
-    def evaluate(fold: int, group: Sequence[Learner]) -> None:
-        train = replace(data, rows=folded.where(F.col("fold") != fold))
-        cases = _score_settings(group, train, folded.where(F.col("fold") == fold))
-        for row in binary_metrics(cases, ["setting"]).collect():
-            results.write_json(_result_name(group[row.setting], fold), {"roc_auc": row.roc_auc})
+    def evaluate(learner: Learner, fold: int) -> None:
+        cases = learner.fit(others[fold]).score(folded.where(F.col("fold") == fold))
+        results.write_json(_result_name(learner, fold), {"roc_auc": binary_metrics(cases).first().roc_auc})
 
-    missing = defaultdict(list)
-    for learner, fold in product(learners, range(folds)):
-        if results.read_json(_result_name(learner, fold)) is None:
-            missing[fold, _fit_identity(learner)].append(learner)
-    run_concurrently(data.rows.sparkSession, [partial(evaluate, fold, group) for (fold, _), group in missing.items()])
+    missing = [fit for fit in product(learners, range(folds)) if results.read_json(_result_name(*fit)) is None]
+    run_concurrently(data.rows.sparkSession, [partial(evaluate, *fit) for fit in missing])
 
     trials = [
         Trial(learner, [results.read_json(_result_name(learner, fold))["roc_auc"] for fold in range(folds)])
@@ -126,22 +124,3 @@ def grid_search(base: Learner, grid: Grid, data: TrainingSet, progress: Folder,
 def _result_name(learner: Learner, fold: int) -> str:
     settings = "-".join(f"{name}_{value}" for name, value in asdict(learner).items())
     return f"{learner.name}-{settings}-fold_{fold}.json"
-
-
-def _fit_identity(learner: Learner) -> Learner:
-    """Equal for settings that one fit can serve.
-
-    A forest's first trees are a smaller forest, and its top levels a shallower one. So forests that differ only
-    in size and depth are all read off the largest, which turns the standard grid's 54 fits into 6.
-    """
-    return replace(learner, trees=0, max_depth=0) if isinstance(learner, Forest) else learner
-
-
-def _score_settings(group: Sequence[Learner], train: TrainingSet, held_out: DataFrame) -> DataFrame:
-    """The held-out cases under each ``setting`` of a group that shares a fit, numbered from 0."""
-    if not isinstance(group[0], Forest):
-        return stack_cases(dict(enumerate(learner.fit(train).score(held_out) for learner in group)), "setting")
-    variants = [(learner.trees, learner.max_depth) for learner in group]
-    trees, max_depth = map(max, zip(*variants, strict=True))
-    scored = replace(group[0], trees=trees, max_depth=max_depth).fit(train).score_variants(held_out, variants)
-    return scored.select(LABEL, F.posexplode_outer("probabilities").alias("setting", "probability"))

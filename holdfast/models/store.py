@@ -13,12 +13,14 @@ from holdfast.models.boosted import BoostedModel
 from holdfast.models.forest import ForestModel
 from holdfast.models.learners import Learner, Model
 from holdfast.models.linear import LinearModel
+from holdfast.operators.any_table import encode_columns
 from holdfast.operators.features import select_features
 from holdfast.operators.sampling import Holdout
 from holdfast.sources.folder import Folder
 
-# The name of the model folder inside a job's output folder, and of the file in it that describes the model.
+# The names of the model folder inside a job's output folder, of its saves, and of the file that describes each.
 MODEL = "model"
+SAVES = "saves"
 MANIFEST = "model.json"
 
 _MODEL_CLASSES = {cls.kind: cls for cls in (LinearModel, ForestModel, BoostedModel)}
@@ -26,15 +28,21 @@ _MODEL_CLASSES = {cls.kind: cls for cls in (LinearModel, ForestModel, BoostedMod
 
 @dataclass(frozen=True)
 class SavedModel:
-    """A model, the category levels behind its features, and the split that it was trained under, if any."""
+    """A model, the category levels behind its features, and the split that it was trained under, if any.
+
+    A model of customer records has no ``numbers``. For one of any other table, they are its numeric columns.
+    """
 
     model: Model
     levels: Levels = field(default_factory=STANDARD_LEVELS.copy)
     holdout: Holdout | None = None
+    numbers: Sequence[str] | None = None
 
     def features(self, inputs: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep`` and the features of raw inputs, built as they were for training."""
-        return select_features(inputs, keep, self.levels)
+        if self.numbers is None:
+            return select_features(inputs, keep, self.levels)
+        return encode_columns(inputs, keep, self.numbers, self.levels)
 
     def assess(self, inputs: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep``, the features, the exact ``probability`` and the assessment of each row of raw inputs."""
@@ -49,30 +57,38 @@ class SavedModel:
 def save_model(folder: Folder, saved: SavedModel, learner: Learner | None = None) -> None:
     """Store a model with its ordered feature list and the settings of its ``learner``, in place of an earlier one.
 
-    The manifest is emptied first and filled last, so a half-replaced model can't be loaded.
+    Each save goes to a new folder and counts once its manifest is whole. Until then the earlier model is served.
     """
-    folder.write_text(MANIFEST, "")
+    folder = folder / SAVES / _next_number(folder / SAVES)
     saved.model.save(folder)
     manifest = {
         "kind": saved.model.kind,
         "features": list(saved.model.features),
         "levels": saved.levels,
+        "numbers": saved.numbers,
         "learner": learner and {"name": learner.name, **asdict(learner)},
         "holdout": saved.holdout and asdict(saved.holdout),
     }
     folder.write_json(MANIFEST, manifest)
 
 
+def _last_save(folder: Folder) -> Folder | None:
+    saves = [folder / SAVES / number for number in reversed((folder / SAVES).entries())]
+    return next((save for save in (*saves, folder) if save.read_json(MANIFEST)), None)
+
+
 def has_model(folder: Folder) -> bool:
-    return folder.read_json(MANIFEST) is not None
+    return _last_save(folder) is not None
 
 
 def load_model(folder: Folder) -> SavedModel:
-    manifest = folder.read_json(MANIFEST)
-    if manifest is None:
+    save = _last_save(folder)
+    if save is None:
         raise EmptyModelError(f"no completely saved model in {folder.path}")
-    model = _MODEL_CLASSES[manifest["kind"]].load(folder, tuple(manifest["features"]))
-    return SavedModel(model, manifest["levels"], manifest["holdout"] and Holdout(**manifest["holdout"]))
+    manifest = save.read_json(MANIFEST)
+    model = _MODEL_CLASSES[manifest["kind"]].load(save, tuple(manifest["features"]))
+    holdout = manifest["holdout"] and Holdout(**manifest["holdout"])
+    return SavedModel(model, manifest["levels"], holdout, manifest.get("numbers"))
 
 
 @dataclass(frozen=True)
@@ -109,7 +125,7 @@ def serving_model(folder: Folder, bare_table: type[LinearModel | ForestModel] =
     registry = ModelRegistry(folder)
     if version := registry.in_service():
         return load_model(registry.version_folder(version))
-    return load_model(folder) if folder.exists(MANIFEST) else SavedModel(bare_table.load(folder))
+    return load_model(folder) if folder.exists(SAVES) or has_model(folder) else SavedModel(bare_table.load(folder))
 
 
 def _next_number(folder: Folder) -> str:

@@ -1,6 +1,6 @@
 """Decision trees as flat arrays, the form in which tasks apply them to batches of rows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -10,9 +10,8 @@ import pyarrow.compute as pc
 
 
 class Trees(NamedTuple):
-    """Some trees of a forest, the first of them being tree number ``first``. A leaf is its own child."""
+    """Some trees of a forest. A leaf is its own child."""
 
-    first: int
     names: list[str]
     roots: np.ndarray
     feature: np.ndarray
@@ -22,7 +21,7 @@ class Trees(NamedTuple):
     share: np.ndarray
 
     @classmethod
-    def from_nodes(cls, nodes: pa.Table, first: int = 0) -> "Trees":
+    def from_nodes(cls, nodes: pa.Table) -> "Trees":
         """Link the rows of a node table. A node that lacks a feature, a threshold or a child is a leaf."""
         nodes = nodes.sort_by("tree_name")
 
@@ -35,7 +34,6 @@ class Trees(NamedTuple):
         feature, threshold = named.indices.fill_null(-1).to_numpy(), nodes["threshold"].to_numpy()
         splits = (feature >= 0) & ~np.isnan(threshold) & (children >= 0).all(axis=1)
         return cls(
-            first=first,
             names=named.dictionary.to_pylist(),
             roots=np.flatnonzero(pc.equal(nodes["node_path"], "T")),
             feature=np.where(splits, feature, -1),
@@ -53,8 +51,8 @@ class Trees(NamedTuple):
             level = self.children[level].ravel()
 
 
-def share_sums(trees: Trees, values: np.ndarray, variants: Sequence[tuple[float, float]]) -> np.ndarray:
-    """For each variant (number of trees, depth) and customer, the sum of the churn shares reached.
+def share_sums(trees: Trees, values: np.ndarray) -> np.ndarray:
+    """A single row with the sum of the churn shares that each customer reaches.
 
     ``values`` has a row per customer and a column per name in ``trees.names``. All customers descend a tree
     together, one level at a time.
@@ -64,17 +62,13 @@ def share_sums(trees: Trees, values: np.ndarray, variants: Sequence[tuple[float,
     count, width = values.shape
     flat, row_starts, children = values.ravel(), np.arange(count) * width, trees.children.ravel()
     columns = np.maximum(trees.feature, 0, dtype=np.intp)
-    sums = np.zeros((len(variants), count))
-    for number, root in enumerate(trees.roots, trees.first):
+    sums = np.zeros((1, count))
+    for root in trees.roots:
         node = np.full(count, root)
-        visited = [node]
         for _ in trees.split_levels(root):
             goes_right = at(flat, row_starts + at(columns, node)) > at(trees.threshold, node)
             node = at(children, 2 * node + goes_right)
-            visited.append(node)
-        for total, (tree_count, depth) in zip(sums, variants, strict=True):
-            if number < tree_count:
-                total += at(trees.share, visited[min(depth, len(visited) - 1)])
+        sums += at(trees.share, node)
     return sums
 
 

@@ -9,6 +9,7 @@ The rows passed in have a label of 0 or 1 and a unique integer key.
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import HoldfastError
 from holdfast.functions.numeric import add_up, any_of, flag
 from holdfast.functions.sql_text import literal
-from holdfast.operators.order_statistics import values_at_ranks
+from holdfast.operators.order_statistics import Ranked, values_at_ranks
 from holdfast.operators.reshape import as_rows
 from holdfast.runtime import cached
 from holdfast.schema import CLASS_NAMES, LABEL, SEED
@@ -30,15 +31,29 @@ def draw(key: str, seed: int = SEED) -> Column:
     return F.xxhash64(F.lit(seed), F.col(key).cast("bigint"))
 
 
-def class_cutoffs(df: DataFrame, order: Column, ranks: Callable[[int], Sequence[int]]) -> list[tuple[int, int]]:
-    """The label and the exact value of the integer ``order`` at each wanted rank of each class.
+def _ranked_classes(df: DataFrame, order: Column, ranks: Callable[[int], Sequence[int]]) -> dict[int, Ranked]:
+    """The size of each class, and the exact values of the integer ``order`` at its wanted ranks.
 
     ``ranks`` turns a class's size into ranks counted from 1; a rank of 0 is left out.
     """
     by_class = [F.when(F.col(LABEL) == label, order).alias(name) for label, name in CLASS_NAMES.items()]
     with cached(df.select(*by_class)) as values:
         found = values_at_ranks(values, ranks)
-    return [(label, value) for label, name in CLASS_NAMES.items() for value in found[name].values]
+    return {label: found[name] for label, name in CLASS_NAMES.items()}
+
+
+def _cutoffs(classes: Mapping[int, Ranked]) -> list[tuple[int, int]]:
+    return [(label, value) for label, ranked in classes.items() for value in ranked.values]
+
+
+def _within(order: Column, cutoffs: Sequence[tuple[int, int]]) -> Column:
+    return any_of((F.col(LABEL) == label) & (order <= cutoff) for label, cutoff in cutoffs)
+
+
+def stratified_sample(df: DataFrame, key: str, share: Fraction, seed: int) -> DataFrame:
+    """``share`` of each class, rounded down but at least one row. The choice is independent of splits and folds."""
+    order = F.xxhash64(draw(key, seed))
+    return df.where(_within(order, _cutoffs(_ranked_classes(df, order, lambda n: [max(1, math.floor(n * share))]))))
 
 
 @dataclass(frozen=True)
@@ -48,17 +63,22 @@ class Holdout:
     key: str
     seed: int
     cutoffs: Sequence[tuple[int, int]]
+    train_sizes: Sequence[tuple[int, int]] = ()
 
     @classmethod
     def fit(cls, df: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> "Holdout":
         """Hold out ``test_share`` of each class, rounded to the nearest row."""
         if not 0 <= test_share <= 1:
             raise HoldfastError(f"test_share must be from 0 to 1, got {test_share}")
-        return cls(key, seed, class_cutoffs(df, draw(key, seed), lambda n: [math.floor(n * test_share + 0.5)]))
+
+        def n_test(size: int) -> int:
+            return math.floor(size * test_share + 0.5)
+
+        classes = _ranked_classes(df, draw(key, seed), lambda size: [n_test(size)])
+        return cls(key, seed, _cutoffs(classes), [(label, size - n_test(size)) for label, (size, _) in classes.items()])
 
     def is_test(self) -> Column:
-        drawn = draw(self.key, self.seed)
-        return any_of((F.col(LABEL) == label) & (drawn <= cutoff) for label, cutoff in self.cutoffs)
+        return _within(draw(self.key, self.seed), self.cutoffs)
 
     def side(self) -> Column:
         return F.when(self.is_test(), "test").otherwise("train")
@@ -74,7 +94,8 @@ def with_folds(df: DataFrame, order: Column, folds: int = FOLDS) -> DataFrame:
     """Add ``fold``: each class is cut into consecutive blocks along ``order``, the larger blocks first."""
     if folds < 2:
         raise HoldfastError(f"folds must be at least 2, got {folds}")
-    ends = class_cutoffs(df, order, lambda n: [n // folds * block + min(block, n % folds) for block in range(1, folds)])
+    blocks = range(1, folds)
+    ends = _cutoffs(_ranked_classes(df, order, lambda n: [n // folds * at + min(at, n % folds) for at in blocks]))
     return df.withColumn("fold", add_up(flag((F.col(LABEL) == label) & (order > end)) for label, end in ends))
 
 

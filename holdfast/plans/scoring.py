@@ -6,6 +6,7 @@ The models are read from the data folder. A folder written by a training job, or
 
 import json
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +14,18 @@ from pyspark.sql import functions as F
 from holdfast.errors import HoldfastError
 from holdfast.functions.risk import HIGH_RISK, assessment, briefing, predicts_churn, risk_tier, shown_probability
 from holdfast.models.forest import ForestModel
-from holdfast.models.learners import Model
 from holdfast.models.linear import LinearModel, sigmoid
 from holdfast.models.shapley import shapley_values
 from holdfast.models.store import SavedModel, serving_model
 from holdfast.operators.copies import without_copies
 from holdfast.operators.customers import latest_records
-from holdfast.operators.features import align_columns, form_inputs
+from holdfast.operators.features import align_columns, form_inputs, usable_rows
 from holdfast.operators.metrics import CELLS, METRICS, metrics_of_models, top_importances
 from holdfast.operators.payloads import scorable_inputs
+from holdfast.operators.reshape import for_each_name
 from holdfast.operators.thresholds import top_share
-from holdfast.plans.features import usable_records
-from holdfast.runtime import cached, checkpointed
+from holdfast.operators.what_if import FORM_CHOICES, with_each_setting
+from holdfast.runtime import cached, checkpointed, on_all_cores
 from holdfast.schema import CUSTOMER, INPUTS, LABEL, TEXT_INPUTS
 from holdfast.sources.feature_store import FeatureStore
 from holdfast.sources.folder import Folder
@@ -114,16 +115,22 @@ def score_feature_table(spark: SparkSession, features_dir: str, model_dir: str)
     return model.score(aligned).withColumns(assessment(F.col("probability"))).select("row_no", *_SCORE)
 
 
-def _saved_models(spark: SparkSession, data_dir: str) -> list[Model]:
-    return [family.load(Folder(spark, data_dir)) for family in (LinearModel, ForestModel)]
+def _saved_models(spark: SparkSession, data_dir: str, model_dir: str | None) -> list[SavedModel]:
+    if model_dir:
+        return [serving_model(Folder(spark, model_dir))]
+    return [SavedModel(family.load(Folder(spark, data_dir))) for family in (LinearModel, ForestModel)]
 
 
-def backtest_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Measure both saved models on all usable records, and write their ``metrics``.
+def backtest_saved_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Measure both saved models, or the one in ``model_dir``, on all usable records, and write their ``metrics``.
 
     ROC-AUC ranks the probabilities as they are shown, to four decimals.
     """
-    scored, models = usable_records(spark, data_dir), _saved_models(spark, data_dir)
+    saved = _saved_models(spark, data_dir, model_dir)
+    scored = usable_rows(saved[0].features(read_table(spark, data_dir, "churn_records"), ["row_no", LABEL]))
+    models = [each.model for each in saved]
     for model in models:
         scored = model.score(scored).withColumnRenamed("probability", model.kind)
     kinds = [model.kind for model in models]
@@ -155,12 +162,25 @@ def retention_outreach_list(
     return Folder.for_output(spark, out_dir, "outreach").write_table("outreach_list", chosen)
 
 
-def saved_model_importance(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def saved_model_importance(
+    spark: SparkSession, data_dir: str, top: int = 10, model_dir: str | None = None
+) -> DataFrame:
     """List the most influential features of each saved model: by absolute weight, or by Gini decrease."""
-    linear, forest = (
-        model.importances(spark).withColumn("model_name", F.lit(model.kind)) for model in _saved_models(spark, data_dir)
-    )
-    return top_importances(linear.union(forest), top, ["model_name"])
+    importances = [
+        saved.model.importances(spark).withColumn("model_name", F.lit(saved.model.kind))
+        for saved in _saved_models(spark, data_dir, model_dir)
+    ]
+    return top_importances(reduce(DataFrame.union, importances), top, ["model_name"])
+
+
+def model_importance(spark: SparkSession, model_dir: str, top: int = 10, ascending: bool = False) -> DataFrame:
+    """List the most influential features of a trained model of any family, from its folder alone.
+
+    The most important comes first or, with ``ascending``, last, as a horizontal bar chart wants it.
+    """
+    model = serving_model(Folder(spark, model_dir)).model
+    importances = for_each_name(model.importances(spark), "feature", model.features).fillna(0.0)
+    return top_importances(importances, top).orderBy("importance_rank", ascending=not ascending)
 
 
 def linear_risk_drivers(spark: SparkSession, data_dir: str, model_dir: str | None = None, top: int = 3) -> DataFrame:
@@ -178,3 +198,26 @@ def forest_shapley_values(
     saved = serving_model(Folder(spark, model_dir or data_dir))
     risky = saved.assess(_customers(spark, data_dir), [CUSTOMER]).where(F.col("churn_probability") >= min_probability)
     return shapley_values(saved.as_family(ForestModel), risky, [CUSTOMER])
+
+
+def what_if_risk_curves(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, choices: Mapping[str, Sequence] = FORM_CHOICES
+) -> DataFrame:
+    """Show how the risk of the remaining customers would move if all took the same value in one field.
+
+    ``n_left_high`` counts those whom the setting would take out of the high-risk tier.
+    """
+    saved, is_high = serving_model(Folder(spark, model_dir or data_dir)), F.col("churn_probability") >= HIGH_RISK
+    today = saved.assess(_customers(spark, data_dir, [LABEL]).where(F.col(LABEL) == 0), [CUSTOMER, *TEXT_INPUTS])
+    scorable = today.where(F.col("probability").isNotNull()).select(CUSTOMER, *INPUTS, is_high.alias("was_high"))
+    varied = with_each_setting(on_all_cores(checkpointed(scorable), [CUSTOMER]), choices)
+    return (
+        saved.assess(varied, ["column_name", "setting", "was_high"])
+        .groupBy("column_name", "setting")
+        .agg(
+            F.count("*").alias("n_customers"),
+            F.avg("churn_probability").alias("mean_probability"),
+            F.count_if(is_high).alias("n_high"),
+            F.count_if(F.col("was_high") & ~is_high).alias("n_left_high"),
+        )
+    )

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import HoldfastError
 from holdfast.functions.risk import assessment
+from holdfast.models.learners import Model
 from holdfast.models.linear import LinearModel
+from holdfast.models.store import SavedModel, serving_model
 from holdfast.operators.customers import STATE_HEADER, extract_states, update_states
-from holdfast.operators.features import select_features
 from holdfast.runtime import checkpointed, run_concurrently
 from holdfast.schema import CUSTOMER, INPUTS, STATE_COLUMNS
 from holdfast.sources.customer_table import CustomerTable
@@ -28,7 +29,7 @@ def merge_record_updates(spark: SparkSession, data_dir: str, out_dir: str | None
     return table.current().select(CUSTOMER, "origin", "changed_at", *STATE_COLUMNS)
 
 
-def _scores(model: LinearModel, features: DataFrame) -> DataFrame:
+def _scores(model: Model, features: DataFrame) -> DataFrame:
     assessed = model.score(features).withColumns(assessment(F.col("probability")))
     return assessed.select(*STATE_HEADER, "churn_probability", "risk_tier")
 
@@ -42,31 +43,33 @@ def _side(scores: DataFrame, side: str) -> DataFrame:
     )
 
 
-def _pin_model(model: LinearModel, out: Folder) -> None:
+def _pin_model(saved: SavedModel, out: Folder) -> None:
     """Record which model the scores in ``out`` come from, and refuse to mix in those of another."""
-    terms, pinned = [list(term) for term in model.terms], out.read_json("scored_with.json")
+    identity, pinned = [saved.model.kind, saved.model.digest()], out.read_json("scored_with.json")
     if pinned is None:
-        out.write_json("scored_with.json", terms)
-    elif pinned != terms:
+        out.write_json("scored_with.json", identity)
+    elif pinned != identity:
         raise HoldfastError(f"the scores in {out.path} come from another model; rebuild them in a new folder")
 
 
-def rescore_changed_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rescore_changed_customers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Refresh the stored features and scores of just the updated customers, and report their change of tier.
 
     The first run builds ``customer_features`` and ``customer_scores`` from the extract, which is also what
-    the old tier refers to.
+    the old tier refers to. The model is the data folder's linear one, or the one in ``model_dir``.
     """
-    model = LinearModel.load(Folder(spark, data_dir))
+    saved = serving_model(Folder(spark, model_dir or data_dir), LinearModel)
     records, updates = read_table(spark, data_dir, "churn_records"), read_table(spark, data_dir, "record_updates")
     out = Folder.for_output(spark, out_dir, "rescoring")
-    _pin_model(model, out)
+    _pin_model(saved, out)
     features, scores = CustomerTable(out / "customer_features"), CustomerTable(out / "customer_scores")
-    features.initialize(select_features(extract_states(records, INPUTS), STATE_HEADER))
-    scores.initialize(_scores(model, features.initial()))
+    features.initialize(saved.features(extract_states(records, INPUTS), STATE_HEADER))
+    scores.initialize(_scores(saved.model, features.initial()))
 
-    changed = checkpointed(select_features(update_states(updates, INPUTS), STATE_HEADER))
-    rescored = _scores(model, changed)
+    changed = checkpointed(saved.features(update_states(updates, INPUTS), STATE_HEADER))
+    rescored = _scores(saved.model, changed)
     run_concurrently(spark, [partial(features.merge, changed), partial(scores.merge, rescored)])
 
     moves = _side(rescored, "new").join(_side(scores.initial(), "old"), CUSTOMER, "left").fillna("absent")

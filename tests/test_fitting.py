@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import MissingClassError
 from holdfast.functions.features import MODEL_FEATURES
 from holdfast.models import learners
-from holdfast.models.learners import Boosting, Forest, TrainingSet, Tree
+from holdfast.models.learners import Forest, TrainingSet, Tree
 from holdfast.models.store import load_model
 from holdfast.operators.scaling import feature_vector
 from holdfast.plans import fitting
@@ -100,24 +100,6 @@ def test_without_churners_nothing_is_fitted(spark, tmp_path):
         fitting.random_forest_scores(spark, data_dir)
 
 
-def test_a_full_tree_learns_train_by_heart(spark, medium_dir):
-    scores = checked_scores(fitting.decision_tree_scores(spark, medium_dir), medium_dir)
-    assert auc_on(scores, "train") > 0.99
-    assert 0.6 <= auc_on(scores, "test") <= 0.9
-
-
-def test_the_full_forest_generalizes(spark, medium_dir, tmp_path):
-    scores = checked_scores(fitting.random_forest_scores(spark, medium_dir, tmp_path), medium_dir)
-    assert 0.8 <= auc_on(scores, "test") <= 0.95
-    saved = load_model(Folder(spark, str(tmp_path / "model"))).model
-    assert (saved.tree_count, saved.features) == (200, MODEL_FEATURES)
-
-
-def test_boosted_trees_generalize(spark, medium_dir):
-    scores = checked_scores(fitting.fit_and_score(spark, medium_dir, None, Boosting(iterations=10)), medium_dir)
-    assert 0.78 <= auc_on(scores, "test") <= 0.95
-
-
 def test_the_node_table_scores_like_the_forests_that_mllib_fitted(spark, odd_dir, monkeypatch):
     fitted, fit = [], RandomForestClassifier.fit
 
@@ -127,6 +109,7 @@ def test_the_node_table_scores_like_the_forests_that_mllib_fitted(spark, odd_dir
 
     monkeypatch.setattr(RandomForestClassifier, "fit", fit_and_keep)
     monkeypatch.setattr(learners, "MIN_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(learners, "GROUP_TREES", 2)
     rows = checkpointed(usable_records(spark, odd_dir))
     ours = to_pandas(Forest(trees=5).fit(TrainingSet(rows)).score(rows)).sort_values("row_no")
     vectors = rows.orderBy("row_no").select(feature_vector(FEATURES).alias("features"))
@@ -136,13 +119,16 @@ def test_the_node_table_scores_like_the_forests_that_mllib_fitted(spark, odd_dir
     np.testing.assert_allclose(ours.probability, mean.ravel(), atol=1e-12)
 
 
-def test_the_smallest_leaf_share_bounds_the_size_of_a_tree(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(learners, "MIN_LEAF_SHARE", 2 / 16)
-    assert 1 < Tree().fit(TrainingSet(checkpointed(usable_records(spark, odd_dir)))).nodes.count() < 16
+def test_a_tree_on_bounded_rows_still_has_leaves_of_one_record_and_scores_everyone(spark, medium_dir, tmp_path):
+    scores = checked_scores(fitting.fit_and_score(spark, medium_dir, tmp_path, Tree(max_train_rows=500)), medium_dir)
+    sample = scores.exited[scores.split == "train"].value_counts(normalize=True) * 500 // 1
+    nodes = to_pandas(load_model(Folder(spark, str(tmp_path / "model"))).model.nodes)
+    assert nodes.node_weight.max() == pytest.approx(sample.sum())
+    assert nodes.node_weight.min() == pytest.approx(sample.sum() / (2 * sample[0]))
 
 
 def test_a_forest_does_not_depend_on_how_the_rows_are_stored(spark, odd_dir):
-    rows, forest = checkpointed(usable_records(spark, odd_dir)), Forest(trees=2, max_depth=3)
+    rows, forest = checkpointed(usable_records(spark, odd_dir)), Forest(trees=2, max_depth=3, max_train_rows=99)
     shuffled = checkpointed(rows.repartition(3).sortWithinPartitions(F.desc("balance")))
     assert_same_rows(forest.fit(TrainingSet(rows)).nodes, forest.fit(TrainingSet(shuffled)).nodes)
 

@@ -6,7 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from holdfast.jobs import JOBS
-from holdfast.plans import evaluation, exploration, features, ingest, quality, scoring
+from holdfast.plans import evaluation, exploration, features, ingest, quality, score_logs, scoring
 from holdfast.streaming import requests
 from tests import odd_data
 from tests.support import ask_duckdb, assert_same_rows, physical_plan, write_tables
@@ -14,6 +14,7 @@ from tests.support import ask_duckdb, assert_same_rows, physical_plan, write_tab
 # The jobs that take another path once groups are too large for one task and lookups too large to broadcast.
 SIZE_DEPENDENT = (
     ingest.ingest_raw_csv,
+    quality.validate_raw_records,
     quality.repeated_customer_ids,
     quality.unseen_category_levels,
     features.encode_with_fitted_levels,
@@ -21,6 +22,7 @@ SIZE_DEPENDENT = (
     exploration.segment_churn_rates,
     exploration.single_feature_auc,
     scoring.retention_outreach_list,
+    score_logs.label_served_scores,
     evaluation.roc_curve,
     evaluation.campaign_budget_thresholds,
     evaluation.segment_model_metrics,

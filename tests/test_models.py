@@ -14,7 +14,7 @@ from holdfast.models.linear import LinearModel, Term
 from holdfast.models.shapley import shapley_values
 from holdfast.models.store import ModelRegistry, SavedModel, load_model, save_model, serving_model
 from holdfast.operators.features import feature_table
-from holdfast.plans.common_sql import LATEST_RECORDS, features, forest_scores
+from holdfast.plans.common_sql import COMPLETE, LATEST_RECORDS, features, forest_scores
 from holdfast.plans.features import build_feature_table
 from holdfast.plans.scoring import (
     assess_form_requests,
@@ -24,6 +24,7 @@ from holdfast.plans.scoring import (
     predict_from_payloads,
     retention_outreach_list,
     score_feature_table,
+    what_if_risk_curves,
 )
 from holdfast.schema import INPUTS
 from holdfast.sources.folder import Folder
@@ -38,13 +39,13 @@ ROOTS = sorted(tree for tree, path in NODES if path == "T")
 SPLIT_ON = ["age", "balance_salary_ratio", "geography_germany", "has_mortgage", "is_active_member"]
 
 
-def tree_worth(row: dict, known, tree: str, path: str = "T", depth: float = math.inf) -> float:
+def tree_worth(row: dict, known, tree: str, path: str = "T") -> float:
     """The churn share reached when only the ``known`` features are followed and the others averaged."""
     feature, threshold, _, share = NODES[tree, path]
     children = [path + side for side in "LR" if (tree, path + side) in NODES]
-    if feature is None or threshold is None or len(children) < 2 or len(path) > depth:
+    if feature is None or threshold is None or len(children) < 2:
         return share
-    worths = [tree_worth(row, known, tree, child, depth) for child in children]
+    worths = [tree_worth(row, known, tree, child) for child in children]
     weights = [NODES[tree, child][2] for child in children]
     if feature in known:
         return worths[row.get(feature, 0) > threshold]
@@ -84,11 +85,11 @@ def test_every_way_of_applying_a_forest_walks_its_trees(forest, rows):
         assert row.probability == (pytest.approx(forest_worth(row.asDict())) if row.complete else None)
 
 
-def test_a_variant_uses_the_first_trees_down_to_its_depth(forest, rows):
-    variants = [(1, 5), (2, 1), (2, 2), (9, 0)]
-    for row in forest.score_variants(rows.where(is_complete()), variants).toArrow().to_pylist():
-        shares = [[tree_worth(row, SPLIT_ON, tree, depth=depth) for tree in ROOTS[:n]] for n, depth in variants]
-        assert row["probabilities"] == pytest.approx([np.mean(of_trees) for of_trees in shares])
+def test_hundreds_of_stumps_score_as_one_expression(spark, rows):
+    stump = [("T", "age", 40.0, 2.0, 0.5), ("TL", None, None, 1.0, 0.25), ("TR", None, None, 1.0, 0.75)]
+    nodes = frame(spark, "saved_forest_nodes", [(f"stump_{number}", *node) for number in range(660) for node in stump])
+    scored = ForestModel.from_table(nodes).score(rows.where(is_complete()))
+    assert {(row.age > 40, row.probability) for row in scored.collect()} == {(False, 0.25), (True, 0.75)}
 
 
 def test_shapley_values_match_their_definition(forest, rows):
@@ -135,15 +136,20 @@ def test_extreme_logits_give_certainty(rows, logit, probability):
     assert scored.select("probability").distinct().collect() == [(probability,)]
 
 
-def test_a_half_replaced_model_cannot_be_loaded(spark, tmp_path, monkeypatch):
+def test_a_save_that_stops_leaves_the_earlier_model_in_service(spark, tmp_path, monkeypatch):
+    def stop_while_saving():
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            stop_when_writing(patch, "saved_linear_model")
+            save_model(folder, constant_model(9.0))
+
     folder = Folder(spark, str(tmp_path))
-    save_model(folder, constant_model(1.0))
-    assert load_model(folder).model == constant_model(1.0).model
-    stop_when_writing(monkeypatch, "saved_linear_model")
-    with pytest.raises(Stopped):
-        save_model(folder, constant_model(2.0))
+    stop_while_saving()
     with pytest.raises(EmptyModelError):
         serving_model(folder, LinearModel)
+    for logit in (1.0, 2.0):
+        save_model(folder, constant_model(logit))
+        stop_while_saving()
+        assert load_model(folder).model == constant_model(logit).model
 
 
 def test_a_registry_serves_the_last_complete_promotion(spark, tmp_path):
@@ -206,3 +212,17 @@ def test_a_feature_table_is_aligned_to_the_model_that_scores_it(spark, tmp_path)
     terms = [Term("age", 39.0, 2.0, 1.0), Term("geography_peru", 0.5, 0.5, 1.0)]
     save_model(Folder(spark, str(tmp_path / "model")), SavedModel(LinearModel(terms, ["age", "geography_peru"])))
     assert score_feature_table(spark, tmp_path, tmp_path / "model").collect() == [(1, 0.5, 0, "medium")]
+
+
+def test_what_if_curves_rescore_every_customer_under_every_setting(spark, odd_dir, empty_dir):
+    remaining = f"FROM {features(LATEST_RECORDS, 'exited')} WHERE exited = 0 AND {COMPLETE}"
+    customers = ask_duckdb(odd_dir, remaining).to_pylist()
+    was_high = np.round([forest_worth(row) for row in customers], 4) >= 0.6
+    curves = what_if_risk_curves(spark, odd_dir).collect()
+    assert len(curves) == 121 and any(row.n_left_high for row in curves)
+    for column, setting, *figures in curves:
+        change = {column: int(setting)} if setting.isdigit() else {f"{column}_germany": setting == "Germany"}
+        risks = np.round([forest_worth(row | change) for row in customers], 4)
+        expected = [len(customers), risks.mean(), sum(risks >= 0.6), sum(was_high & (risks < 0.6))]
+        assert figures == pytest.approx(expected)
+    assert what_if_risk_curves(spark, empty_dir).isEmpty()

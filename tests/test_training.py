@@ -1,6 +1,7 @@
 """The runs that compare, tune, evaluate and promote models, with small models on small tables."""
 
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ SMALL_TREE = Tree(max_depth=3, min_leaf=5)
 
 
 def saved_settings(model_dir) -> dict:
-    return json.loads((model_dir / "model.json").read_text())["learner"]
+    return json.loads(max(model_dir.glob("saves/*/model.json")).read_text())["learner"]
 
 
 def record_fits(monkeypatch, family) -> list:
@@ -109,7 +110,17 @@ def test_a_restarted_search_fits_only_what_is_missing(spark, odd_dir, tmp_path,
     assert_same_rows(after.where("min_leaf = 1").drop("auc_rank"), before)
     ranked = after.orderBy(F.desc("mean_auc"), *grid).collect()
     assert [row.auc_rank for row in ranked] == list(range(1, 9))
-    assert fitted == [Forest(2, 3, 9), Forest(2, 3, 9), Forest(*ranked[0][:3])]
+    assert Counter(fitted[:-1]) == {Forest(trees, depth, 9): 2 for trees in (1, 2) for depth in (1, 3)}
+    assert fitted[-1] == Forest(*ranked[0][:3])
+
+
+def test_a_setting_scores_the_same_alone_as_in_a_larger_grid(spark, odd_dir, tmp_path):
+    data, grids = TrainingSet(checkpointed(usable_records(spark, odd_dir))), {"alone": (3,), "among": (3, 6)}
+    [alone], among = (
+        grid_search(Forest(), {"trees": values, "max_depth": values}, data, Folder(spark, f"{tmp_path}/{name}"), 2)
+        for name, values in grids.items()
+    )
+    assert alone in among
 
 
 def test_a_search_does_not_reuse_results_from_other_data(spark, odd_dir, tmp_path, monkeypatch):
