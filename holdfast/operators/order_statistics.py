@@ -7,7 +7,7 @@ rank. Only those counts leave the tasks, and a trillion evenly spread values nee
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,8 @@ from holdfast.operators.reshape import cast_columns, non_finite_as_null, per_col
 CELLS = 1024
 
 Number = int | float
+# For each column, its number of values, the least and the greatest. A caller that has them spares a pass.
+Extents = Mapping[str, tuple[int, Number, Number]]
 
 
 class Ranked(NamedTuple):
@@ -79,13 +81,17 @@ def _divide(df: DataFrame, ranges: Sequence[_Range]) -> dict[_Range, list[_Range
     return parts
 
 
-def values_at_ranks(df: DataFrame, ranks: Callable[[int], Sequence[int]]) -> dict[str, Ranked]:
+def values_at_ranks(
+    df: DataFrame, ranks: Callable[[int], Sequence[int]], extents: Extents | None = None
+) -> dict[str, Ranked]:
     """The values of each column at the wanted ranks. The columns are all integers or all doubles, finite or null.
 
     ``ranks`` turns a column's number of values into ranks counted from 1. Ranks that don't exist are left out.
     """
-    extents = per_column(df, df.columns, {"size": "count({0})", "low": "min({0})", "high": "max({0})"})
-    columns = [_Range(*row) for row in extents.collect()]
+    if extents is None:
+        measured = per_column(df, df.columns, {"size": "count({0})", "low": "min({0})", "high": "max({0})"})
+        extents = {name: extent for name, *extent in measured.collect()}
+    columns = [_Range(name, *extents[name]) for name in df.columns]
     searches = [(rank, whole) for whole in columns for rank in ranks(whole.size) if whole.holds(rank)]
     while still_open := sorted({span for rank, span in searches if span.value_at(rank) is None}):
         parts = _divide(df, still_open)
@@ -97,12 +103,14 @@ def values_at_ranks(df: DataFrame, ranks: Callable[[int], Sequence[int]]) -> dic
 
 
 def _finite_values_at_ranks(
-    df: DataFrame, columns: Sequence[str], ranks: Callable[[int], Sequence[int]]
+    df: DataFrame, columns: Sequence[str], ranks: Callable[[int], Sequence[int]], extents: Extents | None = None
 ) -> dict[str, Ranked]:
-    return values_at_ranks(cast_columns(non_finite_as_null(df), columns, "double"), ranks)
+    return values_at_ranks(cast_columns(non_finite_as_null(df), columns, "double"), ranks, extents)
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], quantiles: Sequence[float]) -> dict[str, list[float]]:
+def exact_quantiles(
+    df: DataFrame, columns: Sequence[str], quantiles: Sequence[float], extents: Extents | None = None
+) -> dict[str, list[float]]:
     """Linearly interpolated quantiles of each column's finite values; none for a column without any."""
 
     def neighbours(size: int) -> list[int]:
@@ -113,7 +121,8 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], quantiles: Sequence[f
         pairs = zip(values[::2], values[1::2], shares, strict=True)
         return [low if low == high else low * (1 - share) + high * share for low, high, share in pairs]
 
-    return {name: interpolated(*ranked) for name, ranked in _finite_values_at_ranks(df, columns, neighbours).items()}
+    found = _finite_values_at_ranks(df, columns, neighbours, extents)
+    return {name: interpolated(*ranked) for name, ranked in found.items()}
 
 
 def quantile_cuts(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:

@@ -14,7 +14,6 @@ from holdfast.sources.tables import small_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-_FIVE_NUMBERS = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
 _PROFILE = """
     column_name string, column_no int, kind string, n_present bigint, n_missing bigint, mean double, std double,
     min_value double, p25 double, p50 double, p75 double, max_value double,
@@ -25,12 +24,14 @@ Figures = dict[str, dict[str, object]]
 
 
 def number_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: present and missing values, mean and sample deviation. Only finite values are present."""
+    """Per column: present and missing values, mean, sample deviation and extremes. Only finite values are present."""
     aggregates = {
         "n_present": "count({0})",
         "n_missing": "count(*) - count({0})",
         "mean": "sum(double({0})) / nullif(count({0}), 0)",
         "std": "stddev_samp({0})",
+        "min_value": "double(min({0}))",
+        "max_value": "double(max({0}))",
     }
     return per_column(non_finite_as_null(df), columns, aggregates)
 
@@ -53,16 +54,19 @@ def _figures(summary: DataFrame) -> Figures:
     return {row.column_name: row.asDict() for row in summary.collect()}
 
 
-def _five_numbers(df: DataFrame, columns: Sequence[str]) -> Figures:
-    quantiles = exact_quantiles(df, columns, list(_FIVE_NUMBERS.values()))
-    return {name: dict(zip(_FIVE_NUMBERS, values, strict=True)) for name, values in quantiles.items() if values}
+def _number_figures(df: DataFrame, columns: Sequence[str]) -> Figures:
+    figures = _figures(number_summary(df, columns))
+    extents = {name: (own["n_present"], own["min_value"], own["max_value"]) for name, own in figures.items()}
+    for name, values in exact_quantiles(df, columns, list(QUARTILES.values()), extents).items():
+        figures[name].update(zip(QUARTILES, values, strict=False))
+    return figures
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column, with the statistics of its ``kind``. Whatever isn't a number is profiled as text."""
     numbers = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
     texts = [name for name in df.columns if name not in numbers]
-    passes = [partial(_five_numbers, df, numbers), partial(_figures, number_summary(df, numbers))] if numbers else []
+    passes = [partial(_number_figures, df, numbers)] if numbers else []
     if texts:
         passes.append(partial(_figures, text_summary(df, texts)))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import literal, quoted
-from holdfast.operators.reshape import per_number, with_expressions
+from holdfast.operators.reshape import per_column, per_number, with_expressions
 from holdfast.sources.tables import small_table
 
 
@@ -41,8 +41,9 @@ class Scaler:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> "Scaler":
-        rows = sorted(feature_moments(train, features).collect(), key=lambda row: features.index(row.feature))
-        return cls({row.feature: row.mean or 0.0 for row in rows}, {row.feature: row.std or 1.0 for row in rows})
+        moments = {"mean": "if(stddev_pop({0}) = 0, min({0}), avg({0}))", "std": "stddev_pop({0})"}
+        rows = per_column(train, features, moments).collect()
+        return cls({name: mean or 0.0 for name, mean, _ in rows}, {name: std or 1.0 for name, _, std in rows})
 
     def transform(self, df: DataFrame) -> DataFrame:
         scaled = {
