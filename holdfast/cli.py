@@ -57,12 +57,12 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="holdfast", description="Customer churn analytics on Apache Spark.")
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="holdfast", description="Run one of the jobs on Apache Spark.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
     parser.add_argument("--show", type=int, default=20, help="how many rows of the result to print")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__.replace("_", "-"), help=summary, description=description)
@@ -73,8 +73,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, master, show, save_to = map(arguments.pop, ("job", "master", "show", "save_to"))
     spark = build_session(master)
     try:

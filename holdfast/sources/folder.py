@@ -54,6 +54,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def rename(self, name: str, new_name: str) -> None:
+        file_system, path = self._locate(self.path_of(name))
+        if not file_system.rename(path, self._locate(self.path_of(new_name))[1]):
+            raise OSError(f"cannot rename {name} in {self.path}")
+
     def has_table(self, name: str) -> bool:
         """Whether a write of this table ran to its end."""
         return self.exists(f"{name}/{SUCCESS_MARKER}")
