@@ -1,5 +1,6 @@
 """Writing web pages to WARC archives, and reading archives with segmented records back into payloads."""
 
+import fnmatch
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -17,6 +18,7 @@ from holdfast.llm import warc_format
 from holdfast.llm.corpus import one_row_per_id, or_empty
 from holdfast.llm.scratch import scratch_tables
 from holdfast.operators.joins import Lookup
+from holdfast.sources.folder import Folder
 
 SEGMENT_BYTES = 16 * 1024
 CHUNK_BYTES = 4096
@@ -66,9 +68,9 @@ def write_warc(
     is empty, a null url is ``about:blank``, other columns are ignored, and an empty table gives no record. Null and
     repeated ids are treated as ``one_row_per_id`` says.
 
-    Spark's text writer makes the files, so they are named ``part-*.txt``, lie on any file system that Spark reaches
-    and never show a failed attempt. Each record is a gzip member. Below 16 MiB, its last byte is zero, which the
-    writer adds as the line separator.
+    Spark's text writer makes the files, so they lie on any file system that Spark reaches and never show a failed
+    attempt. Each record is a gzip member. Below 16 MiB, its last byte is zero, which the writer adds as the line
+    separator.
     """
     if not (0 < segment_bytes <= 8 * 1024 * 1024 and chunk_bytes > 0):
         raise HoldfastError("a segment holds from 1 byte to 8 MiB, and a chunk at least 1 byte")
@@ -102,6 +104,9 @@ def write_warc(
         written = _map_rows(revisits.join(pages, ["page_id"]), members, "member binary", "member")
         writer = written.select(F.col("member").cast("string")).write
         writer.option("maxRecordsPerFile", ARCHIVE_BYTES // segment_bytes).text(folder, "none", lineSep="\0")
+    archives = Folder(pages.sparkSession, folder)
+    for name in fnmatch.filter(archives.entries(), "part-*.txt"):
+        archives.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
 
 
 def _number(text: str | None, bits: int) -> int | None:

@@ -59,7 +59,7 @@ def test_payloads_survive_tiny_segments_and_small_copies_stay_responses(spark, t
     write_warc(small_table(spark, ODD_PAGES[:5], PAGES), str(folder), 1000, segment_bytes=5, chunk_bytes=3)
     found = by_id(read_warc(spark, str(folder)), "payload", "page_id")
     assert found == {key: (html or "").encode() for key, _, html in ODD_PAGES[:5]}
-    unpacked = b"".join(gzip.decompress(file.read_bytes()) for file in folder.glob("part-*"))
+    unpacked = b"".join(gzip.decompress(file.read_bytes()) for file in folder.glob("*.warc.gz"))
     assert unpacked.startswith(b"WARC/1.1\r\n") and unpacked.count(b"WARC-Segment-Total-Length") == 4
 
 
