@@ -20,7 +20,7 @@ MIN_COSINE = 0.8
 UNRECOGNISED = "NOASSERTION"
 
 # Every template has one of these words, so a passage without any is no notice.
-_CUES = r"(?i)licen[sc]|copyright|rights reserved|permission|redistribut|public domain|creative commons"
+_CUES = r"(?i)licen[sc]|copyright|rights reserved|permission|redistribut|public domain|creative commons|released under"
 _LICENCE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?$"
 # A notice may be a paragraph, a line or a sentence. A line of only comment marks ends a paragraph.
 _PASSAGE_ENDS = (r"\n[ \t\r#*/;-]*\n", r"\n", r"\n|(?<=[.!?])\s+(?=\p{Lu})")
