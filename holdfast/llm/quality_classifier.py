@@ -114,7 +114,9 @@ def co_train(views: DataFrame, labels: DataFrame, settings: CoTraining, store: S
     worst = [(F.min if WANTED[name] else F.max)(value).alias(name) for name, value in values.items()]
     known = labels.groupBy("doc_id").agg(*worst).dropna("all", subset=names)
     known = store(known.join(views.where("n_words > 0"), "doc_id", "left_semi"))
-    given = _with_views(views, known, settings.max_labelled_rows, settings.seed)
+    # Thinning out first spares the application the first rows of every partition.
+    early = known.where(_draw(settings.seed) * known.count() < 2 * settings.max_labelled_rows + 100)
+    given = _with_views(views, early, settings.max_labelled_rows, settings.seed)
     shares = {name: share for name in names if 0 < (share := pc.mean(given[name]).as_py() or 0) < 1}
 
     taught = {label: {view: [] for view in VIEWS} for label in shares}

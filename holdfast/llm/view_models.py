@@ -56,7 +56,8 @@ def _measures(rows: pa.RecordBatch, view: str, width: int = -1) -> np.ndarray:
     return rows[f"{view}_measures"].flatten().to_numpy().reshape(len(rows), width).astype(np.float64)
 
 
-def _telling_tokens(rows: pa.RecordBatch, view: str, labels: np.ndarray) -> np.ndarray:
+def _telling_tokens(rows: pa.RecordBatch, view: str, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens that go with one class, and whether each leans to label 1 (+1) or to label 0 (-1)."""
     tokens, holders = _tokens(rows, view)
     distinct, n_rows = np.unique(tokens, return_counts=True)
     positive = np.sort(tokens[labels[holders] > 0])
@@ -65,7 +66,8 @@ def _telling_tokens(rows: pa.RecordBatch, view: str, labels: np.ndarray) -> np.n
     variance = n_rows * (1 - n_rows / len(labels)) * share * (1 - share)
     chi_square = (n_positive - n_rows * share) ** 2 / variance.clip(min=1e-9) * (n_rows >= MIN_TOKEN_ROWS)
     best = np.argsort(-chi_square, kind="stable")[:MAX_TOKENS]
-    return distinct[best[chi_square[best] >= MIN_CHI_SQUARE]]
+    best = best[chi_square[best] >= MIN_CHI_SQUARE]
+    return distinct[best], np.sign(n_positive - n_rows * share)[best]
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,7 @@ class ViewModel:
 
     view: str
     tokens: np.ndarray
+    leanings: np.ndarray
     centres: np.ndarray
     spreads: np.ndarray
     classifier: Logistic | None = None
@@ -85,7 +88,7 @@ class ViewModel:
     ) -> "ViewModel":
         """Learn from ``rows``, which must not be empty, and calibrate on the held ones."""
         measures = _measures(rows, view)
-        model = cls(view, _telling_tokens(rows, view, labels), measures.mean(axis=0), measures.std(axis=0) + 0.05)
+        model = cls(view, *_telling_tokens(rows, view, labels), measures.mean(axis=0), measures.std(axis=0) + 0.05)
         classifier = Logistic.fit(model._features(rows), labels)
         calibration = Logistic.fit(classifier.margins(model._features(held_rows))[:, None], held_labels, prior=1.0)
         return replace(model, classifier=classifier, calibration=calibration)
@@ -94,8 +97,10 @@ class ViewModel:
         tokens, holders = _tokens(rows, self.view)
         present = np.zeros((len(rows), len(self.tokens) + 1))
         present[holders, pc.index_in(tokens, pa.array(self.tokens)).fill_null(-1).to_numpy()] = 1
+        # Scaled as in a vector of unit length. Their pooled sum lets rare tokens borrow weight from the others.
+        scaled = present[:, :-1] * np.sqrt(200 / np.bincount(holders, minlength=len(rows)).clip(min=50))[:, None]
         standardized = (_measures(rows, self.view, len(self.centres)) - self.centres) / self.spreads
-        return np.hstack([standardized, 3 * present[:, :-1]])
+        return np.column_stack([standardized, scaled, scaled @ self.leanings])
 
     def log_odds(self, rows: pa.RecordBatch) -> np.ndarray:
         return self.calibration.margins(self.classifier.margins(self._features(rows))[:, None])

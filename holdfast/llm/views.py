@@ -26,15 +26,24 @@ from holdfast.llm.quality_rules import class_histograms
 
 VIEWS = ("content", "metadata")
 TOKEN_BITS = 24
+# The beginning of a word stands for all its inflections, also those that no labelled document has.
+STEM_CHARS = 5
 METADATA_COLUMNS = ("source", "lang")
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[run_starts(keys)]
+
+
 def _content(texts: pa.Array, words: Words) -> dict:
-    """The distinct words; the shares of character classes, of word lengths, and of repeated and distinct words."""
-    tokens = (string_hashes(bare_words(words.vocabulary)) >> np.uint64(64 - TOKEN_BITS)).astype(np.int64)
-    held = np.sort(words.rows << TOKEN_BITS | tokens[words.codes])
-    held = held[run_starts(held)]
-    n_distinct = np.bincount(held >> TOKEN_BITS, minlength=len(texts))
+    """The distinct words and stems; the shares of character classes, word lengths, and repeated and distinct words."""
+    bare = bare_words(words.vocabulary)
+    forms = [string_hashes(form) for form in (bare, pc.utf8_slice_codeunits(bare, 0, STEM_CHARS))]
+    tokens = (np.array(forms) >> np.uint64(64 - TOKEN_BITS)).astype(np.int64)
+    keys = words.rows << TOKEN_BITS | tokens[:, words.codes]
+    held, n_distinct = _distinct(keys.ravel()), np.bincount(_distinct(keys[0]) >> TOKEN_BITS, minlength=len(texts))
+    n_held = np.bincount(held >> TOKEN_BITS, minlength=len(texts))
 
     classes = class_histograms(byte_histograms(texts))
     length_bins = np.digitize(pc.utf8_length(words.vocabulary).to_numpy(), [2, 4, 7, 12, 20])
@@ -43,7 +52,7 @@ def _content(texts: pa.Array, words: Words) -> dict:
     n_chars, n_words = (total.clip(min=1)[:, None] for total in (classes.sum(axis=1), words.counts))
     shares = [classes / n_chars, np.column_stack(counts) / n_words]
     return {
-        "content_tokens": as_lists((held % 2**TOKEN_BITS).astype(np.int32), n_distinct),
+        "content_tokens": as_lists((held % 2**TOKEN_BITS).astype(np.int32), n_held),
         "content_measures": rows_as_lists(np.hstack(shares).astype(np.float32)),
     }
 
