@@ -22,6 +22,8 @@ from holdfast.operators.joins import Lookup
 IDF_BAND = (math.log(10), math.log(2000))
 # How often the lexicon is halved for each signature; the first signature covers all of it.
 HALVINGS = (0, *sorted(4 * [*range(1, 12)]))
+# With fewer lexicon terms than this, unrelated texts could have the same ones.
+MIN_TERMS = 5
 
 
 def _distinct_terms(text: Column) -> Column:
@@ -59,9 +61,10 @@ class IMatch:
     def fingerprints(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``signatures``, one per subset of the lexicon and null where the text has none of its terms.
 
-        Equal texts get equal signatures. A text without lexicon terms has the hash of the text itself as its first
-        signature, so that it matches only its copies. A null text is empty, a text of any length is read whole, and
-        other columns are ignored. Null and repeated ids are treated as ``one_row_per_id`` says.
+        Equal texts get equal signatures. A text with fewer than ``MIN_TERMS`` has the hash of the text itself as its
+        first signature, which only its copies share. A null text is empty, a text of any length is read whole, other
+        columns are ignored, and an empty table gives an empty result. Null and repeated ids are treated as
+        ``one_row_per_id`` says.
         """
         texts = one_row_per_id(docs.select("doc_id", or_empty("text")))
         hashed = texts.select("doc_id", "text", F.xxhash64("text").alias("whole"))
@@ -71,7 +74,8 @@ class IMatch:
         gathered = known.groupBy("doc_id", "whole").agg(F.sort_array(F.collect_list("code")).alias("terms"))
         draw = random.Random(self.seed)
         first, *others = (_subset_signature(F.col("terms"), halvings, draw) for halvings in self.halvings)
-        return gathered.select("doc_id", F.array(F.coalesce(first, "whole"), *others).alias("signatures"))
+        first = F.coalesce(F.when(F.size("terms") >= MIN_TERMS, first), "whole")
+        return gathered.select("doc_id", F.array(first, *others).alias("signatures"))
 
 
 def likeness(left: Column, right: Column) -> Column:
