@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import HoldfastError
 from holdfast.llm.corpus import read_corpus_table
+from holdfast.llm.fingerprints import IMatch
 from holdfast.llm.jaccard import jaccard_components
+from holdfast.llm.licenses import scan_licenses
 from holdfast.llm.line_dedup import dedup_lines
 from holdfast.llm.mixing import Source, plan_mix
 from holdfast.llm.packing import pack_documents
@@ -40,6 +42,12 @@ def rotating_weights(sources: Sequence[Source]) -> dict[Source, float]:
     return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document signatures that its copies and near copies share."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return IMatch.fit(docs).fingerprints(docs)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of four-word shingles are at least 85% alike."""
     return jaccard_components(read_corpus_table(spark, data_dir, "documents"), width=4, similarity=0.85)
@@ -93,3 +101,22 @@ def sequence_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     """Give every piece of every document its place in a training sequence."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT_ID, with_ids=False)
+
+
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the licence of each row of ``files``: by its own notice, or else by the nearest licence file."""
+    return scan_licenses(read_corpus_table(spark, data_dir, "files"))
+
+
+JOBS = (
+    document_fingerprints,
+    near_duplicate_groups,
+    document_token_counts,
+    archive_pages,
+    document_quality_scores,
+    documents_without_repeats,
+    document_rule_verdicts,
+    source_mix,
+    sequence_layout,
+    file_licenses,
+)
