@@ -98,10 +98,11 @@ def _rounded(rated: DataFrame, seed: int, store: Store) -> DataFrame:
     """
     fraction = F.col("rate") - F.floor("rate")
     draw = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), 2**40) + 0.5) / 2**40
-    against = draw * (1 - fraction)
-    turn = F.when(fraction == 0, draw).otherwise(against / (against + fraction * (1 - draw)))
+    turn = F.log(draw / (1 - draw)) - F.when(fraction > 0, F.log(fraction) - F.log1p(-fraction)).otherwise(0.0)
     queued = rated.withColumns({"turn": turn, "offered": F.when(fraction > 0, F.col("size")).otherwise(0)})
-    queued = queued.withColumn("band", F.struct("source_no", F.floor(F.col("turn") * F.sqrt("n_docs")).alias("number")))
+    # Whatever the fractions, the density of the turns is at most a quarter.
+    band = F.floor(F.col("turn") * F.sqrt("n_docs") / 4).alias("number")
+    queued = queued.withColumn("band", F.struct("source_no", band))
 
     sums = queued.groupBy("band").agg(F.sum("offered").alias("offered"), F.expr("sum(floor(rate) * size) AS whole"))
     source = Window.partitionBy("band.source_no")
