@@ -10,7 +10,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``documents``, ``labels`` or ``pages`` with all the columns that it has."""
+    """Read ``documents``, ``labels``, ``pages`` or ``files`` with all the columns that it has."""
     return spark.read.parquet(table_path(data_dir, table))
 
 
