@@ -26,6 +26,8 @@ EXPRESSION_NODES = 2_000
 EXPRESSION_DEPTH = 16
 PART_NODES = 4_000_000
 MAX_TREES = 100_000
+# All parts are on the executors at once. This is more than 300 fully grown trees on 100,000 rows can have.
+MAX_NODES = 64_000_000
 TABLE = "saved_forest_nodes"
 
 Kernel = Callable[[Trees, np.ndarray], np.ndarray]
@@ -115,6 +117,8 @@ class ForestModel:
         trees = sorted(collect_at_most(sizes.where("rooted").drop("rooted"), MAX_TREES, "trees"))
         if any(size > self.part_nodes for _, size in trees):
             raise TooManyRowsError(f"more than {self.part_nodes} nodes in one tree")
+        if sum(size for _, size in trees) > MAX_NODES:
+            raise TooManyRowsError(f"more than {MAX_NODES} nodes in one forest")
         return trees
 
     def _expression(self, trees: Trees) -> Column:

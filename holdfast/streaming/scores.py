@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +31,9 @@ def _lead_ins(series: DataFrame, probability: str) -> DataFrame:
 
 
 def _overtaken(late: DataFrame, since: date, history: DataFrame) -> DataFrame:
-    """The stored scores that follow the ``oldest`` arrival of each ``late`` series, as they were last recorded."""
+    """The stored scores from the ``oldest`` arrival of each ``late`` series on, as they were last recorded."""
     recent = lookup_join(history.where(F.col("day") >= since), late.select(*_SERIES, "oldest"), _SERIES, "inner")
-    return checkpointed(latest_per_key(recent.where(F.struct(*_ORDER) > F.col("oldest")), ["score_id"], ["batch"]))
+    return checkpointed(latest_per_key(recent.where(F.struct(*_ORDER) >= F.col("oldest")), ["score_id"], ["batch"]))
 
 
 def with_context(arrived: DataFrame, newest: DataFrame, history: Callable[[], DataFrame]) -> DataFrame:
@@ -44,12 +44,13 @@ def with_context(arrived: DataFrame, newest: DataFrame, history: Callable[[], Da
     """
     series = checkpointed(arrived.groupBy(*_SERIES).agg(F.min(F.struct(*_ORDER)).alias("oldest")).join(newest, _SERIES))
     in_order = F.struct(*_ORDER) < F.col("oldest")
-    parts = [arrived, _lead_ins(series.where(in_order), "probability")]
+    scores, lead_ins = arrived, _lead_ins(series.where(in_order), "probability")
     if since := series.where(~in_order).agg(F.min(utc_day(F.col("oldest.scored_at")))).first()[0]:
         overtaken = _overtaken(series.where(~in_order), since, history())
         firsts = overtaken.groupBy(*_SERIES).agg(F.min_by("previous_probability", F.struct(*_ORDER)).alias("before"))
-        parts += [overtaken.select(*_SCORE_COLUMNS), _lead_ins(firsts, "before")]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        scores = arrived.union(overtaken.select(*_SCORE_COLUMNS)).distinct()
+        lead_ins = lead_ins.union(_lead_ins(firsts, "before"))
+    return scores.unionByName(lead_ins, allowMissingColumns=True)
 
 
 def stream_high_risk_alerts(

@@ -84,7 +84,7 @@ def test_history_is_read_only_for_late_scores_and_only_from_their_day_on(spark,
     make_unreadable(1)
     assert alerts_after((3, 0.2), (9, 0.9)) == {9: 0.2}
     make_unreadable(3)
-    assert alerts_after((5, 0.7)) == {5: 0.2}
+    assert alerts_after((5, 0.7)) == alerts_after((5, 0.7), (9, 0.9)) == {5: 0.2}
 
 
 def test_no_export_is_missed_or_loaded_twice(spark, tmp_path):
