@@ -71,7 +71,7 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 
 

@@ -44,17 +44,23 @@ def _packed(blocks: np.ndarray | int, buckets: np.ndarray | int, keys: np.ndarra
     """One row for each run of entries with the same block and bucket."""
     blocks, buckets = (np.broadcast_to(ids, len(keys)).astype(np.int32) for ids in (blocks, buckets))
     starts = run_starts(blocks, buckets)
+    offsets = pa.py_buffer(4 * np.append(starts, len(keys)).astype(np.int32))
 
     def pack(values: np.ndarray) -> pa.Array:
-        return pa.array([run.tobytes() for run in np.split(values.astype(np.uint32), starts)[1:]], pa.binary())
+        return pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(values.astype(np.uint32))])
 
     return pa.table({"block": blocks[starts], "bucket": buckets[starts], "keys": pack(keys), "counts": pack(counts)})
 
 
 def _unpacked(packs: pa.Table, label: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``label``, key and count of each entry."""
-    keys, counts = (np.frombuffer(b"".join(packs[name].to_pylist()), np.uint32) for name in ("keys", "counts"))
-    return np.repeat(packs[label].to_numpy(), pc.binary_length(packs["keys"]).to_numpy() // 4), keys, counts
+
+    def unpack(name: str) -> np.ndarray:
+        runs = as_lists(packs[name].cast(pa.binary()).combine_chunks(), np.array([len(packs)]))
+        return np.frombuffer(pc.binary_join(runs, b"")[0].as_buffer(), np.uint32)
+
+    labels = np.repeat(packs[label].to_numpy(), pc.binary_length(packs["keys"]).to_numpy() // 4)
+    return labels, unpack("keys"), unpack("counts")
 
 
 def _add_up(packs: pa.Table) -> pa.Table:
