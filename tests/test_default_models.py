@@ -42,6 +42,7 @@ def with_requests(scores, data_dir: str):
     return requests.merge(to_pandas(scores), validate="one_to_one")
 
 
+@pytest.mark.slow
 def test_the_training_run_and_the_search_agree_on_all_eighteen_settings(spark, medium_dir, tmp_path):
     models = to_pandas(training.train_churn_model(spark, medium_dir, tmp_path)).set_index("model_name")
     tuned = models.loc["tuned_forest"]
