@@ -55,9 +55,9 @@ class LabelModel:
             columns = {name: rows[name].combine_chunks() for name in rows.column_names}
             return pa.record_batch(columns), rows[label].to_numpy().astype(float)
 
-        given = given.filter(pc.is_valid(given[label]))
-        is_held = np.arange(len(given)) % 4 == 3
-        train, held = given.filter(~is_held), examples(given.filter(is_held))
+        is_known = pc.is_valid(given[label]).to_numpy()
+        is_held = np.cumsum(is_known) % 4 == 0
+        train, held = given.filter(is_known & ~is_held), examples(given.filter(is_known & is_held))
         views = {view: ViewModel.fit(view, *examples(train, *taught[view]), *held) for view in VIEWS}
         odds = np.column_stack([model.log_odds(held[0]) for model in views.values()])
         return cls(views, Logistic.fit(odds, held[1], prior=0.5))
@@ -152,6 +152,7 @@ def classify_quality(
     with scratch_tables(docs.sparkSession, "co-training") as store:
         views = store(document_views(docs, metadata_columns))
         models = co_train(views, labels, settings, store)
+        pa.default_memory_pool().release_unused()
         passes = [f"{label}_score {'>=' if WANTED[label] else '<='} 0.5" for label in models]
         scores = [
             f"{label}_{part}" if label in models else f"double(NULL) AS {label}_{part}"

@@ -47,26 +47,24 @@ class Logistic:
         return features @ self.weights + self.intercept
 
 
-def _tokens(rows: pa.RecordBatch, view: str) -> tuple[np.ndarray, np.ndarray]:
-    lists = rows[f"{view}_tokens"]
-    return lists.flatten().to_numpy(), np.repeat(np.arange(len(rows)), pc.list_value_length(lists).to_numpy())
-
-
 def _measures(rows: pa.RecordBatch, view: str, width: int = -1) -> np.ndarray:
     return rows[f"{view}_measures"].flatten().to_numpy().reshape(len(rows), width).astype(np.float64)
 
 
 def _telling_tokens(rows: pa.RecordBatch, view: str, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens that go with one class, and whether each leans to label 1 (+1) or to label 0 (-1)."""
-    tokens, holders = _tokens(rows, view)
+    """The tokens that go with one class, in order, and whether each leans to label 1 (+1) or to label 0 (-1)."""
+    lists = rows[f"{view}_tokens"]
+    tokens = lists.flatten().to_numpy()
     distinct, n_rows = np.unique(tokens, return_counts=True)
-    positive = np.sort(tokens[labels[holders] > 0])
+    distinct, n_rows = distinct[n_rows >= MIN_TOKEN_ROWS], n_rows[n_rows >= MIN_TOKEN_ROWS]
+    positive = tokens[np.repeat(labels > 0, lists.value_lengths())]
+    positive.sort()
     n_positive = np.searchsorted(positive, distinct, "right") - np.searchsorted(positive, distinct)
     share = labels.mean()
     variance = n_rows * (1 - n_rows / len(labels)) * share * (1 - share)
-    chi_square = (n_positive - n_rows * share) ** 2 / variance.clip(min=1e-9) * (n_rows >= MIN_TOKEN_ROWS)
+    chi_square = (n_positive - n_rows * share) ** 2 / variance.clip(min=1e-9)
     best = np.argsort(-chi_square, kind="stable")[:MAX_TOKENS]
-    best = best[chi_square[best] >= MIN_CHI_SQUARE]
+    best = np.sort(best[chi_square[best] >= MIN_CHI_SQUARE])
     return distinct[best], np.sign(n_positive - n_rows * share)[best]
 
 
@@ -94,11 +92,12 @@ class ViewModel:
         return replace(model, classifier=classifier, calibration=calibration)
 
     def _features(self, rows: pa.RecordBatch) -> np.ndarray:
-        tokens, holders = _tokens(rows, self.view)
-        present = np.zeros((len(rows), len(self.tokens) + 1))
-        present[holders, pc.index_in(tokens, pa.array(self.tokens)).fill_null(-1).to_numpy()] = 1
+        lists, scaled = rows[f"{self.view}_tokens"], np.zeros((len(rows), len(self.tokens)))
+        tokens, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        found = pc.indices_nonzero(pc.is_in(tokens, pa.array(self.tokens))).to_numpy()
+        holders = np.searchsorted(np.cumsum(lengths), found, "right")
         # Scaled as in a vector of unit length. Their pooled sum lets rare tokens borrow weight from the others.
-        scaled = present[:, :-1] * np.sqrt(200 / np.bincount(holders, minlength=len(rows)).clip(min=50))[:, None]
+        scaled[holders, np.searchsorted(self.tokens, tokens[found])] = np.sqrt(200 / lengths[holders].clip(min=50))
         standardized = (_measures(rows, self.view, len(self.centres)) - self.centres) / self.spreads
         return np.column_stack([standardized, scaled, scaled @ self.leanings])
 
