@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.sql_text import quoted
+from holdfast.operators.joins import Lookup
 from holdfast.sources.tables import table_path
 
 # A word is a run of anything but ASCII white space.
@@ -38,3 +40,18 @@ def one_row_per_id(df: DataFrame, key: str = "doc_id", content: str = "text") ->
     rows = identified.select(key, F.struct("*").alias("row"))
     order = F.struct(F.col("row")[content], F.to_json("row"))
     return rows.groupBy(key).agg(F.max_by("row", order).alias("row")).select("row.*")
+
+
+def with_verdicts(docs: DataFrame, verdicts: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name`` from a stored table of ids and values, null for the documents that it doesn't list.
+
+    The texts stay where they are if the table is measured to be small, and are shuffled once otherwise.
+    """
+    lookup = Lookup.measured(verdicts.toDF("doc_id", name))
+    return lookup.join(docs, ["doc_id"]).select(*map(quoted, docs.columns), name)
+
+
+def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents that the stored table ``dropped`` doesn't list."""
+    flag = unused_name(docs, "dropped")
+    return with_verdicts(docs, dropped.select("doc_id", F.lit(True)), flag).where(F.isnull(flag)).drop(flag)

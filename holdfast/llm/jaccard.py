@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import HoldfastError
 from holdfast.llm.components import connected_components
-from holdfast.llm.corpus import one_row_per_id, or_empty
+from holdfast.llm.corpus import one_row_per_id, or_empty, without_ids
 from holdfast.llm.scratch import Store, scratch_tables, stored
 from holdfast.llm.shingles import rare_first_sets
 
@@ -147,5 +147,4 @@ def jaccard_links(
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """The document with the least id of each component, with all its columns."""
     docs = one_row_per_id(docs)
-    later = jaccard_components(docs, width, similarity).where("doc_id != component_id")
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    return without_ids(docs, jaccard_components(docs, width, similarity).where("doc_id != component_id"))

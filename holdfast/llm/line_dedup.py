@@ -11,7 +11,7 @@ empty table gives an empty result. Null and repeated ids are treated as ``one_ro
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.corpus import WORD, one_row_per_id, unused_name
+from holdfast.llm.corpus import WORD, one_row_per_id, unused_name, with_verdicts
 from holdfast.llm.scratch import scratch_tables, stored
 from holdfast.operators.joins import Lookup
 
@@ -40,7 +40,7 @@ def _merged(starts: Column, width: int) -> Column:
     return spans.cast("array<struct<start int, stop int>>")
 
 
-def _repeated_spans(docs: DataFrame, width: int) -> Lookup:
+def _repeated_spans(docs: DataFrame, width: int) -> DataFrame:
     """The spans of the documents that have any. A window in any number of documents is reduced before the shuffle."""
     key, windows = ["hash", "second_hash"], _windows(docs, width)
     with scratch_tables(docs.sparkSession, "line-windows") as store:
@@ -49,7 +49,7 @@ def _repeated_spans(docs: DataFrame, width: int) -> Lookup:
         firsts = Lookup.measured(store(counted.where("n > 1").drop("n")))
         later = firsts.join(windows, key, "inner").where("place != first").select("place.*")
         starts = later.groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("starts"))
-        return Lookup.measured(stored(starts.select("doc_id", _merged(F.col("starts"), width).alias("spans")), "spans"))
+        return stored(starts.select("doc_id", _merged(F.col("starts"), width).alias("spans")), "spans")
 
 
 def _without(lines: Column, spans: Column) -> Column:
@@ -62,8 +62,7 @@ def _without(lines: Column, spans: Column) -> Column:
 def _cleaned(docs: DataFrame, width: int, spans: str) -> DataFrame:
     """``docs`` with the remaining ``text`` and a further column for the spans, null where nothing was removed."""
     docs, lines = one_row_per_id(docs), unused_name(docs, "lines")
-    found = _repeated_spans(docs, width)
-    marked = Lookup(found.table.withColumnRenamed("spans", spans), found.is_small).join(docs, ["doc_id"])
+    marked = with_verdicts(docs, _repeated_spans(docs, width), spans)
     marked = marked.withColumn(lines, F.when(F.col(spans).isNotNull(), F.split("text", "\n")))
     return marked.withColumn("text", F.coalesce(_without(F.col(lines), F.col(spans)), "text")).drop(lines)
 
@@ -86,4 +85,4 @@ def drop_repeated_lines(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame
     cleaned = _cleaned(docs, width, spans).where(unchanged | F.col("text").rlike(WORD))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.when(unchanged, F.col("n_chars")).otherwise(F.length("text")))
-    return cleaned.drop(spans).to(docs.schema.toNullable())
+    return cleaned.drop(spans)

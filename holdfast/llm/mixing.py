@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.errors import HoldfastError
-from holdfast.llm.corpus import WORD, one_row_per_id, unused_name
+from holdfast.llm.corpus import WORD, one_row_per_id, unused_name, with_verdicts
 from holdfast.llm.literals import literal_table
 from holdfast.llm.scratch import Store, scratch_tables, stored
 from holdfast.runtime import collect_at_most
@@ -156,6 +156,6 @@ def mix_sources(
 ) -> DataFrame:
     """Each document with all its columns, as many times as ``plan_mix`` says."""
     docs, copies = one_row_per_id(docs), unused_name(docs, "copies")
-    plan = plan_mix(docs, weights, scale, max_repeats, seed).select("doc_id", F.col("copies").alias(copies))
-    repeated = docs.join(plan, "doc_id").withColumn(copies, F.explode(F.array_repeat(F.lit(0), copies)))
-    return repeated.drop(copies).to(docs.schema.toNullable())
+    plan = plan_mix(docs, weights, scale, max_repeats, seed).select("doc_id", "copies")
+    repeats = F.explode(F.array_repeat(F.lit(0), copies))
+    return with_verdicts(docs, plan, copies).withColumn(copies, repeats).drop(copies)

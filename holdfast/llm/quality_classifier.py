@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.corpus import one_row_per_id
+from holdfast.llm.corpus import one_row_per_id, without_ids
 from holdfast.llm.scratch import Store, scratch_tables, stored
 from holdfast.llm.view_models import Logistic, ViewModel, sigmoid
 from holdfast.llm.views import METADATA_COLUMNS, VIEWS, document_views
@@ -166,5 +166,4 @@ def classify_quality(
 def drop_low_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> DataFrame:
     """The documents that ``classify_quality`` keeps, with all their columns."""
     docs = one_row_per_id(docs)
-    rejected = classify_quality(docs, labels, settings).where("NOT kept")
-    return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "left_anti")
+    return without_ids(docs, classify_quality(docs, labels, settings).where("NOT kept"))
