@@ -140,6 +140,11 @@ class Words:
         return opened[width:] > opened[:-width]
 
 
+def sorted_distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[run_starts(keys)]
+
+
 def string_hashes(strings: pa.Array) -> np.ndarray:
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))

@@ -30,7 +30,7 @@ WANTED = {"quality": 1, "toxic": 0}
 class CoTraining:
     """Settings. Only the rows that are fitted on are bounded; all documents are searched and scored.
 
-    ``max_labelled_rows`` bounds the given labels, of which every fourth is held out to calibrate.
+    ``max_labelled_rows`` bounds the given labels, of which every fourth of each class is held out to calibrate.
     ``max_pseudo_rows`` bounds the pseudo-labels that one classifier gains in one round. Both are drawn by seeded hash.
     """
 
@@ -55,12 +55,12 @@ class LabelModel:
             columns = {name: rows[name].combine_chunks() for name in rows.column_names}
             return pa.record_batch(columns), rows[label].to_numpy().astype(float)
 
-        is_known = pc.is_valid(given[label]).to_numpy()
-        is_held = np.cumsum(is_known) % 4 == 0
-        train, held = given.filter(is_known & ~is_held), examples(given.filter(is_known & is_held))
+        in_class = given[label].to_numpy() == np.array([[0], [1]])
+        is_held = (in_class & (in_class.cumsum(axis=1) % 4 == 0)).any(axis=0)
+        train, held = given.filter(in_class.any(axis=0) & ~is_held), examples(given.filter(is_held))
         views = {view: ViewModel.fit(view, *examples(train, *taught[view]), *held) for view in VIEWS}
         odds = np.column_stack([model.log_odds(held[0]) for model in views.values()])
-        return cls(views, Logistic.fit(odds, held[1], prior=0.5))
+        return cls(views, Logistic.calibrate(odds, held[1]))
 
     def scores(self, rows: pa.RecordBatch) -> list[np.ndarray]:
         """The probability of label 1 by both views, and by each alone."""

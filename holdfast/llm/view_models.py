@@ -6,10 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A token is used if its chi-square statistic with the label is beyond what chance gives among a million tokens.
-MIN_CHI_SQUARE = 30
-MIN_TOKEN_ROWS = 5
+from holdfast.llm.batches import sorted_distinct
+
+# A token is used if its log-likelihood ratio statistic is one that chance gives about one token in 100,000.
+MIN_EVIDENCE = 20
+MIN_TOKEN_ROWS = 2
 MAX_TOKENS = 128
+_ROWS_AT_ONCE = 1024
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -43,6 +46,14 @@ class Logistic:
             point = point - step
         return cls(point[:-1], point[-1])
 
+    @classmethod
+    def calibrate(cls, log_odds: np.ndarray, labels: np.ndarray) -> "Logistic":
+        """Weigh columns of log odds on held-out labels. Labels of one class can't tell how, and give their mean."""
+        equal = 1 / log_odds.shape[1]
+        if len(np.unique(labels)) < 2:
+            return cls(np.full(log_odds.shape[1], equal), 0.0)
+        return cls.fit(log_odds, labels, prior=equal)
+
     def margins(self, features: np.ndarray) -> np.ndarray:
         return features @ self.weights + self.intercept
 
@@ -51,21 +62,34 @@ def _measures(rows: pa.RecordBatch, view: str, width: int = -1) -> np.ndarray:
     return rows[f"{view}_measures"].flatten().to_numpy().reshape(len(rows), width).astype(np.float64)
 
 
-def _telling_tokens(rows: pa.RecordBatch, view: str, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens that go with one class, in order, and whether each leans to label 1 (+1) or to label 0 (-1)."""
-    lists = rows[f"{view}_tokens"]
-    tokens = lists.flatten().to_numpy()
-    distinct, n_rows = np.unique(tokens, return_counts=True)
-    distinct, n_rows = distinct[n_rows >= MIN_TOKEN_ROWS], n_rows[n_rows >= MIN_TOKEN_ROWS]
-    positive = tokens[np.repeat(labels > 0, lists.value_lengths())]
-    positive.sort()
-    n_positive = np.searchsorted(positive, distinct, "right") - np.searchsorted(positive, distinct)
-    share = labels.mean()
-    variance = n_rows * (1 - n_rows / len(labels)) * share * (1 - share)
-    chi_square = (n_positive - n_rows * share) ** 2 / variance.clip(min=1e-9)
-    best = np.argsort(-chi_square, kind="stable")[:MAX_TOKENS]
-    best = np.sort(best[chi_square[best] >= MIN_CHI_SQUARE])
-    return distinct[best], np.sign(n_positive - n_rows * share)[best]
+def _occurrences(lists: pa.ListArray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each occurrence of a wanted token, its row and its place in ``wanted``."""
+    places = pc.index_in(lists.flatten(), pa.array(wanted))
+    found = pc.indices_nonzero(places.is_valid()).to_numpy()
+    return np.searchsorted(np.cumsum(lists.value_lengths()), found, "right"), places.drop_null().to_numpy()
+
+
+def _telling_tokens(lists: pa.ListArray, labels: np.ndarray, strata: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens that go with one class, in order, and whether each leans to label 1 (+1) or to label 0 (-1).
+
+    A token's occurrences under label 1 are compared with that label's share of all tokens in the same stratum
+    (Dunning 1993). So it doesn't look telling just because a class has the longer texts or its own language.
+    """
+    lengths, stratum = lists.value_lengths().to_numpy(), np.unique(strata, return_inverse=True)[1]
+    chance = (np.bincount(stratum, lengths * labels) / np.bincount(stratum, lengths).clip(min=1))[stratum]
+    tokens, total = np.unique(lists.flatten().to_numpy(), return_counts=True)
+    tokens, total = tokens[total >= MIN_TOKEN_ROWS], total[total >= MIN_TOKEN_ROWS]
+    seen, expected, n_rows = np.zeros((3, len(tokens)))
+    for start in range(0, len(lists), _ROWS_AT_ONCE):
+        holders, places = _occurrences(lists.slice(start, _ROWS_AT_ONCE), tokens)
+        seen += np.bincount(places, labels[start + holders], len(tokens))
+        expected += np.bincount(places, chance[start + holders], len(tokens))
+        n_rows += np.bincount(sorted_distinct(holders << 32 | places) % 2**32, minlength=len(tokens))
+    sides = ((seen, expected), (total - seen, total - expected))
+    evidence = 2 * sum(n * np.log(n.clip(min=1e-9) / due.clip(min=1e-9)) for n, due in sides)
+    telling = np.flatnonzero((evidence >= MIN_EVIDENCE) & (n_rows >= MIN_TOKEN_ROWS))
+    best = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:MAX_TOKENS]])
+    return tokens[best], np.sign(seen - expected)[best]
 
 
 @dataclass(frozen=True)
@@ -86,18 +110,19 @@ class ViewModel:
     ) -> "ViewModel":
         """Learn from ``rows``, which must not be empty, and calibrate on the held ones."""
         measures = _measures(rows, view)
-        model = cls(view, *_telling_tokens(rows, view, labels), measures.mean(axis=0), measures.std(axis=0) + 0.05)
+        # What the language says about a label is left to the metadata view.
+        strata = rows["language"].to_numpy() if view == "content" else np.zeros(len(rows))
+        telling = _telling_tokens(rows[f"{view}_tokens"], labels, strata)
+        model = cls(view, *telling, measures.mean(axis=0), measures.std(axis=0) + 0.05)
         classifier = Logistic.fit(model._features(rows), labels)
-        calibration = Logistic.fit(classifier.margins(model._features(held_rows))[:, None], held_labels, prior=1.0)
+        calibration = Logistic.calibrate(classifier.margins(model._features(held_rows))[:, None], held_labels)
         return replace(model, classifier=classifier, calibration=calibration)
 
     def _features(self, rows: pa.RecordBatch) -> np.ndarray:
-        lists, scaled = rows[f"{self.view}_tokens"], np.zeros((len(rows), len(self.tokens)))
-        tokens, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
-        found = pc.indices_nonzero(pc.is_in(tokens, pa.array(self.tokens))).to_numpy()
-        holders = np.searchsorted(np.cumsum(lengths), found, "right")
+        lists, counts = rows[f"{self.view}_tokens"], np.zeros((len(rows), len(self.tokens)))
+        np.add.at(counts, _occurrences(lists, self.tokens), 1)
         # Scaled as in a vector of unit length. Their pooled sum lets rare tokens borrow weight from the others.
-        scaled[holders, np.searchsorted(self.tokens, tokens[found])] = np.sqrt(200 / lengths[holders].clip(min=50))
+        scaled = np.sqrt(counts * (200 / lists.value_lengths().to_numpy().clip(min=50))[:, None])
         standardized = (_measures(rows, self.view, len(self.centres)) - self.centres) / self.spreads
         return np.column_stack([standardized, scaled, scaled @ self.leanings])
 

@@ -19,7 +19,7 @@ from holdfast.llm.batches import (
     histograms,
     measure_texts,
     rows_as_lists,
-    run_starts,
+    sorted_distinct,
     string_hashes,
 )
 from holdfast.llm.quality_rules import class_histograms
@@ -31,19 +31,19 @@ STEM_CHARS = 5
 METADATA_COLUMNS = ("source", "lang")
 
 
-def _distinct(keys: np.ndarray) -> np.ndarray:
-    keys = np.sort(keys)
-    return keys[run_starts(keys)]
-
-
 def _content(texts: pa.Array, words: Words) -> dict:
-    """The distinct words and stems; the shares of character classes, word lengths, and repeated and distinct words."""
-    bare = bare_words(words.vocabulary)
-    forms = [string_hashes(form) for form in (bare, pc.utf8_slice_codeunits(bare, 0, STEM_CHARS))]
-    tokens = (np.array(forms) >> np.uint64(64 - TOKEN_BITS)).astype(np.int64)
-    keys = words.rows << TOKEN_BITS | tokens[:, words.codes]
-    held, n_distinct = _distinct(keys.ravel()), np.bincount(_distinct(keys[0]) >> TOKEN_BITS, minlength=len(texts))
-    n_held = np.bincount(held >> TOKEN_BITS, minlength=len(texts))
+    """The distinct words and stems; the shares of character classes, word lengths, and repeated and distinct words.
+
+    A stem is listed once for each different word that has it, so repeating one word adds nothing.
+    """
+    bare = pc.dictionary_encode(bare_words(words.vocabulary))
+    forms = [string_hashes(form) for form in (bare.dictionary, pc.utf8_slice_codeunits(bare.dictionary, 0, STEM_CHARS))]
+    tokens = (np.column_stack(forms) >> np.uint64(64 - TOKEN_BITS)).astype(np.int32)
+    rows, codes = np.divmod(sorted_distinct(words.rows << 32 | bare.indices.to_numpy()[words.codes]), 2**32)
+    held = tokens[codes]
+    is_new = np.column_stack([np.ones(len(held), bool), held[:, 0] != held[:, 1]])
+    n_distinct = np.bincount(rows, minlength=len(texts))
+    n_held = n_distinct + np.bincount(rows[is_new[:, 1]], minlength=len(texts))
 
     classes = class_histograms(byte_histograms(texts))
     length_bins = np.digitize(pc.utf8_length(words.vocabulary).to_numpy(), [2, 4, 7, 12, 20])
@@ -52,7 +52,7 @@ def _content(texts: pa.Array, words: Words) -> dict:
     n_chars, n_words = (total.clip(min=1)[:, None] for total in (classes.sum(axis=1), words.counts))
     shares = [classes / n_chars, np.column_stack(counts) / n_words]
     return {
-        "content_tokens": as_lists((held % 2**TOKEN_BITS).astype(np.int32), n_held),
+        "content_tokens": as_lists(held[is_new], n_held),
         "content_measures": rows_as_lists(np.hstack(shares).astype(np.float32)),
     }
 
@@ -68,7 +68,7 @@ def _layout(texts: pa.Array, n_words: np.ndarray) -> pa.ListArray:
 
 
 def document_views(docs: DataFrame, metadata_columns: Sequence[str] = METADATA_COLUMNS) -> DataFrame:
-    """Each row's ``doc_id``, ``n_words`` and both views. Metadata columns that ``docs`` lacks are skipped."""
+    """Each row's ``doc_id``, hashed ``language``, ``n_words`` and both views. Absent metadata columns are skipped."""
 
     def measure(batch: pa.RecordBatch) -> dict:
         words = Words.of(batch["text"])
@@ -76,6 +76,7 @@ def document_views(docs: DataFrame, metadata_columns: Sequence[str] = METADATA_C
         return {"n_words": words.counts, "metadata_measures": layout, **_content(batch["text"], words)}
 
     tags = [F.pmod(F.hash(F.lit(name), name), 2**TOKEN_BITS) for name in metadata_columns if name in docs.columns]
-    tagged = docs.select("doc_id", "text", F.array(*tags).cast("array<int>").alias("metadata_tokens"))
+    language = (F.hash("lang") if "lang" in docs.columns else F.lit(0)).alias("language")
+    tagged = docs.select("doc_id", "text", language, F.array(*tags).cast("array<int>").alias("metadata_tokens"))
     schema = "n_words bigint, metadata_measures array<float>, content_tokens array<int>, content_measures array<float>"
-    return measure_texts(tagged, measure, schema, ["doc_id", "metadata_tokens"])
+    return measure_texts(tagged, measure, schema, ["doc_id", "language", "metadata_tokens"])

@@ -6,7 +6,7 @@ from holdfast.llm.corpus import read_corpus_table
 from holdfast.llm.quality_classifier import CoTraining, LabelModel, classify_quality, drop_low_quality
 from holdfast.llm.view_models import Logistic, sigmoid
 from holdfast.sources.tables import small_table
-from tests.llm.support import ODD_TEXTS, by_id, words
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, words
 from tests.support import pairwise_auc
 
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -24,6 +24,27 @@ def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, large_d
     assert fmean((row.quality_score - row.quality) ** 2 for row in held) < 0.02
 
 
+def test_a_few_hundred_labels_suffice(spark, large_dir):
+    docs, labels = (read_corpus_table(spark, large_dir, table) for table in ("documents", "labels"))
+    scored = classify_quality(docs, labels.where("doc_id % 10 = 0"))
+    held = scored.join(labels.where("doc_id % 10 != 0"), "doc_id").collect()
+    assert fmean(row.kept for row in held if row.quality and not row.toxic) >= 0.98
+    assert fmean(row.kept for row in held if not row.quality) <= 0.05
+    assert fmean(row.kept for row in held if row.toxic) <= 0.1
+
+
+def test_a_stem_is_learned_from_two_examples_and_their_language_is_not_blamed(spark):
+    # Made up: in a rare second language, the words that start with "grumb" stand for insults.
+    def foreign(key: int, endings: str = "") -> tuple:
+        return key, prose(key, 120).replace("a", "ä") + "".join(f" grumb{end}{key}" for end in endings), "xx"
+
+    rows = [*((key, prose(key, 120)) for key in range(200)), *(foreign(key) for key in range(200, 240))]
+    rows += [foreign(key, "abcdefgh") for key in (300, 301, 302, 303)]
+    labels = [(key, 1, int(key >= 300)) for key in (*range(230), 300, 301)]
+    kept = by_id(classify_quality(documents(spark, rows), small_table(spark, labels, LABELS)), "kept")
+    assert {key for key in kept if not kept[key]} == {300, 301, 302, 303}
+
+
 def test_each_view_learns_from_the_other_within_the_bounds_whatever_the_partitions(spark, medium_dir, monkeypatch):
     fits, fit = [], LabelModel.fit
 
