@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from holdfast.runtime import checkpointed, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+# The most of a shuffled table that one task holds as a hash table.
+HASHED_BYTES = 16 * 1024 * 1024
 MAX_SALTS = 2048
 
 
@@ -21,30 +23,36 @@ def _is_hot(rows: DataFrame, on: Sequence[str], salts: int) -> Column:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with one row per key, and whether it was measured to be small enough to broadcast."""
+    """A stored table with one row per key, and its measured size."""
 
     table: DataFrame
-    is_small: bool
+    n_bytes: int
 
     @classmethod
     def measured(cls, stored: DataFrame) -> "Lookup":
         """The rows are measured as JSON, which works for all types and errs on the large side."""
-        size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-        return cls(stored, size <= BROADCAST_BYTES)
+        return cls(stored, stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0)
+
+    @property
+    def is_small(self) -> bool:
+        return self.n_bytes <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
         """Inner or left join of ``rows`` to the table.
 
         If the table is large, both sides are shuffled. The rows of a hot key, be they copies of each other, then go
-        to different tasks according to the partition that they come from.
+        to different tasks according to the partition that they come from. They are only sorted if even one task's
+        share of the table is too large to hold.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
-        salts = min(MAX_SALTS, 2 * shuffle_partitions(rows.sparkSession))
+        tasks = shuffle_partitions(rows.sparkSession)
+        salts = min(MAX_SALTS, 2 * tasks)
         spread = F.when(_is_hot(rows, on, salts), salts).otherwise(1)
         salted_rows = rows.withColumn("_salt", F.spark_partition_id() % spread)
         salted_table = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-        return salted_rows.join(salted_table.hint("merge"), [*on, "_salt"], how).drop("_salt")
+        strategy = "shuffle_hash" if self.n_bytes <= tasks * HASHED_BYTES else "merge"
+        return salted_rows.join(salted_table.hint(strategy), [*on, "_salt"], how).drop("_salt")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.operators import joins
 from holdfast.operators.joins import lookup_join
 from tests.support import assert_same_rows, executed_plan
 
@@ -25,7 +26,17 @@ def test_a_small_lookup_is_broadcast(rows, lookup):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_large_lookup_is_shuffled_and_gives_the_same_rows(rows, lookup, as_if_large, how):
     joined = lookup_join(rows, lookup, ["key"], how)
-    assert "Broadcast" not in executed_plan(joined)
+    plan = executed_plan(joined)
+    assert "Broadcast" not in plan and "Sort" not in plan
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_lookup_whose_shares_outgrow_a_task_is_merged(rows, lookup, as_if_large, monkeypatch, how):
+    monkeypatch.setattr(joins, "HASHED_BYTES", 1000)
+    joined = lookup_join(rows, lookup, ["key"], how)
+    plan = executed_plan(joined)
+    assert "SortMergeJoin" in plan and "HashJoin" not in plan
     assert_same_rows(joined, rows.join(lookup, "key", how))
 
 
