@@ -7,8 +7,8 @@ Scoring and evaluation always cover every row.
 
 import math
 import threading
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from fractions import Fraction
 from functools import cached_property, partial
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import MissingClassError
 from holdfast.functions.features import MODEL_FEATURES
-from holdfast.functions.sql_text import literals, ratio_or_zero
+from holdfast.functions.sql_text import literals, quoted, ratio_or_zero
 from holdfast.models.boosted import BoostedModel
 from holdfast.models.forest import ForestModel
 from holdfast.models.linear import INTERCEPT, LinearModel, Term
@@ -38,6 +38,8 @@ MAX_ROWS_PER_TASK = 2_000_000
 MANY_TASKS = 256
 MAX_TRAIN_ROWS = 100_000
 SPLIT_CANDIDATES = 256
+# More features than this would hardly change the order of a task's rows.
+SORTING_FEATURES = 24
 # A forest is grown in groups of this many trees, each with its own seed and stored when done.
 GROUP_TREES = 50
 FITS_AT_ONCE = 8
@@ -53,6 +55,9 @@ _MLLIB_NODES = """
     >
 """
 
+# Turns the rows of each class into the weight of each.
+Weighing = Callable[[Mapping[int, int]], Mapping[int, float]]
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -65,6 +70,8 @@ class TrainingSet:
     key: str = "row_no"
     features: Sequence[str] = MODEL_FEATURES
     counted: Mapping[int, int] | None = None
+    _samples: dict[tuple, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _sampling: object = field(default_factory=threading.Lock, init=False, repr=False, compare=False)
 
     @cached_property
     def class_counts(self) -> dict[int, int]:
@@ -96,9 +103,24 @@ class TrainingSet:
     def standardized_vectors(self, weights: Mapping[int, float]) -> DataFrame:
         return self._vectors(self.scaler.transform(self.rows.coalesce(self.tasks)), weights)
 
-    def stored_vectors(self, weights: Mapping[int, float]) -> DataFrame:
-        """Unscaled vectors laid out by key, so that random draws depend on neither the cluster nor the rows' order."""
-        laid_out = self.rows.repartition(self.tasks, self.key).sortWithinPartitions(self.key)
+    def tree_vectors(self, rows: int, seed: int, weigh: Weighing) -> DataFrame:
+        """The unscaled vectors of ``at_most`` that many rows. They are drawn once for all fits that ask for them."""
+        with self._sampling:
+            if (rows, seed, weigh) not in self._samples:
+                sample = self.at_most(rows, seed)
+                self._samples[rows, seed, weigh] = sample._stored_vectors(weigh(sample.class_counts))
+            return self._samples[rows, seed, weigh]
+
+    def _stored_vectors(self, weights: Mapping[int, float]) -> DataFrame:
+        """Vectors laid out by their values, so that random draws depend on neither the cluster nor the rows' order.
+
+        The features with the fewest values sort first. Neighbours then tend to reach the same nodes, whose statistics
+        stay in the processor's cache.
+        """
+        n_values = self.rows.agg(*[F.approx_count_distinct(quoted(name), rsd=0.2) for name in self.features]).first()
+        coarse_first = [quoted(name) for _, name in sorted(zip(n_values, self.features, strict=True))]
+        laid_out = self.rows.repartition(self.tasks, self.key)
+        laid_out = laid_out.sortWithinPartitions(*coarse_first[:SORTING_FEATURES], self.key)
         return checkpointed(self._vectors(laid_out, weights))
 
     def _vectors(self, rows: DataFrame, weights: Mapping[int, float]) -> DataFrame:
@@ -179,7 +201,7 @@ class Boosting:
     name = "boosted_trees"
 
     def fit(self, data: TrainingSet) -> BoostedModel:
-        data = data.at_most(self.max_train_rows, self.seed)
+        vectors = data.tree_vectors(self.max_train_rows, self.seed, boosting_weights)
         estimator = GBTClassifier(
             weightCol="weight",
             maxIter=self.iterations,
@@ -189,7 +211,7 @@ class Boosting:
             seed=self.seed,
             checkpointInterval=5,
         )
-        return BoostedModel(estimator.fit(data.stored_vectors(boosting_weights(data.class_counts))), data.features)
+        return BoostedModel(estimator.fit(vectors), data.features)
 
 
 Learner = Logistic | Tree | Forest | Boosting
@@ -201,8 +223,7 @@ PRODUCTION_FOREST = Forest(trees=200, max_depth=10, min_leaf=5)
 
 def _grow(data: TrainingSet, shape: Tree | Forest, trees: int, **sampling) -> ForestModel:
     """Fit the trees as MLlib forests of ``GROUP_TREES`` each, and gather them in one node table."""
-    spark, data = data.rows.sparkSession, data.at_most(shape.max_train_rows, shape.seed)
-    vectors = data.stored_vectors(balanced_weights(data.class_counts))
+    spark, vectors = data.rows.sparkSession, data.tree_vectors(shape.max_train_rows, shape.seed, balanced_weights)
 
     def grow_group(folder: Folder, number: int, first_tree: int) -> str:
         estimator = RandomForestClassifier(

@@ -123,6 +123,19 @@ def test_a_setting_scores_the_same_alone_as_in_a_larger_grid(spark, odd_dir, tmp
     assert alone in among
 
 
+def test_a_search_draws_each_folds_sample_once_for_all_settings(spark, odd_dir, tmp_path, monkeypatch):
+    drawn, at_most = [], TrainingSet.at_most
+
+    def draw_and_record(data, rows, seed):
+        drawn.append(rows)
+        return at_most(data, rows, seed)
+
+    monkeypatch.setattr(TrainingSet, "at_most", draw_and_record)
+    data, grid = TrainingSet(checkpointed(usable_records(spark, odd_dir))), {"max_depth": (1, 2, 3)}
+    grid_search(Tree(max_train_rows=40), grid, data, Folder(spark, str(tmp_path)), folds=2)
+    assert drawn == [40, 40]
+
+
 def test_a_search_does_not_reuse_results_from_other_data(spark, odd_dir, tmp_path, monkeypatch):
     rows, fitted = checkpointed(usable_records(spark, odd_dir)), record_fits(monkeypatch, Tree)
     for data in (rows, rows.repartition(2), rows.withColumn("age", F.col("age") + 1)):
