@@ -6,6 +6,7 @@ begins. The merger reads the bytes of a piece, and each of its transitions carri
 """
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,10 @@ from tokenizers import Regex, normalizers
 from holdfast.errors import HoldfastError
 
 CHUNK_BYTES = 128
+# How much is split at a time, which bounds the working memory however long a text is.
+SECTION_BYTES = 4 * 1024 * 1024
+# Whether a piece starts at a byte depends on no more than this many bytes from there on.
+LOOKAHEAD_BYTES = 8
 # The merger's transitions are compiled when first taken. Beyond this many it starts afresh, with the same results.
 MAX_TRANSITIONS = 500_000
 
@@ -88,6 +93,25 @@ def _symbols(data: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return symbols
 
 
+def _sections(data: np.ndarray, classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``data`` in runs of whole pieces, each with the starts of its pieces. Only a longer piece stretches a section.
+
+    The splitter forgets what came before at the start of a piece, so each section resumes at the last start that the
+    end of the one before can't have influenced.
+    """
+    size = SECTION_BYTES
+    while size < len(data):
+        stop = next(at for at in range(size, -1, -1) if data[at] & 0xC0 != 0x80)
+        starts = _piece_starts(_symbols(np.append(data[:stop], np.uint8(END_BYTE)), classes))
+        settled = starts[starts <= stop - LOOKAHEAD_BYTES]
+        if len(settled) > 1:
+            yield data[: settled[-1]], settled[:-1]
+            data, size = data[settled[-1] :], SECTION_BYTES
+        else:
+            size *= 2
+    yield data, _piece_starts(_symbols(data, classes))
+
+
 class Merger:
     """Counts the BPE tokens of a piece, a byte at a time.
 
@@ -155,17 +179,23 @@ class TokenCounter:
         return cls(classes, specials, Merger(merges))
 
     def count(self, texts: list[bytes]) -> np.ndarray:
-        """The number of tokens of each UTF-8 text. The merger reads each distinct piece once."""
+        """The number of tokens of each UTF-8 text."""
         joined = b"".join(text + bytes([END_BYTE]) for text in texts)
         for special in self.specials:
             joined = joined.replace(special, bytes([SPECIAL_BYTE]))
-        data = np.frombuffer(joined, np.uint8)
-        starts = _piece_starts(_symbols(data, self.classes))
-        buffers = [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(joined)]
+        through_ends, total = [], 0
+        for section, starts in _sections(np.frombuffer(joined, np.uint8), self.classes):
+            running = total + np.cumsum(self._piece_counts(section, starts))
+            through_ends.append(running[section[starts] == END_BYTE])
+            total = running[-1]
+        return np.diff(np.concatenate(through_ends), prepend=0) - 1
+
+    def _piece_counts(self, section: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The number of tokens of each piece. The merger reads each distinct one once."""
+        buffers = [None, pa.py_buffer(np.append(starts, len(section))), pa.py_buffer(section)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
         counts = np.fromiter(map(self.merger.count, pieces.dictionary.to_numpy(zero_copy_only=False)), np.int64)
-        through_ends = np.cumsum(counts[pieces.indices.to_numpy()])[data[starts] == END_BYTE]
-        return np.diff(through_ends, prepend=0) - 1
+        return counts[pieces.indices.to_numpy()]
 
 
 def _character_classes() -> np.ndarray:

@@ -44,6 +44,14 @@ def test_runs_and_glued_tokens_count_right_even_if_the_merger_keeps_forgetting(c
     assert counter.count([text.encode() for text in texts]).tolist() == list(map(library, texts))
 
 
+@pytest.mark.parametrize("section_bytes", [1, 13, 200])
+def test_counts_do_not_depend_on_where_sections_end(counter, library, monkeypatch, section_bytes):
+    monkeypatch.setattr(transducers, "SECTION_BYTES", section_bytes)
+    draw = random.Random(section_bytes)
+    texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(200))) for _ in range(40)] + ["", "日" * 999, " " * 999]
+    assert counter.count([text.encode() for text in texts]).tolist() == list(map(library, texts))
+
+
 def test_the_scan_composes_maps_like_a_loop():
     maps = np.array([np.random.default_rng(seed).permutation(8) for seed in range(37)])
     assert np.array_equal(scan_state_maps(maps), list(accumulate(maps, lambda before, then: then[before])))
