@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.operators.reshape import unused_name
 from holdfast.runtime import checkpointed, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -49,10 +50,11 @@ class Lookup:
         tasks = shuffle_partitions(rows.sparkSession)
         salts = min(MAX_SALTS, 2 * tasks)
         spread = F.when(_is_hot(rows, on, salts), salts).otherwise(1)
-        salted_rows = rows.withColumn("_salt", F.spark_partition_id() % spread)
-        salted_table = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+        salt = unused_name(rows.join(self.table, list(on)), "_salt")
+        salted_rows = rows.withColumn(salt, F.spark_partition_id() % spread)
+        salted_table = self.table.withColumn(salt, F.explode(F.sequence(F.lit(0), spread - 1)))
         strategy = "shuffle_hash" if self.n_bytes <= tasks * HASHED_BYTES else "merge"
-        return salted_rows.join(salted_table.hint(strategy), [*on, "_salt"], how).drop("_salt")
+        return salted_rows.join(salted_table.hint(strategy), [*on, salt], how).drop(salt)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -79,3 +79,11 @@ def computed_once(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     others = [quoted(name) for name in df.columns if name not in columns]
     return df.selectExpr(*others, f"inline(array(struct({', '.join(map(quoted, columns))})))")
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer form of it that no column of ``df`` has."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
