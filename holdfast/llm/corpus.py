@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import quoted
+from holdfast.llm.scratch import stored
 from holdfast.operators.joins import Lookup
+from holdfast.operators.reshape import unused_name
 from holdfast.sources.tables import table_path
 
 # A word is a run of anything but ASCII white space.
@@ -20,35 +22,31 @@ def or_empty(column: str) -> Column:
     return F.coalesce(column, F.lit("")).alias(column)
 
 
-def unused_name(df: DataFrame, name: str) -> str:
-    """``name``, or a longer form of it that no column of ``df`` has."""
-    taken = {column.lower() for column in df.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def one_row_per_id(df: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """The rows that operators which compare documents with each other work on.
 
     A row without an id can't be referred to and is left out. Rows that share an id are one document, for which the
-    row with the greatest ``content`` stands. If no id repeats, which the ids alone show, no text is shuffled.
+    row with the greatest ``content`` stands. The ids alone show which rows those are, and only they are compared, once.
     """
     identified = df.where(F.col(key).isNotNull())
-    if identified.groupBy(key).count().where("count > 1").isEmpty():
+    repeated = identified.groupBy(key).count().where("count > 1")
+    if repeated.isEmpty():
         return identified
-    rows = identified.select(key, F.struct("*").alias("row"))
+    n_rows = unused_name(df, "n_rows")
+    marked = with_verdicts(identified, stored(repeated, "repeated-ids"), n_rows, key)
+    rivals = marked.where(F.isnotnull(n_rows)).drop(n_rows).select(key, F.struct("*").alias("row"))
     order = F.struct(F.col("row")[content], F.to_json("row"))
-    return rows.groupBy(key).agg(F.max_by("row", order).alias("row")).select("row.*")
+    chosen = stored(rivals.groupBy(key).agg(F.max_by("row", order).alias("row")).select("row.*"), "chosen-rows")
+    return marked.where(F.isnull(n_rows)).drop(n_rows).union(chosen)
 
 
-def with_verdicts(docs: DataFrame, verdicts: DataFrame, name: str) -> DataFrame:
+def with_verdicts(docs: DataFrame, verdicts: DataFrame, name: str, key: str = "doc_id") -> DataFrame:
     """Add the column ``name`` from a stored table of ids and values, null for the documents that it doesn't list.
 
     The texts stay where they are if the table is measured to be small, and are shuffled once otherwise.
     """
-    lookup = Lookup.measured(verdicts.toDF("doc_id", name))
-    return lookup.join(docs, ["doc_id"]).select(*map(quoted, docs.columns), name)
+    lookup = Lookup.measured(verdicts.toDF(key, name))
+    return lookup.join(docs, [key]).select(*map(quoted, docs.columns), name)
 
 
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ empty table gives an empty result. Null and repeated ids are treated as ``one_ro
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.corpus import WORD, one_row_per_id, unused_name, with_verdicts
+from holdfast.llm.corpus import WORD, one_row_per_id, with_verdicts
 from holdfast.llm.scratch import scratch_tables, stored
 from holdfast.operators.joins import Lookup
+from holdfast.operators.reshape import unused_name
 
 WINDOW_LINES = 3
 

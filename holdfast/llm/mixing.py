@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.errors import HoldfastError
-from holdfast.llm.corpus import WORD, one_row_per_id, unused_name, with_verdicts
+from holdfast.llm.corpus import WORD, one_row_per_id, with_verdicts
 from holdfast.llm.literals import literal_table
 from holdfast.llm.scratch import Store, scratch_tables, stored
+from holdfast.operators.reshape import unused_name
 from holdfast.runtime import collect_at_most
 
 # Sources are settings, each with a weight. More than this are refused.

@@ -11,6 +11,7 @@ from holdfast.sources.tables import small_table
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = ["count", "row", "size", "spans", "lines", "copies", "kept", "component_id", "id", "hash", "block", "a.b"]
+CLASHING += ["_salt", "n_rows"]
 
 
 def words(text: str | None) -> list[str]:
