@@ -9,6 +9,7 @@ gradient and curvature summed on the cluster. The rates are then rounded into wh
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,13 +33,15 @@ def capped_targets(
     sizes: Mapping[Source, int], weights: Mapping[Source, float], total: float, max_repeats: int
 ) -> dict[Source, float]:
     """Share ``total`` by weight. What a source can't supply in ``max_repeats`` passes goes to the others by weight."""
+    if not all(0 <= weight < math.inf for weight in weights.values()):
+        raise HoldfastError("weights must be finite and not negative")
     targets = dict.fromkeys(sizes, 0.0)
     wanted = sorted((source for source in sizes if weights.get(source, 0) > 0), key=lambda s: sizes[s] / weights[s])
-    weight_left = math.fsum(weights[source] for source in wanted)
-    for source in wanted:
+    # Summed from the end, since subtracting a large weight from the sum of all would wipe out the small ones.
+    weights_left = [*accumulate(weights[source] for source in reversed(wanted))][::-1]
+    for source, weight_left in zip(wanted, weights_left, strict=True):
         targets[source] = float(min(total * weights[source] / weight_left, max_repeats * sizes[source]))
-        total -= targets[source]
-        weight_left -= weights[source]
+        total = max(total - targets[source], 0.0)
     return targets
 
 

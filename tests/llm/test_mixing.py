@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from holdfast.errors import HoldfastError
 from holdfast.llm.jobs import rotating_weights, source_mix
 from holdfast.llm.mixing import capped_targets, mix_sources, plan_mix
 from tests.llm.support import ODD_TEXTS, by_id, documents, words
@@ -33,6 +34,17 @@ def test_excess_is_reshared_until_no_source_is_above_its_limit():
     assert capped_targets(sizes, weights, 9999, 2) == {"a": 20, "b": 80, "c": 300, "d": 0}
 
 
+def test_small_weights_beside_a_huge_one_still_share_its_excess():
+    sizes = {"a": 10, "b": 100, "c": 100}
+    assert capped_targets(sizes, {"a": 1e20, "b": 3, "c": 1}, 100, 2) == {"a": 20, "b": 60, "c": 20}
+
+
+@pytest.mark.parametrize("weight", [math.inf, math.nan, -1])
+def test_a_weight_that_gives_no_share_is_refused(weight):
+    with pytest.raises(HoldfastError, match="weights"):
+        capped_targets({"a": 10}, {"a": weight}, 10, 2)
+
+
 def test_the_job_meets_its_targets(spark, medium_dir, without_python_workers):
     plan = by_id(source_mix(spark, medium_dir))
     assert sum(assert_balanced(plan, 2).values()) == pytest.approx(1.5 * sum(row.size for row in plan.values()))
