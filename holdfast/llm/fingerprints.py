@@ -4,6 +4,9 @@ Terms that nearly every document has, or nearly none, say little about whether t
 between form the lexicon, and a text's signature is the hash of its sorted distinct lexicon terms. One changed lexicon
 term changes that signature, so further ones are taken over random subsets of the lexicon. The smaller a subset, the
 larger the edits that its signature survives.
+
+The band can miss most of a text: a large group of near copies makes its own terms too common, and those of a small
+language are all too rare. Such a text also draws on the secondary lexicon, which is every term outside the band.
 """
 
 import math
@@ -24,6 +27,8 @@ IDF_BAND = (math.log(10), math.log(2000))
 HALVINGS = (0, *sorted(4 * [*range(1, 12)]))
 # With fewer lexicon terms than this, unrelated texts could have the same ones.
 MIN_TERMS = 5
+# With a smaller share of its terms in the band, those could be just the ones that an edit brought into a text.
+MIN_COVERAGE = 0.3
 
 
 def _distinct_terms(text: Column) -> Column:
@@ -61,17 +66,21 @@ class IMatch:
     def fingerprints(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``signatures``, one per subset of the lexicon and null where the text has none of its terms.
 
-        Equal texts get equal signatures. A text with fewer than ``MIN_TERMS`` has the hash of the text itself as its
-        first signature, which only its copies share. A null text is empty, a text of any length is read whole, other
-        columns are ignored, and an empty table gives an empty result. Null and repeated ids are treated as
-        ``one_row_per_id`` says.
+        Equal texts get equal signatures. A text with fewer than ``MIN_TERMS`` or less than ``MIN_COVERAGE`` of its
+        terms in the band is signed by all its terms. If even those are fewer than ``MIN_TERMS``, its first signature
+        is the hash of the text itself, which only its copies share. A null text is empty, a text of any length is read
+        whole, other columns are ignored, and an empty table gives an empty result. Null and repeated ids are treated
+        as ``one_row_per_id`` says.
         """
         texts = one_row_per_id(docs.select("doc_id", or_empty("text")))
         hashed = texts.select("doc_id", "text", F.xxhash64("text").alias("whole"))
-        terms = hashed.select("doc_id", "whole", F.posexplode_outer(_distinct_terms(F.col("text"))).alias("at", "term"))
-        # A text's first row stays even if its term doesn't, so that no text is lost.
-        known = self.lexicon.join(terms, ["term"]).where("code IS NOT NULL OR coalesce(at, 0) = 0")
-        gathered = known.groupBy("doc_id", "whole").agg(F.sort_array(F.collect_list("code")).alias("terms"))
+        terms = hashed.select("doc_id", "whole", F.explode_outer(_distinct_terms(F.col("text"))).alias("term"))
+        outside = F.when(F.isnull("code") & F.isnotnull("term"), F.hash("term"))
+        by_text = self.lexicon.join(terms, ["term"]).groupBy("doc_id", "whole")
+        codes = by_text.agg(F.collect_list("code").alias("primary"), F.collect_list(outside).alias("secondary"))
+        every = F.concat("primary", "secondary")
+        is_covered = F.size("primary") >= F.greatest(F.lit(MIN_TERMS), MIN_COVERAGE * F.size(every))
+        gathered = codes.withColumn("terms", F.sort_array(F.when(is_covered, F.col("primary")).otherwise(every)))
         draw = random.Random(self.seed)
         first, *others = (_subset_signature(F.col("terms"), halvings, draw) for halvings in self.halvings)
         first = F.coalesce(F.when(F.size("terms") >= MIN_TERMS, first), "whole")

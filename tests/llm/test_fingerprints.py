@@ -43,6 +43,24 @@ def test_texts_without_lexicon_terms_match_only_their_copies(spark):
     assert likenesses(spark, imatch, [("the of", "the of"), ("the of", "to in"), (None, ""), ("", "?")]) == [1, 0, 1, 0]
 
 
+def test_near_copies_that_hold_a_third_of_the_rows_stay_alike(spark):
+    text = prose(500, 150)
+    copies = [f"{text} {prose(n, 1 + n % 12)}" for n in range(50)]
+    imatch = IMatch.fit(documents(spark, enumerate([*CORPUS.values(), *copies])))
+    pairs = [(copy, copies[n - 1]) for n, copy in enumerate(copies)]
+    pairs += [(copy, copy[:700] + CORPUS[n][:230]) for n, copy in enumerate(copies)]
+    pairs += [(copy, CORPUS[n + 50]) for n, copy in enumerate(copies)]
+    found = likenesses(spark, imatch, pairs)
+    assert min(found[:50]) > 0.2 and min(found[50:100]) > 0.05 and fmean(found[100:]) < 0.02
+
+
+def test_near_copies_in_a_language_too_rare_for_the_band_stay_alike(spark):
+    text, other = (re.sub(r"\w+", r"\g<0>ø", CORPUS[n]) for n in (0, 1))
+    imatch = IMatch.fit(documents(spark, enumerate([*CORPUS.values(), text, other])), (math.log(10), math.log(30)))
+    edited, unrelated = likenesses(spark, imatch, [(text, f"{text} nyttø"), (text, other)])
+    assert edited > 0.5 and unrelated < 0.1
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     signed = IMatch.fit(odd_docs, (0, 9)).fingerprints(odd_docs)
     found = by_id(signed.withColumn("text", as_text(F.col("signatures"))), "text")
