@@ -1,4 +1,6 @@
-"""What notices of common licences say: their names in the usual phrases, and the key sentences of their texts."""
+"""What notices of common licences say: their names in the usual phrases, their headers, and their whole texts."""
+
+from importlib.resources import files
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -24,7 +26,21 @@ _NAMES = {
     "CC-BY-NC-ND-4.0": ["Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
     "Unlicense": [],
 }
-_PHRASES = ("Licensed under {}", "This work is licensed under the {}", "Released under the {}", "License: {}")
+_PHRASES = (
+    "Licensed under {}",
+    "Released under the {}",
+    "License: {}",
+    "Distributed under the terms of the {}",
+    "This work is licensed under the {}",
+    "This project is licensed under the {}",
+    "This software is released under the {}",
+    "This library is distributed under the {}",
+    "This package is available under the {}",
+    "This file is provided under the {}",
+    "This program is made available under the {}",
+    "Code in this repository is under the {}",
+    "This source code is governed by the {}",
+)
 
 _BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
@@ -62,9 +78,43 @@ _GRANTS = {
     RESERVED: "All rights reserved.",
 }
 
+_HEADERS = {
+    "Apache-2.0": "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. "
+    "See the NOTICE file distributed with this work for additional information regarding copyright ownership. The ASF "
+    'licenses this file to You under the Apache License, Version 2.0 (the "License"); you may not use this file except '
+    "in compliance with the License. You may obtain a copy of the License at",
+}
+_SERVER_USE = (
+    "The GNU Affero General Public License is designed specifically to ensure that, in such cases, the modified source "
+    "code becomes available to the community. It requires the operator of a network server to provide the source code "
+    "of the modified version running there to the users of that server. Therefore, public use of a modified version, "
+    "on a publicly accessible server, gives the public access to the source code of the modified version."
+)
+_REMOTE_USE = (
+    "13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other provision of "
+    "this License, if you modify the Program, your modified version must prominently offer all users interacting with "
+    "it remotely through a computer network (if your version supports such interaction) an opportunity to receive the "
+    "Corresponding Source of your version by providing access to the Corresponding Source from a network server at no "
+    "charge, through some standard or customary means of facilitating copying of software."
+)
+
+
+def _whole_texts() -> dict[str, str]:
+    """The files of ``license_texts``, each named by its SPDX identifier, on one line each."""
+    paths = sorted((files("holdfast.llm") / "license_texts").iterdir(), key=lambda path: path.name)
+    texts = {path.name.removesuffix(".txt"): " ".join(path.read_text("utf-8").split()) for path in paths}
+    # The AGPL is the GPL but for its preamble and section 13, and would pass for it without a text of its own.
+    affero = texts["GPL-3.0"].replace("13. Use with the GNU Affero General Public License.", _REMOTE_USE)
+    affero = affero.replace("GNU General", "GNU Affero General")
+    preamble = affero[: affero.index("To protect your rights")]
+    return texts | {"AGPL-3.0": f"{preamble}{_SERVER_USE} {affero[affero.index('The precise terms') :]}"}
+
+
 # Pairs of a licence and a text that stands for it.
 TEMPLATES = (
     *_GRANTS.items(),
+    *_HEADERS.items(),
+    *_whole_texts().items(),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *((spdx, name) for spdx, names in _NAMES.items() for name in names),
     *((spdx, phrase.format(name)) for spdx, names in _NAMES.items() for name in (spdx, *names) for phrase in _PHRASES),

@@ -4,6 +4,7 @@ Notices are compared with templates by the cosine of their sparse TF-IDF vectors
 inherits the licence of the nearest directory above it that has a licence file.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,26 +20,51 @@ MIN_COSINE = 0.8
 # The licence of a licence file that matches no template. It is inherited like any other, and hides those above it.
 UNRECOGNISED = "NOASSERTION"
 
-# Every template has one of these words, so a passage without any is no notice.
-_CUES = r"(?i)licen[sc]|copyright|rights reserved|permission|redistribut|public domain|creative commons|released under"
 _LICENCE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?$"
-# A notice may be a paragraph, a line or a sentence. A line of only comment marks ends a paragraph.
-_PASSAGE_ENDS = (r"\n[ \t\r#*/;-]*\n", r"\n", r"\n|(?<=[.!?])\s+(?=\p{Lu})")
+# A notice may be a block of comments, a paragraph, a line or a sentence. A line of only comment marks ends a paragraph.
+_PASSAGE_ENDS = (r"(?m)^(?![ \t]*[#*/;-]).+$", r"\n[ \t\r#*/;-]*\n", r"\n", r"\n|(?<=[.!?])\s+(?=\p{Lu})")
+# Unless it stands where a licence is named, "mit" is the German for "with", be it in capitals.
+_GERMAN_MIT = (
+    r"(?i)mit\b(?<!\p{L}mit)(?!\W{1,8}licen)"
+    r"(?<!(?:licen[sc]e|identifier)\W{1,80}mit)(?<!\b(?:under|the|or)[\s#*/\[]{1,8}mit)"
+)
+
+
+def _terms(text: str) -> Column:
+    """Words, and numbers such as 2.1, with 2.0 equal to 2 and v2 equal to version 2."""
+    lower = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    plain = F.regexp_replace(F.regexp_replace(lower, r"\.(?<=\d\.)0\b", ""), r"v(?=\d)", " version ")
+    return F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
 
 
 def _term_counts(passages: DataFrame, *key: str) -> DataFrame:
-    """The ``tf`` of each ``term`` of each ``passage``: words, and numbers such as 2.1, with 2.0 equal to 2."""
-    plain = F.regexp_replace(F.replace(F.lower("passage"), F.lit("licenc"), F.lit("licens")), r"(?<=\d)\.0\b", "")
-    terms = F.explode(F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)).alias("term")
+    """The ``tf`` of each ``term`` of each ``passage``."""
+    terms = F.explode(_terms("passage")).alias("term")
     return passages.select(*key, terms).groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _passages(files: DataFrame) -> DataFrame:
-    """Whatever might be a notice, wherever in a text it stands, and each licence file as a whole."""
-    whole = F.when(F.col("is_licence_file"), F.array("text")).otherwise(F.array())
-    parts = F.array_distinct(F.concat(whole, *[F.split("text", end) for end in _PASSAGE_ENDS]))
-    spread = files.where(F.col("text").rlike(_CUES)).select("doc_id", F.posexplode(parts).alias("number", "passage"))
-    return spread.where(F.col("passage").rlike(_CUES))
+def _listed(terms: DataFrame) -> str:
+    """The terms, which hold no quotes, as a list in SQL."""
+    return "('" + "', '".join(sorted(row.term for row in terms.select("term").collect())) + "')"
+
+
+def _passages(files: DataFrame, index: DataFrame, min_cosine: float) -> DataFrame:
+    """Each text as a whole and every part of it that might be a notice. None that reaches ``min_cosine`` is left out.
+
+    Such a passage has a cue, and at least ``min_cosine`` squared of its squared weight lies on terms of the index. In
+    units of the largest squared idf, any other term adds at least 1 to that weight, and a term of the index at most
+    4 / e per occurrence.
+    """
+    has_cue = F.expr(f"exists(terms, term -> term IN {_listed(index.where('is_cue'))})")
+    texts = files.withColumn("text", F.regexp_replace("text", _GERMAN_MIT, "with"))
+    cued = texts.withColumn("terms", _terms("text")).where(has_cue)
+    parts = F.array_distinct(F.concat(F.array("text"), *[F.split("text", end) for end in _PASSAGE_ENDS]))
+    spread = cued.select("doc_id", F.explode(parts).alias("passage"))
+    # A generated column is computed once, however often a filter uses it.
+    spread = spread.withColumn("terms", F.explode(F.array(_terms("passage"))))
+    spread = spread.withColumn("others", F.expr(f"explode(array(filter(terms, term -> term NOT IN {_listed(index)})))"))
+    known, unknown = 4 / math.e * (F.size("terms") - F.size("others")), F.size(F.array_distinct("others"))
+    return spread.where(has_cue & (known >= min_cosine**2 * (known + unknown))).drop("terms", "others")
 
 
 def _notices(files: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float, store: Store) -> DataFrame:
@@ -58,12 +84,22 @@ def _notices(files: DataFrame, templates: Sequence[tuple[str, str]], min_cosine:
     frequency = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     vectors = _term_counts(listed.coalesce(1), "template", "license").withColumn("idf", idf(frequency))
     norm = F.sqrt(F.sum(F.pow(F.col("tf") * F.col("idf"), 2)).over(Window.partitionBy("template")))
-    entries = vectors.withColumn("entry", F.struct("template", "license", (F.expr("tf * idf") / norm).alias("unit")))
+    # A template's cues are its rarest terms, so many that all the rest together stay below the least cosine.
+    # Short terms come last, because any text has some of them by chance.
+    rare_first = Window.partitionBy("template").orderBy(F.length("term") < 6, F.desc("idf"), "term")
+    rest = F.sqrt(F.sum(F.pow("unit", 2)).over(rare_first.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+    entries = vectors.withColumn("unit", F.expr("tf * idf") / norm).withColumn("is_cue", rest >= min_cosine - 1e-9)
+    by_term = entries.groupBy("term", "idf").agg(
+        F.collect_list(F.struct("template", "license", "unit")).alias("entries"), F.max("is_cue").alias("is_cue")
+    )
     # One row per term of the templates, which the application holds anyway.
-    index = F.broadcast(store(entries.groupBy("term", "idf").agg(F.collect_list("entry").alias("entries"))))
+    index = store(by_term)
 
-    key = ["doc_id", "number"]
-    terms = _term_counts(_passages(files).repartition("doc_id"), *key).join(index, "term", "left")
+    # Notices repeat word for word, and each wording is compared once.
+    key = ["digest"]
+    passages = store(_passages(files, index, min_cosine).withColumn("digest", F.unhex(F.sha2("passage", 256))))
+    wordings = passages.drop("doc_id").distinct().repartition(*key)
+    terms = _term_counts(wordings, *key).join(F.broadcast(index), "term", "left")
     weighted = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", idf(F.lit(0))))
     normed = weighted.withColumn("norm", F.sqrt(F.sum(F.pow("weight", 2)).over(Window.partitionBy(*key))))
     products = normed.select(*key, "weight", "norm", F.inline("entries")).groupBy(*key, "template", "license")
@@ -71,6 +107,7 @@ def _notices(files: DataFrame, templates: Sequence[tuple[str, str]], min_cosine:
         F.expr("round(sum(weight * unit / norm), 9) AS cosine"), F.expr("round(sum(weight * unit), 9) AS dot")
     ).where(F.col("cosine") >= min_cosine)
     nearest = matches.groupBy(*key).agg(F.expr("max(struct(cosine, license, dot)) AS m"))
+    nearest = Lookup.measured(store(nearest)).join(passages.drop("passage"), key, "inner")
     strongest = F.max_by("m", F.struct(F.col("m.license") != RESERVED, "m.dot", "m.license", "m.cosine")).alias("m")
     found = nearest.groupBy("doc_id").agg(strongest, F.sort_array(F.collect_set("m.license")).alias("licenses_named"))
     return found.select("doc_id", "m.license", "m.cosine", "licenses_named")

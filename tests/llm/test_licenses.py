@@ -1,10 +1,12 @@
 """The files and their copyright holders here are made up."""
 
 import math
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.llm import licenses
 from holdfast.llm.license_templates import RESERVED, TEMPLATES
 from holdfast.llm.licenses import UNRECOGNISED, scan_licenses
 from holdfast.sources.tables import small_table
@@ -55,6 +57,49 @@ def test_every_template_is_told_from_all_others_amid_prose(spark):
     assert [found[str(n)].license for n in range(len(TEMPLATES))] == [name for name, _ in TEMPLATES]
 
 
+def test_notices_that_are_not_templates(spark):
+    cases = {
+        "CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "(CC BY-SA 4.0)": "CC-BY-SA-4.0",
+        "GPL-3.0": "GPL-3.0",
+        "This project is licensed under the MIT License.": "MIT",
+        "This code is available under the terms of the MIT licence.": "MIT",
+        "license: mit": "MIT",
+        "Sorts socks by colour.\n\n## License\n\nMIT": "MIT",
+        "The library is licensed under the Apache 2.0 license.": "Apache-2.0",
+        "This program is released under the GPLv3.": "GPL-3.0",
+        "This software is distributed under the 3-clause BSD license.": "BSD-3-Clause",
+        "This project is licensed under the Frobnitz License.": None,
+        "This program is made available under the license.": None,
+        "See the LICENSE file in this repository.": None,
+        "Mit oder ohne? Mit. MIT!!": None,
+    }
+    assert {text: row.license for text, row in scan(spark, {text: text for text in cases}).items()} == cases
+
+
+def test_whole_texts_with_their_own_layout_and_holders(spark):
+    whole = dict(sorted(TEMPLATES, key=lambda template: len(template[1])))
+    third = "3. The name of the author may not be used to endorse or promote products derived from this software "
+    third += "without specific prior written permission.\n\nTHIS SOFTWARE IS"
+    two = whole["BSD-2-Clause"].replace("COPYRIGHT HOLDER", "AUTHOR").replace("THIS SOFTWARE IS", "\n\nTHIS SOFTWARE IS")
+    texts = {"BSD-2-Clause": two, "BSD-3-Clause": two.replace("THIS SOFTWARE IS", third)}
+    for name in ("CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Apache-2.0"):
+        texts[name] = textwrap.fill(whole[name][:-200]).replace(". ", ".\n\n")
+    files = {f"{name}/LICENSE": f"Copyright 2020 Example Corp.\n\n{text}" for name, text in texts.items()}
+    files |= {f"{name}/src/main.py": "x = 1" for name in texts}
+    files["BSD-3-Clause"] = f"{textwrap.indent(texts['BSD-3-Clause'], '# ')}\n{prose(0, 900)}"
+    assert {path: row.license for path, row in scan(spark, files).items()} == {p: p.split("/")[0] for p in files}
+
+
+def test_filtering_the_passages_loses_no_match(spark, monkeypatch):
+    templates = [(str(n), prose(n, 8)) for n in range(20)]
+    files = {str(n): " ".join([*prose(n % 20, 8).split()[n % 7 :], prose(-n - 99, n % 3)]) for n in range(200)}
+    filtered = scan(spark, files, templates=templates)
+    monkeypatch.setattr(licenses, "_passages", lambda rows, *_: rows.selectExpr("doc_id", "text AS passage"))
+    assert filtered == scan(spark, files, templates=templates)
+    assert {row.basis for row in filtered.values()} == {"notice", "none"}
+
+
 def test_a_cosine_worked_by_hand_and_a_licence_at_the_root(spark):
     templates = [("red", "license red"), ("blue", "license blue")]
     found = scan(spark, {"LICENSE": "License: red, red, green", "x/y": ""}, templates=templates, min_cosine=0.5)
