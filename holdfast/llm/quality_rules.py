@@ -6,9 +6,10 @@ are compared with these by Jensen-Shannon distance. A short text strays from any
 widens by that chance, and below a minimum length a histogram isn't judged at all.
 """
 
+import json
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +18,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import Words, bare_words, byte_histograms, histograms, measure_texts, text_slices
+from holdfast.llm.batches import (
+    Words,
+    bare_words,
+    byte_histograms,
+    histograms,
+    measure_texts,
+    once_per_worker,
+    text_slices,
+)
 from holdfast.llm.corpus import or_empty
-from holdfast.llm.scratch import scratch_tables
+from holdfast.llm.scratch import scratch_tables, stored
+from holdfast.operators.joins import Lookup
 
 SYMBOLS = b"#*$%&|<>"
 # Character classes by the first byte in UTF-8. Beyond ASCII, that byte tells the block of scripts.
@@ -56,13 +66,13 @@ class Rules:
     min_words_judged: int = 30
     common_words: int = 24
     max_reference_symbols_per_word: float = 0.1
-    # A language gets a reference with this many words and this share of all, so there are at most 10,000.
+    # A language gets a reference with this many words, however large the rest of the corpus is.
     min_reference_words: int = 1000
-    min_reference_share: float = 1e-4
 
 
 @dataclass(frozen=True)
 class Reference:
+    lang: str
     words: list[str]
     word_counts: list[int]
     class_counts: list[int]
@@ -101,8 +111,11 @@ def _with_language(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce(language.cast("string"), F.lit("")).alias("lang"), or_empty("text"))
 
 
-def language_references(docs: DataFrame, rules: Rules = Rules()) -> dict[str, Reference]:
-    """The reference of each language in ``docs``, counted over all of it. Documents without one count under ``""``."""
+def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """A stored table with the fields of ``Reference`` for each language in ``docs``, counted over all of it.
+
+    Documents without a language count under ``""``.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -124,43 +137,52 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> dict[str, Re
     counted = _with_language(docs).drop("doc_id").mapInArrow(count, "lang string, kind string, item string, n bigint")
     with scratch_tables(docs.sparkSession, "language-references") as store:
         counts = store(counted.where("n > 0").groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")))
-        sizes = counts.where("kind = 'word'").groupBy("lang").agg(F.sum("n").alias("n"))
-        least = max(rules.min_reference_words, rules.min_reference_share * (sizes.agg(F.sum("n")).first()[0] or 0))
-        totals = dict(sizes.where(F.col("n") >= least).collect())
+        sizes = counts.where("kind = 'word'").groupBy("lang").agg(F.sum("n").alias("total"))
         # Spark keeps each task's own first ranks before it shuffles for the window.
         rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "item"))
-        ranked = counts.where(F.col("lang").isin(list(totals))).withColumn("rank", rank)
-        top = ranked.where(F.col("rank") <= max(rules.common_words, len(CHARACTER_CLASSES))).collect()
-
-    found = {(language, kind): {} for language in totals for kind in ("word", "class")}
-    for row in sorted(top, key=lambda row: row.rank):
-        if row.kind == "class" or row.rank <= rules.common_words:
-            found[row.lang, row.kind][row.item] = row.n
-    return {
-        language: Reference(
-            list(common := found[language, "word"]),
-            [*common.values(), total - sum(common.values())],
-            [found[language, "class"].get(name, 0) for name in CHARACTER_CLASSES],
+        top = counts.withColumn("rank", rank).where(F.col("rank") <= max(rules.common_words, len(CHARACTER_CLASSES)))
+        is_common = (F.col("kind") == "word") & (F.col("rank") <= rules.common_words)
+        found = top.groupBy("lang").agg(
+            F.sort_array(F.collect_list(F.when(is_common, F.struct("rank", "item", "n")))).alias("common"),
+            F.expr("map_from_entries(collect_list(if(kind = 'class', struct(item, n), NULL))) AS classes"),
         )
-        for language, total in sorted(totals.items())
-    }
+        references = found.join(sizes.where(F.col("total") >= rules.min_reference_words), "lang").select(
+            "lang",
+            F.col("common.item").alias("words"),
+            F.expr("array_append(common.n, aggregate(common.n, total, (rest, n) -> rest - n)) AS word_counts"),
+            F.array(*[F.expr(f"coalesce(classes['{name}'], 0)") for name in CHARACTER_CLASSES]).alias("class_counts"),
+        )
+        return stored(references, "language-references")
+
+
+def _unpacked(packed: Iterable[str]) -> list[Reference]:
+    return sorted((Reference(**json.loads(text)) for text in packed), key=lambda reference: reference.lang)
+
+
+def _candidates(batch: pa.RecordBatch, every: list[Reference]) -> Iterator[tuple[Reference, np.ndarray]]:
+    """References, each with the rows that may be held against it: those of its language, or those without any."""
+    languages = batch["lang"].to_numpy(zero_copy_only=False)
+    unknown = languages == ""
+    for reference in _unpacked(batch["packed"].filter(~unknown).drop_null().unique().to_pylist()):
+        yield reference, languages == reference.lang
+    if unknown.any():
+        yield from ((reference, unknown) for reference in every)
 
 
 def _divergence(
-    languages: np.ndarray, words: Words, classes: np.ndarray, references: dict[str, Reference], rules: Rules
+    candidates: Iterable[tuple[Reference, np.ndarray]], words: Words, classes: np.ndarray, rules: Rules
 ) -> dict:
     """The reference that each text is held against, its two distances from it, and whether one is too large."""
     sizes = np.array([classes.sum(axis=1), words.counts])
-    distances, chosen = np.full(sizes.shape, np.inf), np.full(len(languages), None)
-    vocabulary, unknown = bare_words(words.vocabulary), ~np.isin(languages, list(references.keys() - {""}))
-    for language, reference in references.items():
-        if (allowed := unknown | (languages == language)).any():
-            common = pa.array(reference.words, pa.string())
-            bins = pc.index_in(vocabulary, common).fill_null(len(common)).to_numpy()[words.codes]
-            counts = histograms(words.rows, bins, len(languages), len(common) + 1)
-            own = [jensen_shannon(classes, reference.class_counts), jensen_shannon(counts, reference.word_counts)]
-            nearer = allowed & (sum(own) < distances.sum(axis=0))
-            distances, chosen = np.where(nearer, own, distances), np.where(nearer, language, chosen)
+    distances, chosen = np.full(sizes.shape, np.inf), np.full(len(classes), None)
+    vocabulary = bare_words(words.vocabulary)
+    for reference, allowed in candidates:
+        rows, common = np.flatnonzero(allowed), pa.array(reference.words, pa.string())
+        bins = pc.index_in(vocabulary, common).fill_null(len(common)).to_numpy()[words.codes[allowed[words.rows]]]
+        counts = histograms(np.repeat(np.arange(len(rows)), words.counts[rows]), bins, len(rows), len(common) + 1)
+        own = [jensen_shannon(classes[rows], reference.class_counts), jensen_shannon(counts, reference.word_counts)]
+        nearer = sum(own) < distances[:, rows].sum(axis=0)
+        distances[:, rows[nearer]], chosen[rows[nearer]] = np.array(own)[:, nearer], reference.lang
     judged = np.isfinite(distances) & (sizes >= [[rules.min_chars_judged], [rules.min_words_judged]])
     # A sample of n from k bins diverges from its own source by (k - 1) / (8 n ln 2) bits on average.
     chance = np.array([[len(CHARACTER_CLASSES) - 1], [rules.common_words]]) / (8 * math.log(2) * sizes.clip(min=1))
@@ -173,23 +195,27 @@ def _divergence(
     }
 
 
-def apply_quality_rules(
-    docs: DataFrame, rules: Rules = Rules(), references: dict[str, Reference] | None = None
-) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, rules: Rules = Rules(), references: DataFrame | None = None) -> DataFrame:
     """Each row's ``doc_id`` with its counts, its distances, and whether it is ``kept``.
 
-    ``references`` may come from a trusted corpus; by default they are those of ``docs``. A document whose ``lang`` is
-    null, absent or without a reference is held against the nearest one, the first by name in a tie. A distance is null
-    where it isn't judged. Rows are judged one by one, so null and repeated ids stay as they are. A null text is empty
-    and fails, a text of any length is read whole, other columns are ignored, and an empty table gives an empty result.
+    ``references`` may be the ``language_references`` of a trusted corpus; by default they are those of ``docs``. A
+    document whose stated ``lang`` has no reference is judged by length and repetition alone. One whose ``lang`` is
+    null, empty or absent is held against the nearest reference, the first by name in a tie. A distance is null where
+    it isn't judged. Rows are judged one by one, so null and repeated ids stay as they are. A null text is empty and
+    fails, a text of any length is read whole, other columns are ignored, and an empty table gives an empty result.
     """
     references = language_references(docs, rules) if references is None else references
+    fields = F.struct("lang", "words", "word_counts", "class_counts")
+    texts, packed = _with_language(docs), references.select("lang", F.to_json(fields).alias("packed"))
+    # Only the search for the nearest reference needs them all in one place.
+    searched = [] if texts.where("lang = ''").isEmpty() else [row.packed for row in packed.collect()]
+    every = once_per_worker(docs.sparkSession, _unpacked, searched)
 
     def measure(batch: pa.RecordBatch) -> dict:
         words, byte_counts = Words.of(batch["text"]), byte_histograms(batch["text"])
         classes = class_histograms(byte_counts)
         repeated, failed = _base_rules(words, rules)
-        divergence = _divergence(batch["lang"].to_numpy(zero_copy_only=False), words, classes, references, rules)
+        divergence = _divergence(_candidates(batch, every()), words, classes, rules)
         return divergence | {
             "n_words": words.counts,
             "word_chars": classes.sum(axis=1) - byte_counts[:, list(string.whitespace.encode())].sum(axis=1),
@@ -203,4 +229,5 @@ def apply_quality_rules(
     schema = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
         base_failed boolean, kept boolean, reference string, char_distance double, word_distance double,
         divergent boolean"""
-    return measure_texts(_with_language(docs), measure, schema, ["doc_id", "lang"]).drop("lang")
+    joined = Lookup.measured(packed).join(texts, ["lang"])
+    return measure_texts(joined, measure, schema, ["doc_id", "lang", "packed"]).drop("lang", "packed")

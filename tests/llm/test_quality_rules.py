@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from holdfast.llm.jobs import document_rule_verdicts
-from holdfast.llm.quality_rules import apply_quality_rules, jensen_shannon, language_references
+from holdfast.llm.quality_rules import Rules, apply_quality_rules, jensen_shannon, language_references
 from tests.llm.support import ODD_ROWS, by_id, documents, prose, words
 from tests.support import stored
 
@@ -47,8 +47,9 @@ def test_a_text_is_held_against_its_language_once_it_is_long_enough(spark):
     to_greek = str.maketrans("abdefghiklmnoprstuv", "αβδεφγηικλμνοπρστυω")
     trusted = [(0, prose(0, 3000), "en"), (1, prose(1, 3000).translate(to_greek), "el"), (2, prose(2, 30), "rare")]
     references = language_references(documents(spark, trusted))
-    assert list(references) == ["el", "en"] and references["en"].words[0] == "the"
-    assert sum(references["en"].word_counts) == 3000
+    known = by_id(references, key="lang")
+    assert sorted(known) == ["el", "en"] and known["en"].words[0] == "the"
+    assert sum(known["en"].word_counts) == 3000
 
     # Made-up damage: shouting, a list without common words, and a text filed under the wrong language.
     text, short = prose(3, 400), " ".join("ABCDEFGHIJKLMNOPQRSTU")
@@ -56,11 +57,26 @@ def test_a_text_is_held_against_its_language_once_it_is_long_enough(spark):
     rows = [(0, text), (1, text.upper()), (2, listed), (3, greek), (4, greek, None), (5, greek, "rare"), (6, short)]
     found = by_id(apply_quality_rules(documents(spark, rows), references=references))
     assert [key for key, row in found.items() if row.kept] == [0, 4, 5, 6]
-    assert found[4].reference == found[5].reference == "el"
+    assert found[4].reference == "el"
+    assert (found[5].reference, found[5].char_distance, found[5].word_distance) == (None, None, None)
     assert found[2].char_distance < 0.2 < found[2].word_distance
     assert (found[6].char_distance, found[6].word_distance) == (None, None)
 
 
+def test_a_language_keeps_its_reference_beside_one_that_is_over_ten_thousand_times_larger(spark):
+    small = documents(spark, [(key, prose(key, 110).replace("e", "ε").replace("o", "ο"), "el") for key in range(10)])
+    large = documents(spark, [(99, prose(99, 3000))]).crossJoin(spark.range(4000)).drop("id")
+    found = by_id(apply_quality_rules(small.union(large)).where("doc_id < 99"))
+    assert found == by_id(apply_quality_rules(small))
+    assert {(row.reference, row.kept) for row in found.values()} == {("el", True)}
+
+
+def test_each_of_many_languages_has_its_own_reference(spark, as_if_large):
+    rows = [(key, re.sub(r"\w+", rf"\g<0>{key}", prose(key, 100)), f"l{key}") for key in range(300)]
+    found = apply_quality_rules(documents(spark, rows), Rules(min_reference_words=100))
+    assert by_id(found.where("kept"), "reference") == {key: language for key, _, language in rows}
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     for docs in (odd_docs, odd_docs.drop("lang")):
         found = apply_quality_rules(docs).collect()
