@@ -32,6 +32,8 @@ class CoTraining:
 
     ``max_labelled_rows`` bounds the given labels, of which every fourth of each class is held out to calibrate.
     ``max_pseudo_rows`` bounds the pseudo-labels that one classifier gains in one round. Both are drawn by seeded hash.
+    ``weighted_tokens`` is how many of a view's most telling tokens get a weight of their own, each a dense column of
+    the fit. Every telling token, however many there are, counts in the view's pooled feature.
     """
 
     rounds: int = 2
@@ -39,6 +41,7 @@ class CoTraining:
     max_labelled_rows: int = 12_000
     max_pseudo_rows: int = 1_000
     seed: int = 42
+    weighted_tokens: int = 128
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,7 @@ class LabelModel:
     combination: Logistic
 
     @classmethod
-    def fit(cls, label: str, given: pa.Table, taught: dict[str, list[pa.Table]]) -> "LabelModel":
+    def fit(cls, label: str, given: pa.Table, taught: dict[str, list[pa.Table]], weighted_tokens: int) -> "LabelModel":
         def examples(*tables: pa.Table) -> tuple[pa.RecordBatch, np.ndarray]:
             rows = pa.concat_tables(tables, promote_options="permissive")
             columns = {name: rows[name].combine_chunks() for name in rows.column_names}
@@ -58,7 +61,7 @@ class LabelModel:
         in_class = given[label].to_numpy() == np.array([[0], [1]])
         is_held = (in_class & (in_class.cumsum(axis=1) % 4 == 0)).any(axis=0)
         train, held = given.filter(in_class.any(axis=0) & ~is_held), examples(given.filter(is_held))
-        views = {view: ViewModel.fit(view, *examples(train, *taught[view]), *held) for view in VIEWS}
+        views = {view: ViewModel.fit(view, *examples(train, *taught[view]), *held, weighted_tokens) for view in VIEWS}
         odds = np.column_stack([model.log_odds(held[0]) for model in views.values()])
         return cls(views, Logistic.calibrate(odds, held[1]))
 
@@ -120,7 +123,7 @@ def co_train(views: DataFrame, labels: DataFrame, settings: CoTraining, store: S
     shares = {name: share for name in names if 0 < (share := pc.mean(given[name]).as_py() or 0) < 1}
 
     taught = {label: {view: [] for view in VIEWS} for label in shares}
-    models = {label: LabelModel.fit(label, given, taught[label]) for label in shares}
+    models = {label: LabelModel.fit(label, given, taught[label], settings.weighted_tokens) for label in shares}
     n_rows = min(settings.max_pseudo_rows, math.ceil(len(given) / 4))
     for seed in range(settings.seed + 1, settings.seed + 1 + (settings.rounds if shares else 0)):
         unlabelled = _scored(views, models).where("n_words > 0").join(known, "doc_id", "left_anti")
@@ -130,7 +133,7 @@ def co_train(views: DataFrame, labels: DataFrame, settings: CoTraining, store: S
             for pupil in VIEWS:
                 lesson = votes.filter((pc.field("label") == label) & (pc.field("teacher") != pupil)).slice(0, n_rows)
                 taught[label][pupil].append(lesson.rename_columns({"verdict": label}))
-            models[label] = LabelModel.fit(label, given, taught[label])
+            models[label] = LabelModel.fit(label, given, taught[label], settings.weighted_tokens)
     return models
 
 

@@ -11,7 +11,6 @@ from holdfast.llm.batches import sorted_distinct
 # A token is used if its log-likelihood ratio statistic is one that chance gives about one token in 100,000.
 MIN_EVIDENCE = 20
 MIN_TOKEN_ROWS = 2
-MAX_TOKENS = 128
 _ROWS_AT_ONCE = 1024
 
 
@@ -70,7 +69,7 @@ def _occurrences(lists: pa.ListArray, wanted: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _telling_tokens(lists: pa.ListArray, labels: np.ndarray, strata: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens that go with one class, in order, and whether each leans to label 1 (+1) or to label 0 (-1).
+    """The tokens that go with one class, the most telling first, and whether each leans to label 1 (+1) or 0 (-1).
 
     A token's occurrences under label 1 are compared with that label's share of all tokens in the same stratum
     (Dunning 1993). So it doesn't look telling just because a class has the longer texts or its own language.
@@ -88,17 +87,21 @@ def _telling_tokens(lists: pa.ListArray, labels: np.ndarray, strata: np.ndarray)
     sides = ((seen, expected), (total - seen, total - expected))
     evidence = 2 * sum(n * np.log(n.clip(min=1e-9) / due.clip(min=1e-9)) for n, due in sides)
     telling = np.flatnonzero((evidence >= MIN_EVIDENCE) & (n_rows >= MIN_TOKEN_ROWS))
-    best = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:MAX_TOKENS]])
+    best = telling[np.argsort(-evidence[telling], kind="stable")]
     return tokens[best], np.sign(seen - expected)[best]
 
 
 @dataclass(frozen=True)
 class ViewModel:
-    """A classifier on the standardized measures and the most telling tokens of one view, with its Platt scaling."""
+    """A classifier on the standardized measures and the telling tokens of one view, with its Platt scaling.
+
+    All ``tokens`` count in one pooled feature, and the first ``n_weighted`` also have a weight of their own.
+    """
 
     view: str
     tokens: np.ndarray
     leanings: np.ndarray
+    n_weighted: int
     centres: np.ndarray
     spreads: np.ndarray
     classifier: Logistic | None = None
@@ -106,25 +109,42 @@ class ViewModel:
 
     @classmethod
     def fit(
-        cls, view: str, rows: pa.RecordBatch, labels: np.ndarray, held_rows: pa.RecordBatch, held_labels: np.ndarray
+        cls,
+        view: str,
+        rows: pa.RecordBatch,
+        labels: np.ndarray,
+        held_rows: pa.RecordBatch,
+        held_labels: np.ndarray,
+        weighted_tokens: int,
     ) -> "ViewModel":
         """Learn from ``rows``, which must not be empty, and calibrate on the held ones."""
         measures = _measures(rows, view)
         # What the language says about a label is left to the metadata view.
         strata = rows["language"].to_numpy() if view == "content" else np.zeros(len(rows))
-        telling = _telling_tokens(rows[f"{view}_tokens"], labels, strata)
-        model = cls(view, *telling, measures.mean(axis=0), measures.std(axis=0) + 0.05)
+        tokens, leanings = _telling_tokens(rows[f"{view}_tokens"], labels, strata)
+        n_weighted = min(weighted_tokens, len(tokens))
+        model = cls(view, tokens, leanings, n_weighted, measures.mean(axis=0), measures.std(axis=0) + 0.05)
         classifier = Logistic.fit(model._features(rows), labels)
         calibration = Logistic.calibrate(classifier.margins(model._features(held_rows))[:, None], held_labels)
         return replace(model, classifier=classifier, calibration=calibration)
 
-    def _features(self, rows: pa.RecordBatch) -> np.ndarray:
-        lists, counts = rows[f"{self.view}_tokens"], np.zeros((len(rows), len(self.tokens)))
-        np.add.at(counts, _occurrences(lists, self.tokens), 1)
+    def _token_features(self, lists: pa.ListArray) -> np.ndarray:
+        holders, places = _occurrences(lists, self.tokens)
+        pairs, counts = np.unique(holders << 32 | places, return_counts=True)
+        holders, places = np.divmod(pairs, 2**32)
         # Scaled as in a vector of unit length. Their pooled sum lets rare tokens borrow weight from the others.
-        scaled = np.sqrt(counts * (200 / lists.value_lengths().to_numpy().clip(min=50))[:, None])
+        scaled = np.sqrt(counts * (200 / lists.value_lengths().to_numpy().clip(min=50))[holders])
+        features, weighted = np.zeros((len(lists), self.n_weighted + 1)), places < self.n_weighted
+        features[holders[weighted], places[weighted]] = scaled[weighted]
+        features[:, -1] = np.bincount(holders, scaled * self.leanings[places], len(lists))
+        return features
+
+    def _features(self, rows: pa.RecordBatch) -> np.ndarray:
+        lists, tokens = rows[f"{self.view}_tokens"], np.zeros((len(rows), self.n_weighted + 1))
+        for start in range(0, len(lists), _ROWS_AT_ONCE):
+            tokens[start : start + _ROWS_AT_ONCE] = self._token_features(lists.slice(start, _ROWS_AT_ONCE))
         standardized = (_measures(rows, self.view, len(self.centres)) - self.centres) / self.spreads
-        return np.column_stack([standardized, scaled, scaled @ self.leanings])
+        return np.column_stack([standardized, tokens])
 
     def log_odds(self, rows: pa.RecordBatch) -> np.ndarray:
         return self.calibration.margins(self.classifier.margins(self._features(rows))[:, None])

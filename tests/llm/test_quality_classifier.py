@@ -1,10 +1,12 @@
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from holdfast.llm.corpus import read_corpus_table
 from holdfast.llm.quality_classifier import CoTraining, LabelModel, classify_quality, drop_low_quality
-from holdfast.llm.view_models import Logistic, sigmoid
+from holdfast.llm.view_models import Logistic, ViewModel, sigmoid
 from holdfast.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, words
 from tests.support import pairwise_auc
@@ -48,9 +50,9 @@ def test_a_stem_is_learned_from_two_examples_and_their_language_is_not_blamed(sp
 def test_each_view_learns_from_the_other_within_the_bounds_whatever_the_partitions(spark, medium_dir, monkeypatch):
     fits, fit = [], LabelModel.fit
 
-    def record_and_fit(label, given, taught):
+    def record_and_fit(label, given, taught, weighted_tokens):
         fits.append((given, {view: list(lessons) for view, lessons in taught.items()}))
-        return fit(label, given, taught)
+        return fit(label, given, taught, weighted_tokens)
 
     monkeypatch.setattr(LabelModel, "fit", record_and_fit)
     docs, labels = (read_corpus_table(spark, medium_dir, table) for table in ("documents", "labels"))
@@ -67,6 +69,16 @@ def test_each_view_learns_from_the_other_within_the_bounds_whatever_the_partitio
     assert np.allclose([again[key] for key in scores], list(scores.values()))
 
 
+@pytest.mark.parametrize("weighted_tokens", [0, CoTraining().weighted_tokens])
+def test_telling_tokens_without_a_weight_of_their_own_still_count(weighted_tokens):
+    tokens = np.tile(np.arange(400), 20)
+    rows = pa.record_batch({"metadata_tokens": tokens[:, None].tolist(), "metadata_measures": [[0.0]] * len(tokens)})
+    labels = (tokens % 2).astype(float)
+    model = ViewModel.fit("metadata", rows, labels, rows, labels, weighted_tokens)
+    assert np.abs(sigmoid(model.log_odds(rows)) - labels).max() < 0.1
+    assert (len(model.tokens), model.n_weighted) == (400, weighted_tokens)
+
+
 def test_the_solver_recovers_known_weights():
     draw = np.random.default_rng(0)
     features = draw.normal(size=(20_000, 2))
