@@ -4,9 +4,11 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from holdfast.errors import MissingClassError
+from holdfast.models import learners
 from holdfast.models.learners import Boosting, Forest, Logistic, TrainingSet, Tree
 from holdfast.models.selection import grid_search
 from holdfast.models.store import ModelRegistry, load_model
@@ -136,6 +138,15 @@ def test_a_search_draws_each_folds_sample_once_for_all_settings(spark, odd_dir,
     assert drawn == [40, 40]
 
 
+def test_forests_that_differ_only_in_size_grow_their_common_trees_once(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(learners, "GROUP_TREES", 2)
+    rows, grown = checkpointed(usable_records(spark, odd_dir)), record_fits(monkeypatch, RandomForestClassifier)
+    data = TrainingSet(rows)
+    models = [Forest(trees, depth).fit(data) for trees, depth in ((2, 1), (2, 2), (3, 2), (4, 2))]
+    assert [group.getNumTrees() for group in grown] == [2, 2, 1, 2]
+    assert_same_rows(models[-1].nodes, Forest(4, 2).fit(TrainingSet(rows)).nodes)
+
+
 def test_a_search_does_not_reuse_results_from_other_data(spark, odd_dir, tmp_path, monkeypatch):
     rows, fitted = checkpointed(usable_records(spark, odd_dir)), record_fits(monkeypatch, Tree)
     for data in (rows, rows.repartition(2), rows.withColumn("age", F.col("age") + 1)):
