@@ -1,12 +1,13 @@
 """Copies of customers in which one field takes each of its allowed values."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 
 from holdfast.functions.features import STANDARD_LEVELS
-from holdfast.functions.sql_text import literal, quoted
-from holdfast.operators.reshape import as_rows, with_expressions
+from holdfast.functions.sql_text import literal, quoted, struct_array
+from holdfast.operators.reshape import as_rows, unused_name, with_expressions
 from holdfast.schema import TEXT_INPUTS
 
 # The values that the form allows in its fields with few of them.
@@ -21,13 +22,37 @@ FORM_CHOICES = {
 }
 
 
-def with_each_setting(inputs: DataFrame, choices: Mapping[str, Sequence]) -> DataFrame:
-    """Each row once per ``column_name`` and ``setting``, with that column changed. Nothing is shuffled."""
-    settings = [
+def _settings(choices: Mapping[str, Sequence]) -> list[dict[str, str]]:
+    return [
         {"column_name": literal(name), "setting": literal(str(value))} for name in choices for value in choices[name]
     ]
+
+
+def with_each_setting(inputs: DataFrame, choices: Mapping[str, Sequence]) -> DataFrame:
+    """Each row once per ``column_name`` and ``setting``, with that column changed. Nothing is shuffled.
+
+    ``setting_no`` stands for the two, and is cheaper to carry and to group by.
+    """
+    kinds, settings = dict(inputs.select(*choices).dtypes), _settings(choices)
+    # Each setting also comes as a constant of its column's type, so that no row has to parse it.
+    typed = {kind: unused_name(inputs, f"setting_{at}") for at, kind in enumerate(dict.fromkeys(kinds.values()))}
+    rows = [
+        {
+            **named,
+            "setting_no": str(settings.index(named)),
+            **{column: f"try_cast({named['setting']} AS {kind})" for kind, column in typed.items()},
+        }
+        for named in settings
+    ]
+    spans = pairwise(accumulate(map(len, choices.values()), initial=0))
     changed = {
-        name: f"if(column_name = {literal(name)}, try_cast(setting AS {kind}), {quoted(name)})"
-        for name, kind in inputs.select(*choices).dtypes
+        name: f"if(setting_no >= {first} AND setting_no < {after}, {typed[kind]}, {quoted(name)})"
+        for (name, kind), (first, after) in zip(kinds.items(), spans, strict=True)
     }
-    return with_expressions(inputs.select("*", as_rows(settings)), changed)
+    return with_expressions(inputs.select("*", as_rows(rows)), changed).drop(*typed.values())
+
+
+def with_setting_names(numbered: DataFrame, choices: Mapping[str, Sequence]) -> DataFrame:
+    """``column_name`` and ``setting`` in place of ``setting_no``, followed by the other columns."""
+    named = f"inline(array({struct_array(_settings(choices))}[setting_no]))"
+    return numbered.selectExpr(named, "*").drop("setting_no")

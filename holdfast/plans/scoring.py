@@ -24,7 +24,7 @@ from holdfast.operators.metrics import CELLS, METRICS, metrics_of_models, top_im
 from holdfast.operators.payloads import scorable_inputs
 from holdfast.operators.reshape import for_each_name
 from holdfast.operators.thresholds import top_share
-from holdfast.operators.what_if import FORM_CHOICES, with_each_setting
+from holdfast.operators.what_if import FORM_CHOICES, with_each_setting, with_setting_names
 from holdfast.runtime import cached, checkpointed, on_all_cores
 from holdfast.schema import CUSTOMER, INPUTS, LABEL, TEXT_INPUTS
 from holdfast.sources.feature_store import FeatureStore
@@ -211,9 +211,9 @@ def what_if_risk_curves(
     today = saved.assess(_customers(spark, data_dir, [LABEL]).where(F.col(LABEL) == 0), [CUSTOMER, *TEXT_INPUTS])
     scorable = today.where(F.col("probability").isNotNull()).select(CUSTOMER, *INPUTS, is_high.alias("was_high"))
     varied = with_each_setting(on_all_cores(checkpointed(scorable), [CUSTOMER]), choices)
-    return (
-        saved.assess(varied, ["column_name", "setting", "was_high"])
-        .groupBy("column_name", "setting")
+    curves = (
+        saved.assess(varied, ["setting_no", "was_high"])
+        .groupBy("setting_no")
         .agg(
             F.count("*").alias("n_customers"),
             F.avg("churn_probability").alias("mean_probability"),
@@ -221,3 +221,4 @@ def what_if_risk_curves(
             F.count_if(F.col("was_high") & ~is_high).alias("n_left_high"),
         )
     )
+    return with_setting_names(curves, choices)
