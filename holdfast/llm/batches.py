@@ -1,6 +1,7 @@
 """Helpers for tasks that work on Arrow batches of texts."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -19,6 +20,22 @@ SLICE_BYTES = 2 * 1024 * 1024
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+@contextmanager
+def working_memory() -> Iterator[None]:
+    """Give what a task has freed back to the system, since its Python worker lives on beside the executor.
+
+    Meanwhile Arrow allocates where NumPy does, so that each reuses what the other frees.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        shared.release_unused()
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches of about ``size`` bytes of ``text``, which must not be null."""
     for batch in filter(len, batches):
@@ -27,6 +44,18 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
             yield batch.slice(start, stop - start)
 
 
+def map_batches(
+    df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` within ``working_memory``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with working_memory():
+            yield from work(batches)
+
+    return df.mapInArrow(run, schema)
+
+
 def measure_texts(
     docs: DataFrame, measure: Callable[[pa.RecordBatch], dict], schema: str, carried: Iterable[str] = ("doc_id",)
 ) -> DataFrame:
@@ -41,7 +70,7 @@ def measure_texts(
             yield pa.record_batch(columns, [*carried, *kinds.names])
 
     texts = docs.select(*carried, or_empty("text"))
-    return texts.mapInArrow(run, StructType([*texts.select(*carried).schema, *measured]).toNullable())
+    return map_batches(texts, run, StructType([*texts.select(*carried).schema, *measured]).toNullable())
 
 
 def once_per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import HoldfastError
-from holdfast.llm.batches import SLICE_BYTES, offsets_of, once_per_worker, text_slices
+from holdfast.llm.batches import SLICE_BYTES, map_batches, offsets_of, once_per_worker, text_slices
 from holdfast.llm.bin_plans import Pattern, plan_bins
 from holdfast.llm.corpus import or_empty
 from holdfast.llm.scratch import stored
@@ -49,7 +49,7 @@ def _pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, wi
             yield pa.record_batch(columns | ({"ids": [piece.tobytes() for piece in pieces]} if with_ids else {}))
 
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text"))
-    return texts.mapInArrow(cut, _PIECES + (", ids binary" if with_ids else ""))
+    return map_batches(texts, cut, _PIECES + (", ids binary" if with_ids else ""))
 
 
 def _slots(fixed: list[Pattern], fitted: list[Pattern]) -> Iterator[tuple]:

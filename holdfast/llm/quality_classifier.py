@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.llm.batches import map_batches
 from holdfast.llm.corpus import one_row_per_id, without_ids
 from holdfast.llm.scratch import Store, scratch_tables, stored
 from holdfast.llm.view_models import Logistic, ViewModel, sigmoid
@@ -79,7 +80,7 @@ def _scored(views: DataFrame, models: dict[str, LabelModel]) -> DataFrame:
             scores = [column for model in models.values() for column in model.scores(rows)]
             yield pa.record_batch([rows["doc_id"], rows["n_words"], *scores], ["doc_id", "n_words", *names])
 
-    return views.mapInArrow(score, "doc_id bigint, n_words bigint" + "".join(f", {name} double" for name in names))
+    return map_batches(views, score, "doc_id bigint, n_words bigint" + "".join(f", {name} double" for name in names))
 
 
 def _draw(seed: int) -> Column:

@@ -7,6 +7,7 @@ shingle is, its bucket hears of it once per block.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import Words, as_lists, histograms, offsets_of, rows_as_lists, run_starts
+from holdfast.llm.batches import Words, as_lists, histograms, offsets_of, rows_as_lists, run_starts, working_memory
 from holdfast.runtime import shuffle_partitions
 
 BLOCK_BYTES = 6 * 1024 * 1024
@@ -123,6 +124,11 @@ class _Blocks:
         )
 
 
+def _run(step: Callable[..., pa.Table], *groups: pa.Table) -> pa.Table:
+    with working_memory():
+        return step(*groups)
+
+
 def rare_first_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """The shingle set of each ``doc_id`` and non-null ``text``.
 
@@ -139,6 +145,7 @@ def rare_first_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFr
     def blocks():
         return texts.select(F.col("doc_id").cast("bigint"), "text", block).groupBy("block")
 
-    counts = blocks().applyInArrow(lambda rows: work.count(rows), _PACKS)
-    totals = counts.groupBy("bucket").applyInArrow(_add_up, _PACKS)
-    return blocks().cogroup(totals.groupBy("block")).applyInArrow(lambda rows, packs: work.order(rows, packs), _SETS)
+    counts = blocks().applyInArrow(lambda rows: _run(work.count, rows), _PACKS)
+    totals = counts.groupBy("bucket").applyInArrow(lambda packs: _run(_add_up, packs), _PACKS)
+    answered = blocks().cogroup(totals.groupBy("block"))
+    return answered.applyInArrow(lambda rows, packs: _run(work.order, rows, packs), _SETS)

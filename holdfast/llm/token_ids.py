@@ -1,5 +1,7 @@
 """Token ids of whole texts from the ``tokenizers`` library, which is asked about each distinct word only once."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,7 +33,12 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self._forget()
         probe = pa.array([_PROBE, *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())])
-        self.encode = self._by_word if self._by_word(probe) == self._by_text(probe) else self._by_text
+        self.goes_by_word = self._by_word(probe) == self._by_text(probe)
+
+    @property
+    def encode(self) -> Callable[[pa.Array], pa.ListArray]:
+        """Not an attribute: an encoder that referred to itself would stay in memory after its worker drops it."""
+        return self._by_word if self.goes_by_word else self._by_text
 
     def _forget(self) -> None:
         self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
