@@ -2,6 +2,7 @@
 
 With shingles ordered from rare to frequent, two similar sets share one of their first few: their prefixes meet. Pairs
 found that way must pass a length, a positional and a suffix filter, and the rest are verified, each once.
+Where only the groups are wanted, a shingle that would make many pairs per holder is left to ``crowds`` instead.
 
 Texts are compared with A-Z in lower case. A text with fewer words than a shingle has one shingle of them all. A null
 or wordless text has none and links with nothing. Texts of any length are read whole, other columns are ignored, and an
@@ -18,11 +19,14 @@ from pyspark.sql import functions as F
 from holdfast.errors import HoldfastError
 from holdfast.llm.components import connected_components
 from holdfast.llm.corpus import one_row_per_id, or_empty, without_ids
+from holdfast.llm.crowds import crowd_links
 from holdfast.llm.scratch import Store, scratch_tables, stored
 from holdfast.llm.shingles import rare_first_sets
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+# The holders of a shingle that would make more pairs than this for each of them are compared as a crowd.
+PAIRS_PER_HOLDER = 4
 
 
 @dataclass(frozen=True)
@@ -94,7 +98,7 @@ class _PrefixIndex:
 
         First each holder of a shingle meets just one partner, the holder with the fewest rarer shingles. That joins
         up a group of any size with about one pair per member. Then holders meet all partners in other components,
-        which finds every link that could still change the result.
+        which finds every link that could still change the result: pair by pair where they are few, else as a crowd.
         """
         centre = F.expr("min_by(holder, struct(holder.size - holder.rest, holder.id))").alias("partner")
         centres = self.postings().groupBy("shingle").agg(centre, F.count("*").alias("n")).where("n > 1").drop("n")
@@ -104,17 +108,44 @@ class _PrefixIndex:
 
         placed = postings.join(groups, F.expr("holder.id = node"), "left")
         placed = self.store(placed.selectExpr("shingle", "holder", "coalesce(parent, holder.id) AS component"))
+        placed = self.store(placed.join(self.store(self.unsettled(placed)), "shingle"))
+        bridges = self.pairwise_links(placed.where("crowd IS NULL"), tried)
+        if not (crowded := placed.where("crowd IS NOT NULL")).isEmpty():
+            members = self.store(crowded.select("crowd", "holder.id", "holder.size", "component").distinct())
+            bridges = bridges.union(crowd_links(members, self.sets, self.threshold, self.store))
+        return connected_components(groups.union(self.store(bridges)), self.store)
+
+    def unsettled(self, placed: DataFrame) -> DataFrame:
+        """Each ``shingle`` at which different components meet, with its ``crowd`` if they do so in many pairs.
+
+        A crowd is named by the least hash of a holder, so shingles with much the same holders mostly share one.
+        """
+        by_component = placed.groupBy("shingle", "component").agg(
+            F.expr("count(*) AS n"),
+            F.expr(f"count_if({self._is_indexed()}) AS n_indexed"),
+            F.expr("min(xxhash64(holder.id)) AS name"),
+        )
+        pairs = "sum(n) * sum(n_indexed) - sum(n * n_indexed)"
+        by_shingle = by_component.groupBy("shingle").agg(
+            F.expr(f"{pairs} AS pairs"), F.expr(f"if({pairs} > {PAIRS_PER_HOLDER} * sum(n), min(name), NULL) AS crowd")
+        )
+        return by_shingle.where("pairs > 0").drop("pairs")
+
+    def pairwise_links(self, placed: DataFrame, tried: DataFrame) -> DataFrame:
+        """The links between holders of a shingle that lie in different components and weren't ``tried`` before."""
         indexed = self.indexed(placed).selectExpr("shingle", "holder AS partner", "component AS other")
         others = self.store(indexed.groupBy("shingle", "other").agg(F.min("partner.size").alias("least_size")))
         in_reach = self._reaches("holder.rest", "holder.size + least_size")
         visits = placed.join(others, "shingle").where(f"component != other AND {in_reach}")
         remaining = self.candidates(visits.join(indexed, ["shingle", "other"]).where("partner.size <= holder.size"))
-        bridges = self.store(self.verified(remaining.join(tried, ["low", "high"], "left_anti")).select("low", "high"))
-        return connected_components(groups.union(bridges), self.store)
+        return self.verified(remaining.join(tried, ["low", "high"], "left_anti")).select("low", "high")
+
+    def _is_indexed(self) -> str:
+        return self._reaches("holder.rest", "2 * holder.size")
 
     def indexed(self, postings: DataFrame) -> DataFrame:
         """The shorter prefixes that suffice for the smaller set of a pair."""
-        return postings.where(self._reaches("holder.rest", "2 * holder.size"))
+        return postings.where(self._is_indexed())
 
 
 def jaccard_components(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from holdfast.llm import jaccard, shingles
+from holdfast.llm import crowds, jaccard, shingles
 from holdfast.llm.components import connected_components
 from holdfast.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links
 from holdfast.llm.jobs import near_duplicate_groups
@@ -86,6 +86,44 @@ def test_a_large_group_of_near_copies_takes_one_verification_per_member(spark, m
     assert len(verified) == len(set(verified)) == 399
 
 
+def loose_copies(count):
+    """Made-up copies of one text, each with two words of its own: all share their prefixes, and only a few link."""
+    draw, texts = random.Random(count), {}
+    for key in range(count):
+        changed = draw.sample(range(5, 115, 5), 2)
+        texts[key] = " ".join(f"own{key}" if at in changed else f"word{at}" for at in range(120))
+    return texts
+
+
+def test_similar_texts_that_do_not_link_are_not_listed_in_pairs(spark, monkeypatch):
+    met, candidates = [], jaccard._PrefixIndex.candidates
+
+    def count_and_filter(index, meetings):
+        met.append(meetings.count())
+        return candidates(index, meetings)
+
+    monkeypatch.setattr(jaccard._PrefixIndex, "candidates", count_and_filter)
+    texts = loose_copies(300)
+    assert by_id(jaccard_components(documents(spark, texts.items()))) == expected_rows(texts, 5, 0.8)
+    postings, pairs = met
+    assert pairs <= postings
+
+
+def test_crowds_lose_no_link_between_their_tiles(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "PAIRS_PER_HOLDER", 0)
+    monkeypatch.setattr(crowds, "SIDE_SETS", 7)
+    monkeypatch.setattr(crowds, "SHINGLES_AT_ONCE", 50)
+    texts = drifting_texts(9) | {1000 + key: text for key, text in loose_copies(80).items()}
+    assert by_id(jaccard_components(documents(spark, texts.items()))) == expected_rows(texts, 5, 0.8)
+
+
+def test_the_largest_component_of_a_crowd_does_not_meet_itself(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "SIDE_SETS", 10)
+    members = spark.range(1010).selectExpr("0 AS crowd", "id", "20 AS size", "if(id < 1000, 0, id) AS component")
+    tiles = crowds._tiles(members, members.selectExpr("id", "array(id) AS shared"), lambda df: df)
+    assert tiles.where("component = 0").count() == 1000
+
+
 def test_a_long_chain_is_one_component(spark):
     nodes = random.Random(1).sample(range(60), 60)
     links = small_table(spark, [*zip(nodes, nodes[1:]), (70, 71), (71, 70), (80, 80)], "a bigint, b bigint")
