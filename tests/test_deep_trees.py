@@ -1,11 +1,13 @@
 """Forests of large trees, on made-up rows, against MLlib and against a plain search for the best split."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
-from holdfast.models import deep_trees, learners
+from holdfast.models import deep_trees, forest, grown_trees, learners
 from holdfast.models.learners import Forest, TrainingSet
 from holdfast.runtime import checkpointed
 from tests.support import pairwise_auc, to_pandas
@@ -66,6 +68,17 @@ def test_every_node_counts_its_rows_and_splits_best_wherever_it_is_grown(spark,
     assert not reaching and nodes.node_path.str.len().max() == 7
 
 
+def test_a_grown_forest_scores_like_its_node_table_without_reading_it(spark, monkeypatch):
+    monkeypatch.setattr(learners, "MLLIB_LEAVES", 0)
+    monkeypatch.setattr(grown_trees, "PART_NODES", 900)
+    model = Forest(trees=5, max_depth=12, bins=300).fit(training_set(spark, book(1500, 4)))
+    rows = spark.createDataFrame(book(400, 5).assign(stepped=np.arange(400) % 20 / 2)).replace(9.5, None, "stepped")
+    by_table = forest.ForestModel(model.nodes, FEATURES, expression_nodes=0).score(rows)
+    expected = dict(by_table.select("row_no", "probability").collect())
+    scores = dict(replace(model, nodes=None).score(rows).select("row_no", "probability").collect())
+    assert scores == expected and list(scores.values()).count(None) == 20
+
+
 def test_a_forest_is_the_same_however_many_rows_a_task_may_hold(spark, monkeypatch):
     monkeypatch.setattr(learners, "MLLIB_LEAVES", 0)
     forests = []
