@@ -8,7 +8,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from holdfast.errors import MissingClassError
-from holdfast.models import learners
+from holdfast.models import learners, selection
 from holdfast.models.learners import Boosting, Forest, Logistic, TrainingSet, Tree
 from holdfast.models.selection import grid_search
 from holdfast.models.store import ModelRegistry, load_model
@@ -163,6 +163,20 @@ def test_the_family_that_wins_is_the_one_tuned(spark, small_dir, tmp_path):
     assert saved_settings(tmp_path / "model") == {"name": Tree.name, **json.loads(best.settings)}
 
 
+def test_the_winner_is_picked_on_a_part_of_train_without_storing_it_again(spark, odd_dir, tmp_path, monkeypatch):
+    copies = []
+
+    def store_and_record(rows):
+        copies.append(checkpointed(rows))
+        return copies[-1]
+
+    monkeypatch.setattr(selection, "checkpointed", store_and_record)
+    training.tune_winning_model(spark, odd_dir, tmp_path, [SMALL_TREE], {Tree.name: {"max_depth": (1,)}}, folds=2)
+    [rows] = copies
+    picked_on = selection.SplitData.of(selection.SplitData.of(rows).train.rows).test
+    assert stored(tmp_path / "comparison")["n_cases"].to_pylist() == [picked_on.count()]
+
+
 def test_learned_levels_reach_the_scores(spark, tmp_path):
     countries = ["Chile", "Peru", "peru"]
     book = [
